@@ -54,13 +54,14 @@ def with_running(
     *,
     keys: Sequence[str],
     position: str,
+    then_by: Sequence[str] = (),
     include_ties: bool = True,
     slice_width: int = SLICE_MS,
 ) -> DataFrame:
     """Add `name`: the `combine` (F.sum, F.min or F.max) of `value` over the group's rows up to this position.
 
-    `position` is a whole number. Rows at the same position, the row itself among them, count only with
-    `include_ties`. `rows` is read twice, so materialize it first if it is costly.
+    `position` is a whole number, and `then_by` orders rows at the same position. Tied rows, the row itself among
+    them, count only with `include_ties`. `rows` is read twice, so materialize it first if it is costly.
     """
     sliced = rows.withColumn("_slice", time_slice(position, slice_width))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +78,7 @@ def with_running(
     )
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy(position)
+        .orderBy(position, *then_by)
         .rangeBetween(Window.unboundedPreceding, 0 if include_ties else -1)
     )
     return (

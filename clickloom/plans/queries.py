@@ -6,8 +6,6 @@ folder, and returns what it reads back from there. The data folder itself is nev
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.merge import newest_wins, parameter_count
 from clickloom.ingest.parse import parse_events
 from clickloom.operators.rollup import Cells
+from clickloom.operators.union import union_all
 from clickloom.plans import daily_reports, etl, export, restatement
 from clickloom.plans.migration import copy_of_warehouse, read_star_tables
 from clickloom.reports import traffic
@@ -102,7 +101,7 @@ def daily_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copy_of_warehouse(spark, data_dir, *star.DIMENSIONS)
     reports = {"event_counts": daily_reports.run_daily_reports(events, warehouse, days_of(events))}
     reports |= {fact.name: warehouse.read_report(fact) for fact in daily_reports.DAILY_REPORTS}
-    return reduce(DataFrame.unionByName, (_one_row_per_measure(name, report) for name, report in reports.items()))
+    return union_all(_one_row_per_measure(name, report) for name, report in reports.items())
 
 
 def location_flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators.union import union_all
 from clickloom.operators.upsert import upsert
 from clickloom.runtime import concurrently
 from clickloom.schema import ALL
@@ -91,7 +91,7 @@ class Warehouse:
         def grow(dimension: Dimension) -> None:
             needed = [rows.select(*dimension.key) for fact, rows in keyed.items() if dimension in fact.dimensions]
             if needed:
-                self.grow(dimension, reduce(DataFrame.unionByName, needed))
+                self.grow(dimension, union_all(needed))
 
         concurrently(self.spark, grow, DIMENSIONS)
         return {fact: self._fact_rows(fact, rows) for fact, rows in keyed.items()}
