@@ -35,7 +35,7 @@ def traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart add with the outside site that last sent the visitor within seven days."""
-    return sources.cart_attribution(read_events(spark, data_dir))
+    return sources.cart_attribution(read_events(spark, data_dir)).drop("access_time")
 
 
 def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:

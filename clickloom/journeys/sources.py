@@ -46,4 +46,5 @@ def cart_attribution(
     adds = with_running(timeline, "latest", F.max, "touch", keys=["uid"], position="access_time").where("is_add")
     delay = F.col("access_time") - F.col("latest.access_time")
     credit = {"touch_key": F.col("latest.row_key"), "touch_host": F.col("latest.host"), "delay_ms": delay}
-    return adds.select("row_key", "uid", *(F.when(delay <= window_ms, cell).alias(name) for name, cell in credit.items()))
+    recent = (F.when(delay <= window_ms, cell).alias(name) for name, cell in credit.items())
+    return adds.select("row_key", "uid", "access_time", *recent)

@@ -29,16 +29,17 @@ def page_views(events: DataFrame) -> DataFrame:
 
 
 def summarize_visits(events: DataFrame, *first_event_columns: str | Column) -> DataFrame:
-    """One row per visit: time, row key and the given columns of its first event, `event_count` and `added_to_cart`."""
+    """One row per visit: time, row key and the given columns of its first event, and its size and first cart add."""
     return (
         visit_events(events)
         .groupBy(*VISIT)
         .agg(
             F.min(in_time_order(*first_event_columns)).alias("first"),
             F.count("*").alias("event_count"),
-            F.bool_or(is_event(CART_ADD)).alias("added_to_cart"),
+            F.min(F.when(is_event(CART_ADD), F.col("access_time"))).alias("first_add_time"),
         )
-        .select(*VISIT, "first.*", "event_count", "added_to_cart")
+        .select(*VISIT, "first.*", "event_count", "first_add_time")
+        .withColumn("added_to_cart", F.col("first_add_time").isNotNull())
     )
 
 

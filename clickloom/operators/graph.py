@@ -16,6 +16,7 @@ from clickloom.operators.union import union_all
 from clickloom.runtime import materialize, materialize_and_measure
 
 STEPS_PER_PLAN = 6
+_ENDS = ("source", "target")
 
 
 class Graph:
@@ -43,6 +44,19 @@ class Graph:
         return copies.drop("_shards").join(edges.drop("_shards"), ["source", "_shard"]).drop("_shard")
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions."""
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return edges.select(F.inline(F.array(F.struct(*_ENDS), reverse)), *edges.drop(*_ENDS).columns)
+
+
+def contract(edges: DataFrame, groups: Lookup) -> DataFrame:
+    """The edges with each end, a `node`, replaced by its `group`."""
+    for end in _ENDS:
+        edges = groups.join(edges, [end], rename={"node": end}).withColumn(end, F.col("group")).drop("group")
+    return edges
+
+
 def spread(graph: Graph, values: DataFrame, base: DataFrame) -> DataFrame:
     """One linear step: each `node`'s `value` in `base`, plus `weight` times the `value` at the other end of its edges."""
     arriving = graph.follow(values).select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
@@ -100,25 +114,16 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     Every node joins the node with the least hash within a few steps, and the graph of those leaders is solved in
     turn. It shrinks by a constant factor each time, so even a chain needs only logarithmically many passes.
     """
-    ends = [F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))]
-    graph = Graph(links.where(F.col("source") != F.col("target")).select(F.inline(F.array(*ends))).distinct())
+    graph = Graph(both_ways(links.where(F.col("source") != F.col("target"))).distinct())
     if not graph.edge_count:
         return graph.edges.toDF("node", "component")
 
-    def candidate(end: str):
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
-
-    leaders = graph.edges.groupBy(F.col("target").alias("node")).agg(
-        F.min(F.least(candidate("source"), candidate("target"))).alias("leader")
-    )
+    ends = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in _ENDS)
+    leaders = graph.edges.groupBy(F.col("target").alias("node")).agg(F.min(F.least(*ends)).alias("leader"))
     for _ in range(STEPS_PER_PLAN - 1):
         leaders = graph.follow(leaders).groupBy(F.col("target").alias("node")).agg(F.min("leader").alias("leader"))
-    leaders = Lookup(leaders.select("node", F.col("leader.node").alias("leader")))
-
-    between = graph.edges
-    for end in ("source", "target"):
-        between = leaders.join(between, [end], rename={"node": end}).withColumn(end, F.col("leader")).drop("leader")
-    merged = Lookup(connected_components(between, seed + 1))
-    return merged.join(leaders.table, ["leader"], "left", rename={"node": "leader"}).select(
-        "node", F.coalesce("component", "leader").alias("component")
+    groups = Lookup(leaders.select("node", F.col("leader.node").alias("group")))
+    merged = Lookup(connected_components(contract(graph.edges, groups), seed + 1))
+    return merged.join(groups.table, ["group"], "left", rename={"node": "group"}).select(
+        "node", F.coalesce("component", "group").alias("component")
     )

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -64,10 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, with the values of some aggregates over all rows taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, observation.get
+    """`materialize`, and the values of some aggregates over all rows."""
+    stored = materialize(rows)
+    (values,) = stored.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+    return stored, values.asDict()
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
