@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import utc_date
+from clickloom.storage.event_store import EventStore
 
 SCHEMAS = {
     "access_log": "line_id bigint, log_date date, line string",
@@ -37,7 +38,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored events, with their UTC day as `event_date`."""
+    """The stored events, with their UTC day as `event_date`. The folder may also be an event store."""
+    store = EventStore(spark, data_dir)
+    if store.events.version:
+        return store.read()
     return read_table(spark, data_dir, "event_log").withColumn("event_date", utc_date(F.col("access_time")))
 
 
