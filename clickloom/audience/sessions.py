@@ -12,7 +12,7 @@ from clickloom.functions.calendar import DAY_MS, utc_date
 from clickloom.functions.events import in_time_order, is_page_view
 from clickloom.functions.numbers import floor_div
 from clickloom.operators.ordered import time_slice
-from clickloom.operators.rollup import audience_totals
+from clickloom.operators.rollup import audience_members, audience_totals
 from clickloom.operators.sessions import SESSION_TIMEOUT_MS, merge_spans, number_sessions
 from clickloom.reports.sessions import BY_PLATFORM
 from clickloom.runtime import materialize
@@ -92,14 +92,14 @@ def repaired_user_stats(events: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS)
         F.min("access_time").alias("session_start"),
         F.max("access_time").alias("session_end"),
         F.min(in_time_order()).alias("first_event"),
-        F.count("*").alias("events"),
         F.count_if(is_page_view()).alias("page_views"),
     )
     holds_first_event = F.col("first_event") == F.min("first_event").over(Window.partitionBy("uid"))
-    activities = number_sessions(spans, timeout_ms).withColumns(
-        {"sid": F.concat_ws("@", "uid", "session_no"), "launches": holds_first_event.cast("int")}
+    numbered = number_sessions(spans, timeout_ms).withColumns(
+        {"sid": F.concat_ws("@", "uid", "session_no"), "is_first": holds_first_event}
     )
-    return audience_totals(activities, BY_PLATFORM).select(
+    members = audience_members(numbered, BY_PLATFORM.keys, launches=F.count_if("is_first"), page_views=F.sum("page_views"))
+    return audience_totals(members, BY_PLATFORM).select(
         *BY_PLATFORM.keys,
         F.col("visitors").alias("active_users"),
         F.col("launches").alias("new_users"),

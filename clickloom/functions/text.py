@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
-_BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 
 def split_fields(text: Column, delimiter: str) -> Column:
     """The pieces between a one-character delimiter, without trailing empty ones."""
-    return F.split(F.rtrim(text, F.lit(delimiter)), re.escape(delimiter))
+    trimmed = F.when(text.endswith(delimiter), F.rtrim(text, F.lit(delimiter))).otherwise(text)
+    return F.split(trimmed, re.escape(delimiter))
 
 
 def has_content(text: Column) -> Column:
@@ -23,13 +23,6 @@ def has_content(text: Column) -> Column:
     return text.rlike(r"\S")
 
 
-def percent_decode(text: Column) -> Column:
-    """Undo URL encoding once. Bytes that aren't UTF-8 become U+FFFD; a % without two hex digits gives null."""
-    return F.when(~text.contains("%"), F.replace(text, F.lit("+"), F.lit(" "))).when(
-        ~text.rlike(_BROKEN_ESCAPE), F.try_url_decode(text)
-    )
-
-
 def is_ipv4(text: Column) -> Column:
     """Whether the text is four dot-separated groups of one to three digits, each at most 255."""
     return text.rlike(_IPV4)

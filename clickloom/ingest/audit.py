@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import utc_date
+from clickloom.functions.query_string import parameter, parameters
 from clickloom.ingest.parse import FILTER_REASONS
 from clickloom.runtime import materialize
 
@@ -24,7 +25,7 @@ def line_counts() -> dict[str, Column]:
 def record_counts(parsed: DataFrame) -> DataFrame:
     """`line_counts` per folder, with its distinct events and its lines that belong to an earlier day."""
     is_accepted = F.col("reject_reason").isNull()
-    event_key = F.struct("access_time", F.col("params")["uid"], F.col("params")["en"])
+    event_key = F.struct("access_time", *(parameter(F.col("params"), name) for name in ("uid", "en")))
     return parsed.groupBy("log_date").agg(
         *(count.alias(name) for name, count in line_counts().items()),
         F.count_distinct(F.when(is_accepted, event_key)).alias("distinct_events"),
@@ -35,7 +36,7 @@ def record_counts(parsed: DataFrame) -> DataFrame:
 def parameter_drift(events: DataFrame) -> DataFrame:
     """How each request parameter is used per folder, and whether it is 'new', 'kept' or 'gone' since the last one."""
     usage = materialize(
-        events.select("log_date", F.explode("params").alias("param_name", "value"))
+        events.select("log_date", F.explode(parameters(F.col("params"))).alias("param_name", "value"))
         .groupBy("log_date", "param_name")
         .agg(F.count("*").alias("line_count"), F.count_distinct("value").alias("distinct_values"))
     )

@@ -5,13 +5,14 @@ Everything here is a projection, so it needs no shuffle and serves tables and st
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions import query_string
 from clickloom.functions.calendar import utc_date
 from clickloom.functions.events import MAX_TIME_DIGITS
 from clickloom.functions.numbers import whole_number
-from clickloom.functions.text import has_content, is_ipv4, percent_decode, split_fields
+from clickloom.functions.text import has_content, is_ipv4, split_fields
 from clickloom.schema import PARAMETER_COLUMNS
 
 # Reject reasons of lines that aren't log records at all, as opposed to records with an unusable value.
@@ -19,32 +20,33 @@ FILTER_REASONS = ("blank", "field_count")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `ip`, `access_time`, the decoded `params` and `reject_reason` to rows that have a `line`.
+    """Add `ip`, `access_time`, `reject_reason` and the tokenized query string `params` to rows that have a `line`.
 
     The reason is null for a usable line, else the first that applies of 'blank', 'field_count', 'bad_ip',
     'bad_time', 'bad_encoding' and 'missing_field'. No input makes the job fail.
     """
-    fields, pairs, decoded, params = F.col("_fields"), F.col("_pairs"), F.col("_decoded"), F.col("params")
+    fields, query, params = F.col("_fields"), F.col("_query"), F.col("params")
+    has_four_fields = F.size(fields).eqNullSafe(4)
+    is_tidy = F.col("_is_tidy")
     staged = (
         lines.withColumn("_fields", split_fields(F.col("line"), "|"))
-        .withColumn("_request", split_fields(F.when(F.size(fields) == 4, F.get(fields, 3)), "?"))
-        .withColumn("_pairs", _decode_pairs(F.when(F.size("_request") == 2, F.get("_request", 1)).otherwise("")))
-        .withColumn("_decoded", F.filter(pairs, lambda pair: pair["name"].isNotNull() & pair["value"].isNotNull()))
+        .withColumn("_request", split_fields(F.when(has_four_fields, F.get(fields, 3)), "?"))
+        .withColumn("_query", F.when(F.size("_request") == 2, F.get("_request", 1)).otherwise(""))
+        .withColumn("_is_tidy", query_string.is_tidy(query))
         .withColumns(
             {
                 "ip": F.get(fields, 0),
                 "access_time": whole_number(F.get(fields, 1), MAX_TIME_DIGITS),
-                "params": F.map_from_entries(_last_of_each_name(decoded)),
+                "params": query_string.tokenize(F.when(is_tidy, query).otherwise(query_string.tidy(query))),
             }
         )
     )
     reject_reason = (
-        F.when(F.col("line").isNull() | ~has_content(F.col("line")), "blank")
-        .when(F.size(fields) != 4, "field_count")
+        F.when(~has_four_fields, F.when(has_content(F.col("line")), "field_count").otherwise("blank"))
         .when(~is_ipv4(F.col("ip")), "bad_ip")
         .when(F.col("access_time").isNull(), "bad_time")
-        .when(F.size(decoded) < F.size(pairs), "bad_encoding")
-        .when(params["uid"].isNull() | params["en"].isNull(), "missing_field")
+        .when(~is_tidy & query_string.has_broken_pair(query), "bad_encoding")
+        .when(~query_string.has_parameter(params, "uid") | ~query_string.has_parameter(params, "en"), "missing_field")
     )
     # Coming out of a generator, the result is computed once: Catalyst would copy the parser into every later filter.
     result = F.struct("ip", "access_time", "params", reject_reason.alias("reject_reason"))
@@ -59,13 +61,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def accepted_events(parsed: DataFrame) -> DataFrame:
     """One event per usable line: `event_date`, a column for each usual parameter, and `extra_params` for the rest.
 
-    A parameter never overrides what the server saw, even if it is called `ip` or `city`.
+    Only the parameters that a job goes on to use are decoded. One that is called `ip` or `city` never overrides what
+    the server saw.
     """
     params = F.col("params")
     columns = {
         "event_date": utc_date(F.col("access_time")),
-        **{column: params[name] for name, column in PARAMETER_COLUMNS.items()},
-        "extra_params": F.map_filter(params, lambda name, _: ~name.isin(*PARAMETER_COLUMNS)),
+        **{column: query_string.parameter(params, name) for name, column in PARAMETER_COLUMNS.items()},
+        "extra_params": query_string.parameters(params, except_for=list(PARAMETER_COLUMNS)),
     }
     return parsed.where(F.col("reject_reason").isNull()).withColumns(columns).drop("line", "reject_reason")
 
@@ -73,22 +76,3 @@ def accepted_events(parsed: DataFrame) -> DataFrame:
 def parse_events(lines: DataFrame) -> DataFrame:
     """The events of the usable lines, repeats included."""
     return accepted_events(parse_lines(lines))
-
-
-def _decode_pairs(query: Column) -> Column:
-    """The well-formed `name=value` pairs of a query string. A side with a broken escape is null."""
-    pieces = F.transform(F.split(query, "&"), lambda pair: split_fields(pair, "="))
-    well_formed = F.filter(pieces, lambda sides: (F.size(sides) == 2) & F.forall(sides, has_content))
-    return F.transform(
-        well_formed,
-        lambda sides: F.struct(percent_decode(sides[0]).alias("name"), percent_decode(sides[1]).alias("value")),
-    )
-
-
-def _last_of_each_name(pairs: Column) -> Column:
-    names = pairs["name"]
-    last_pairs = F.transform(
-        F.array_distinct(names),
-        lambda name: F.element_at(pairs, -F.array_position(F.reverse(names), name).cast("int")),
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(pairs), pairs).otherwise(last_pairs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.query_string import parameters
 from clickloom.ingest import audit
 from clickloom.ingest.geo import Geolocator, audit_rules
 from clickloom.ingest.parse import parse_events, parse_lines, rejected_lines
@@ -24,7 +25,7 @@ def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded request parameter of every log line, whatever its name."""
     parsed = parse_lines(read_lines(spark, data_dir))
-    return parsed.select("line_id", F.explode("params").alias("param_name", "param_value"))
+    return parsed.select("line_id", F.explode(parameters(F.col("params"))).alias("param_name", "param_value"))
 
 
 def geolocate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

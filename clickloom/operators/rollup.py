@@ -43,43 +43,58 @@ class Cells:
         """The measures of every cell, split further by the columns `by`."""
         return self.name_subtotals(self.group(rows, by).agg(*measures))
 
-    def members(self, rows: DataFrame) -> DataFrame:
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for every cell that it belongs to. Unlike `group`, this keeps the rows' partitioning."""
+
+        def key_on_level(column: str) -> Column:
+            shown_on = [number for number, level in enumerate(self.levels) if column in level]
+            return F.when(F.col("_level").isin(shown_on), F.col(column)).otherwise(ALL)
+
+        copies = self.labelled(rows).withColumn("_level", F.explode(F.lit(list(range(len(self.levels))))))
+        return copies.withColumns({column: key_on_level(column) for column in self.rolled_up}).drop("_level")
+
+    def occupied(self, rows: DataFrame) -> DataFrame:
         """The keys of every cell that holds a row."""
-        return self.aggregate(rows.select(self.keys).distinct(), F.count("*")).select(self.keys)
+        return self.expand(rows.select(self.keys).distinct()).distinct()
 
 
-def activity(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Numbers of `events`, `launches` and `page_views` per keys, visitor and session.
+def audience(events: DataFrame, cells: Cells) -> DataFrame:
+    """Exact `visitors`, `sessions`, `bounces`, `launches` and `page_views` per cell."""
+    return audience_totals(audience_members(events, cells.keys), cells)
+
 
-    Events are reduced to this before they are copied to every cell that they belong to.
+def audience_members(events: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
+    """One row per keys and visitor and one per keys and session, partitioned by that `member`.
+
+    Rows hold numbers of `events`, `launches` and `page_views`; `counts` can put other aggregates in their place.
+    A busy member is reduced on the map side, and keeps at most one row per combination of keys.
     """
-    return events.groupBy(*keys, "uid", or_unknown("sid")).agg(
-        F.count("*").alias("events"),
-        F.count_if(is_event(LAUNCH)).alias("launches"),
-        F.count_if(is_page_view()).alias("page_views"),
+    usual = {"events": F.count("*"), "launches": F.count_if(is_event(LAUNCH)), "page_views": F.count_if(is_page_view())}
+    return (
+        events.withColumn("sid", or_unknown("sid"))
+        .groupingSets([[*keys, "uid"], [*keys, "sid"]], *keys, "uid", "sid")
+        .agg(*(count.alias(name) for name, count in (usual | counts).items()))
+        .select(*keys, F.col("sid").isNotNull().alias("is_session"), F.coalesce("uid", "sid").alias("member"), *usual)
+        .repartition("member")
     )
 
 
-def audience_totals(activities: DataFrame, cells: Cells) -> DataFrame:
-    """Exact `visitors`, `sessions`, `bounces`, `launches` and `page_views` per cell, from `activity` rows.
+def audience_totals(members: DataFrame, cells: Cells) -> DataFrame:
+    """The totals of `audience`, from `audience_members`.
 
-    Distinct counts and bounces don't add up from smaller cells, so every level is counted on its own. The shuffle
-    is by cell and member, which spreads a busy cell over all tasks; the step to cells is combined on the map side.
+    Distinct counts and bounces don't add up from smaller cells, so every level is counted on its own. All rows of a
+    member are in one task already, so further levels add nothing to the shuffle.
     """
-    members = cells.group(activities, ["uid"], ["sid"]).agg(
-        *(F.sum(count).alias(count) for count in ("events", "launches", "page_views"))
+    per_cell = (
+        cells.expand(members)
+        .groupBy(*cells.keys, "is_session", "member")
+        .agg(*(F.sum(count).alias(count) for count in ("events", "launches", "page_views")))
     )
-    is_session = F.col("sid").isNotNull()
-    totals = members.groupBy(*cells.keys).agg(
-        F.count("uid").alias("visitors"),
-        F.count("sid").alias("sessions"),
+    is_session = F.col("is_session")
+    return per_cell.groupBy(*cells.keys).agg(
+        F.count_if(~is_session).alias("visitors"),
+        F.count_if(is_session).alias("sessions"),
         F.count_if(is_session & (F.col("events") == 1)).alias("bounces"),
         F.sum(F.when(is_session, F.col("launches"))).alias("launches"),
         F.sum(F.when(is_session, F.col("page_views"))).alias("page_views"),
     )
-    return cells.name_subtotals(totals)
-
-
-def audience(events: DataFrame, cells: Cells) -> DataFrame:
-    """`audience_totals` straight from events."""
-    return audience_totals(activity(events, cells.keys), cells)

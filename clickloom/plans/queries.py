@@ -120,13 +120,13 @@ def date_dimension_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_dimension_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension after adding every city, province and country; `stored_id` is null for new members."""
-    members = Cells(["country"], ["province", "city"]).members(read_events(spark, data_dir))
+    members = Cells(["country"], ["province", "city"]).occupied(read_events(spark, data_dir))
     return _grown(spark, data_dir, star.LOCATION, members)
 
 
 def platform_dimension_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform dimension after adding every platform and the total; `stored_id` is null for new members."""
-    members = Cells([], ["platform"]).members(read_events(spark, data_dir))
+    members = Cells([], ["platform"]).occupied(read_events(spark, data_dir))
     return _grown(spark, data_dir, star.PLATFORM, members.toDF("platform_name"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import week_start
 from clickloom.functions.numbers import floor_div
-from clickloom.operators.rollup import Cells, activity, audience, audience_totals
+from clickloom.operators.rollup import Cells, audience, audience_members, audience_totals
 from clickloom.reports.sessions import BY_PLATFORM
 
 BY_PLACE = Cells(["event_date", "country"], ["province", "city"])
@@ -35,8 +35,8 @@ def period_user_stats(events: DataFrame) -> DataFrame:
     }
     periods = [F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts.items()]
     cells = Cells(["period_type", "period_start"], ["platform"])
-    activities = activity(events, BY_PLATFORM.keys).select("*", F.inline(F.array(*periods)))
-    return _user_report(audience_totals(activities, cells), cells)
+    members = audience_members(events, BY_PLATFORM.keys).select("*", F.inline(F.array(*periods)))
+    return _user_report(audience_totals(members, cells), cells)
 
 
 def device_location_stats(events: DataFrame) -> DataFrame:

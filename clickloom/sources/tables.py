@@ -51,6 +51,6 @@ def read_lines(spark: SparkSession, data_dir: str, name: str = "access_log") ->
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. Larger scans are not shuffled."""
+    """Spread a scan whose few splits would leave most cores idle. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
