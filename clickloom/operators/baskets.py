@@ -163,7 +163,8 @@ def _long_basket_partners(items: DataFrame, k: int, min_shared: int) -> DataFram
     lowest = Lookup(top_per_group(members, ["leader"], ["member"], k + 1).drop("rank_no"))
     offers = lowest.join(count_shared(meetings, items), ["other"], rename={"leader": "other"})
     best = top_per_group(offers, ["item"], [F.desc("shared"), "member"], k + 1).select("item", "member")
-    return Lookup(best.toDF("leader", "other")).join(members, ["leader"]).select(F.col("member").alias("item"), "other")
+    partners = Lookup(best.toDF("leader", "other")).join(members, ["leader"])
+    return partners.where(F.col("member") != F.col("other")).select(F.col("member").alias("item"), "other")
 
 
 def _sum_shared(pairs: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from urllib.parse import urlencode
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from clickloom.definitions import sql_definition
 from clickloom.functions.calendar import utc_date
 from clickloom.sources.tables import SCHEMAS
+from clickloom.storage.files import Folder
 
 # Midnight UTC on Monday, 6 January 2025.
 MONDAY = 1_736_121_600_000
@@ -94,6 +98,21 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_same_rows(result, expected.fetchall())
 
 
+@contextmanager
+def stop_before_commit(table_name: str) -> Iterator[None]:
+    """Expect the job to die after it has written a table's new files, but before they become visible."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}"):
+            raise OSError("stopped by the test")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
