@@ -2,46 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import utc_date
 from clickloom.functions.events import in_time_order, is_event, or_unknown, product_number
 from clickloom.journeys.visits import visit_events
-from clickloom.operators.ordered import time_slice
+from clickloom.operators.ordered import with_running
 from clickloom.schema import CART_ADD, PAGE_VIEW, PRODUCT_VIEW, VISIT
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
-    """Visits that viewed a page, then a product, then added to the cart, by the day and platform they began on.
-
-    Each time slice of a visit is reduced to the few moments that decide the funnel before the slices are combined.
-    """
-    page, product, cart = (F.when(is_event(name), in_time_order()) for name in (PAGE_VIEW, PRODUCT_VIEW, CART_ADD))
-    first_page, first_product = F.col("first_page"), F.col("first_product")
-    slices = (
-        visit_events(events)
-        .withColumn("slice", time_slice())
-        .withColumn("first_page", F.min(page).over(Window.partitionBy(*VISIT, "slice")))
-        .groupBy(*VISIT, "slice")
-        .agg(
-            F.min(in_time_order(or_unknown("platform"))).alias("first"),
-            F.min(first_page).alias("first_page"),
-            F.min(product).alias("first_product"),
-            F.min(F.when(product > first_page, product)).alias("product_after_page"),
-            F.max(cart).alias("last_cart"),
-        )
+    """Visits that viewed a page, then a product, then added to the cart, by the day and platform they began on."""
+    steps = with_running(
+        visit_events(events).withColumn("is_page", is_event(PAGE_VIEW)),
+        "after_page",
+        F.max,
+        "is_page",
+        keys=VISIT,
+        position="access_time",
+        then_by=["row_key"],
     )
-    product_after_page = F.min(F.when(first_product > first_page, first_product).otherwise(F.col("product_after_page")))
-    visits = (
-        slices.withColumn("first_page", F.min(first_page).over(Window.partitionBy(*VISIT)))
-        .groupBy(*VISIT)
-        .agg(
-            F.min("first").alias("first"),
-            F.min(first_page).isNotNull().alias("page_visits"),
-            product_after_page.isNotNull().alias("product_visits"),
-            (product_after_page < F.max("last_cart")).alias("cart_visits"),
-        )
+    first_product = F.min(F.when(is_event(PRODUCT_VIEW) & F.col("after_page"), in_time_order()))
+    visits = steps.groupBy(*VISIT).agg(
+        F.min(in_time_order(or_unknown("platform"))).alias("first"),
+        F.max("is_page").alias("page_visits"),
+        first_product.isNotNull().alias("product_visits"),
+        (first_product < F.max(F.when(is_event(CART_ADD), in_time_order()))).alias("cart_visits"),
     )
     return visits.groupBy(utc_date(F.col("first.access_time")).alias("event_date"), "first.platform").agg(
         F.count("*").alias("visits"),

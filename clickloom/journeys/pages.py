@@ -16,6 +16,8 @@ from clickloom.runtime import materialize
 from clickloom.schema import CART_ADD, VISIT
 
 MAX_DWELL_MS = 30 * MINUTE_MS
+# The cart's name in the graph of pages. No page has it, since pages end before any '#'.
+_CART = "#cart"
 
 
 def page_stats(events: DataFrame, max_dwell_ms: int = MAX_DWELL_MS) -> DataFrame:
@@ -62,24 +64,21 @@ def click_depth(events: DataFrame, home_page: str = HOME_PAGE) -> DataFrame:
 def cart_reach_probability(events: DataFrame, steps: int = 10) -> DataFrame:
     """Per page, the chance that navigation as observed leads from it to a cart add in at most `steps` steps."""
     kept = visit_events(events).withColumn("page", viewed_page()).where(F.col("page").isNotNull() | is_event(CART_ADD))
-    to_cart = F.col("next").isNotNull() & F.col("next.page").isNull()
+    successor = F.when(F.col("next").isNotNull(), F.coalesce("next.page", F.lit(_CART)))
     successors = materialize(
         with_neighbours(kept, VISIT, ["page"])
         .where(F.col("page").isNotNull())
-        .groupBy("page", F.col("next.page").alias("next_page"))
-        .agg(F.count("*").alias("views"), F.count_if(to_cart).alias("carts"))
+        .groupBy("page", successor.alias("successor"))
+        .count()
     )
-    totals = Lookup(successors.groupBy("page").agg(F.sum("views").alias("view_count"), F.sum("carts").alias("to_cart")))
-    # Chances flow backwards, from the page that follows to the page that leads to it.
-    backwards = graph.Graph(
-        totals.join(successors.dropna(), ["page"])
-        .select("next_page", "page", F.col("views") / F.col("view_count"))
-        .toDF("source", "target", "weight")
-    )
-    chances = in_one_step = totals.table.select("page", F.col("to_cart") / F.col("view_count")).toDF("node", "value")
-    for step in range(1, steps):
-        chances = graph.spread(backwards, chances if step % graph.STEPS_PER_PLAN else materialize(chances), in_one_step)
-    return totals.table.join(chances.toDF("page", "cart_probability"), "page").drop("to_cart")
+    totals = Lookup(successors.groupBy("page").agg(F.sum("count").alias("view_count")))
+    # Chances flow backwards, from the successor to the page that leads to it. The cart keeps its chance of 1.
+    shares = totals.join(successors.dropna(), ["page"]).select("successor", "page", F.col("count") / F.col("view_count"))
+    chances = events.sparkSession.range(1, numPartitions=1).select(F.lit(_CART).alias("node"), F.lit(1.0).alias("value"))
+    backwards = graph.Graph(shares.union(chances.select("node", "node", "value")).toDF("source", "target", "weight"))
+    for step in range(1, steps + 1):
+        chances = graph.spread(backwards, chances if step % graph.STEPS_PER_PLAN else materialize(chances))
+    return totals.table.join(chances.toDF("page", "cart_probability"), "page", "left").fillna(0.0)
 
 
 def _successor_counts(events: DataFrame) -> DataFrame:

@@ -49,5 +49,7 @@ def _popularity_chart(viewers: DataFrame) -> DataFrame:
     """Every item's `place` from 1 by viewers. The many items that tie are spread over lanes by a hash."""
     position = F.pmod(F.xxhash64("item"), F.lit(_RANK_LANES)) - F.col("baskets") * _RANK_LANES
     entries = viewers.select("item", position.alias("position"), F.lit(1).alias("one"))
-    chart = with_running(entries, "place", F.sum, "one", keys=[], position="position", then_by=["item"], slice_width=1)
+    chart = with_running(
+        entries, "place", F.sum, "one", keys=[], position="position", then_by=["item"], slice_width=1, all_heavy=True
+    )
     return chart.select("item", "place")

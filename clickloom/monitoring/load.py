@@ -65,7 +65,7 @@ def peak_concurrent_visits(events: DataFrame) -> DataFrame:
         .withColumn("change", F.col("opened") - F.col("closed"))
     )
     return (
-        with_running(changes, "open", F.sum, "change", keys=["event_date"], position="time")
+        with_running(changes, "open", F.sum, "change", keys=["event_date"], position="time", all_heavy=True)
         .groupBy("event_date")
         .agg(
             F.sum("opened").alias("visits"),

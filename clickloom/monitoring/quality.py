@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import HOUR_MS, MINUTE_MS, utc_date
@@ -50,6 +50,7 @@ def topic_arrival_lag(events: DataFrame) -> DataFrame:
         position="arrival_micros",
         include_ties=False,
         slice_width=1000 * MINUTE_MS,
+        all_heavy=True,
     )
     keys, lag = ["arrival_date", "shard_no"], F.col("lag")
     histogram = materialize(
@@ -57,12 +58,12 @@ def topic_arrival_lag(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"), F.count_if(F.col("access_time") < F.col("latest_before")).alias("behind"))
     )
     totals = Lookup(histogram.groupBy(keys).agg(F.sum("messages").alias("message_count")))
-    ranked = totals.join(with_running(histogram, "rank", F.sum, "messages", keys=keys, position="lag"), keys)
+    ranked = with_running(histogram, "rank", F.sum, "messages", keys=keys, position="lag", all_heavy=True)
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("rank") >= percent * F.col("message_count"), lag))
 
-    return ranked.groupBy(*keys, "message_count").agg(
+    return totals.join(ranked, keys).groupBy(*keys, "message_count").agg(
         percentile(50).alias("median_lag_ms"),
         percentile(99).alias("p99_lag_ms"),
         F.max(lag).alias("max_lag_ms"),

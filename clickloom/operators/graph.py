@@ -7,11 +7,13 @@ size of a plan and the work that a lost executor costs.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.lookup import Lookup
+from clickloom.operators.skew import Skew, replicated, salted
 from clickloom.operators.union import union_all
 from clickloom.runtime import materialize, materialize_and_measure
 
@@ -26,22 +28,15 @@ class Graph:
         measured = Lookup(edges)
         self.edges = measured.table
         self.edge_count = measured.row_count
-        self._hubs = None
-        if not measured.is_small:
-            # A hub has more edges than one task's fair share, so there are fewer hubs than tasks: safe to broadcast.
-            fair_share = math.ceil(self.edge_count / int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            shards = F.ceil(F.count("*") / fair_share).alias("_shards")
-            self._hubs = F.broadcast(materialize(self.edges.groupBy("source").agg(shards).where("_shards > 1")))
+        self._shards = None if measured.is_small else Skew(self.edges, ["source"]).shards()
 
     def follow(self, nodes: DataFrame) -> DataFrame:
         """Every edge that leaves a `node`, with that node's other columns. A hub's edges are split over tasks."""
         sources = nodes.withColumnRenamed("node", "source")
-        if self._hubs is None:
+        if self._shards is None:
             return sources.join(F.broadcast(self.edges), "source")
-        shards = F.coalesce("_shards", F.lit(1))
-        edges = self.edges.join(self._hubs, "source", "left").withColumn("_shard", F.pmod(F.xxhash64("target"), shards))
-        copies = sources.join(self._hubs, "source", "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return copies.drop("_shards").join(edges.drop("_shards"), ["source", "_shard"]).drop("_shard")
+        copies = replicated(sources, self._shards)
+        return copies.join(salted(self.edges, self._shards), ["source", "_salt"]).drop("_salt")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -57,36 +52,37 @@ def contract(edges: DataFrame, groups: Lookup) -> DataFrame:
     return edges
 
 
-def spread(graph: Graph, values: DataFrame, base: DataFrame) -> DataFrame:
-    """One linear step: each `node`'s `value` in `base`, plus `weight` times the `value` at the other end of its edges."""
-    arriving = graph.follow(values).select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
-    return base.unionByName(arriving).groupBy("node").agg(F.sum("value").alias("value"))
+def spread(graph: Graph, values: DataFrame, plus: float = 0.0) -> DataFrame:
+    """One linear step: a `node`'s new `value` is `plus` and the sum of `weight` times `value` over its incoming edges."""
+    arriving = F.sum(F.col("weight") * F.col("value"))
+    return graph.follow(values).groupBy(F.col("target").alias("node")).agg((arriving + plus).alias("value"))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The `score` of every `node`: its long-run share of a random walk, within a relative error of `tolerance`.
 
     With probability `damping` the walk follows an edge by `weight`, which must sum to 1 per source. Otherwise, and at
     a dead end, it jumps to any node.
     """
-    graph = Graph(edges.withColumn("weight", damping * F.col("weight")))
-    nodes, measured = materialize_and_measure(nodes, count=F.count("*"))
-    node_count = max(measured["count"], 1)
-    # What one more step would change understates the error by at most the length of the walks that still matter.
-    walk_length = (math.log(node_count / (1 - damping)) + 1) / (1 - damping)
-    value, inflow = F.col("value"), F.col("inflow")
-    scores = nodes.withColumn("value", F.lit(1.0))
-    while True:
-        inflows = spread(graph, scores, nodes.withColumn("value", F.lit(0.0))).withColumnRenamed("value", "inflow")
-        state, sums = materialize_and_measure(scores.join(inflows, "node"), mass=F.sum(value), kept=F.sum(inflow))
-        mass = sums["mass"] or 1.0
-        jump = (mass - (sums["kept"] or 0.0)) / node_count
-        change = state.agg(F.max(F.abs(inflow + jump - value) / value)).first()[0] or 0.0
-        if 2 * change * walk_length <= tolerance:
-            return state.select("node", ((inflow + jump) / mass).alias("score"))
-        scores = state.select("node", (inflow + jump).alias("value"))
+    # Loops of weight 0 keep the nodes that nothing links to in every step's result.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"))
+    graph = Graph(edges.withColumn("weight", damping * F.col("weight")).unionByName(loops))
+    scores = earlier = nodes.withColumn("value", F.lit(1.0))
+    if not graph.edge_count:
+        return scores.toDF("node", "score")
+    for stretch in count(1):
+        scores, mass, jump, error = _checked_step(graph, scores, damping)
+        if error <= tolerance:
+            return scores.select("node", (F.col("value") / mass).alias("score"))
+        if stretch % 3 == 0:
+            # What settles slowest, in closed loops of pages, decays at a known rate and can be subtracted outright
+            # (Haveliwala, Kamvar, Klein, Manning and Golub, 2003).
+            decay = damping**STEPS_PER_PLAN
+            limit = F.greatest((F.col("value") - decay * F.col("earlier")) / (1 - decay), F.lit(jump))
+            scores = scores.join(earlier.toDF("node", "earlier"), "node").select("node", limit.alias("value"))
+        earlier = scores
         for _ in range(STEPS_PER_PLAN - 1):
-            scores = spread(graph, scores, nodes.withColumn("value", F.lit(jump)))
+            scores = spread(graph, scores, plus=jump)
 
 
 def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -127,3 +123,24 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     return merged.join(groups.table, ["group"], "left", rename={"node": "group"}).select(
         "node", F.coalesce("component", "group").alias("component")
     )
+
+
+def _checked_step(graph: Graph, scores: DataFrame, damping: float) -> tuple[DataFrame, float, float, float]:
+    """One materialized step of the walk: the new values, their sum, each node's part of the jumps, and an error bound.
+
+    If the step changes no node by more than a * jump + b * value, then none is further than a + b * walk_length from
+    its limit, relatively. Scaling the values to sum to 1 can at most double that.
+    """
+    value, inflow = F.col("value"), F.col("inflow")
+    own_value = F.max(F.when(F.col("source") == F.col("target"), value))
+    arrivals = graph.follow(scores).groupBy(F.col("target").alias("node"))
+    state, sums = materialize_and_measure(
+        arrivals.agg(own_value.alias("value"), F.sum(F.col("weight") * value).alias("inflow")),
+        nodes=F.count("*"),
+        mass=F.sum(value),
+        followed=F.sum(inflow),
+    )
+    jump = (sums["mass"] - sums["followed"]) / sums["nodes"]
+    walk_length = (math.log(sums["mass"] / jump) + 1) / (1 - damping)
+    change = state.agg(F.max(F.abs(inflow + jump - value) / (jump + value / walk_length))).first()[0]
+    return state.select("node", (inflow + jump).alias("value")), sums["mass"], jump, 4 * change

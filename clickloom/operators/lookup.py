@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from clickloom.operators.skew import Skew, replicated, salted
 from clickloom.runtime import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.clickloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# A stream's keys can't be counted beforehand, so all of them are split this many ways.
+STREAM_SHARDS = 16
 _FIELD_BYTES = 16
 
 
@@ -38,15 +41,8 @@ class Lookup:
         table = self.table.withColumnsRenamed(rename or {})
         if self.is_small:
             return _join(rows, F.broadcast(table), keys, how, condition)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salts)).cast("int"))
-        if rows.isStreaming:
-            copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        else:
-            # Only salts that occur get a copy: one for a rare key, all of them for a hot one.
-            copies = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
-        return _join(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
+        shards = F.lit(STREAM_SHARDS) if rows.isStreaming else Skew(rows, keys).shards()
+        return _join(salted(rows, shards), replicated(table, shards), [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:

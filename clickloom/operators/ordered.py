@@ -1,8 +1,9 @@
 """Window functions over groups of any size.
 
 A plain window sends a whole group to one task, and one shared visitor id or one topic shard can hold a third of
-all rows. Here a group is cut into slices of time. Slices are processed independently, and only a row or two per
+all rows. Here such a group is cut into slices of time. Slices are processed independently, and only a row or two per
 slice meet in one place to carry values across the cuts, so the calendar bounds that step and traffic doesn't.
+Ordinary groups go through a plain window. The input is read more than once, so materialize it first if it is costly.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import MINUTE_MS
 from clickloom.functions.numbers import floor_div
+from clickloom.operators.skew import Skew
 
-SLICE_MS = 5 * MINUTE_MS
+SLICE_MS = MINUTE_MS
 
 
 def time_slice(position: str = "access_time", width: int = SLICE_MS) -> Column:
@@ -28,22 +30,18 @@ def with_neighbours(events: DataFrame, keys: Sequence[str], columns: Sequence[st
 
     Events are ordered by `access_time`, then `row_key`.
     """
-    payload = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("access_time", "row_key")
-    in_group = Window.partitionBy(*keys).orderBy("access_time", "row_key")
-    sliced = (
-        events.withColumn("_slice", time_slice())
-        .withColumns({"previous": F.lag(payload).over(in_slice), "next": F.lead(payload).over(in_slice)})
-        .drop("_slice")
-    )
-    at_cut = F.col("previous").isNull() | F.col("next").isNull()
-    mended = sliced.where(at_cut).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(payload).over(in_group)),
-            "next": F.coalesce("next", F.lead(payload).over(in_group)),
-        }
-    )
-    return sliced.where(~at_cut).unionByName(mended)
+
+    def neighbours(*partition: str | Column) -> dict[str, Column]:
+        in_order = Window.partitionBy(*partition).orderBy("access_time", "row_key")
+        return {"previous": F.lag(F.struct(*columns)).over(in_order), "next": F.lead(F.struct(*columns)).over(in_order)}
+
+    def by_slices(heavy: DataFrame) -> DataFrame:
+        sliced = heavy.withColumn("_slice", time_slice()).withColumns(neighbours(*keys, "_slice")).drop("_slice")
+        at_cut = F.col("previous").isNull() | F.col("next").isNull()
+        across_cuts = {side: F.coalesce(side, found) for side, found in neighbours(*keys).items()}
+        return sliced.where(~at_cut).unionByName(sliced.where(at_cut).withColumns(across_cuts))
+
+    return Skew(events, keys).split(events, lambda light: light.withColumns(neighbours(*keys)), by_slices)
 
 
 def with_running(
@@ -57,33 +55,34 @@ def with_running(
     then_by: Sequence[str] = (),
     include_ties: bool = True,
     slice_width: int = SLICE_MS,
+    all_heavy: bool = False,
 ) -> DataFrame:
     """Add `name`: the `combine` (F.sum, F.min or F.max) of `value` over the group's rows up to this position.
 
     `position` is a whole number, and `then_by` orders rows at the same position. Tied rows, the row itself among
-    them, count only with `include_ties`. `rows` is read twice, so materialize it first if it is costly.
+    them, count only with `include_ties`. Say `all_heavy` if there are only a few groups, such as days or shards.
     """
-    sliced = rows.withColumn("_slice", time_slice(position, slice_width))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(combine(value).alias(value))
-        .select(
-            *keys,
-            "_slice",
-            combine(value).over(earlier_slices).alias(value),
-            (F.col("_slice") * slice_width - 1).alias(position),
-            F.lit(True).alias("_carried"),
+
+    def running(*partition: str) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(position, *then_by)
+        return combine(value).over(in_order.rangeBetween(Window.unboundedPreceding, 0 if include_ties else -1))
+
+    def by_slices(heavy: DataFrame) -> DataFrame:
+        sliced = heavy.withColumn("_slice", time_slice(position, slice_width))
+        earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carry = {
+            value: combine(value).over(earlier_slices),
+            position: F.col("_slice") * slice_width - 1,
+            "_carried": F.lit(True),
+        }
+        carried_in = sliced.groupBy(*keys, "_slice").agg(combine(value).alias(value)).withColumns(carry)
+        return (
+            sliced.unionByName(carried_in, allowMissingColumns=True)
+            .withColumn(name, running(*keys, "_slice"))
+            .where(F.col("_carried").isNull())
+            .drop("_slice", "_carried")
         )
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(position, *then_by)
-        .rangeBetween(Window.unboundedPreceding, 0 if include_ties else -1)
-    )
-    return (
-        sliced.unionByName(carried_in.where(F.col(value).isNotNull()), allowMissingColumns=True)
-        .withColumn(name, combine(value).over(so_far))
-        .where(F.col("_carried").isNull())
-        .drop("_slice", "_carried")
-    )
+
+    if all_heavy:
+        return by_slices(rows)
+    return Skew(rows, keys).split(rows, lambda light: light.withColumn(name, running(*keys)), by_slices)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import MINUTE_MS
 from clickloom.operators.ordered import time_slice
+from clickloom.operators.skew import Skew
 
 SESSION_TIMEOUT_MS = 2 * MINUTE_MS
 
@@ -45,18 +46,18 @@ def merge_spans(
 
 def sessionize(events: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS) -> DataFrame:
     """Add `session_start`, `session_no` and a repeatable session id `new_sid` to every event."""
-    sliced = events.withColumn("_slice", time_slice(width=timeout_ms))
-    spans = sliced.groupBy("uid", "_slice").agg(
-        F.min("access_time").alias("session_start"), F.max("access_time").alias("session_end")
-    )
-    sessions = number_sessions(spans, timeout_ms).select(
-        "uid",
-        "_slice",
-        F.min("session_start").over(Window.partitionBy("uid", "session_no")).alias("session_start"),
-        "session_no",
-    )
-    return (
-        sliced.join(sessions, ["uid", "_slice"])
-        .withColumn("new_sid", F.concat_ws("@", "uid", "session_start"))
-        .drop("_slice")
-    )
+
+    def with_sessions(spans: DataFrame) -> DataFrame:
+        start = F.min("session_start").over(Window.partitionBy("uid", "session_no"))
+        return number_sessions(spans, timeout_ms).withColumn("session_start", start).drop("session_end")
+
+    def event_by_event(light: DataFrame) -> DataFrame:
+        return with_sessions(light.withColumns(dict.fromkeys(("session_start", "session_end"), F.col("access_time"))))
+
+    def by_slices(heavy: DataFrame) -> DataFrame:
+        sliced = heavy.withColumn("_slice", time_slice(width=timeout_ms))
+        bounds = F.min("access_time").alias("session_start"), F.max("access_time").alias("session_end")
+        return sliced.join(with_sessions(sliced.groupBy("uid", "_slice").agg(*bounds)), ["uid", "_slice"]).drop("_slice")
+
+    sessionized = Skew(events, ["uid"]).split(events, event_by_event, by_slices)
+    return sessionized.withColumn("new_sid", F.concat_ws("@", "uid", "session_start"))

@@ -30,7 +30,7 @@ def either_session(request):
 def timeline(spark):
     rng = random.Random(5)
     times = [number * SLICE_MS + shift for number in (-2, 0, 1, 2, 9) for shift in (-1, 0, 1, 777)]
-    rows = [(rng.choice("aaabcdefghij"), rng.choice(times), f"{key:03}", rng.choice((None, 1, 5, -3))) for key in range(300)]
+    rows = [(rng.choice(("a", "b", str(key % 30))), rng.choice(times), f"{key:03}", rng.choice((None, 1, 5, -3))) for key in range(300)]
     return frame(spark, rows, "uid string, access_time bigint, row_key string, value bigint")
 
 
@@ -128,7 +128,7 @@ def test_page_rank_is_within_its_tolerance_with_dead_ends_and_a_closed_loop(spar
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves, np.ones(size))
 
     nodes = frame(spark, [(node,) for node in range(size)], "node int")
-    scores = [score for _, score in rows_of(graph.page_rank(nodes, frame(spark, edges, "source int, target int, weight double")))]
+    scores = [score for _, score in rows_of(graph.page_rank(nodes, frame(spark, edges, "source int, target int, weight double"), tolerance=0.005))]
     assert sum(scores) == pytest.approx(1)
     assert scores == pytest.approx(exact / exact.sum(), rel=0.005)
 
