@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import utc_date
-from clickloom.functions.query_string import parameter, parameters
+from clickloom.functions.query_string import parameters
 from clickloom.ingest.parse import FILTER_REASONS
 from clickloom.runtime import materialize
+from clickloom.schema import EVENT_KEY
 
 
 def line_counts() -> dict[str, Column]:
@@ -25,11 +25,10 @@ def line_counts() -> dict[str, Column]:
 def record_counts(parsed: DataFrame) -> DataFrame:
     """`line_counts` per folder, with its distinct events and its lines that belong to an earlier day."""
     is_accepted = F.col("reject_reason").isNull()
-    event_key = F.struct("access_time", *(parameter(F.col("params"), name) for name in ("uid", "en")))
     return parsed.groupBy("log_date").agg(
         *(count.alias(name) for name, count in line_counts().items()),
-        F.count_distinct(F.when(is_accepted, event_key)).alias("distinct_events"),
-        F.count_if(is_accepted & (utc_date(F.col("access_time")) < F.col("log_date"))).alias("late_records"),
+        F.count_distinct(F.when(is_accepted, F.struct(*EVENT_KEY))).alias("distinct_events"),
+        F.count_if(is_accepted & (F.col("event_date") < F.col("log_date"))).alias("late_records"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import utc_date
 from clickloom.ingest.geo import Geolocator
+from clickloom.operators.lookup import Lookup
 from clickloom.schema import EVENT_KEY, PARAMETER_COLUMNS, PLACE
 
 CellRule = Callable[[Column, Column], Column]
@@ -39,15 +40,22 @@ def merge_copies(events: DataFrame) -> DataFrame:
         .groupBy(*EVENT_KEY)
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("name", "value")))).alias("extra_params"))
     )
-    row_key = F.concat_ws("_", "access_time", F.hex(F.xxhash64("uid", "event_name")))
     return cells.join(extras, list(EVENT_KEY), "left").withColumns(
-        {"row_key": row_key, "event_date": utc_date(F.col("access_time"))}
+        {"extra_params": F.coalesce("extra_params", F.create_map()), "event_date": utc_date(F.col("access_time"))}
     )
 
 
 def storable_events(events: DataFrame, geolocator: Geolocator) -> DataFrame:
-    """Parsed events in the shape of the event store: merged first, then located by the merged address."""
-    return geolocator.locate(merge_copies(events)).drop("ip_number")
+    """Materialized, parsed events in the shape of the event store: merged first, then located by the merged address.
+
+    Few events have copies. A count over hashed keys finds them, and the others skip the merge of their wide rows.
+    """
+    hashed = events.withColumn("key_hash", F.xxhash64(*EVENT_KEY))
+    repeated = Lookup(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
+    merged = merge_copies(repeated.join(hashed, ["key_hash"], "left_semi"))
+    distinct = repeated.join(hashed, ["key_hash"], "left_anti").select(merged.columns).unionByName(merged)
+    row_key = F.concat_ws("_", "access_time", F.hex(F.xxhash64("uid", "event_name")))
+    return geolocator.locate(distinct).drop("ip_number").withColumn("row_key", row_key)
 
 
 def merge_into(stored: DataFrame, new: DataFrame, rule: CellRule) -> DataFrame:

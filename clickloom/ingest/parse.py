@@ -17,13 +17,17 @@ from clickloom.schema import PARAMETER_COLUMNS
 
 # Reject reasons of lines that aren't log records at all, as opposed to records with an unusable value.
 FILTER_REASONS = ("blank", "field_count")
+EVENT_COLUMNS = ("ip", "access_time", "event_date", *PARAMETER_COLUMNS.values(), "extra_params", "params")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `ip`, `access_time`, `reject_reason` and the tokenized query string `params` to rows that have a `line`.
+    """Add to rows with a `line` its `reject_reason` and the `EVENT_COLUMNS`.
 
     The reason is null for a usable line, else the first that applies of 'blank', 'field_count', 'bad_ip',
     'bad_time', 'bad_encoding' and 'missing_field'. No input makes the job fail.
+
+    Each usual parameter has a column, `extra_params` holds the rest, and `params` is the whole tokenized query string.
+    Only what a job goes on to use is decoded. A parameter called `ip` or `city` never overrides what the server saw.
     """
     fields, query, params = F.col("_fields"), F.col("_query"), F.col("params")
     has_four_fields = F.size(fields).eqNullSafe(4)
@@ -50,27 +54,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     # Coming out of a generator, the result is computed once: Catalyst would copy the parser into every later filter.
     result = F.struct("ip", "access_time", "params", reject_reason.alias("reject_reason"))
-    return staged.select(*lines.columns, F.inline(F.array(result)))
+    return staged.select(*lines.columns, F.inline(F.array(result))).withColumns(
+        {
+            "event_date": utc_date(F.col("access_time")),
+            **{column: query_string.parameter(params, name) for name, column in PARAMETER_COLUMNS.items()},
+            "extra_params": query_string.parameters(params, except_for=list(PARAMETER_COLUMNS)),
+        }
+    )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unusable lines as they came, with their `reject_reason`."""
-    return parsed.where(F.col("reject_reason").isNotNull()).drop("ip", "access_time", "params")
+    return parsed.where(F.col("reject_reason").isNotNull()).drop(*EVENT_COLUMNS)
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
-    """One event per usable line: `event_date`, a column for each usual parameter, and `extra_params` for the rest.
-
-    Only the parameters that a job goes on to use are decoded. One that is called `ip` or `city` never overrides what
-    the server saw.
-    """
-    params = F.col("params")
-    columns = {
-        "event_date": utc_date(F.col("access_time")),
-        **{column: query_string.parameter(params, name) for name, column in PARAMETER_COLUMNS.items()},
-        "extra_params": query_string.parameters(params, except_for=list(PARAMETER_COLUMNS)),
-    }
-    return parsed.where(F.col("reject_reason").isNull()).withColumns(columns).drop("line", "reject_reason")
+    """One event per usable line."""
+    return parsed.where(F.col("reject_reason").isNull()).drop("line", "reject_reason")
 
 
 def parse_events(lines: DataFrame) -> DataFrame:

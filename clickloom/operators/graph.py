@@ -64,16 +64,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     With probability `damping` the walk follows an edge by `weight`, which must sum to 1 per source. Otherwise, and at
     a dead end, it jumps to any node.
     """
-    # Loops of weight 0 keep the nodes that nothing links to in every step's result.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"))
-    graph = Graph(edges.withColumn("weight", damping * F.col("weight")).unionByName(loops))
-    scores = earlier = nodes.withColumn("value", F.lit(1.0))
-    if not graph.edge_count:
-        return scores.toDF("node", "score")
+    # The walk runs on numbers instead of names. Loops of weight 0 keep nodes that nothing links to in every step.
+    numbers = Lookup(nodes.withColumn("group", F.monotonically_increasing_id()))
+    if not numbers.row_count:
+        return nodes.withColumn("score", F.lit(0.0))
+    loops = numbers.table.select("group", "group", F.lit(0.0)).toDF(*_ENDS, "weight")
+    graph = Graph(contract(edges, numbers).withColumn("weight", damping * F.col("weight")).unionByName(loops))
+    scores = earlier = numbers.table.select("group", F.lit(1.0)).toDF("node", "value")
     for stretch in count(1):
         scores, mass, jump, error = _checked_step(graph, scores, damping)
         if error <= tolerance:
-            return scores.select("node", (F.col("value") / mass).alias("score"))
+            named = numbers.table.join(scores.toDF("group", "value"), "group")
+            return named.select("node", (F.col("value") / mass).alias("score"))
         if stretch % 3 == 0:
             # What settles slowest, in closed loops of pages, decays at a known rate and can be subtracted outright
             # (Haveliwala, Kamvar, Klein, Manning and Golub, 2003).

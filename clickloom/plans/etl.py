@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +10,6 @@ from operator import call
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import utc_date
 from clickloom.ingest.audit import line_counts
 from clickloom.ingest.geo import Geolocator, audit_rules
 from clickloom.ingest.merge import CellRule, greatest_wins, storable_events
@@ -21,8 +19,6 @@ from clickloom.schema import PLACE
 from clickloom.sources.logs import read_log_folders, read_rule_file
 from clickloom.storage.event_store import EventStore
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -63,8 +59,9 @@ def load_lines(
     The lines are parsed once. Running the load again, or after a stop, leaves the same events and quarantine.
     """
     is_rejected = F.col("reject_reason").isNotNull()
-    parsed = parse_lines(lines.select("log_date", "line")).withColumn("line", F.when(is_rejected, F.col("line")))
-    event_days = F.sort_array(F.collect_set(F.when(~is_rejected, utc_date(F.col("access_time")))))
+    parsed = parse_lines(lines.select("log_date", "line", F.monotonically_increasing_id().alias("line_id")))
+    parsed = parsed.withColumn("line", F.when(is_rejected, F.col("line"))).drop("params")
+    event_days = F.sort_array(F.collect_set(F.when(~is_rejected, F.col("event_date"))))
     (parsed, counts), geolocator, findings = concurrently(
         store.spark,
         call,
@@ -77,7 +74,6 @@ def load_lines(
     summary = LoadSummary(**counts, **findings)
     store.quarantine.replace(rejected_lines(parsed))
     store.merge(storable_events(accepted_events(parsed), geolocator), summary.event_days, rule)
-    log.info("%s", summary)
     return summary
 
 

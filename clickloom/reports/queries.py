@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.console import print_rows
 from clickloom.ingest.geo import Geolocator
-from clickloom.ingest.merge import storable_events
+from clickloom.ingest.merge import merge_copies
 from clickloom.ingest.parse import parse_events
 from clickloom.reports import products, sessions, traffic
 from clickloom.runtime import materialize
@@ -21,7 +21,7 @@ def area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_logs_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """`area_top_products` straight from raw log lines, without an event store between."""
     geolocator = Geolocator(read_table(spark, data_dir, "ip_rules"))
-    return products.area_top_products(storable_events(parse_events(read_lines(spark, data_dir)), geolocator))
+    return products.area_top_products(geolocator.locate(merge_copies(parse_events(read_lines(spark, data_dir)))))
 
 
 def regional_product_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ class EventStore:
         if self.events.version:
             raise ValueError("history can only be imported into an empty event store")
         absent = {name: F.lit(None) for name in self.events.schema.names if name not in events.columns}
-        self.events.append(self._as_next_load(events.withColumns(absent)))
+        self.events.append(self._as_next_load(events.withColumns(absent)), rebalance=False)
 
     def merge(self, events: DataFrame, days: Iterable[date], rule: CellRule = greatest_wins) -> None:
         """Upsert events with distinct keys that fall on `days`. Only those days are rewritten, all in one step.

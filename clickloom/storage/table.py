@@ -71,16 +71,17 @@ class Table:
             {value: set(writes) - set(earlier.get(value, [])) for value, writes in self.partitions.items()}
         )
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows."""
-        self._change(rows, notes, cleared=(), keep_existing=True)
+    def append(self, rows: DataFrame, *, rebalance: bool = True, **notes) -> None:
+        """Add rows. Turn `rebalance` off to save a shuffle if they already come grouped by partition, more or less."""
+        self._commit(self._write(rows, rebalance), notes, cleared=())
 
     def replace(self, rows: DataFrame, partitions: Iterable = (), **notes) -> None:
         """Replace the partitions that `rows` fall in, or all of an unpartitioned table.
 
         The named `partitions` are replaced too, and end up empty if no row falls in them. Others stay untouched.
         """
-        self._change(rows, notes, cleared=partitions, keep_existing=False)
+        write = self._write(rows, rebalance=True)
+        self._commit(write, notes, cleared=[*map(str, partitions), *self._written_partitions(write)])
 
     def compact(self) -> None:
         """Rewrite each partition that many small appends have built as one folder."""
@@ -98,20 +99,23 @@ class Table:
             if write not in current.get(value, [])
         ]
 
-    def _change(self, rows: DataFrame, notes: dict, cleared: Iterable, keep_existing: bool) -> None:
-        version = self.version
-        state = self._state(version)
+    def _write(self, rows: DataFrame, rebalance: bool) -> str:
         write = f"write={uuid.uuid4().hex}"
         layout = [self.partition_by] if self.partition_by else []
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        # Rebalancing gives each partition few files of even size, and splits a large one over many tasks.
-        typed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(self._root.path_of(f"data/{write}"))
+        if rebalance:
+            # This gives each partition few files of even size, and splits a large one over many tasks.
+            typed = typed.hint("rebalance", *layout)
+        typed.write.partitionBy(*layout).parquet(self._root.path_of(f"data/{write}"))
+        return write
 
-        partitions = state["partitions"]
+    def _commit(self, write: str, notes: dict, cleared: Iterable[str]) -> None:
+        version = self.version
+        state = self._state(version)
         for value in cleared:
-            partitions.pop(str(value), None)
+            state["partitions"].pop(value, None)
         for value in self._written_partitions(write):
-            partitions[value] = [*partitions.get(value, []), write] if keep_existing else [write]
+            state["partitions"].setdefault(value, []).append(write)
         state["notes"].update(notes)
         self._root.publish_text(_version_file(version + 1), json.dumps(state, sort_keys=True))
 
