@@ -98,7 +98,9 @@ def repaired_user_stats(events: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS)
     numbered = number_sessions(spans, timeout_ms).withColumns(
         {"sid": F.concat_ws("@", "uid", "session_no"), "is_first": holds_first_event}
     )
-    members = audience_members(numbered, BY_PLATFORM.keys, launches=F.count_if("is_first"), page_views=F.sum("page_views"))
+    members = audience_members(
+        numbered, BY_PLATFORM.keys, launches=F.count_if("is_first"), page_views=F.sum("page_views")
+    )
     return audience_totals(members, BY_PLATFORM).select(
         *BY_PLATFORM.keys,
         F.col("visitors").alias("active_users"),

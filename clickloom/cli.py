@@ -84,7 +84,9 @@ def _load_logs(spark: SparkSession, args: Namespace) -> None:
 
 def _relocate(spark: SparkSession, args: Namespace) -> None:
     """Write a new event store in which all events are located by new address rules."""
-    moved = etl.relocate_events(EventStore(spark, args.store).read(), _geolocator(spark, args), EventStore(spark, args.output))
+    moved = etl.relocate_events(
+        EventStore(spark, args.store).read(), _geolocator(spark, args), EventStore(spark, args.output)
+    )
     print(f"{moved.count()} events changed place")
 
 
@@ -107,13 +109,17 @@ def _backfill_flow(spark: SparkSession, args: Namespace) -> None:
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export days of the warehouse to a relational database."""
     properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    export.export_warehouse(Warehouse(spark, args.warehouse), Database(spark, args.url, properties), args.days, args.mode)
+    export.export_warehouse(
+        Warehouse(spark, args.warehouse), Database(spark, args.url, properties), args.days, args.mode
+    )
 
 
 def _tidy(spark: SparkSession, args: Namespace) -> None:
     """Compact the tables of an event store and a warehouse, and list the folders that they no longer use."""
     store, warehouse = EventStore(spark, args.store), Warehouse(spark, args.warehouse)
-    for table in (store.events, store.quarantine, store.rule_findings, *map(warehouse.table, star.DIMENSIONS + star.FACTS)):
+    for table in (
+        store.events, store.quarantine, store.rule_findings, *map(warehouse.table, star.DIMENSIONS + star.FACTS)
+    ):
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -121,7 +127,9 @@ def _tidy(spark: SparkSession, args: Namespace) -> None:
 
 def _live_flow(spark: SparkSession, args: Namespace) -> None:
     """Keep the warehouse's traffic totals current from the log topic."""
-    _follow(LiveFlow(spark, args.state, _geolocator(spark, args), Warehouse(spark, args.warehouse), args.days_open), args)
+    _follow(
+        LiveFlow(spark, args.state, _geolocator(spark, args), Warehouse(spark, args.warehouse), args.days_open), args
+    )
 
 
 def _live_events(spark: SparkSession, args: Namespace) -> None:

@@ -55,5 +55,7 @@ def parameter_drift(events: DataFrame) -> DataFrame:
         usage.join(inherited, ["log_date", "param_name"], "full")
         .fillna(0, ["line_count", "distinct_values"])
         .join(folders, "log_date")
-        .select(*usage.columns, (F.col("line_count") / F.col("folder_lines")).alias("line_share"), status.alias("status"))
+        .select(
+            *usage.columns, (F.col("line_count") / F.col("folder_lines")).alias("line_share"), status.alias("status")
+        )
     )

@@ -73,8 +73,12 @@ def cart_reach_probability(events: DataFrame, steps: int = 10) -> DataFrame:
     )
     totals = Lookup(successors.groupBy("page").agg(F.sum("count").alias("view_count")))
     # Chances flow backwards, from the successor to the page that leads to it. The cart keeps its chance of 1.
-    shares = totals.join(successors.dropna(), ["page"]).select("successor", "page", F.col("count") / F.col("view_count"))
-    chances = events.sparkSession.range(1, numPartitions=1).select(F.lit(_CART).alias("node"), F.lit(1.0).alias("value"))
+    shares = totals.join(successors.dropna(), ["page"]).select(
+        "successor", "page", F.col("count") / F.col("view_count")
+    )
+    chances = events.sparkSession.range(1, numPartitions=1).select(
+        F.lit(_CART).alias("node"), F.lit(1.0).alias("value")
+    )
     backwards = graph.Graph(shares.union(chances.select("node", "node", "value")).toDF("source", "target", "weight"))
     for step in range(1, steps + 1):
         chances = graph.spread(backwards, chances if step % graph.STEPS_PER_PLAN else materialize(chances))
@@ -93,4 +97,5 @@ def _successor_counts(events: DataFrame) -> DataFrame:
 def _move_shares(successors: DataFrame) -> DataFrame:
     moves = successors.where(F.col("from_page") != F.col("to_page"))
     leaving = Lookup(moves.groupBy("from_page").agg(F.sum("moves").alias("leaving")))
-    return leaving.join(moves, ["from_page"]).withColumn("move_share", F.col("moves") / F.col("leaving")).drop("leaving")
+    share = F.col("moves") / F.col("leaving")
+    return leaving.join(moves, ["from_page"]).select(*moves.columns, share.alias("move_share"))

@@ -25,7 +25,9 @@ def top_visit_paths(events: DataFrame, k: int = 100, long_route_bytes: int = LON
     `long_route_bytes` is spelled out only if enough visits have its exact length for it to make the list.
     """
     steps = with_neighbours(page_views(visit_events(events)), VISIT, ["page"])
-    moves = steps.where(~F.col("previous.page").eqNullSafe(F.col("page"))).select(*VISIT, in_time_order("page").alias("step"))
+    moves = steps.where(~F.col("previous.page").eqNullSafe(F.col("page"))).select(
+        *VISIT, in_time_order("page").alias("step")
+    )
     cart_adds = visit_events(events).where(is_event(CART_ADD)).select(*VISIT)
     rows = materialize(moves.unionByName(cart_adds, allowMissingColumns=True))
 

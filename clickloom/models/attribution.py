@@ -61,7 +61,9 @@ def multi_touch_attribution(events: DataFrame, iterations: int = 6) -> DataFrame
 
 def _journeys(touches: DataFrame, adds: DataFrame) -> DataFrame:
     """Per converting journey and site, the journey's `adds` and the site's faded touches as `exposure`."""
-    endings = adds.select("uid", "access_time", F.struct(F.col("access_time").alias("journey_end"), "adds").alias("ending"))
+    endings = adds.select(
+        "uid", "access_time", F.struct(F.col("access_time").alias("journey_end"), "adds").alias("ending")
+    )
     timeline = touches.unionByName(endings, allowMissingColumns=True).withColumn("position", -F.col("access_time"))
     age = F.col("journey.journey_end") - F.col("access_time")
     return (

@@ -19,13 +19,16 @@ def product_communities(events: DataFrame, neighbours: int = 25) -> DataFrame:
     A product that was only ever viewed alone is a community of its own.
     """
     items = visit_baskets(events)
-    edges = top_partners(items, neighbours, min_shared=1).select(F.least("item", "other"), F.greatest("item", "other"), "shared")
+    edges = top_partners(items, neighbours, min_shared=1).select(
+        F.least("item", "other"), F.greatest("item", "other"), "shared"
+    )
     found = louvain(edges.toDF("source", "target", "weight").distinct()).toDF("item", "community")
     products = materialize(
         basket_counts(items).join(found, "item", "left").withColumn("community", F.coalesce("community", "item"))
     )
     communities = products.groupBy("community").agg(
-        F.min_by("item", F.struct(-F.col("baskets"), "item")).alias("community_id"), F.count("*").alias("community_size")
+        F.min_by("item", F.struct(-F.col("baskets"), "item")).alias("community_id"),
+        F.count("*").alias("community_size"),
     )
     return Lookup(communities).join(products, ["community"]).select(
         F.col("item").alias("product_id"), "community_id", "community_size", F.col("baskets").alias("visits")

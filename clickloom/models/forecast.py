@@ -46,11 +46,15 @@ def traffic_forecast(events: DataFrame, test_start: date) -> DataFrame:
         .agg(F.zeroifnull(F.sum("views")).alias("views"))
         .withColumn("share", rhythm * province_views / max(float(site_hours.sum()), 1.0))
         .select("*", F.posexplode(F.lit(day_totals)).alias("day_no", "day_total"))
-        .withColumns({"event_date": F.date_add(F.lit(test_start), "day_no"), "forecast": F.col("share") * F.col("day_total")})
+        .withColumns(
+            {"event_date": F.date_add(F.lit(test_start), "day_no"), "forecast": F.col("share") * F.col("day_total")}
+        )
     )
     keys = [*PROVINCE, "event_date", "hour_no"]
     actual = hourly.where(F.col("event_date").between(test_start, test_start + WEEK - timedelta(days=1)))
-    return forecasts.join(actual, keys, "left").select(*keys, F.zeroifnull("page_views").alias("page_views"), "forecast")
+    return forecasts.join(actual, keys, "left").select(
+        *keys, F.zeroifnull("page_views").alias("page_views"), "forecast"
+    )
 
 
 def site_pattern(site_hours: np.ndarray) -> tuple[list[float], list[float]]:

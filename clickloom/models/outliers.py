@@ -32,7 +32,9 @@ def unusual_visitor_scores(events: DataFrame, unusual_share: float = 0.005) -> D
     centre, covariance = _moments(points, len(traits))
     for _ in range(REFITS):
         scored = points.withColumn("score", _distance(centre, covariance))
-        centre, covariance = _moments(scored.where(F.col("score") <= _score_quantile(scored, NORMAL_SHARE)), len(traits))
+        centre, covariance = _moments(
+            scored.where(F.col("score") <= _score_quantile(scored, NORMAL_SHARE)), len(traits)
+        )
 
     scored = points.withColumn("score", _distance(centre, covariance))
     spreads = np.sqrt(np.diag(covariance)).tolist()

@@ -60,7 +60,9 @@ def return_prediction(events: DataFrame, test_start: date, training_weeks: int =
     days = materialize(events.groupBy("uid", "event_date").count())
     past = days.where(F.col("event_date") < test_start)
     training = union_all(_visitors_on(past, test_start - back * WEEK) for back in range(1, training_weeks + 1))
-    counts = ["days_since_last", "days_since_first", "active_days", *(f"activity_{days}" for days in ACTIVITY_HALF_LIVES)]
+    counts = [
+        "days_since_last", "days_since_first", "active_days", *(f"activity_{life}" for life in ACTIVITY_HALF_LIVES)
+    ]
     numbers = [*map(F.log1p, counts), F.log(F.col("events") / F.col("active_days")), F.col("active_days") == 1]
     scored = predict_chance(materialize(training), _visitors_on(days, test_start), "came_back", numbers)
     return scored.select("uid", "days_since_last", "came_back", F.col("chance").alias("return_score"))
@@ -69,7 +71,9 @@ def return_prediction(events: DataFrame, test_start: date, training_weeks: int =
 def _earlier_activity(events: DataFrame) -> DataFrame:
     """For each time slice in which a visitor is active, their totals over the slices before."""
     before = Window.partitionBy("uid").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    counts = {"adds": F.count_if(is_event(CART_ADD)), "product_views": F.count_if(is_event(PRODUCT_VIEW)), "slices": F.lit(1)}
+    counts = {
+        "adds": F.count_if(is_event(CART_ADD)), "product_views": F.count_if(is_event(PRODUCT_VIEW)), "slices": F.lit(1)
+    }
     return (
         events.groupBy("uid", time_slice().alias("slice"))
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -89,7 +93,7 @@ def _visitors_on(days: DataFrame, today: date) -> DataFrame:
             F.max(past_age).alias("days_since_first"),
             F.count(past_age).alias("active_days"),
             F.sum(F.when(age > 0, F.col("count"))).alias("events"),
-            *(F.sum(F.pow(0.5, past_age / half_life)).alias(f"activity_{half_life}") for half_life in ACTIVITY_HALF_LIVES),
+            *(F.sum(F.pow(0.5, past_age / life)).alias(f"activity_{life}") for life in ACTIVITY_HALF_LIVES),
             F.bool_or(age <= 0).alias("came_back"),
         )
         .where(F.col("active_days") > 0)

@@ -25,7 +25,9 @@ def visitor_segments(events: DataFrame, segments: int = 5, attempts: int = 4) ->
         *(F.count_if(is_event(name)).alias(habit) for habit, name in EVENT_COUNTS.items())
     )
     visitors, spreads = materialize_and_measure(
-        days.groupBy("uid").agg(F.count("*").alias("active_days"), *(F.sum(habit).alias(habit) for habit in EVENT_COUNTS)),
+        days.groupBy("uid").agg(
+            F.count("*").alias("active_days"), *(F.sum(habit).alias(habit) for habit in EVENT_COUNTS)
+        ),
         **{habit: F.stddev_pop(F.log1p(habit)) for habit in HABITS},
     )
     # Distances don't depend on the mean, so scaling is all that standardising needs.

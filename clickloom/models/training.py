@@ -50,7 +50,8 @@ def predict_chance(
         features.append(log_odds(F.coalesce(f"{category}_rate", F.lit(overall))))
 
     features = [feature.cast("double") for feature in features]
-    examples = training.select(array_to_vector(F.array(*features)), F.col(label).cast("double")).toDF("features", "label")
+    vector = array_to_vector(F.array(*features))
+    examples = training.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=40).fit(examples)
     margin = sum(weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features))
     return rows.select(*columns, (1 / (1 + F.exp(-margin - model.intercept))).alias("chance"))

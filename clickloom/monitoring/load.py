@@ -61,7 +61,9 @@ def peak_concurrent_visits(events: DataFrame) -> DataFrame:
     changes = materialize(
         visits.unpivot("event_date", ["opened", "closed"], "kind", "time")
         .groupBy("event_date", "time")
-        .agg(F.count_if(F.col("kind") == "opened").alias("opened"), F.count_if(F.col("kind") == "closed").alias("closed"))
+        .agg(
+            F.count_if(F.col("kind") == "opened").alias("opened"), F.count_if(F.col("kind") == "closed").alias("closed")
+        )
         .withColumn("change", F.col("opened") - F.col("closed"))
     )
     return (

@@ -39,7 +39,9 @@ def topic_arrival_lag(events: DataFrame) -> DataFrame:
 
     The percentiles are exact. They are read off a running count over the histogram of lags, so no task sorts a shard.
     """
-    arrivals = materialize(events.select("shard_no", "access_time", F.unix_micros("broker_time").alias("arrival_micros")))
+    arrivals = materialize(
+        events.select("shard_no", "access_time", F.unix_micros("broker_time").alias("arrival_micros"))
+    )
     arrival = F.unix_millis(F.timestamp_micros("arrival_micros"))
     ordered = with_running(
         arrivals,
@@ -54,7 +56,9 @@ def topic_arrival_lag(events: DataFrame) -> DataFrame:
     )
     keys, lag = ["arrival_date", "shard_no"], F.col("lag")
     histogram = materialize(
-        ordered.groupBy(utc_date(arrival).alias("arrival_date"), "shard_no", (arrival - F.col("access_time")).alias("lag"))
+        ordered.groupBy(
+            utc_date(arrival).alias("arrival_date"), "shard_no", (arrival - F.col("access_time")).alias("lag")
+        )
         .agg(F.count("*").alias("messages"), F.count_if(F.col("access_time") < F.col("latest_before")).alias("behind"))
     )
     totals = Lookup(histogram.groupBy(keys).agg(F.sum("messages").alias("message_count")))
@@ -87,5 +91,5 @@ def reconcile_flow(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
     return cells.select(
         *keys,
         status.otherwise("differs").alias("status"),
-        *((F.zeroifnull(fresh[measure]) - F.zeroifnull(kept[measure])).alias(gap) for measure, gap in FLOW_GAPS.items()),
+        *((F.zeroifnull(fresh[figure]) - F.zeroifnull(kept[figure])).alias(gap) for figure, gap in FLOW_GAPS.items()),
     )

@@ -35,7 +35,9 @@ def top_partners(items: DataFrame, k: int, min_shared: int = 2, long_basket: int
         )
         pairs = materialize(_sum_shared(pairs.unionByName(proposed)))
         pairs = _sum_shared(pairs.unionByName(count_shared(pairs, long_items)))
-    directions = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
+    directions = F.array(
+        F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    )
     partners = pairs.where(F.col("shared") >= min_shared).select(F.inline(directions), "shared")
     return top_per_group(partners, ["item"], [F.desc("shared"), "other"], k)
 
@@ -84,7 +86,9 @@ def similar_items(items: DataFrame, min_overlap: float, min_baskets: int) -> Dat
         .groupBy("item")
         .agg(F.min("basket_size").alias("cut"), F.max(baskets - F.col("covered")).alias("beyond_cut"))
     )
-    prefixes = Lookup(Lookup(cuts).join(items, ["item"]).where(F.col("basket_size") <= F.col("cut")).drop("basket_size"))
+    prefixes = Lookup(
+        Lookup(cuts).join(items, ["item"]).where(F.col("basket_size") <= F.col("cut")).drop("basket_size")
+    )
 
     profile = ("baskets", "cut", "beyond_cut")
     other_side = {"item": "other"} | {column: f"other_{column}" for column in profile}

@@ -26,7 +26,9 @@ def _communities(graph: Graph, levels: int, sweeps: int) -> DataFrame:
     degrees = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes, measured = materialize_and_measure(degrees.withColumn("community", F.col("node")), total=F.sum("degree"))
     for sweep in range(sweeps):
-        nodes = _sweep(graph, materialize(nodes) if sweep else nodes, measured["total"] or 1, seed=levels * sweeps + sweep)
+        nodes = _sweep(
+            graph, materialize(nodes) if sweep else nodes, measured["total"] or 1, seed=levels * sweeps + sweep
+        )
     assignment = Lookup(nodes.select("node", F.col("community").alias("group")))
     if levels == 1:
         return assignment.table.toDF("node", "community")

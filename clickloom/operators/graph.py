@@ -53,7 +53,7 @@ def contract(edges: DataFrame, groups: Lookup) -> DataFrame:
 
 
 def spread(graph: Graph, values: DataFrame, plus: float = 0.0) -> DataFrame:
-    """One linear step: a `node`'s new `value` is `plus` and the sum of `weight` times `value` over its incoming edges."""
+    """One linear step: a `node`'s new `value` is `plus` and the sum of `weight` times `value` over edges into it."""
     arriving = F.sum(F.col("weight") * F.col("value"))
     return graph.follow(values).groupBy(F.col("target").alias("node")).agg((arriving + plus).alias("value"))
 

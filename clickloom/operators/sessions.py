@@ -57,7 +57,8 @@ def sessionize(events: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS) -> DataF
     def by_slices(heavy: DataFrame) -> DataFrame:
         sliced = heavy.withColumn("_slice", time_slice(width=timeout_ms))
         bounds = F.min("access_time").alias("session_start"), F.max("access_time").alias("session_end")
-        return sliced.join(with_sessions(sliced.groupBy("uid", "_slice").agg(*bounds)), ["uid", "_slice"]).drop("_slice")
+        sessions = with_sessions(sliced.groupBy("uid", "_slice").agg(*bounds))
+        return sliced.join(sessions, ["uid", "_slice"]).drop("_slice")
 
     sessionized = Skew(events, ["uid"]).split(events, event_by_event, by_slices)
     return sessionized.withColumn("new_sid", F.concat_ws("@", "uid", "session_start"))

@@ -49,7 +49,8 @@ def event_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store_with_history(spark, data_dir)
     history = store.events.version
     etl.load_lines(store, read_lines(spark, data_dir), read_table(spark, data_dir, "ip_rules"), newest_wins)
-    origin = F.when(F.col("last_load") <= history, "stored").when(F.col("first_load") > history, "new").otherwise("both")
+    is_untouched, is_new = F.col("last_load") <= history, F.col("first_load") > history
+    origin = F.when(is_untouched, "stored").when(is_new, "new").otherwise("both")
     return store.read().select(*EVENT_KEY, "event_date", "ip", *PLACE, "sid", "platform", "url", origin.alias("origin"))
 
 

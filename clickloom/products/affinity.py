@@ -17,7 +17,9 @@ from clickloom.runtime import materialize
 def visit_baskets(events: DataFrame) -> DataFrame:
     """The distinct products (`item`) that each visit (`basket`) viewed."""
     visit = F.concat_ws(":", F.length("uid"), "uid", "sid")
-    return materialize(product_views(visit_events(events)).select(visit, "product_id").toDF("basket", "item").distinct())
+    return materialize(
+        product_views(visit_events(events)).select(visit, "product_id").toDF("basket", "item").distinct()
+    )
 
 
 def visitor_baskets(events: DataFrame) -> DataFrame:
@@ -52,7 +54,9 @@ def frequent_product_sets(events: DataFrame, one_in: int = 1000, min_visits: int
     visits = items.select("basket").distinct().count()
     support = max(min_visits, math.ceil(visits / one_in))
     frequent = Lookup(baskets.basket_counts(items).where(F.col("baskets") >= support))
-    members = frequent.join(baskets.frequent_sets(items, frequent, support).withColumn("item", F.explode("items")), ["item"])
+    members = frequent.join(
+        baskets.frequent_sets(items, frequent, support).withColumn("item", F.explode("items")), ["item"]
+    )
     return (
         members.groupBy("items", "shared")
         .agg(F.product(F.col("baskets") / visits).alias("expected_share"))

@@ -13,7 +13,7 @@ from clickloom.reports.products import product_views
 def trending_products(events: DataFrame, k: int = 10, baseline_days: int = 7) -> DataFrame:
     """Each day's `k` products whose views exceed their mean over the preceding days by most.
 
-    `gain` is that excess times `baseline_days`, which keeps it a whole number. Days without a full baseline are left out.
+    `gain` is that excess times `baseline_days`, a whole number. Days without a full baseline are left out.
     """
     days_before = Window.partitionBy("product_id").orderBy(F.unix_date("event_date")).rangeBetween(-baseline_days, -1)
     rising = (

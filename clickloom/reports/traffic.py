@@ -33,7 +33,9 @@ def period_user_stats(events: DataFrame) -> DataFrame:
         "season": F.trunc(day, "quarter"),
         "year": F.trunc(day, "year"),
     }
-    periods = [F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts.items()]
+    periods = [
+        F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts.items()
+    ]
     cells = Cells(["period_type", "period_start"], ["platform"])
     members = audience_members(events, BY_PLATFORM.keys).select("*", F.inline(F.array(*periods)))
     return _user_report(audience_totals(members, cells), cells)

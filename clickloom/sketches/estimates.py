@@ -68,7 +68,9 @@ class ReachSummaries:
 
 def approx_day_overlap(events: DataFrame) -> DataFrame:
     """The estimated number of visitors that any two days with events have in common."""
-    days = materialize(events.groupBy("event_date").agg(F.theta_sketch_agg(F.xxhash64("uid"), THETA_BITS).alias("sketch")))
+    days = materialize(
+        events.groupBy("event_date").agg(F.theta_sketch_agg(F.xxhash64("uid"), THETA_BITS).alias("sketch"))
+    )
     later_days = (
         days.select(F.col("event_date").alias("first_date"), last_day(days).alias("last_day"))
         .where(F.col("first_date") < F.col("last_day"))

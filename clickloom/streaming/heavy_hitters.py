@@ -39,10 +39,10 @@ class HeavyHitters(StreamJob):
             before = self._totals()
             added = lines.agg(*(F.count(field).alias(field) for field in FIELDS)).first()
             after = {field: before[field] + added[field] for field in FIELDS}
-            sightings = lines.unpivot([], list(FIELDS), "field_name", "field_value").dropna().withColumn("count", F.lit(1))
+            sightings = lines.withColumn("count", F.lit(1)).unpivot("count", list(FIELDS), "field_name", "field_value")
             merged = (
                 self.summary.read()
-                .unionByName(sightings, allowMissingColumns=True)
+                .unionByName(sightings.dropna(), allowMissingColumns=True)
                 .groupBy("field_name", "field_value")
                 .agg(
                     F.sum("count").alias("count"),
@@ -57,7 +57,9 @@ class HeavyHitters(StreamJob):
         totals = self._totals()
         total = _of_field(totals)
         heavy = self.summary.read().where(F.col("count") + F.col("most_missed") >= self._min_share * total)
-        return heavy.select("field_name", "field_value", total.alias("field_total"), F.col("count").alias("count_estimate"))
+        return heavy.select(
+            "field_name", "field_value", total.alias("field_total"), F.col("count").alias("count_estimate")
+        )
 
     def _totals(self) -> dict[str, int]:
         return self.summary.notes.get("totals", dict.fromkeys(FIELDS, 0))

@@ -133,7 +133,9 @@ def lacks_batch(table: Table, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) < batch_id
 
 
-def merge_by_day(table: Table, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> list[date]:
+def merge_by_day(
+    table: Table, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
+) -> list[date]:
     """Replace the days that a micro-batch touches by `merge` of their rows and the `changes`; return those days."""
     with cached(changes):
         days = days_of(changes)

@@ -34,7 +34,9 @@ def live_location_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flow_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live traffic totals that can run indefinitely, because each day closes after one more day."""
-    return _on_topic(LiveFlow(spark, scratch_folder(spark, "flow"), _geolocator(spark, data_dir), days_open=2), data_dir)
+    return _on_topic(
+        LiveFlow(spark, scratch_folder(spark, "flow"), _geolocator(spark, data_dir), days_open=2), data_dir
+    )
 
 
 def stream_located_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ class LiveSessions(TimelyTopicJob):
             )
             .drop("session_window")
         )
-        return file_sink(sessions.withColumn("end_date", utc_date(F.col("session_end"))), f"{self.root}/sessions", "end_date")
+        return file_sink(
+            sessions.withColumn("end_date", utc_date(F.col("session_end"))), f"{self.root}/sessions", "end_date"
+        )
 
     def finished(self) -> DataFrame:
         """The sessions written so far."""
@@ -43,7 +45,8 @@ class LiveSessions(TimelyTopicJob):
     def still_open(self) -> DataFrame:
         """The sessions that later events may still extend, read from the query's saved state."""
         state = self.spark.read.format("statestore").load(self.checkpoint("events"))
-        return state.select("key.uid", "value.min", "value.max", "value.count", "value.sum").toDF(*self.finished().columns)
+        sessions = state.select("key.uid", "value.min", "value.max", "value.count", "value.sum")
+        return sessions.toDF(*self.finished().columns)
 
     def result(self) -> DataFrame:
         """Finished and open sessions. Ask while the job is stopped, so that both are of the same moment."""
@@ -79,7 +82,9 @@ class OnlineVisitors(TimelyTopicJob):
 
         start = F.unix_millis("window.start")
         arrived = (F.col("uid").isNotNull() & F.col("is_new")).cast("int")
-        changes = per_window(members.withColumns({"event_date": utc_date(start), "window_start": start, "visitors": arrived}))
+        changes = per_window(
+            members.withColumns({"event_date": utc_date(start), "window_start": start, "visitors": arrived})
+        )
         merge_by_day(self.windows, changes, batch_id, per_window)
 
     def result(self) -> DataFrame:
@@ -100,17 +105,22 @@ class NewVisitors(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """One query, whose state is a row per visitor with their days, and a row per visitor and day."""
-        sightings = parse_events(stream).select("uid", "event_date").unionByName(self._known(), allowMissingColumns=True)
+        live = parse_events(stream).select("uid", "event_date")
+        sightings = live.unionByName(self._known(), allowMissingColumns=True)
         members = (
             with_batch_stamp(sightings)
             .withColumn("day", F.col("event_date"))
             .groupingSets([["uid"], ["uid", "event_date"]], "uid", "event_date")
-            .agg(F.collect_set("day").alias("days"), F.bool_or(F.col("day").isNull()).alias("is_known"), is_new().alias("is_new"))
+            .agg(
+                F.collect_set("day").alias("days"),
+                F.bool_or(F.col("day").isNull()).alias("is_known"),
+                is_new().alias("is_new"),
+            )
         )
         return {"events": for_each_update(members.where(F.size("days") > 0), self.write_batch)}
 
     def write_batch(self, members: DataFrame, batch_id: int) -> None:
-        """Count each visitor on the days they gained. A late line can move their first day back, and the count with it."""
+        """Count each visitor on the days they gained. A late line can move back the day on which they count as new."""
         day = F.col("event_date")
         visitors = members.groupBy("uid").agg(
             F.max(F.when(day.isNull(), F.col("days"))).alias("days"),

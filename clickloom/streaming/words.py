@@ -45,8 +45,10 @@ class WordCount(StreamJob):
             first = top_per_group(counts, ["batch_start"], [F.desc("word_count"), "word"], PRINTED_WORDS)
             listed = F.sort_array(F.collect_list(F.struct("rank_no", "word", "word_count"))).alias("words")
             for interval in first.groupBy("batch_start").agg(listed).orderBy("batch_start").toLocalIterator(True):
-                print(f"{interval.batch_start} ms:", *(f"({entry.word},{entry.word_count})" for entry in interval.words))
+                print(
+                    f"{interval.batch_start} ms:", *(f"({entry.word},{entry.word_count})" for entry in interval.words)
+                )
 
     def result(self) -> DataFrame:
-        """The counts per interval. One that spans micro-batches was stored repeatedly, and its last count is the greatest."""
+        """The counts per interval. One that spans micro-batches was stored repeatedly, with growing counts."""
         return self.counts.read().groupBy("batch_start", "word").agg(F.max("word_count").alias("word_count"))

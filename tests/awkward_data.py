@@ -42,10 +42,15 @@ PLACES = (
 )
 SITE = "https://shop.example"
 URLS = (f"{SITE}/", f"{SITE}/", f"{SITE}/?a#b", f"{SITE}/a#x?y", *(f"{SITE}/{page}" for page in "aabbcdeA"), "?q", None)
-OUTSIDE = (None, None, "", "http://A.test:80/x", "https://a.test?x", "HTTP://b.test/", "ftp://c.test", "https://Ä.test#", "https:///")
+OUTSIDE = (None, None, "", "http://A.test:80/x", "https://a.test?x", "HTTP://b.test/", "ftp://c.test")
+OUTSIDE += ("https://Ä.test#", "https:///")
 KEYWORDS = (None, "", " \t", "Socks", " socks\n", "red \t socks", "RED SOCKS", "Ü", "a b", " ")
-ADDRESSES = ("10.0.0.1", "10.0.0.9", "010.000.001.000", "10.0.1.77", "10.1.255.255", "10.2.0.0", "9.9.9.9", "255.255.255.255")
-LINE_ENDINGS = ("", "", "", "", "||", "?", "&", "&ip=1.1.1.1&city=Z", "&x=1&x=2&x=", "&%73id=spelt", "&n=a%FFb&k+y==", "&a=b=c")
+ADDRESSES = (
+    "10.0.0.1", "10.0.0.9", "010.000.001.000", "10.0.1.77", "10.1.255.255", "10.2.0.0", "9.9.9.9", "255.255.255.255"
+)
+LINE_ENDINGS = (
+    "", "", "", "", "||", "?", "&", "&ip=1.1.1.1&city=Z", "&x=1&x=2&x=", "&%73id=spelt", "&n=a%FFb&k+y==", "&a=b=c"
+)
 BAD_LINES = (
     "",
     " \t",
@@ -87,7 +92,9 @@ def write_tables(folder: Path, tables: dict[str, list]) -> None:
 def _actions(rng: random.Random, visits: int, starts: list[int]) -> list[dict]:
     actions = []
     for _ in range(visits):
-        uid, sid = ("hot", "hot") if rng.random() < 1 / 3 else (rng.choice(UIDS), rng.choice(SIDS[: rng.choice((6, None))]))
+        uid, sid = ("hot", "hot") if rng.random() < 1 / 3 else (
+            rng.choice(UIDS), rng.choice(SIDS[: rng.choice((6, None))])
+        )
         time = rng.choice(starts) + rng.choice((0, 9 * HOUR_MS, 9 * HOUR_MS + rng.randrange(HOUR_MS), DAY_MS - 60_000))
         for _ in range(rng.choice((1, 1, 2, 3, 6, 14))):
             cells = {"event_name": rng.choice(NAMES), "platform": rng.choice(PLATFORMS), "url": rng.choice(URLS)}
@@ -112,8 +119,12 @@ def _events(rng: random.Random) -> list[dict]:
         }
     # A crawler walks a long chain of pages, and makes exactly 60 requests in its busiest minute.
     for step in range(70):
-        links = {"url": f"{SITE}/deep/{step // 3}", "referrer": f"{SITE}/deep/{step // 3 - 1}" if step > 2 else f"{SITE}/"}
-        crawl = {"access_time": START + 9 * DAY_MS + 30_000 + 1000 * step, "uid": "crawler", "sid": "c", "ip": "9.9.9.9"}
+        links = {
+            "url": f"{SITE}/deep/{step // 3}", "referrer": f"{SITE}/deep/{step // 3 - 1}" if step > 2 else f"{SITE}/"
+        }
+        crawl = {
+            "access_time": START + 9 * DAY_MS + 30_000 + 1000 * step, "uid": "crawler", "sid": "c", "ip": "9.9.9.9"
+        }
         events.append(events[0] | crawl | links | {"event_name": "e_bp", "product_id": str(step)})
     distinct = {(row["access_time"], row["uid"], row["event_name"]): row for row in events}.values()
     return [row | {"row_key": f"{row['access_time']}_{rng.getrandbits(48)}"} for row in distinct]
@@ -167,7 +178,9 @@ def _warehouse(rng: random.Random) -> dict[str, list[tuple]]:
     places = dict(zip((3, 1, 8, 6, 11, 12), (*PLACES[:5], ("C", "Q", "all "))))
     cells = [(day, place) for day in (*days, *range(10, 26)) for place in (*places, *range(13, 29))]
     return {
-        "dimension_date": [(number, day.year, 4, day.month, 51, day.day, str(day), "day") for number, day in days.items()],
+        "dimension_date": [
+            (number, day.year, 4, day.month, 51, day.day, str(day), "day") for number, day in days.items()
+        ],
         "dimension_platform": [(5, "pc"), (2, "kiosk")],
         "dimension_location": [(number, *place) for number, place in places.items()],
         "stored_location_flow": [(*cell, *(rng.randrange(3) for _ in range(5)), "2020-01-01") for cell in cells],

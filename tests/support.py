@@ -53,7 +53,9 @@ def instant(millis: int) -> datetime:
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Dicts or tuples as an Arrow table with a Spark DDL schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:

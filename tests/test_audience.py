@@ -45,5 +45,7 @@ def test_the_sample_takes_whole_histories_and_a_tenth_of_every_days_visitors(spa
     events = read_events(spark, large_data)
     sample = sample_visitors(events)
     assert sample.count() == events.join(sample.select("uid").distinct(), "uid").count()
-    everyone, chosen = (dict(rows_of(rows.groupBy("event_date").agg(F.count_distinct("uid")))) for rows in (events, sample))
+    everyone, chosen = (
+        dict(rows_of(rows.groupBy("event_date").agg(F.count_distinct("uid")))) for rows in (events, sample)
+    )
     assert all(abs(chosen[day] - visitors / 10) <= 1.5 * math.sqrt(visitors) + 1 for day, visitors in everyone.items())

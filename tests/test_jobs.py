@@ -118,5 +118,7 @@ def test_a_restatement_rewrites_only_reported_days_that_late_lines_reach(spark,
     monday_files = report.read(DAYS[:1]).inputFiles()
     lines = [(log_line(TUESDAY, pl="ios"),), (log_line(TUESDAY + DAY_MS),)]
     restated = restatement.restate_user_report(report, stored, parse_events(frame(spark, lines, "line string")))
-    assert rows_of(restated, "platform", "active_users", "old_active_users") == [("all", 1, 1), ("ios", 1, None), ("pc", None, 1)]
+    assert rows_of(restated, "platform", "active_users", "old_active_users") == [
+        ("all", 1, 1), ("ios", 1, None), ("pc", None, 1)
+    ]
     assert (sorted(report.partitions), report.read(DAYS[:1]).inputFiles()) == (DAYS, monday_files)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import DAY_MS, HOUR_MS
+from clickloom.functions.calendar import HOUR_MS
 from clickloom.models import attribution, forecast, outliers, propensity, queries, recommendations, segments
 from clickloom.models.training import last_week_start
 from clickloom.monitoring.load import hourly_page_views
@@ -68,7 +67,9 @@ def test_the_forecast_beats_last_week_and_the_flat_mean(spark, large_data):
     events = read_events(spark, large_data)
     start, first = last_week_start(events), events.agg(F.min("event_date")).first()[0]
     history = as_pandas(hourly_page_views(events.where(F.col("event_date") < start)))
-    hours = as_pandas(queries.traffic_forecast(spark, large_data)).set_index(["country", "province", "event_date", "hour_no"])
+    hours = as_pandas(queries.traffic_forecast(spark, large_data)).set_index(
+        ["country", "province", "event_date", "hour_no"]
+    )
     means = history.groupby(["country", "province"]).page_views.sum() / ((start - first).days * 24)
     shifted = history.assign(event_date=history.event_date + pd.Timedelta(days=7)).set_index(hours.index.names)
     assert len(hours) == 168 * len(means) and (hours.forecast >= 0).all()
@@ -93,8 +94,12 @@ def test_recommendations_are_new_to_the_visitor_and_beat_popularity(spark, large
 
     viewers = Counter(product for products in seen.values() for product in products)
     chart = sorted(viewers, key=lambda product: (-viewers[product], product))
-    popular = {uid: [product for product in chart[: len(own) + 10] if product not in own][:10] for uid, own in seen.items()}
-    hits, popular_hits = (sum(not later[uid].isdisjoint(lists[uid]) for uid in seen) for lists in (recommended, popular))
+    popular = {
+        uid: [product for product in chart[: len(own) + 10] if product not in own][:10] for uid, own in seen.items()
+    }
+    hits, popular_hits = (
+        sum(not later[uid].isdisjoint(lists[uid]) for uid in seen) for lists in (recommended, popular)
+    )
     assert hits > popular_hits
 
 
@@ -127,14 +132,17 @@ def test_equal_visitors_share_a_segment_and_all_segments_are_used(spark, kinds):
 def test_a_crawler_and_a_shared_id_get_the_highest_scores(spark):
     rng = random.Random(8)
     events = [
-        event(MONDAY + rng.randrange(HOUR_MS), f"person{number}", rng.choice(("e_pv", "e_s")), url=f"/{rng.randrange(9)}")
+        event(
+            MONDAY + rng.randrange(HOUR_MS), f"person{number}", rng.choice(("e_pv", "e_s")), url=f"/{rng.randrange(9)}"
+        )
         for number in range(500)
         for _ in range(rng.randrange(1, 15))
     ]
     events += [event(MONDAY + 400 * step, "crawler", url=f"/{step}") for step in range(200)]
     events += [event(MONDAY + 90_000 * step, "shared", sid=f"s{step}", ip=f"10.0.0.{step}") for step in range(30)]
     scores = outliers.unusual_visitor_scores(events_frame(spark, events))
-    assert rows_of(scores.orderBy(F.desc("score")).limit(2), "uid", "is_unusual") == [("crawler", True), ("shared", True)]
+    highest = scores.orderBy(F.desc("score")).limit(2)
+    assert rows_of(highest, "uid", "is_unusual") == [("crawler", True), ("shared", True)]
     assert scores.count() == 502
 
 
@@ -144,7 +152,9 @@ def test_credit_goes_to_the_site_that_makes_the_difference_not_to_the_last_one(s
         uid = f"u{number}"
         events.append(event(MONDAY + HOUR_MS, uid, referrer="https://everywhere.test/"))
         if number < 40:
-            events += [event(MONDAY, uid, referrer="https://persuasive.test/"), event(MONDAY + 2 * HOUR_MS, uid, "e_ad")]
+            events += [
+                event(MONDAY, uid, referrer="https://persuasive.test/"), event(MONDAY + 2 * HOUR_MS, uid, "e_ad")
+            ]
     credited = attribution.multi_touch_attribution(events_frame(spark, events))
     everywhere, persuasive = sorted(credited.collect())
     assert (everywhere.last_touch_adds, persuasive.last_touch_adds) == (40, 0)

@@ -30,7 +30,10 @@ def either_session(request):
 def timeline(spark):
     rng = random.Random(5)
     times = [number * SLICE_MS + shift for number in (-2, 0, 1, 2, 9) for shift in (-1, 0, 1, 777)]
-    rows = [(rng.choice(("a", "b", str(key % 30))), rng.choice(times), f"{key:03}", rng.choice((None, 1, 5, -3))) for key in range(300)]
+    rows = [
+        (rng.choice(("a", "b", str(key % 30))), rng.choice(times), f"{key:03}", rng.choice((None, 1, 5, -3)))
+        for key in range(300)
+    ]
     return frame(spark, rows, "uid string, access_time bigint, row_key string, value bigint")
 
 
@@ -43,7 +46,8 @@ def shopping():
 
 
 def basket_items(spark, contents):
-    return frame(spark, [(str(number), item) for number, items in enumerate(contents) for item in items], "basket string, item bigint")
+    rows = [(str(number), item) for number, items in enumerate(contents) for item in items]
+    return frame(spark, rows, "basket string, item bigint")
 
 
 def test_neighbours_are_found_across_slices(timeline):
@@ -56,7 +60,9 @@ def test_neighbours_are_found_across_slices(timeline):
 @pytest.mark.parametrize(("combine", "include_ties"), [(F.sum, True), (F.sum, False), (F.min, True), (F.max, False)])
 def test_running_aggregates_carry_across_slices(timeline, combine, include_ties):
     so_far = Window.partitionBy("uid").orderBy("access_time").rangeBetween(Window.unboundedPreceding, include_ties - 1)
-    found = with_running(timeline, "running", combine, "value", keys=["uid"], position="access_time", include_ties=include_ties)
+    found = with_running(
+        timeline, "running", combine, "value", keys=["uid"], position="access_time", include_ties=include_ties
+    )
     assert_same_rows(found, timeline.withColumn("running", combine("value").over(so_far)))
 
 
@@ -68,7 +74,9 @@ def test_a_pause_of_exactly_the_timeout_stays_in_the_session(spark):
 
 def test_upsert_overwrites_instead_of_adding_and_keeps_what_it_is_told_to(spark):
     schema = "key int, figure int, created string"
-    stored, updates = frame(spark, [(1, 9, "old"), (2, 9, "old")], schema), frame(spark, [(2, 1, "new"), (3, 1, "new")], schema)
+    stored, updates = frame(spark, [(1, 9, "old"), (2, 9, "old")], schema), frame(
+        spark, [(2, 1, "new"), (3, 1, "new")], schema
+    )
     assert rows_of(upsert(stored, updates, ["key"], keep=["created"])) == [
         (1, 9, "old", "stored"),
         (2, 1, "old", "both"),
@@ -87,7 +95,9 @@ def test_long_baskets_count_fully_without_being_expanded(either_session, shoppin
         for item, others in partners.items()
         for rank, (negated, other) in enumerate(sorted(others)[:3], start=1)
     ]
-    assert_same_rows(baskets.top_partners(basket_items(either_session, shopping), 3, min_shared, long_basket=5), expected)
+    assert_same_rows(
+        baskets.top_partners(basket_items(either_session, shopping), 3, min_shared, long_basket=5), expected
+    )
 
 
 @pytest.mark.parametrize("min_overlap", [0.2, 0.5, 0.8])
@@ -128,14 +138,16 @@ def test_page_rank_is_within_its_tolerance_with_dead_ends_and_a_closed_loop(spar
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves, np.ones(size))
 
     nodes = frame(spark, [(node,) for node in range(size)], "node int")
-    scores = [score for _, score in rows_of(graph.page_rank(nodes, frame(spark, edges, "source int, target int, weight double"), tolerance=0.005))]
+    links = frame(spark, edges, "source int, target int, weight double")
+    scores = [score for _, score in rows_of(graph.page_rank(nodes, links, tolerance=0.005))]
     assert sum(scores) == pytest.approx(1)
     assert scores == pytest.approx(exact / exact.sum(), rel=0.005)
 
 
 def test_louvain_separates_loosely_linked_cliques(spark):
     cliques = [list(range(start, start + 8)) for start in (0, 10, 20, 30)]
-    edges = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)] + [(0, 10, 1), (11, 20, 1), (21, 30, 1)]
+    bridges = [(0, 10, 1), (11, 20, 1), (21, 30, 1)]
+    edges = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)] + bridges
     found = defaultdict(list)
     for node, community in rows_of(louvain(frame(spark, edges, "source bigint, target bigint, weight bigint"))):
         found[community].append(node)

@@ -34,7 +34,9 @@ def over_all_platforms(report):
 
 
 def test_session_durations_are_truncated_and_launches_are_no_steps(two_cities):
-    assert rows_of(over_all_platforms(sessions.session_metrics(two_cities))) == [("s1", 3, 1), ("s2", 0, 1), ("s3", 4, 0)]
+    assert rows_of(over_all_platforms(sessions.session_metrics(two_cities))) == [
+        ("s1", 3, 1), ("s2", 0, 1), ("s3", 4, 0)
+    ]
 
 
 def test_new_users_are_launch_events_and_session_length_is_whole_pages(two_cities):
@@ -68,7 +70,9 @@ def test_both_ends_of_every_band_belong_to_it(spark):
 
 def test_exact_halves_go_up(spark):
     cases = [(1, 8, 0.13), (3, 40, 0.08), (29, 200, 0.15), (0, 7, 0.0), (2, 3, 0.67), (7, 7, 1.0)]
-    shares = frame(spark, cases, "part bigint, whole bigint").select("*", share_in_hundredths(F.col("part"), F.col("whole")))
+    shares = frame(spark, cases, "part bigint, whole bigint").select(
+        "*", share_in_hundredths(F.col("part"), F.col("whole"))
+    )
     assert rows_of(shares) == sorted(cases)
 
 

@@ -47,7 +47,9 @@ def test_a_table_can_be_replaced_by_a_function_of_itself_while_others_read_it(ta
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(table):
-    failing = table.read().withColumn("value", F.when(F.col("day") == 3, F.raise_error("made-up failure")).otherwise("x"))
+    failing = table.read().withColumn(
+        "value", F.when(F.col("day") == 3, F.raise_error("made-up failure")).otherwise("x")
+    )
     with pytest.raises(PySparkException):
         table.replace(failing, batch_id=1)
     assert (rows_of(table.read(), "value"), table.notes) == ([("a",), ("b",), ("c",)], {"batch_id": 0})

@@ -69,7 +69,9 @@ def test_bounces_rise_and_fall_and_a_stop_in_mid_batch_counts_nothing_twice(spar
     job = LiveFlow(spark, f"{tmp_path}/job", geolocator, warehouse)
 
     def province():
-        return rows_of(warehouse.read(LOCATION_FLOW).where("province = 'P' AND city = 'all'"), "nu", "uv", "pv", "sn", "on_count")
+        return rows_of(
+            warehouse.read(LOCATION_FLOW).where("province = 'P' AND city = 'all'"), "nu", "uv", "pv", "sn", "on_count"
+        )
 
     deliver(job, on_time(MONDAY, en="e_l", sid="s1"), (MONDAY, None))
     assert province() == [(1, 1, 0, 1, 1)]
@@ -88,7 +90,8 @@ def test_days_close_by_the_brokers_clock_and_then_hold_no_state(spark, tmp_path,
     deliver(job, on_time(MONDAY), (MONDAY, log_line(MONDAY + 400 * DAY_MS)))
     closing = MONDAY + 2 * DAY_MS
     deliver(job, (closing - 1, log_line(MONDAY + 1)), (closing, log_line(MONDAY + 2)), on_time(closing + HOUR_MS))
-    assert rows_of(job.result().where("event_date = '2025-01-06' AND city = 'X'"), "uv", "pv", "on_count") == [(1, 2, 0)]
+    mondays_city = job.result().where("event_date = '2025-01-06' AND city = 'X'")
+    assert rows_of(mondays_city, "uv", "pv", "on_count") == [(1, 2, 0)]
     assert rows_of(job.set_aside(), "line", "reject_reason") == [(log_line(MONDAY + 2), "too_late")]
     assert set(rows_of(state_keys(job), "event_date")) == {(date(2025, 1, 8),), (date(2026, 2, 10),)}
 
@@ -133,7 +136,9 @@ def test_a_view_is_written_once_when_no_timely_add_can_follow(spark, tmp_path, d
     deliver(job, *(on_time(MONDAY, en="e_bp", sid="s", pid=product) for product in (1, 2)))
     assert job.settled.read().isEmpty()
     deadline, later = MONDAY + 30 * MINUTE_MS, MONDAY + 3 * HOUR_MS
-    adds = [(deadline + HOUR_MS, log_line(deadline + product - 1, en="e_ad", sid="s", pid=product)) for product in (1, 2)]
+    adds = [
+        (deadline + HOUR_MS, log_line(deadline + product - 1, en="e_ad", sid="s", pid=product)) for product in (1, 2)
+    ]
     with stop_before_commit("waiting"):
         deliver(job, *adds, on_time(later, en="e_bp", sid="s", pid=3))
     deliver(job)
@@ -178,7 +183,9 @@ def test_a_running_word_count_completes_an_interval_that_spans_batches(spark, tm
     job = WordCount(spark, f"{tmp_path}/job", seconds=2)
     (query,) = job.start(spark.readStream.schema(schema).parquet(f"{tmp_path}/feed"), interval="100 milliseconds")
     try:
-        for lines in ([("a  b a", instant(MONDAY))], [("b b", instant(MONDAY + 1_999)), ("b", instant(MONDAY + 2_000))]):
+        for lines in (
+            [("a  b a", instant(MONDAY))], [("b b", instant(MONDAY + 1_999)), ("b", instant(MONDAY + 2_000))]
+        ):
             frame(spark, lines, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
             query.processAllAvailable()
     finally:
@@ -189,7 +196,9 @@ def test_a_running_word_count_completes_an_interval_that_spans_batches(spark, tm
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(0, 1, instant(MONDAY), "é".encode()), (1, 1, instant(MONDAY), b"a\xff"), (1, 2, instant(MONDAY), None)]
-    messages = streams.topic_messages(frame(spark, records, "partition int, offset bigint, timestamp timestamp, value binary"))
+    messages = streams.topic_messages(
+        frame(spark, records, "partition int, offset bigint, timestamp timestamp, value binary")
+    )
     assert messages.dtypes == frame(spark, [], SCHEMAS["log_topic"]).dtypes
     assert rows_of(messages, "message_id", "line") == [(1, "é"), (2**48 + 1, "a�"), (2**48 + 2, None)]
 
