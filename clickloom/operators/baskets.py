@@ -12,7 +12,9 @@ from clickloom.operators.lookup import Lookup
 from clickloom.operators.ranking import top_per_group
 from clickloom.runtime import materialize
 
-LONG_BASKET = 256
+LONG_BASKET = 512
+# Keeps a bound that should be a whole number from being rounded up past it.
+_ROUNDING_SLACK = 1e-6
 
 
 def basket_counts(items: DataFrame) -> DataFrame:
@@ -29,8 +31,8 @@ def top_partners(items: DataFrame, k: int, min_shared: int = 2, long_basket: int
     long_baskets = Lookup(items.groupBy("basket").count().where(F.col("count") > long_basket))
     pairs = _count_pairs(_distinct_baskets(long_baskets.join(items, ["basket"], "left_anti")))
     if long_baskets.row_count:
-        long_items = materialize(long_baskets.join(items, ["basket"], rename={"count": "basket_size"}))
-        proposed = _long_basket_partners(long_items, k, min_shared).select(
+        long_items = materialize(long_baskets.join(items, ["basket"], "left_semi"))
+        proposed = _long_basket_partners(long_items, k, min_shared, long_basket).select(
             F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"), F.lit(0).alias("shared")
         )
         pairs = materialize(_sum_shared(pairs.unionByName(proposed)))
@@ -74,36 +76,26 @@ def similar_items(items: DataFrame, min_overlap: float, min_baskets: int) -> Dat
     items = sizes.join(items, ["item"])
     items = materialize(Lookup(items.groupBy("basket").agg(F.count("*").alias("basket_size"))).join(items, ["basket"]))
 
-    # A tenth more than the shortest valid prefix lets the meetings alone rule out most pairs of popular items.
-    baskets = F.col("baskets")
-    prefix_length = F.least(baskets, F.floor(baskets * (1.1 - min_overlap)) + 1)
-    covered = F.sum("count").over(Window.partitionBy("item").orderBy("basket_size"))
-    cuts = (
-        items.groupBy("item", "baskets", "basket_size")
-        .count()
-        .withColumn("covered", covered)
-        .where(F.col("covered") >= prefix_length)
-        .groupBy("item")
-        .agg(F.min("basket_size").alias("cut"), F.max(baskets - F.col("covered")).alias("beyond_cut"))
-    )
-    prefixes = Lookup(
-        Lookup(cuts).join(items, ["item"]).where(F.col("basket_size") <= F.col("cut")).drop("basket_size")
-    )
+    # Of a pair, the item in fewer baskets must share more of them, so its prefix can be shorter.
+    baskets, other_baskets = F.col("baskets"), F.col("other_baskets")
+    share_of_both = min_overlap / (1 + min_overlap)
+    smallest_partner = F.greatest(min_overlap * baskets, F.lit(min_baskets))
+    as_smaller = Lookup(_prefixes(items, share_of_both * 2 * baskets))
+    as_larger = _prefixes(items, share_of_both * (baskets + smallest_partner))
 
-    profile = ("baskets", "cut", "beyond_cut")
-    other_side = {"item": "other"} | {column: f"other_{column}" for column in profile}
-    smaller, larger = F.least("baskets", "other_baskets"), F.greatest("baskets", "other_baskets")
+    other_side = {"item": "other"} | {column: f"other_{column}" for column in ("baskets", "cut", "beyond_cut")}
     meetings = (
-        prefixes.join(prefixes.table, ["basket"], rename=other_side)
-        .where((F.col("item") < F.col("other")) & (smaller / larger >= min_overlap))
+        as_smaller.join(as_larger, ["basket"], rename=other_side)
+        .where((F.array(other_baskets, "other") < F.array(baskets, "item")) & (other_baskets / baskets >= min_overlap))
         .groupBy(*other_side, *other_side.values())
         .count()
     )
     unseen = F.when(F.col("cut") <= F.col("other_cut"), F.col("beyond_cut")).otherwise(F.col("other_beyond_cut"))
-    candidates = meetings.where(_overlap(F.least(F.col("count") + unseen, smaller)) >= min_overlap)
+    candidates = meetings.where(_overlap(F.least(F.col("count") + unseen, other_baskets)) >= min_overlap)
     return (
         _with_sizes(count_shared(candidates, items, sizes), sizes)
-        .select("item", "other", "shared", _overlap(F.col("shared")).alias("overlap"))
+        .select(F.least("item", "other"), F.greatest("item", "other"), "shared", _overlap(F.col("shared")))
+        .toDF("item", "other", "shared", "overlap")
         .where(F.col("overlap") >= min_overlap)
     )
 
@@ -143,12 +135,12 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
     return _sum_shared(with_item.select("item", F.explode(later_items).alias("other"), F.col("copies").alias("shared")))
 
 
-def _long_basket_partners(items: DataFrame, k: int, min_shared: int) -> DataFrame:
+def _long_basket_partners(items: DataFrame, k: int, min_shared: int, long_basket: int) -> DataFrame:
     """For each `item`, `other` items that include its `k` best partners within these baskets alone.
 
-    Items that lie in exactly the same baskets are interchangeable, so one leader per such class is compared and only
-    a class's lowest numbers can be anyone's partner. A pair that shares `min_shared` baskets meets in one besides a
-    leader's `min_shared` - 1 largest, so those propose no pairs.
+    Items that lie in exactly the same baskets are interchangeable: only the lowest `k` + 1 of such a class can be
+    anyone's partner, and all share the partners of the lowest. A few huge baskets make few classes, so they shrink
+    to a handful of items each, and the search is repeated on those.
     """
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(f"half_{half}") for half in (0, 1)))
     classes = materialize(
@@ -156,19 +148,31 @@ def _long_basket_partners(items: DataFrame, k: int, min_shared: int) -> DataFram
         .agg(fingerprint.alias("class"), F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_shared)
     )
-    leaders = Lookup(classes.groupBy("class").agg(F.min("item").alias("leader")))
-    members = leaders.join(classes, ["class"]).select("leader", F.col("item").alias("member"))
-
-    led = leaders.join(items, ["item"], "left_semi", rename={"leader": "item"})
-    largest = top_per_group(led, ["item"], [F.desc("basket_size"), "basket"], min_shared - 1)
-    prefixes = Lookup(led.join(largest, ["item", "basket"], "left_anti").select("basket", "item"))
-    meetings = prefixes.join(prefixes.table, ["basket"], rename={"item": "other"}).select("item", "other").distinct()
-
-    lowest = Lookup(top_per_group(members, ["leader"], ["member"], k + 1).drop("rank_no"))
-    offers = lowest.join(count_shared(meetings, items), ["other"], rename={"leader": "other"})
-    best = top_per_group(offers, ["item"], [F.desc("shared"), "member"], k + 1).select("item", "member")
-    partners = Lookup(best.toDF("leader", "other")).join(members, ["leader"])
-    return partners.where(F.col("member") != F.col("other")).select(F.col("member").alias("item"), "other")
+    lowest = Lookup(top_per_group(classes, ["class"], ["item"], k + 1))
+    shrunk = materialize(lowest.join(items, ["item"], "left_semi"))
+    leaders = lowest.table.where(F.col("rank_no") == 1).select("class", "item")
+    partners = leaders.join(top_partners(shrunk, k, min_shared, 4 * long_basket), "item").select("class", "other")
+    offers = Lookup(partners.union(leaders))
+    return offers.join(classes, ["class"]).where(F.col("item") != F.col("other"))
+
+
+def _prefixes(items: DataFrame, least_shared: Column) -> DataFrame:
+    """Each item's smallest baskets, enough that one of any `least_shared` is among them, plus ties and a tenth.
+
+    `cut` is the size of the largest basket kept, and `beyond_cut` the number of the item's other baskets. The extra
+    tenth lets the number of meetings alone rule out most pairs of popular items.
+    """
+    baskets = F.col("baskets")
+    length = F.least(baskets, baskets - F.ceil(least_shared - _ROUNDING_SLACK) + 1 + F.floor(baskets / 10))
+    cuts = (
+        items.groupBy("item", "baskets", "basket_size")
+        .count()
+        .withColumn("covered", F.sum("count").over(Window.partitionBy("item").orderBy("basket_size")))
+        .where(F.col("covered") >= length)
+        .groupBy("item")
+        .agg(F.min("basket_size").alias("cut"), F.max(baskets - F.col("covered")).alias("beyond_cut"))
+    )
+    return Lookup(cuts).join(items, ["item"]).where(F.col("basket_size") <= F.col("cut")).drop("basket_size")
 
 
 def _sum_shared(pairs: DataFrame) -> DataFrame:
