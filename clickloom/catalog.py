@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.audience import queries as audience
+from clickloom.ingest import queries as ingest
+from clickloom.journeys import queries as journeys
+from clickloom.models import queries as models
+from clickloom.monitoring import queries as monitoring
+from clickloom.plans import queries as plans
+from clickloom.products import queries as products
+from clickloom.reports import queries as reports
+from clickloom.sketches import queries as sketches
+from clickloom.streaming import queries as streaming
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
     """The public functions of every package's `queries` module, by name."""
-    packages = sorted(file.parent.name for file in Path(__file__).parent.glob("*/queries.py"))
-    modules = [import_module(f"clickloom.{package}.queries") for package in packages]
     return {
         name: function
-        for module in modules
+        for module in (ingest, plans, reports, audience, journeys, products, monitoring, sketches, models, streaming)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

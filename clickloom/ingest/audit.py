@@ -1,4 +1,4 @@
-"""Accounting for what the log folders hold."""
+"""Accounting for what the log folders hold and what the address rules miss."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.query_string import parameters
+from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.parse import FILTER_REASONS
 from clickloom.runtime import materialize
-from clickloom.schema import EVENT_KEY
+from clickloom.schema import EVENT_KEY, UNKNOWN
 
 
 def line_counts() -> dict[str, Column]:
@@ -59,3 +60,36 @@ def parameter_drift(events: DataFrame) -> DataFrame:
             *usage.columns, (F.col("line_count") / F.col("folder_lines")).alias("line_share"), status.alias("status")
         )
     )
+
+
+def resent_events(events: DataFrame) -> DataFrame:
+    """Events that arrived more than once: how often, in which folders, and whether the copies disagree."""
+    content = F.struct("ip", F.sort_array(F.map_entries(parameters(F.col("params")))))
+    return (
+        events.withColumn("content", F.xxhash64(content))
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("log_date").alias("first_folder"),
+            F.max("log_date").alias("last_folder"),
+            (F.min("content") != F.max("content")).alias("copies_differ"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
+def unlocated_networks(events: DataFrame, geolocator: Geolocator) -> DataFrame:
+    """Events, visitors and addresses per /24 `network` that the rules leave unknown: where a new rule helps most."""
+    senders = events.groupBy("ip", "uid").count()
+    address = F.col("ip_number")
+    octets = (F.shiftright(address, bits).bitwiseAND(255) for bits in (24, 16, 8))
+    return (
+        geolocator.locate(senders)
+        .where(address.isNotNull() & (F.col("country") == UNKNOWN))
+        .groupBy(F.concat_ws(".", *octets, F.lit("0/24")).alias("network"))
+        .agg(
+            F.sum("count").alias("event_count"),
+            F.count_distinct("uid").alias("visitors"),
+            F.count_distinct(address).alias("addresses"),
+        )
+    )

@@ -27,6 +27,11 @@ def newest_wins(stored: Column, new: Column) -> Column:
     return F.coalesce(new, stored)
 
 
+def with_key_hash(events: DataFrame) -> DataFrame:
+    """Add `key_hash`, a narrow stand-in for finding events that may share a key. A collision does no harm."""
+    return events.withColumn("key_hash", F.xxhash64(*EVENT_KEY))
+
+
 def merge_copies(events: DataFrame) -> DataFrame:
     """One event per key; its address and each parameter are the greatest among the copies that have one.
 
@@ -50,7 +55,7 @@ def storable_events(events: DataFrame, geolocator: Geolocator) -> DataFrame:
 
     Few events have copies. A count over hashed keys finds them, and the others skip the merge of their wide rows.
     """
-    hashed = events.withColumn("key_hash", F.xxhash64(*EVENT_KEY))
+    hashed = with_key_hash(events)
     repeated = Lookup(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
     merged = merge_copies(repeated.join(hashed, ["key_hash"], "left_semi"))
     distinct = repeated.join(hashed, ["key_hash"], "left_anti").select(merged.columns).unionByName(merged)

@@ -5,7 +5,9 @@ Everything here is a projection, so it needs no shuffle and serves tables and st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import query_string
@@ -29,38 +31,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Each usual parameter has a column, `extra_params` holds the rest, and `params` is the whole tokenized query string.
     Only what a job goes on to use is decoded. A parameter called `ip` or `city` never overrides what the server saw.
     """
-    fields, query, params = F.col("_fields"), F.col("_query"), F.col("params")
-    has_four_fields = F.size(fields).eqNullSafe(4)
-    is_tidy = F.col("_is_tidy")
-    staged = (
-        lines.withColumn("_fields", split_fields(F.col("line"), "|"))
-        .withColumn("_request", split_fields(F.when(has_four_fields, F.get(fields, 3)), "?"))
-        .withColumn("_query", F.when(F.size("_request") == 2, F.get("_request", 1)).otherwise(""))
-        .withColumn("_is_tidy", query_string.is_tidy(query))
-        .withColumns(
-            {
-                "ip": F.get(fields, 0),
-                "access_time": whole_number(F.get(fields, 1), MAX_TIME_DIGITS),
-                "params": query_string.tokenize(F.when(is_tidy, query).otherwise(query_string.tidy(query))),
-            }
-        )
-    )
-    reject_reason = (
-        F.when(~has_four_fields, F.when(has_content(F.col("line")), "field_count").otherwise("blank"))
-        .when(~is_ipv4(F.col("ip")), "bad_ip")
-        .when(F.col("access_time").isNull(), "bad_time")
-        .when(~is_tidy & query_string.has_broken_pair(query), "bad_encoding")
-        .when(~query_string.has_parameter(params, "uid") | ~query_string.has_parameter(params, "en"), "missing_field")
-    )
+    steps, judged, decoded = _parser()
+    staged = lines
+    for step in steps:
+        staged = staged.withColumns(step)
     # Coming out of a generator, the result is computed once: Catalyst would copy the parser into every later filter.
-    result = F.struct("ip", "access_time", "params", reject_reason.alias("reject_reason"))
-    return staged.select(*lines.columns, F.inline(F.array(result))).withColumns(
-        {
-            "event_date": utc_date(F.col("access_time")),
-            **{column: query_string.parameter(params, name) for name, column in PARAMETER_COLUMNS.items()},
-            "extra_params": query_string.parameters(params, except_for=list(PARAMETER_COLUMNS)),
-        }
-    )
+    return staged.select(*lines.columns, F.inline(F.array(judged))).withColumns(decoded)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -76,3 +52,34 @@ def accepted_events(parsed: DataFrame) -> DataFrame:
 def parse_events(lines: DataFrame) -> DataFrame:
     """The events of the usable lines, repeats included."""
     return accepted_events(parse_lines(lines))
+
+
+@cache
+def _parser() -> tuple[list[dict[str, Column]], Column, dict[str, Column]]:
+    """The steps that take a line apart, the struct that judges it, and the event columns decoded from that."""
+    fields, query, is_tidy, params = F.col("_fields"), F.col("_query"), F.col("_is_tidy"), F.col("params")
+    has_four_fields = F.size(fields).eqNullSafe(4)
+    steps = [
+        {"_fields": split_fields(F.col("line"), "|")},
+        {"_request": split_fields(F.when(has_four_fields, F.get(fields, 3)), "?")},
+        {"_query": F.when(F.size("_request") == 2, F.get("_request", 1)).otherwise("")},
+        {"_is_tidy": query_string.is_tidy(query)},
+        {
+            "ip": F.get(fields, 0),
+            "access_time": whole_number(F.get(fields, 1), MAX_TIME_DIGITS),
+            "params": query_string.tokenize(F.when(is_tidy, query).otherwise(query_string.tidy(query))),
+        },
+    ]
+    reject_reason = (
+        F.when(~has_four_fields, F.when(has_content(F.col("line")), "field_count").otherwise("blank"))
+        .when(~is_ipv4(F.col("ip")), "bad_ip")
+        .when(F.col("access_time").isNull(), "bad_time")
+        .when(~is_tidy & query_string.has_broken_pair(query), "bad_encoding")
+        .when(~query_string.has_parameter(params, "uid") | ~query_string.has_parameter(params, "en"), "missing_field")
+    )
+    decoded = {
+        "event_date": utc_date(F.col("access_time")),
+        **{column: query_string.parameter(params, name) for name, column in PARAMETER_COLUMNS.items()},
+        "extra_params": query_string.parameters(params, except_for=list(PARAMETER_COLUMNS)),
+    }
+    return steps, F.struct("ip", "access_time", "params", reject_reason.alias("reject_reason")), decoded

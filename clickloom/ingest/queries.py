@@ -10,10 +10,17 @@ from clickloom.ingest import audit
 from clickloom.ingest.geo import Geolocator, audit_rules
 from clickloom.ingest.parse import parse_events, parse_lines, rejected_lines
 from clickloom.runtime import scratch_folder
-from clickloom.sources.tables import read_lines, read_table
+from clickloom.schema import PARAMETER_COLUMNS
+from clickloom.sources.tables import read_events, read_lines, read_table
 from clickloom.storage.table import Table
 
 
+def parsed_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted log line as a typed event with its usual parameters, before merging and locating."""
+    events = parse_events(read_lines(spark, data_dir))
+    return events.select("line_id", "ip", "access_time", "event_date", *PARAMETER_COLUMNS.values())
+
+
 def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each unusable log line to a quarantine, and list the lines with their reasons."""
     schema = "line_id bigint, log_date date, line string, reject_reason string"
@@ -48,3 +55,13 @@ def etl_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which request parameters appear, persist and vanish from one log folder to the next."""
     return audit.parameter_drift(parse_events(read_lines(spark, data_dir)))
+
+
+def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that a load has to merge because they were sent more than once."""
+    return audit.resent_events(parse_events(read_lines(spark, data_dir)))
+
+
+def unlocated_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored traffic from each network that the current address rules can't locate."""
+    return audit.unlocated_networks(read_events(spark, data_dir), Geolocator(read_table(spark, data_dir, "ip_rules")))

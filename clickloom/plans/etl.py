@@ -62,17 +62,18 @@ def load_lines(
     parsed = parse_lines(lines.select("log_date", "line", F.monotonically_increasing_id().alias("line_id")))
     parsed = parsed.withColumn("line", F.when(is_rejected, F.col("line"))).drop("params")
     event_days = F.sort_array(F.collect_set(F.when(~is_rejected, F.col("event_date"))))
+    measures = {"event_days": event_days, **line_counts()}
     (parsed, counts), geolocator, findings = concurrently(
         store.spark,
         call,
         [
-            lambda: materialize_and_measure(parsed, event_days=event_days, **line_counts()),
+            lambda: materialize_and_measure(parsed, folders=F.collect_set("log_date"), **measures),
             lambda: Geolocator(rule_lines),
             lambda: _record_rule_findings(store, rule_lines),
         ],
     )
+    store.quarantine.replace(rejected_lines(parsed), partitions=counts.pop("folders"))
     summary = LoadSummary(**counts, **findings)
-    store.quarantine.replace(rejected_lines(parsed))
     store.merge(storable_events(accepted_events(parsed), geolocator), summary.event_days, rule)
     return summary
 

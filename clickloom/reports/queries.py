@@ -44,6 +44,11 @@ def location_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.location_flow(read_events(spark, data_dir))
 
 
+def hourly_location_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic totals per city, province and country, hour by hour."""
+    return traffic.hourly_location_flow(read_events(spark, data_dir))
+
+
 def period_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user report for weeks, months, quarters and years."""
     return traffic.period_user_stats(read_events(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import week_start
+from clickloom.functions.calendar import utc_hour, week_start
 from clickloom.functions.numbers import floor_div
 from clickloom.operators.rollup import Cells, audience, audience_members, audience_totals
 from clickloom.reports.sessions import BY_PLATFORM
@@ -57,12 +57,13 @@ def device_location_stats(events: DataFrame) -> DataFrame:
 
 def location_flow(events: DataFrame) -> DataFrame:
     """The traffic totals of the live job, computed from stored events, per day and city, province and country."""
-    return as_flow_report(audience(events, BY_PLACE))
+    return _flow_report(events, BY_PLACE)
 
 
-def as_flow_report(totals: DataFrame) -> DataFrame:
-    """Audience totals per day and place under their warehouse names."""
-    return totals.select(*BY_PLACE.keys, *FLOW_MEASURES).withColumnsRenamed(FLOW_MEASURES)
+def hourly_location_flow(events: DataFrame) -> DataFrame:
+    """`location_flow` per UTC hour. A visitor or session counts in every hour in which it has an event."""
+    cells = Cells(["event_date", "hour_no", "country"], ["province", "city"])
+    return _flow_report(events.withColumn("hour_no", utc_hour(F.col("access_time"))), cells)
 
 
 def browser_os_stats(events: DataFrame) -> DataFrame:
@@ -79,6 +80,10 @@ def event_counts(events: DataFrame) -> DataFrame:
     return cells.aggregate(events.groupBy(*cells.keys).count(), F.sum("count").alias("event_count"))
 
 
+def _flow_report(events: DataFrame, cells: Cells) -> DataFrame:
+    return audience(events, cells).select(*cells.keys, *FLOW_MEASURES).withColumnsRenamed(FLOW_MEASURES)
+
+
 def _user_report(totals: DataFrame, cells: Cells) -> DataFrame:
     return totals.select(
         *cells.keys,

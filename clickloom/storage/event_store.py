@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.days import parse_day
-from clickloom.ingest.merge import CellRule, greatest_wins, merge_into
+from clickloom.days import days_of, parse_day
+from clickloom.ingest.merge import CellRule, greatest_wins, merge_into, with_key_hash
+from clickloom.operators.lookup import Lookup
 from clickloom.schema import EVENT_SCHEMA
 from clickloom.storage.table import Table
 
@@ -37,13 +38,25 @@ class EventStore:
         self.events.append(self._as_next_load(events.withColumns(absent)), rebalance=False)
 
     def merge(self, events: DataFrame, days: Iterable[date], rule: CellRule = greatest_wins) -> None:
-        """Upsert events with distinct keys that fall on `days`. Only those days are rewritten, all in one step.
+        """Upsert events with distinct keys that fall on `days`, all in one step.
 
-        Late and resent events meet their stored copies here, whichever folder either came from.
+        Late events are simply added to their day. A day is rewritten only if one of its stored events was sent again,
+        and even then only the resent events are merged; the others are copied as they are.
         """
         events = self._as_next_load(events)
         stored_days = self.events.partitions.keys() & set(map(str, days))
-        self.events.replace(merge_into(self.events.read(stored_days), events, rule) if stored_days else events)
+        if not stored_days:
+            self.events.append(events)
+            return
+
+        key, events = ["event_date", "key_hash"], with_key_hash(events)
+        resent = Lookup(with_key_hash(self.events.read(stored_days)).select(key).join(events, key, "left_semi"))
+        rewritten_days = days_of(resent.table)
+        stored = with_key_hash(self.events.read(rewritten_days))
+        kept, added = (resent.join(side, key, "left_anti").drop("key_hash") for side in (stored, events))
+        merged = merge_into(*(resent.join(side, key, "left_semi") for side in (stored, events)), rule)
+        changes = added.unionByName(merged).hint("rebalance", "event_date")
+        self.events.append(kept.unionByName(changes), replacing=rewritten_days, rebalance=False)
 
     def _as_next_load(self, events: DataFrame) -> DataFrame:
         load_no = F.lit(self.events.version + 1)

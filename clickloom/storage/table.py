@@ -71,9 +71,12 @@ class Table:
             {value: set(writes) - set(earlier.get(value, [])) for value, writes in self.partitions.items()}
         )
 
-    def append(self, rows: DataFrame, *, rebalance: bool = True, **notes) -> None:
-        """Add rows. Turn `rebalance` off to save a shuffle if they already come grouped by partition, more or less."""
-        self._commit(self._write(rows, rebalance), notes, cleared=())
+    def append(self, rows: DataFrame, *, replacing: Iterable = (), rebalance: bool = True, **notes) -> None:
+        """Add rows, dropping the former rows of the partitions in `replacing` in the same step.
+
+        Turn `rebalance` off to save a shuffle if the rows already come grouped by partition, more or less.
+        """
+        self._commit(self._write(rows, rebalance), notes, cleared=map(str, replacing))
 
     def replace(self, rows: DataFrame, partitions: Iterable = (), **notes) -> None:
         """Replace the partitions that `rows` fall in, or all of an unpartitioned table.
@@ -102,7 +105,7 @@ class Table:
     def _write(self, rows: DataFrame, rebalance: bool) -> str:
         write = f"write={uuid.uuid4().hex}"
         layout = [self.partition_by] if self.partition_by else []
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        typed = rows.selectExpr(*self.schema.names).to(self.schema)
         if rebalance:
             # This gives each partition few files of even size, and splits a large one over many tasks.
             typed = typed.hint("rebalance", *layout)
@@ -125,7 +128,7 @@ class Table:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(StructType([*self.schema]).add("write", "string"))
-        return reader.option("basePath", self._root.path_of("data")).parquet(*paths).select(*self.schema.names)
+        return reader.option("basePath", self._root.path_of("data")).parquet(*paths).to(self.schema)
 
     def _state(self, version: int) -> dict:
         return json.loads(self._root.read_text(_version_file(version))) if version else {"partitions": {}, "notes": {}}

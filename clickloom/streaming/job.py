@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickloom.days import days_of
 from clickloom.functions.calendar import HOUR_MS, MINUTE_MS
 from clickloom.ingest.parse import accepted_events, parse_lines, rejected_lines
+from clickloom.runtime import runs_locally
 from clickloom.sources.tables import SCHEMAS
 from clickloom.storage.table import Table
 
@@ -30,6 +32,8 @@ STREAM_DEFAULTS = {
 # How far the reading of one topic shard may trail that of another.
 SHARD_SKEW_MS = 10 * MINUTE_MS
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A live job. Its checkpoints and tables lie together under `root`, so position and results stay in step."""
@@ -49,10 +53,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Continue from the saved position, with a micro-batch every `interval` or, without one, until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writers = self.writers(stream)
         with _stream_defaults(self.spark):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
-                for name, writer in self.writers(stream).items()
+                for name, writer in writers.items()
             ]
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
@@ -157,11 +162,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the defaults need only hold for that moment."""
-    unset = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    defaults = dict(STREAM_DEFAULTS)
+    if runs_locally(spark):
+        # State partitions are never merged, and on one machine more of them than cores only adds overhead.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -78,6 +78,14 @@ def test_a_stopped_load_leaves_the_history_and_other_days_are_never_rewritten(sp
     assert all("event_date=2025-01-05" in file for file in sunday_files)
 
 
+def test_a_day_that_only_gains_events_keeps_its_files(spark, store, load):
+    store.import_history(events_frame(spark, [event(MONDAY), event(TUESDAY + 1)]))
+    tuesday_files = store.read(DAYS[1:]).inputFiles()
+    load(store, DAYS)
+    assert rows_of(store.read(), "access_time") == [(MONDAY,), (TUESDAY,), (TUESDAY + 1,)]
+    assert set(tuesday_files) < set(store.read(DAYS[1:]).inputFiles())
+
+
 def test_a_missing_folder_or_an_invalid_day_is_refused_before_anything_is_written(store, load):
     with pytest.raises(FileNotFoundError, match="2025/01/08"):
         load(store, [*DAYS, "2025-01-08"])
