@@ -26,7 +26,7 @@ from clickloom.sources.tables import read_events, read_table
 from clickloom.storage import star
 from clickloom.storage.event_store import EventStore
 from clickloom.storage.warehouse import Warehouse
-from clickloom.streaming.events import LocatedEvents, UniqueEvents
+from clickloom.streaming.events import LocatedEvents, Tail, UniqueEvents
 from clickloom.streaming.flow import LiveFlow
 from clickloom.streaming.heavy_hitters import HeavyHitters
 from clickloom.streaming.job import StreamJob
@@ -139,7 +139,7 @@ def _live_events(spark: SparkSession, args: Namespace) -> None:
 
 def _live_unique_events(spark: SparkSession, args: Namespace) -> None:
     """Deliver each event of the log topic and any watched log folders once."""
-    _follow_lines(UniqueEvents(spark, args.state), args)
+    UniqueEvents(spark, args.state).run(_merged_feeds(spark, args), args.interval)
 
 
 def _live_sessions(spark: SparkSession, args: Namespace) -> None:
@@ -174,7 +174,12 @@ def _live_heavy_hitters(spark: SparkSession, args: Namespace) -> None:
 
 def _word_count(spark: SparkSession, args: Namespace) -> None:
     """Count the words of merged text feeds in each interval."""
-    _follow_lines(WordCount(spark, args.state, args.seconds), args)
+    WordCount(spark, args.state, args.seconds).run(_merged_feeds(spark, args), args.interval)
+
+
+def _tail(spark: SparkSession, args: Namespace) -> None:
+    """Print log lines as they arrive, each with its main values or the reason why it would be rejected."""
+    Tail(spark, args.state).run(_merged_feeds(spark, args), args.interval)
 
 
 def _geolocator(spark: SparkSession, args: Namespace) -> Geolocator:
@@ -194,16 +199,16 @@ def _follow(job: StreamJob, args: Namespace) -> None:
     print_rows(job.result())
 
 
-def _follow_lines(job: StreamJob, args: Namespace) -> None:
-    feeds = [streams.watch_text_files(job.spark, folder) for folder in args.watch]
+def _merged_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
+    feeds = [streams.watch_text_files(spark, folder) for folder in args.watch]
     for address in args.socket:
         host, _, port = address.rpartition(":")
-        feeds.append(streams.read_socket(job.spark, host, int(port)))
+        feeds.append(streams.read_socket(spark, host, int(port)))
     if args.kafka:
-        feeds.append(_topic(job.spark, args).select("line", F.col("broker_time").alias("received_at")))
+        feeds.append(_topic(spark, args).select("line", F.col("broker_time").alias("received_at")))
     if not feeds:
         raise SystemExit("give at least one of --kafka, --socket and --watch")
-    job.run(union_all(feeds), args.interval)
+    return union_all(feeds)
 
 
 def _parser() -> ArgumentParser:
@@ -264,4 +269,5 @@ def _parser() -> ArgumentParser:
     live_command(_live_view_to_cart)
     live_command(_live_heavy_hitters)
     live_command(_word_count, merges_feeds=True).add_argument("--seconds", type=int, default=2)
+    live_command(_tail, merges_feeds=True)
     return parser

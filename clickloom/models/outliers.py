@@ -86,23 +86,23 @@ def _traits() -> dict[str, Column]:
 
 def _moments(points: DataFrame, size: int) -> tuple[list[float], np.ndarray]:
     """The mean and the covariance matrix of `point`, from one aggregation."""
-    axes = [F.col("point")[axis] for axis in range(size)]
     rows, columns = np.triu_indices(size)
-    products = [axes[row] * axes[column] for row, column in zip(rows, columns)]
-    means = np.array([mean or 0.0 for mean in points.agg(*map(F.avg, axes + products)).first()])
-    centre, second_moments = means[:size], np.zeros((size, size))
-    second_moments[rows, columns] = second_moments[columns, rows] = means[size:]
+    means = [f"avg(point[{axis}])" for axis in range(size)]
+    products = [f"avg(point[{row}] * point[{column}])" for row, column in zip(rows, columns)]
+    averages = np.array([average or 0.0 for average in points.selectExpr(*means, *products).first()])
+    centre, second_moments = averages[:size], np.zeros((size, size))
+    second_moments[rows, columns] = second_moments[columns, rows] = averages[size:]
     return centre.tolist(), second_moments - np.outer(centre, centre) + VARIANCE_FLOOR * np.eye(size)
 
 
 def _distance(centre: list[float], covariance: np.ndarray) -> Column:
+    """The length of `point` in the coordinates in which normal visitors have mean 0 and unit covariance."""
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    offsets = [F.col("point")[axis] - mean for axis, mean in enumerate(centre)]
-    whitened = [
-        sum(weight * offset for weight, offset in zip(row[: axis + 1], offsets))
-        for axis, row in enumerate(whitening.tolist())
+    coordinates = [
+        " + ".join(f"{weight}D * (point[{axis}] - {centre[axis]}D)" for axis, weight in enumerate(row) if weight)
+        for row in np.tril(whitening).tolist()
     ]
-    return F.sqrt(sum(F.pow(coordinate, 2) for coordinate in whitened))
+    return F.sqrt(F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in coordinates)))
 
 
 def _score_quantile(scored: DataFrame, share: float) -> float:

@@ -60,11 +60,13 @@ class Cells:
 
 def audience(events: DataFrame, cells: Cells) -> DataFrame:
     """Exact `visitors`, `sessions`, `bounces`, `launches` and `page_views` per cell."""
-    return audience_totals(audience_members(events, cells.keys), cells)
+    return audience_totals(audience_members(events, cells.keys, spread_by=cells.fixed), cells)
 
 
-def audience_members(events: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
-    """One row per keys and visitor and one per keys and session, partitioned by that `member`.
+def audience_members(
+    events: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), **counts: Column
+) -> DataFrame:
+    """One row per keys and visitor and one per keys and session, partitioned by that `member` and `spread_by`.
 
     Rows hold numbers of `events`, `launches` and `page_views`; `counts` can put other aggregates in their place.
     A busy member is reduced on the map side, and keeps at most one row per combination of keys.
@@ -75,15 +77,15 @@ def audience_members(events: DataFrame, keys: Sequence[str], **counts: Column) -
         .groupingSets([[*keys, "uid"], [*keys, "sid"]], *keys, "uid", "sid")
         .agg(*(count.alias(name) for name, count in (usual | counts).items()))
         .select(*keys, F.col("sid").isNotNull().alias("is_session"), F.coalesce("uid", "sid").alias("member"), *usual)
-        .repartition("member")
+        .repartition("member", *spread_by)
     )
 
 
 def audience_totals(members: DataFrame, cells: Cells) -> DataFrame:
     """The totals of `audience`, from `audience_members`.
 
-    Distinct counts and bounces don't add up from smaller cells, so every level is counted on its own. All rows of a
-    member are in one task already, so further levels add nothing to the shuffle.
+    Distinct counts and bounces don't add up from smaller cells, so every level is counted on its own. A member's rows
+    for one cell are in one task already, so further levels add nothing to the shuffle.
     """
     per_cell = (
         cells.expand(members)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.days import days_of, on_days
+from clickloom.days import days_of, on_days, parse_day
 from clickloom.ingest.merge import merge_copies
 from clickloom.operators.upsert import upsert
 from clickloom.reports.sessions import BY_PLATFORM
@@ -31,11 +31,10 @@ def restate_user_report(report: Table, stored: DataFrame, arrived: DataFrame) ->
     platform.
     """
     columns = [*EVENT_KEY, "event_date", "sid", "platform"]
-    arrived = materialize(merge_copies(arrived).select(columns))
-    reported = report.partitions
-    days = [day for day in days_of(arrived) if str(day) in reported]
+    late = materialize(merge_copies(on_days(arrived, map(parse_day, report.partitions))).select(columns))
+    days = days_of(late)
     before = report.read(days).select(
         *BY_PLATFORM.keys, *(F.col(measure).alias(f"old_{measure}") for measure in ("active_users", "session_count"))
     )
-    report.replace(user_stats(upsert(on_days(stored, days).select(columns), on_days(arrived, days), EVENT_KEY)))
+    report.replace(user_stats(upsert(on_days(stored, days).select(columns), late, EVENT_KEY)))
     return report.read(days).join(before, BY_PLATFORM.keys, "full")

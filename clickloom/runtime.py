@@ -42,11 +42,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{configured.rstrip('/')}/clickloom-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not runs_locally(spark):
+        if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="clickloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
     return context.getCheckpointDir()
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickloom.console import console_writer
 from clickloom.ingest.geo import Geolocator
-from clickloom.ingest.parse import parse_events
+from clickloom.ingest.parse import parse_events, parse_lines
 from clickloom.schema import EVENT_KEY, EVENT_SCHEMA
 from clickloom.streaming.job import StreamJob, TopicJob, cached, file_sink, for_each_update, lacks_batch
 from clickloom.streaming.novelty import is_new, with_batch_stamp
@@ -57,3 +58,12 @@ class UniqueEvents(StreamJob):
     def result(self) -> DataFrame:
         """Every event once, with the address and session of one of its copies."""
         return self.events.read()
+
+
+class Tail(StreamJob):
+    """Prints how each arriving line is read, for someone who is trying out a tracker."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """One query, to the console."""
+        shown = parse_lines(stream).select(*EVENT_KEY, "ip", "sid", "platform", "url", "reject_reason")
+        return {"console": console_writer(shown)}

@@ -46,9 +46,9 @@ class StreamJob(ABC):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries on `stream`, by name."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The outcome of everything read so far."""
+        """The outcome of everything read so far, for a job that keeps one."""
+        raise NotImplementedError(f"{type(self).__name__} keeps no result")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Continue from the saved position, with a micro-batch every `interval` or, without one, until caught up."""

@@ -44,6 +44,11 @@ def test_words_are_counted_from_watched_folders(spark, tmp_path, capsys):
     assert "(be,2) (to,2) (not,1) (or,1)" in capsys.readouterr().out
 
 
+def test_a_live_job_runs_on_a_replay_and_prints_its_result(spark, small_data, tmp_path, capsys):
+    main(["live-heavy-hitters", f"--state={tmp_path}/state", f"--replay={small_data}"])
+    assert "https://shop.example/" in capsys.readouterr().out
+
+
 def test_an_invalid_day_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["load-reports", "2025-02-30", "--store=unused", "--warehouse=unused"])
