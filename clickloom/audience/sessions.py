@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.days import days_of
-from clickloom.functions.calendar import DAY_MS, utc_date
+from clickloom.functions.calendar import DAY_MS, time_slice, utc_date
 from clickloom.functions.events import in_time_order, is_page_view
 from clickloom.functions.numbers import floor_div
-from clickloom.operators.ordered import time_slice
 from clickloom.operators.rollup import audience_members, audience_totals
 from clickloom.operators.sessions import SESSION_TIMEOUT_MS, merge_spans, number_sessions
 from clickloom.reports.sessions import BY_PLATFORM

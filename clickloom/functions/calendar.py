@@ -32,3 +32,8 @@ def week_number(day: Column) -> Column:
     """The number of the week from Sunday; the week holding 1 January is week 1, its December days included."""
     saturday = F.date_add(week_start(day), 6)
     return (floor_div(F.dayofyear(saturday) - 1, 7) + 1).cast("int")
+
+
+def time_slice(millis: str = "access_time", width: int = MINUTE_MS) -> Column:
+    """The number of the span of `width` milliseconds that holds a time."""
+    return floor_div(F.col(millis), width)

@@ -14,15 +14,8 @@ from clickloom.schema import CART_ADD, PAGE_VIEW, PRODUCT_VIEW, VISIT
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Visits that viewed a page, then a product, then added to the cart, by the day and platform they began on."""
-    steps = with_running(
-        visit_events(events).withColumn("is_page", is_event(PAGE_VIEW)),
-        "after_page",
-        F.max,
-        "is_page",
-        keys=VISIT,
-        position="access_time",
-        then_by=["row_key"],
-    )
+    flagged = visit_events(events).withColumn("is_page", is_event(PAGE_VIEW))
+    steps = with_running(flagged, "after_page", F.max, "is_page", keys=VISIT)
     first_product = F.min(F.when(is_event(PRODUCT_VIEW) & F.col("after_page"), in_time_order()))
     visits = steps.groupBy(*VISIT).agg(
         F.min(in_time_order(or_unknown("platform"))).alias("first"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import in_time_order, is_event
 from clickloom.journeys.visits import page_views, visit_events
 from clickloom.operators.lookup import Lookup
-from clickloom.operators.ordered import with_neighbours, with_running
+from clickloom.operators.ordered import EVENT_ORDER, with_neighbours, with_running
 from clickloom.runtime import materialize, materialize_and_measure
 from clickloom.schema import CART_ADD, VISIT
 
@@ -50,7 +50,7 @@ def frequent_page_sequences(events: DataFrame, one_in: int = 500, min_visits: in
     Patterns grow level by level from frequent parts. At most `one_in` times the mean visit length pages can be
     frequent, so that bounds what is combined within a visit, however long the visit and however large the table.
     """
-    views = page_views(visit_events(events)).select(*VISIT, "page", "access_time", "row_key")
+    views = page_views(visit_events(events)).select(*VISIT, "page", *EVENT_ORDER)
     spans = materialize(
         views.groupBy(*VISIT, "page").agg(F.min(in_time_order()).alias("first"), F.max(in_time_order()).alias("last"))
     )
@@ -75,9 +75,7 @@ def frequent_page_sequences(events: DataFrame, one_in: int = 500, min_visits: in
         *VISIT, F.col("first_page").alias("page"), F.col("second_page").alias("third_page"), "start.*"
     )
     timeline = materialize(views.withColumn("view", in_time_order()).unionByName(endings, allowMissingColumns=True))
-    tails = with_running(
-        timeline, "start", F.max, "view", keys=[*VISIT, "page"], position="access_time", then_by=["row_key", "view"]
-    )
+    tails = with_running(timeline, "start", F.max, "view", keys=[*VISIT, "page"], order=[*EVENT_ORDER, "view"])
     triple_matches = prepend_page(tails.where(F.col("third_page").isNotNull()).withColumnRenamed("page", "second_page"))
     for later in ("second_page", "third_page"):
         triple_matches = pairs.join(triple_matches, ["first_page", later], "left_semi", rename={"second_page": later})

@@ -9,6 +9,7 @@ from clickloom.functions.calendar import DAY_MS, utc_date
 from clickloom.functions.events import in_time_order, is_event
 from clickloom.journeys.visits import SITE_HOST, outside_host, summarize_visits, traffic_source
 from clickloom.operators.ordered import with_running
+from clickloom.runtime import materialize
 from clickloom.schema import CART_ADD
 
 ATTRIBUTION_WINDOW_MS = 7 * DAY_MS
@@ -36,14 +37,16 @@ def cart_attribution(
     This as-of join is a running maximum over the visitor's timeline, so adds are never paired with all touches.
     """
     host = outside_host(site_host)
-    timeline = events.select(
-        "row_key",
-        "uid",
-        "access_time",
-        is_event(CART_ADD).alias("is_add"),
-        F.when(host.isNotNull(), in_time_order(host.alias("host"))).alias("touch"),
-    ).where(F.col("is_add") | F.col("touch").isNotNull())
-    adds = with_running(timeline, "latest", F.max, "touch", keys=["uid"], position="access_time").where("is_add")
+    # An event that is both a touch and an add appears twice, and at equal times all touches come before the adds.
+    roles = F.array_compact(F.array(F.when(host.isNotNull(), False), F.when(is_event(CART_ADD), True)))
+    timeline = materialize(
+        events.where(host.isNotNull() | is_event(CART_ADD))
+        .withColumn("is_add", F.explode(roles))
+        .withColumn("touch", F.when(~F.col("is_add"), in_time_order(host.alias("host"))))
+        .select("uid", "access_time", "row_key", "is_add", "touch")
+    )
+    order = ["access_time", "is_add", "row_key"]
+    adds = with_running(timeline, "latest", F.max, "touch", keys=["uid"], order=order).where("is_add")
     delay = F.col("access_time") - F.col("latest.access_time")
     credit = {"touch_key": F.col("latest.row_key"), "touch_host": F.col("latest.host"), "delay_ms": delay}
     recent = (F.when(delay <= window_ms, cell).alias(name) for name, cell in credit.items())

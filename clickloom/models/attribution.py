@@ -25,7 +25,7 @@ def multi_touch_attribution(events: DataFrame, iterations: int = 6) -> DataFrame
     with age. Expectation-maximisation alternates between splitting each journey's adds by those contributions and
     setting a site's strength to its credit per touch, touches that led to nothing included.
     """
-    touches = events.select("uid", "access_time", outside_host().alias("touch_host")).dropna()
+    touches = materialize(events.select("uid", "access_time", "row_key", outside_host().alias("touch_host")).dropna())
     adds = materialize(
         cart_attribution(events)
         .dropna()
@@ -64,10 +64,12 @@ def _journeys(touches: DataFrame, adds: DataFrame) -> DataFrame:
     endings = adds.select(
         "uid", "access_time", F.struct(F.col("access_time").alias("journey_end"), "adds").alias("ending")
     )
-    timeline = touches.unionByName(endings, allowMissingColumns=True).withColumn("position", -F.col("access_time"))
+    # Going back in time, an ending has no row key and so comes before the touches of its own moment.
+    timeline = touches.unionByName(endings, allowMissingColumns=True)
+    backwards = [-F.col("access_time"), "row_key"]
     age = F.col("journey.journey_end") - F.col("access_time")
     return (
-        with_running(timeline, "journey", F.min, "ending", keys=["uid"], position="position")
+        with_running(timeline, "journey", F.min, "ending", keys=["uid"], order=backwards)
         .where(F.col("touch_host").isNotNull() & (age <= ATTRIBUTION_WINDOW_MS))
         .groupBy("uid", "journey.journey_end", "journey.adds", "touch_host")
         .agg(F.sum(F.pow(0.5, age / TOUCH_HALF_LIFE_MS)).alias("exposure"))

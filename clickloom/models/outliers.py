@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import MINUTE_MS
+from clickloom.functions.calendar import MINUTE_MS, time_slice
 from clickloom.functions.events import is_event
 from clickloom.journeys.visits import viewed_page
-from clickloom.operators.ordered import time_slice
 from clickloom.runtime import materialize
 from clickloom.schema import CART_ADD, SEARCH
 

@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import utc_date
+from clickloom.functions.calendar import time_slice, utc_date
 from clickloom.functions.events import is_event
 from clickloom.journeys.visits import summarize_visits, traffic_source
 from clickloom.models.training import WEEK, predict_chance
-from clickloom.operators.ordered import time_slice
 from clickloom.operators.union import union_all
 from clickloom.runtime import materialize
 from clickloom.schema import CART_ADD, PRODUCT_VIEW, VISIT
@@ -23,7 +22,7 @@ ACTIVITY_HALF_LIVES = (2, 7, 21)
 def cart_propensity(events: DataFrame, test_start: date) -> DataFrame:
     """For each visit that begins on or after `test_start`, `cart_score`: its chance of a cart add, judged at its start.
 
-    The inputs are where the visit comes from and lands, and what its visitor did in earlier time slices. The model
+    The inputs are where the visit comes from and lands, and what its visitor did in earlier minutes. The model
     learns only from events before `test_start`.
     """
     section = F.regexp_extract("url", r"//[^/]*/([^/?#]*)", 1)
@@ -69,7 +68,7 @@ def return_prediction(events: DataFrame, test_start: date, training_weeks: int =
 
 
 def _earlier_activity(events: DataFrame) -> DataFrame:
-    """For each time slice in which a visitor is active, their totals over the slices before."""
+    """For each one-minute slice in which a visitor is active, their totals over the slices before."""
     before = Window.partitionBy("uid").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     counts = {
         "adds": F.count_if(is_event(CART_ADD)), "product_views": F.count_if(is_event(PRODUCT_VIEW)), "slices": F.lit(1)

@@ -14,7 +14,6 @@ from clickloom.runtime import materialize
 
 # A product's neighbours are weighed as if it had this many further viewers, so that rarely seen products say little.
 PRIOR_VIEWERS = 10
-_RANK_LANES = 256
 
 
 def recommend_products(history: DataFrame, k: int = 10, neighbours: int = 30) -> DataFrame:
@@ -46,10 +45,7 @@ def recommend_products(history: DataFrame, k: int = 10, neighbours: int = 30) ->
 
 
 def _popularity_chart(viewers: DataFrame) -> DataFrame:
-    """Every item's `place` from 1 by viewers. The many items that tie are spread over lanes by a hash."""
-    position = F.pmod(F.xxhash64("item"), F.lit(_RANK_LANES)) - F.col("baskets") * _RANK_LANES
-    entries = viewers.select("item", position.alias("position"), F.lit(1).alias("one"))
-    chart = with_running(
-        entries, "place", F.sum, "one", keys=[], position="position", then_by=["item"], slice_width=1, all_heavy=True
-    )
+    """Every item's `place` from 1 by viewers, ties going to the lower number."""
+    entries = viewers.withColumn("one", F.lit(1))
+    chart = with_running(entries, "place", F.sum, "one", keys=[], order=[-F.col("baskets"), "item"])
     return chart.select("item", "place")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import MINUTE_MS, utc_hour
+from clickloom.functions.calendar import MINUTE_MS, time_slice, utc_hour
 from clickloom.functions.events import is_page_view
 from clickloom.journeys.visits import visit_events
 from clickloom.operators.calendar import first_day, last_day
-from clickloom.operators.ordered import time_slice, with_running
+from clickloom.operators.lookup import Lookup
+from clickloom.operators.ordered import with_running
 from clickloom.runtime import materialize
 from clickloom.schema import PROVINCE, VISIT
 
@@ -25,7 +26,7 @@ def crawler_bursts(events: DataFrame, span_ms: int = MINUTE_MS, min_events: int
     client = ["ip", "uid"]
     sliced = events.select(*client, "access_time", time_slice(width=span_ms).alias("slice"))
     with_next_slice = Window.partitionBy(client).orderBy("slice").rangeBetween(0, 1)
-    busy = materialize(
+    busy = Lookup(
         sliced.groupBy(*client, "slice")
         .count()
         .withColumn("event_count", F.sum("count").over(Window.partitionBy(client)))
@@ -35,12 +36,14 @@ def crawler_bursts(events: DataFrame, span_ms: int = MINUTE_MS, min_events: int
     )
     in_pair = Window.partitionBy(*client, "slice").orderBy("access_time")
     before_end, before_start = (
-        F.count("*").over(in_pair.rangeBetween(Window.unboundedPreceding, offset - 1)) for offset in (span_ms, 0)
+        F.sum("count").over(in_pair.rangeBetween(Window.unboundedPreceding, offset - 1)) for offset in (span_ms, 0)
     )
+    in_both_pairs = sliced.withColumn("slice", F.explode(F.array("slice", F.col("slice") - 1)))
     return (
-        sliced.withColumn("slice", F.explode(F.array("slice", F.col("slice") - 1)))
-        .join(busy, [*client, "slice"])
-        .withColumn("burst", before_end - before_start)
+        busy.join(in_both_pairs, [*client, "slice"])
+        .groupBy(*client, "slice", "event_count", "access_time")
+        .count()
+        .withColumn("burst", before_end - F.zeroifnull(before_start))
         .where((F.col("slice") == time_slice(width=span_ms)) & (F.col("burst") >= min_events))
         .groupBy(client)
         .agg(
@@ -67,7 +70,7 @@ def peak_concurrent_visits(events: DataFrame) -> DataFrame:
         .withColumn("change", F.col("opened") - F.col("closed"))
     )
     return (
-        with_running(changes, "open", F.sum, "change", keys=["event_date"], position="time", all_heavy=True)
+        with_running(changes, "open", F.sum, "change", keys=["event_date"], order=["time"])
         .groupBy("event_date")
         .agg(
             F.sum("opened").alias("visits"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import HOUR_MS, MINUTE_MS, utc_date
 from clickloom.functions.events import MAX_TIME_DIGITS, is_event, or_unknown, product_number
-from clickloom.functions.numbers import whole_number
+from clickloom.functions.numbers import floor_div, whole_number
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.ordered import with_running
 from clickloom.runtime import materialize
@@ -39,30 +39,19 @@ def topic_arrival_lag(events: DataFrame) -> DataFrame:
 
     The percentiles are exact. They are read off a running count over the histogram of lags, so no task sorts a shard.
     """
-    arrivals = materialize(
-        events.select("shard_no", "access_time", F.unix_micros("broker_time").alias("arrival_micros"))
-    )
-    arrival = F.unix_millis(F.timestamp_micros("arrival_micros"))
-    ordered = with_running(
-        arrivals,
-        "latest_before",
-        F.max,
-        "access_time",
-        keys=["shard_no"],
-        position="arrival_micros",
-        include_ties=False,
-        slice_width=1000 * MINUTE_MS,
-        all_heavy=True,
-    )
+    order = ["arrival_micros", "access_time", "message_id"]
+    arrivals = materialize(events.withColumn("arrival_micros", F.unix_micros("broker_time")).select("shard_no", *order))
+    # Messages that arrive together are in order of their events, so only a strictly earlier one can be ahead.
+    ordered = with_running(arrivals, "latest", F.max, "access_time", keys=["shard_no"], order=order)
+    arrival, event_time = floor_div(F.col("arrival_micros"), 1000), F.col("access_time")
     keys, lag = ["arrival_date", "shard_no"], F.col("lag")
     histogram = materialize(
-        ordered.groupBy(
-            utc_date(arrival).alias("arrival_date"), "shard_no", (arrival - F.col("access_time")).alias("lag")
-        )
-        .agg(F.count("*").alias("messages"), F.count_if(F.col("access_time") < F.col("latest_before")).alias("behind"))
+        ordered.withColumns({"arrival_date": utc_date(arrival), "lag": arrival - event_time})
+        .groupBy(*keys, "lag")
+        .agg(F.count("*").alias("messages"), F.count_if(event_time < F.col("latest")).alias("behind"))
     )
     totals = Lookup(histogram.groupBy(keys).agg(F.sum("messages").alias("message_count")))
-    ranked = with_running(histogram, "rank", F.sum, "messages", keys=keys, position="lag", all_heavy=True)
+    ranked = with_running(histogram, "rank", F.sum, "messages", keys=keys, order=["lag"])
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("rank") >= percent * F.col("message_count"), lag))

@@ -1,9 +1,9 @@
 """Window functions over groups of any size.
 
 A plain window sends a whole group to one task, and one shared visitor id or one topic shard can hold a third of
-all rows. Here such a group is cut into slices of time. Slices are processed independently, and only a row or two per
-slice meet in one place to carry values across the cuts, so the calendar bounds that step and traffic doesn't.
-Ordinary groups go through a plain window. The input is read more than once, so materialize it first if it is costly.
+all rows. Here such groups are cut into slices of similar size, wherever in time their rows crowd. Slices are processed
+independently, and only a row or two per slice meet in one place to carry values across the cuts. Ordinary groups go
+through a plain window. The input is read more than once, so materialize it first if it is costly.
 """
 
 from __future__ import annotations
@@ -13,35 +13,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import MINUTE_MS
-from clickloom.functions.numbers import floor_div
 from clickloom.operators.skew import Skew
 
-SLICE_MS = MINUTE_MS
-
-
-def time_slice(position: str = "access_time", width: int = SLICE_MS) -> Column:
-    """The number of the slice that holds a row."""
-    return floor_div(F.col(position), width)
+EVENT_ORDER = ("access_time", "row_key")
 
 
 def with_neighbours(events: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add structs `previous` and `next`: the `columns` of the adjacent events in the group, null at its ends.
+    """Add structs `previous` and `next`: the `columns` of the adjacent events in the group, null at its ends."""
+    skew = Skew(events, keys)
 
-    Events are ordered by `access_time`, then `row_key`.
-    """
-
-    def neighbours(*partition: str | Column) -> dict[str, Column]:
-        in_order = Window.partitionBy(*partition).orderBy("access_time", "row_key")
+    def neighbours(*partition: str) -> dict[str, Column]:
+        in_order = Window.partitionBy(*partition).orderBy(*EVENT_ORDER)
         return {"previous": F.lag(F.struct(*columns)).over(in_order), "next": F.lead(F.struct(*columns)).over(in_order)}
 
     def by_slices(heavy: DataFrame) -> DataFrame:
-        sliced = heavy.withColumn("_slice", time_slice()).withColumns(neighbours(*keys, "_slice")).drop("_slice")
+        sliced = skew.sliced(heavy, EVENT_ORDER).withColumns(neighbours(*keys, "_slice")).drop("_slice")
         at_cut = F.col("previous").isNull() | F.col("next").isNull()
         across_cuts = {side: F.coalesce(side, found) for side, found in neighbours(*keys).items()}
         return sliced.where(~at_cut).unionByName(sliced.where(at_cut).withColumns(across_cuts))
 
-    return Skew(events, keys).split(events, lambda light: light.withColumns(neighbours(*keys)), by_slices)
+    return skew.split(events, lambda light: light.withColumns(neighbours(*keys)), by_slices)
 
 
 def with_running(
@@ -49,40 +40,33 @@ def with_running(
     name: str,
     combine: Callable[[str], Column],
     value: str,
-    *,
     keys: Sequence[str],
-    position: str,
-    then_by: Sequence[str] = (),
-    include_ties: bool = True,
-    slice_width: int = SLICE_MS,
-    all_heavy: bool = False,
+    order: Sequence[str | Column] = EVENT_ORDER,
 ) -> DataFrame:
-    """Add `name`: the `combine` (F.sum, F.min or F.max) of `value` over the group's rows up to this position.
+    """Add `name`: the `combine` (F.sum, F.min or F.max) of `value` over the group's rows up to this one and its ties.
 
-    `position` is a whole number, and `then_by` orders rows at the same position. Tied rows, the row itself among
-    them, count only with `include_ties`. Say `all_heavy` if there are only a few groups, such as days or shards.
+    `order` is ascending. Tied rows stay in one slice, so end it with an id if very many rows can tie.
     """
+    skew = Skew(rows, keys)
 
-    def running(*partition: str) -> Column:
-        in_order = Window.partitionBy(*partition).orderBy(position, *then_by)
-        return combine(value).over(in_order.rangeBetween(Window.unboundedPreceding, 0 if include_ties else -1))
+    def plainly(light: DataFrame) -> DataFrame:
+        return light.withColumn(name, combine(value).over(Window.partitionBy(*keys).orderBy(*order)))
 
     def by_slices(heavy: DataFrame) -> DataFrame:
-        sliced = heavy.withColumn("_slice", time_slice(position, slice_width))
+        sliced = skew.sliced(heavy, order)
         earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carry = {
-            value: combine(value).over(earlier_slices),
-            position: F.col("_slice") * slice_width - 1,
-            "_carried": F.lit(True),
-        }
-        carried_in = sliced.groupBy(*keys, "_slice").agg(combine(value).alias(value)).withColumns(carry)
+        carried_in = (
+            sliced.groupBy(*keys, "_slice")
+            .agg(combine(value).alias(value))
+            .withColumn(value, combine(value).over(earlier_slices))
+        )
+        carry_first = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
         return (
-            sliced.unionByName(carried_in, allowMissingColumns=True)
-            .withColumn(name, running(*keys, "_slice"))
-            .where(F.col("_carried").isNull())
-            .drop("_slice", "_carried")
+            sliced.withColumn("_is_row", F.lit(True))
+            .unionByName(carried_in, allowMissingColumns=True)
+            .withColumn(name, combine(value).over(carry_first))
+            .where("_is_row")
+            .drop("_slice", "_is_row")
         )
 
-    if all_heavy:
-        return by_slices(rows)
-    return Skew(rows, keys).split(rows, lambda light: light.withColumn(name, running(*keys)), by_slices)
+    return skew.split(rows, plainly, by_slices)

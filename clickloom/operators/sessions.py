@@ -12,8 +12,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import MINUTE_MS
-from clickloom.operators.ordered import time_slice
+from clickloom.functions.calendar import MINUTE_MS, time_slice
+from clickloom.operators.lookup import Lookup
 from clickloom.operators.skew import Skew
 
 SESSION_TIMEOUT_MS = 2 * MINUTE_MS
@@ -58,7 +58,7 @@ def sessionize(events: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS) -> DataF
         sliced = heavy.withColumn("_slice", time_slice(width=timeout_ms))
         bounds = F.min("access_time").alias("session_start"), F.max("access_time").alias("session_end")
         sessions = with_sessions(sliced.groupBy("uid", "_slice").agg(*bounds))
-        return sliced.join(sessions, ["uid", "_slice"]).drop("_slice")
+        return Lookup(sessions).join(sliced, ["uid", "_slice"]).drop("_slice")
 
     sessionized = Skew(events, ["uid"]).split(events, event_by_event, by_slices)
     return sessionized.withColumn("new_sid", F.concat_ws("@", "uid", "session_start"))

@@ -7,14 +7,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # Heavy keys are split into shards of this part of a task's fair share of the rows.
 SHARDS_PER_TASK = 4
-# A bucket counts as heavy when it is larger than a shard and than this many average buckets.
+# A bucket counts as heavy when it is larger than this many average buckets.
 HEAVY_FACTOR = 16
 MAX_BUCKETS = 2**16
+# Slices come out uneven, so there are several for each shard, but never more than about `MAX_SLICES`.
+SLICES_PER_SHARD = 8
+MAX_SLICES = 2**13
 
 
 class Skew:
@@ -29,12 +33,13 @@ class Skew:
         buckets = min(HEAVY_FACTOR * shards, MAX_BUCKETS)
         # The casts make an equal key of another numeric type fall in the same bucket.
         typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets))
-        sizes = dict(rows.groupBy(self._bucket).count().collect())
-        total = sum(sizes.values())
+        self._keys = keys
+        self._bucket = F.pmod(F.xxhash64(F.lit(0), *typed_keys), F.lit(buckets))
+        self._sizes = dict(rows.groupBy(self._bucket).count().collect())
+        total = sum(self._sizes.values())
         self._heavy = {
             bucket: math.ceil(shards * size / total)
-            for bucket, size in sizes.items()
+            for bucket, size in self._sizes.items()
             if size * buckets > HEAVY_FACTOR * total
         }
 
@@ -53,8 +58,29 @@ class Skew:
         """Apply the plain `light` to most groups, and the costlier `heavy`, which gives the same, to the heavy ones."""
         if not self._heavy:
             return light(rows)
+        if len(self._heavy) == len(self._sizes):
+            return heavy(rows)
         return light(rows.where(~self.is_heavy())).unionByName(heavy(rows.where(self.is_heavy())))
 
+    def sliced(self, heavy: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+        """Add to the heavy rows a `_slice` number that never falls along `order` within a key.
+
+        The cuts lie at rows picked by a hash. They become a constant of the plan, so every task and every rerun of a
+        task agrees on them, and each row finds its slice by binary search.
+        """
+        position = F.struct(*self._keys, *order)
+        slices = min(SLICES_PER_SHARD * sum(self._heavy.values()), MAX_SLICES)
+        rows_per_slice = math.ceil(sum(self._sizes[bucket] for bucket in self._heavy) / slices)
+        picked = heavy.select(position.alias("cut")).where(F.pmod(F.xxhash64("cut"), F.lit(rows_per_slice)) == 0)
+        (as_json,) = picked.agg(F.to_json(F.collect_set("cut"))).first()
+        cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(picked.schema["cut"].dataType)))
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+        steps = [2**power for power in range(slices.bit_length(), -1, -1)]
+        return heavy.withColumn("_slice", F.aggregate(F.lit(steps), F.lit(0), advance))
+
 
 def salted(rows: DataFrame, shards: Column) -> DataFrame:
     """Add a `_salt` below `shards`. It is a hash of the row, so a task that runs again deals its rows the same way."""

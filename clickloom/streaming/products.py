@@ -95,10 +95,9 @@ class ViewToCart(TimelyTopicJob):
 
     def _match(self, actions: DataFrame) -> DataFrame:
         time, next_add = F.col("access_time"), F.col("next_add")
-        backwards = actions.withColumns({"position": -time, "add_time": F.when(is_event(CART_ADD), time)})
-        matched = with_running(
-            backwards, "next_add", F.min, "add_time", keys=[*VISIT, "product_id"], position="position"
-        )
+        timed = actions.withColumn("add_time", F.when(is_event(CART_ADD), time))
+        backwards = [-time, is_event(PRODUCT_VIEW), "message_id"]
+        matched = with_running(timed, "next_add", F.min, "add_time", keys=[*VISIT, "product_id"], order=backwards)
         return matched.where(is_event(PRODUCT_VIEW)).select(
             "message_id",
             *VISIT,

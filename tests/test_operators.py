@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.journeys.routes import top_visit_paths
 from clickloom.operators import baskets, graph
 from clickloom.operators.communities import louvain
-from clickloom.operators.ordered import SLICE_MS, with_neighbours, with_running
+from clickloom.operators.ordered import with_neighbours, with_running
 from clickloom.operators.sessions import sessionize
 from clickloom.operators.upsert import upsert
 from clickloom.sources.tables import read_events
@@ -29,7 +29,7 @@ def either_session(request):
 @pytest.fixture
 def timeline(spark):
     rng = random.Random(5)
-    times = [number * SLICE_MS + shift for number in (-2, 0, 1, 2, 9) for shift in (-1, 0, 1, 777)]
+    times = [number * 60_000 + shift for number in (-2, 0, 1, 2, 9) for shift in (-1, 0, 1, 777)]
     rows = [
         (rng.choice(("a", "b", str(key % 30))), rng.choice(times), f"{key:03}", rng.choice((None, 1, 5, -3)))
         for key in range(300)
@@ -57,13 +57,18 @@ def test_neighbours_are_found_across_slices(timeline):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("combine", "include_ties"), [(F.sum, True), (F.sum, False), (F.min, True), (F.max, False)])
-def test_running_aggregates_carry_across_slices(timeline, combine, include_ties):
-    so_far = Window.partitionBy("uid").orderBy("access_time").rangeBetween(Window.unboundedPreceding, include_ties - 1)
-    found = with_running(
-        timeline, "running", combine, "value", keys=["uid"], position="access_time", include_ties=include_ties
-    )
-    assert_same_rows(found, timeline.withColumn("running", combine("value").over(so_far)))
+@pytest.mark.parametrize(
+    ("combine", "keys", "order"),
+    [
+        (F.sum, ["uid"], ["access_time"]),
+        (F.sum, [], ["value", "row_key"]),
+        (F.min, ["uid"], ["access_time", "row_key"]),
+        (F.max, ["uid"], ["access_time"]),
+    ],
+)
+def test_running_aggregates_carry_across_slices(timeline, combine, keys, order):
+    expected = timeline.withColumn("running", combine("value").over(Window.partitionBy(*keys).orderBy(*order)))
+    assert_same_rows(with_running(timeline, "running", combine, "value", keys, order), expected)
 
 
 def test_a_pause_of_exactly_the_timeout_stays_in_the_session(spark):

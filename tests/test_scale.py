@@ -11,6 +11,7 @@ from clickloom.catalog import named_queries
 from clickloom.days import day_range, on_days
 from clickloom.operators.graph import Graph
 from clickloom.operators.lookup import Lookup
+from clickloom.operators.ordered import with_neighbours, with_running
 from clickloom.sources.tables import read_events
 
 
@@ -77,3 +78,13 @@ def test_a_large_graph_spreads_the_edges_of_a_hub(static_plans):
     star = Graph(static_plans.range(20_000).select(F.lit(0).alias("source"), F.col("id").alias("target")))
     followed = star.follow(static_plans.range(1).toDF("node"))
     assert followed.count() == 20_000 and largest_task_share(followed) < 0.4
+
+
+def test_windows_spread_one_visitor_even_within_one_millisecond(static_plans):
+    burst = static_plans.range(20_000).toDF("row_key").withColumns({"uid": F.lit("hot"), "access_time": F.lit(1)})
+    running = with_running(burst, "events_so_far", F.sum, "access_time", keys=["uid"])
+    neighbours = with_neighbours(burst, ["uid"], ["row_key"])
+    checks = [(running, "events_so_far = row_key + 1"), (neighbours, "nvl(previous.row_key, -1) = row_key - 1")]
+    for rows, is_right in checks:
+        right = rows.where(is_right)
+        assert right.count() == 20_000 and largest_task_share(right) < 0.3
