@@ -41,6 +41,7 @@ def top_visit_paths(events: DataFrame, k: int = 100, long_route_bytes: int = LON
         lengths = Lookup(long_visits.table.groupBy("bytes").count().where(F.col("count") >= needed))
         contenders = Lookup(lengths.join(long_visits.table, ["bytes"], "left_semi"))
         top = top.unionByName(_count_routes(contenders.join(rows, VISIT, "left_semi"))).orderBy(*by_rank).limit(k)
+    # This window sees only the `k` rows of the list.
     return top.select("route", F.row_number().over(Window.orderBy(*by_rank)).alias("rank_no"), "visits", "cart_visits")
 
 

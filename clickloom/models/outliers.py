@@ -25,20 +25,19 @@ def unusual_visitor_scores(events: DataFrame, unusual_share: float = 0.005) -> D
     Centre and covariance are refitted without the farthest visitors, so that outliers can't pass themselves off as
     normal. About `unusual_share` of visitors are flagged `is_unusual`, and `main_trait` names what stands out most.
     """
-    visitors = materialize(_behaviour(events))
     traits = _traits()
-    points = visitors.withColumn("point", F.array(*(F.log1p(trait) for trait in traits.values())))
+    axes = {f"x{axis}": F.log1p(trait) for axis, trait in enumerate(traits.values())}
+    points = materialize(_behaviour(events).withColumns(axes))
     centre, covariance = _moments(points, len(traits))
     for _ in range(REFITS):
         scored = points.withColumn("score", _distance(centre, covariance))
-        centre, covariance = _moments(
-            scored.where(F.col("score") <= _score_quantile(scored, NORMAL_SHARE)), len(traits)
-        )
+        normal = scored.where(F.col("score") <= _score_quantile(scored, NORMAL_SHARE))
+        centre, covariance = _moments(normal, len(traits))
 
     scored = points.withColumn("score", _distance(centre, covariance))
     spreads = np.sqrt(np.diag(covariance)).tolist()
     deviations = [
-        F.struct((F.abs(F.col("point")[axis] - centre[axis]) / spreads[axis]).alias("size"), F.lit(name).alias("trait"))
+        F.struct((F.abs(F.col(f"x{axis}") - centre[axis]) / spreads[axis]).alias("size"), F.lit(name).alias("trait"))
         for axis, name in enumerate(traits)
     ]
     return scored.select(
@@ -84,10 +83,10 @@ def _traits() -> dict[str, Column]:
 
 
 def _moments(points: DataFrame, size: int) -> tuple[list[float], np.ndarray]:
-    """The mean and the covariance matrix of `point`, from one aggregation."""
+    """The mean and the covariance matrix of the columns `x0`, `x1`, ..., from one aggregation."""
     rows, columns = np.triu_indices(size)
-    means = [f"avg(point[{axis}])" for axis in range(size)]
-    products = [f"avg(point[{row}] * point[{column}])" for row, column in zip(rows, columns)]
+    means = [f"avg(x{axis})" for axis in range(size)]
+    products = [f"avg(x{row} * x{column})" for row, column in zip(rows, columns)]
     averages = np.array([average or 0.0 for average in points.selectExpr(*means, *products).first()])
     centre, second_moments = averages[:size], np.zeros((size, size))
     second_moments[rows, columns] = second_moments[columns, rows] = averages[size:]
@@ -95,10 +94,10 @@ def _moments(points: DataFrame, size: int) -> tuple[list[float], np.ndarray]:
 
 
 def _distance(centre: list[float], covariance: np.ndarray) -> Column:
-    """The length of `point` in the coordinates in which normal visitors have mean 0 and unit covariance."""
+    """A point's length in the coordinates in which normal visitors have mean 0 and unit covariance."""
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
     coordinates = [
-        " + ".join(f"{weight}D * (point[{axis}] - {centre[axis]}D)" for axis, weight in enumerate(row) if weight)
+        " + ".join(f"{weight}D * (x{axis} - {centre[axis]}D)" for axis, weight in enumerate(row) if weight)
         for row in np.tril(whitening).tolist()
     ]
     return F.sqrt(F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in coordinates)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.skew import Skew, replicated, salted
 from clickloom.operators.union import union_all
-from clickloom.runtime import materialize, materialize_and_measure
+from clickloom.runtime import materialize_and_measure
 
 STEPS_PER_PLAN = 6
 _ENDS = ("source", "target")
@@ -89,21 +89,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """The `depth` of every `node` that the roots reach, and as `parent` the least node one step nearer."""
-    settled = frontier = materialize(roots.withColumns({"depth": F.lit(0), "parent": F.lit(None).cast("string")}))
-    stretches, depth = [settled], 0
-    while not frontier.isEmpty():
+    settled = Lookup(roots.withColumns({"depth": F.lit(0), "parent": F.lit(None).cast(roots.schema["node"].dataType)}))
+    stretches = [settled.table]
+    for reached in count(0, STEPS_PER_PLAN):
+        frontier = settled.table.where(F.col("depth") == reached)
+        if frontier.isEmpty():
+            return union_all(stretches)
         # Edges into settled nodes are of no further use, so the graph shrinks as the search goes on.
-        graph = Graph(Lookup(settled.select(F.col("node").alias("target"))).join(edges, ["target"], "left_anti"))
+        graph = Graph(settled.join(edges, ["target"], "left_anti", rename={"node": "target"}))
         levels = []
-        for depth in range(depth + 1, depth + 1 + STEPS_PER_PLAN):
+        for step in range(1, STEPS_PER_PLAN + 1):
             arrivals = graph.follow(frontier.select("node")).groupBy(F.col("target").alias("node"))
             frontier = arrivals.agg(F.min("source").alias("parent"))
-            levels.append(frontier.withColumn("depth", F.lit(depth)))
+            levels.append(frontier.withColumn("depth", F.lit(reached + step)))
         nearest = union_all(levels).groupBy("node").agg(F.min(F.struct("depth", "parent")).alias("nearest"))
-        settled = materialize(nearest.select("node", "nearest.*"))
-        stretches.append(settled)
-        frontier, edges = settled.where(F.col("depth") == depth), graph.edges
-    return union_all(stretches)
+        settled, edges = Lookup(nearest.select("node", "nearest.*")), graph.edges
+        stretches.append(settled.table)
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:

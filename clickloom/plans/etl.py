@@ -58,20 +58,8 @@ def load_lines(
 
     The lines are parsed once. Running the load again, or after a stop, leaves the same events and quarantine.
     """
-    is_rejected = F.col("reject_reason").isNotNull()
-    parsed = parse_lines(lines.select("log_date", "line", F.monotonically_increasing_id().alias("line_id")))
-    parsed = parsed.withColumn("line", F.when(is_rejected, F.col("line"))).drop("params")
-    event_days = F.sort_array(F.collect_set(F.when(~is_rejected, F.col("event_date"))))
-    measures = {"event_days": event_days, **line_counts()}
-    (parsed, counts), geolocator, findings = concurrently(
-        store.spark,
-        call,
-        [
-            lambda: materialize_and_measure(parsed, folders=F.collect_set("log_date"), **measures),
-            lambda: Geolocator(rule_lines),
-            lambda: _record_rule_findings(store, rule_lines),
-        ],
-    )
+    steps = (lambda: _parse_once(lines), lambda: Geolocator(rule_lines), lambda: _record_findings(store, rule_lines))
+    (parsed, counts), geolocator, findings = concurrently(store.spark, call, steps)
     store.quarantine.replace(rejected_lines(parsed), partitions=counts.pop("folders"))
     summary = LoadSummary(**counts, **findings)
     store.merge(storable_events(accepted_events(parsed), geolocator), summary.event_days, rule)
@@ -86,7 +74,19 @@ def relocate_events(events: DataFrame, geolocator: Geolocator, corrected: EventS
     return relocated.where(F.array(*old_place) != F.array(*PLACE)).select("row_key", *old_place, *PLACE)
 
 
-def _record_rule_findings(store: EventStore, rule_lines: DataFrame) -> dict[str, int]:
+def _parse_once(lines: DataFrame) -> tuple[DataFrame, dict]:
+    """The parsed lines, materialized, with their counts and days. An id lets identical lines be spread over tasks."""
+    is_rejected = F.col("reject_reason").isNotNull()
+    parsed = parse_lines(lines.select("log_date", "line", F.monotonically_increasing_id().alias("line_id")))
+    return materialize_and_measure(
+        parsed.withColumn("line", F.when(is_rejected, F.col("line"))).drop("params"),
+        folders=F.collect_set("log_date"),
+        event_days=F.sort_array(F.collect_set(F.when(~is_rejected, F.col("event_date")))),
+        **line_counts(),
+    )
+
+
+def _record_findings(store: EventStore, rule_lines: DataFrame) -> dict[str, int]:
     store.rule_findings.replace(audit_rules(rule_lines).where(F.col("status") != "ok"))
     overlaps = F.col("status") == "overlap"
     counts = [F.count_if(~overlaps).alias("invalid_rules"), F.count_if(overlaps).alias("overlapping_rules")]
