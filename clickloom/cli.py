@@ -25,6 +25,7 @@ from clickloom.sources.replay import replay
 from clickloom.sources.tables import read_events, read_table
 from clickloom.storage import star
 from clickloom.storage.event_store import EventStore
+from clickloom.storage.table import Table
 from clickloom.storage.warehouse import Warehouse
 from clickloom.streaming.events import LocatedEvents, Tail, UniqueEvents
 from clickloom.streaming.flow import LiveFlow
@@ -103,7 +104,7 @@ def _load_reports(spark: SparkSession, args: Namespace) -> None:
 def _backfill_flow(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the live traffic totals from the event store."""
     events = EventStore(spark, args.store).read(args.days)
-    daily_reports.backfill_flow(events, Warehouse(spark, args.warehouse), args.days)
+    daily_reports.backfill_flow(events, Warehouse(spark, args.warehouse))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -114,12 +115,15 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Print a table of the event store, the warehouse or a live job."""
+    print_rows(Table.open(spark, args.table).read(args.partition))
+
+
 def _tidy(spark: SparkSession, args: Namespace) -> None:
-    """Compact the tables of an event store and a warehouse, and list the folders that they no longer use."""
-    store, warehouse = EventStore(spark, args.store), Warehouse(spark, args.warehouse)
-    for table in (
-        store.events, store.quarantine, store.rule_findings, *map(warehouse.table, star.DIMENSIONS + star.FACTS)
-    ):
+    """Compact tables that no job is writing, and list the folders that they no longer use."""
+    for path in args.tables:
+        table = Table.open(spark, path)
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -256,7 +260,10 @@ def _parser() -> ArgumentParser:
     to_database.add_argument("--url", required=True, help="the JDBC URL")
     to_database.add_argument("--properties", help="a JSON file of connection properties, such as user and password")
     to_database.add_argument("--mode", choices=export.LOAD_MODES, default="replace_day")
-    command(_tidy, ["store", "warehouse"])
+    show = command(_show, [])
+    show.add_argument("table", help="the table's folder")
+    show.add_argument("--partition", nargs="+", help="only these days or date ids")
+    command(_tidy, []).add_argument("tables", nargs="+", help="the tables' folders")
 
     flow = live_command(_live_flow, ["rules", "warehouse"])
     flow.add_argument("--days-open", type=int, help="close each day this many days after its start")

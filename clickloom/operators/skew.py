@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clickloom.runtime import shuffle_partitions
+
 Transform = Callable[[DataFrame], DataFrame]
 
 # Heavy keys are split into shards of this part of a task's fair share of the rows.
@@ -29,7 +31,7 @@ class Skew:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        shards = SHARDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shards = SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
         buckets = min(HEAVY_FACTOR * shards, MAX_BUCKETS)
         # The casts make an equal key of another numeric type fall in the same bucket.
         typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]

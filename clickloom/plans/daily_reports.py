@@ -1,4 +1,4 @@
-"""Jobs that load reports into the warehouse. `events` is the event store's content, of which they read `days`."""
+"""Jobs that load reports on the event store's `events` into the warehouse."""
 
 from __future__ import annotations
 
@@ -41,7 +41,6 @@ def run_daily_reports(events: DataFrame, warehouse: Warehouse, days: Iterable[st
     return counts
 
 
-def backfill_flow(events: DataFrame, warehouse: Warehouse, days: Iterable[str | date]) -> None:
-    """Recompute the live traffic totals of some days and upsert them, for instance after an outage of the live job."""
-    days = [parse_day(day) for day in days]
-    warehouse.upsert(star.LOCATION_FLOW, materialize(traffic.location_flow(on_days(events, days))), days)
+def backfill_flow(events: DataFrame, warehouse: Warehouse) -> None:
+    """Recompute the live traffic totals from whole days of events and upsert them, say after an outage."""
+    warehouse.upsert(star.LOCATION_FLOW, materialize(traffic.location_flow(events)))

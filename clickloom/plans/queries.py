@@ -107,9 +107,8 @@ def daily_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the traffic totals of every event day into the existing fact table, and return the whole table."""
-    events = read_events(spark, data_dir)
     warehouse = copy_of_warehouse(spark, data_dir, star.DATE, star.LOCATION, star.LOCATION_FLOW)
-    daily_reports.backfill_flow(events, warehouse, days_of(events))
+    daily_reports.backfill_flow(read_events(spark, data_dir), warehouse)
     return warehouse.read(star.LOCATION_FLOW)
 
 

@@ -33,9 +33,16 @@ class Table:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._ddl = schema
         self._root = Folder(spark, path)
         self._known_version = 0
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """A table that some job has written, with the schema that it was created with."""
+        first = json.loads(Folder(spark, path).read_text(_version_file(1)))
+        return cls(spark, path, first["schema"], first["partition_by"])
+
     @property
     def version(self) -> int:
         """The number of changes so far. Versions have no gaps, so a few probes find the latest."""
@@ -131,7 +138,9 @@ class Table:
         return reader.option("basePath", self._root.path_of("data")).parquet(*paths).to(self.schema)
 
     def _state(self, version: int) -> dict:
-        return json.loads(self._root.read_text(_version_file(version))) if version else {"partitions": {}, "notes": {}}
+        if version:
+            return json.loads(self._root.read_text(_version_file(version)))
+        return {"schema": self._ddl, "partition_by": self.partition_by, "partitions": {}, "notes": {}}
 
     def _written_partitions(self, write: str) -> list[str]:
         return self._root.partition_values(f"data/{write}", self.partition_by) if self.partition_by else [_WHOLE_TABLE]

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.days import days_of
 from clickloom.operators.union import union_all
 from clickloom.operators.upsert import upsert
 from clickloom.runtime import concurrently
@@ -102,11 +103,12 @@ class Warehouse:
         date_ids = self.date_ids(days)
         concurrently(self.spark, lambda fact: self.table(fact).replace(facts[fact], date_ids), facts)
 
-    def upsert(self, fact: Fact, report: DataFrame, days: Iterable[date]) -> None:
-        """Overwrite the measures of the report's cells, which fall on `days`, and insert new cells. Others stay."""
+    def upsert(self, fact: Fact, report: DataFrame) -> None:
+        """Overwrite the measures of the report's cells and insert new cells. Only the report's days are rewritten."""
         updates = self.attach_ids({fact: report})[fact]
         table = self.table(fact)
-        table.replace(upsert(table.read(self.date_ids(days)), updates, fact.id_columns, keep=["created"]))
+        stored = table.read(self.date_ids(days_of(report)))
+        table.replace(upsert(stored, updates, fact.id_columns, keep=["created"]))
 
     def read(self, fact: Fact) -> DataFrame:
         """A fact table with its members' natural keys in place of their ids."""

@@ -10,26 +10,44 @@ from clickloom.console import console_writer
 from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.parse import parse_events, parse_lines
 from clickloom.schema import EVENT_KEY, EVENT_SCHEMA
-from clickloom.streaming.job import StreamJob, TopicJob, cached, file_sink, for_each_update, lacks_batch
+from clickloom.sources.tables import SCHEMAS
+from clickloom.streaming.job import StreamJob, cached, file_sink, for_each_update, lacks_batch
 from clickloom.streaming.novelty import is_new, with_batch_stamp
 
 
-class LocatedEvents(TopicJob):
-    """Appends every usable message, parsed and located, to a table partitioned by event day."""
+class LocatedEvents(StreamJob):
+    """Appends the topic's messages to one table: usable ones parsed, located and by event day, the others unchanged.
+
+    Both kinds go through a single sink, so each message is read and parsed once. There is no state and no shuffle.
+    """
 
     def __init__(self, spark: SparkSession, root: str, geolocator: Geolocator):
         super().__init__(spark, root)
         self._geolocator = geolocator
 
-    def process(self, events: DataFrame) -> DataStreamWriter:
-        """A projection and a lookup: no state and no shuffle."""
-        located = self._geolocator.locate(events).drop("params", "ip_number")
-        return file_sink(located, f"{self.root}/events", "event_date")
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """One query, partitioned by `outcome` and `event_date`."""
+        is_usable = F.col("reject_reason").isNull()
+        filing = {
+            "outcome": F.when(is_usable, "accepted").otherwise("rejected"),
+            "event_date": F.when(is_usable, F.col("event_date")),
+            "line": F.when(~is_usable, F.col("line")),
+        }
+        messages = self._geolocator.locate(parse_lines(stream).withColumns(filing).drop("params")).drop("ip_number")
+        return {"events": file_sink(messages, f"{self.root}/messages", "outcome", "event_date")}
 
     def result(self) -> DataFrame:
         """The events so far, repeats included, with their `message_id` and all their parameters."""
-        events = self.spark.read.schema(f"message_id bigint, {EVENT_SCHEMA}").parquet(f"{self.root}/events")
-        return events.drop("row_key", "first_load", "last_load")
+        return self._read("accepted").drop("line", "reject_reason", "row_key", "first_load", "last_load")
+
+    def set_aside(self) -> DataFrame:
+        """The rejected messages, unchanged, with their `reject_reason`."""
+        return self._read("rejected").select("message_id", "shard_no", "broker_time", "line", "reject_reason")
+
+    def _read(self, outcome: str) -> DataFrame:
+        schema = f"{SCHEMAS['log_topic']}, reject_reason string, outcome string, {EVENT_SCHEMA}"
+        messages = self.spark.read.schema(schema).parquet(f"{self.root}/messages")
+        return messages.where(F.col("outcome") == outcome).drop("outcome")
 
 
 class UniqueEvents(StreamJob):

@@ -27,7 +27,11 @@ def test_a_days_work_from_log_folders_to_the_database(spark, small_data, tmp_pat
     main(["backfill-flow", *days, store, warehouse])
     main(["export", *days, warehouse, f"--url={database.url}"])
     main(["query", "location_flow", f"--data={tmp_path}/store", f"--output={tmp_path}/flow"])
-    main(["tidy", store, warehouse])
+    capsys.readouterr()
+    main(["tidy", f"{tmp_path}/store/events", f"{tmp_path}/warehouse/dimension_date"])
+    assert "/dimension_date/data/" in capsys.readouterr().out
+    main(["show", f"{tmp_path}/warehouse/dimension_date"])
+    assert "2025-01-13" in capsys.readouterr().out
 
     loaded = Warehouse(spark, f"{tmp_path}/warehouse")
     on_the_days = "event_date BETWEEN '2025-01-12' AND '2025-01-13'"

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickloom.definitions import sql_definition
+from clickloom.journeys.pages import page_rank
 from clickloom.journeys.routes import top_visit_paths
 from clickloom.operators import baskets, graph
 from clickloom.operators.communities import louvain
@@ -18,7 +20,7 @@ from clickloom.operators.ordered import with_neighbours, with_running
 from clickloom.operators.sessions import sessionize
 from clickloom.operators.upsert import upsert
 from clickloom.sources.tables import read_events
-from tests.support import MONDAY, assert_same_rows, event, events_frame, frame, rows_of
+from tests.support import MONDAY, assert_same_rows, duckdb_on, event, events_frame, frame, rows_of
 
 
 @pytest.fixture(params=["spark", "spark_without_broadcast"])
@@ -149,6 +151,18 @@ def test_page_rank_is_within_its_tolerance_with_dead_ends_and_a_closed_loop(spar
     assert scores == pytest.approx(exact / exact.sum(), rel=0.005)
 
 
+def test_pages_are_ranked_by_the_exact_walk_over_the_observed_moves(spark, awkward_data):
+    tables = duckdb_on(awkward_data)
+    viewed = tables.sql(f"SELECT DISTINCT page FROM ({sql_definition('visit_page_views')})").fetchall()
+    numbers = {page: number for number, (page,) in enumerate(viewed)}
+    moves = np.zeros((len(numbers), len(numbers)))
+    for from_page, to_page, _, share in tables.sql(sql_definition("page_transitions")).fetchall():
+        moves[numbers[to_page], numbers[from_page]] = share
+    exact = np.linalg.solve(np.eye(len(numbers)) - 0.85 * moves, np.ones(len(numbers)))
+    scores = dict(rows_of(page_rank(read_events(spark, awkward_data))))
+    assert scores == pytest.approx(dict(zip(numbers, exact / exact.sum())), rel=0.01)
+
+
 def test_louvain_separates_loosely_linked_cliques(spark):
     cliques = [list(range(start, start + 8)) for start in (0, 10, 20, 30)]
     bridges = [(0, 10, 1), (11, 20, 1), (21, 30, 1)]

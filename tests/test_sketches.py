@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import DAY_MS, utc_date
+from clickloom.reports.sessions import session_metrics
 from clickloom.reports.traffic import BY_PLACE, location_flow
 from clickloom.sketches import estimates
 from clickloom.sources.tables import read_events
@@ -74,3 +76,17 @@ def test_session_quantiles_are_within_half_a_percent_of_their_rank(crowd):
         # Durations are spread evenly over 10,000 seconds, and every session has two steps.
         expected = pytest.approx(100 * row.percent_no, abs=50) if row.measure == "visit_seconds" else 2
         assert (row.session_count, row.estimate) == (DAILY_VISITORS, expected)
+
+
+def test_quantiles_of_small_cells_are_values_that_occur_at_the_right_rank(spark, awkward_data):
+    events, values = read_events(spark, awkward_data), defaultdict(list)
+    for session in session_metrics(events).collect():
+        for measure in ("visit_seconds", "visit_steps"):
+            values[session.event_date, session.platform, measure].append(session[measure])
+    quantiles = estimates.approx_session_quantiles(events).collect()
+    assert len(quantiles) == 5 * len(values)
+    for row in quantiles:
+        ranked = sorted(values[row.event_date, row.platform, row.measure])
+        ranks = [rank for rank, value in enumerate(ranked, start=1) if value == row.estimate]
+        assert row.session_count == len(ranked)
+        assert any(abs(rank - len(ranked) * row.percent_no / 100) <= 1 for rank in ranks)

@@ -16,7 +16,7 @@ from clickloom.sources.tables import SCHEMAS
 from clickloom.storage.star import LOCATION_FLOW
 from clickloom.storage.warehouse import Warehouse
 from clickloom.streaming import queries
-from clickloom.streaming.events import UniqueEvents
+from clickloom.streaming.events import LocatedEvents, UniqueEvents
 from clickloom.streaming.flow import LiveFlow
 from clickloom.streaming.heavy_hitters import HeavyHitters
 from clickloom.streaming.products import LiveTopProducts, ViewToCart
@@ -146,6 +146,15 @@ def test_a_view_is_written_once_when_no_timely_add_can_follow(spark, tmp_path, d
     assert rows_of(job.waiting.read(), "product_id") == [(3,)]
 
 
+def test_located_events_are_filed_by_day_and_rejected_messages_kept_unchanged(spark, tmp_path, geolocator, deliver):
+    job = LocatedEvents(spark, f"{tmp_path}/job", geolocator)
+    deliver(job, on_time(MONDAY, note="kept"), on_time(MONDAY, uid=""))
+    deliver(job, on_time(MONDAY + DAY_MS, ip="10.0.0.2"))
+    assert rows_of(job.result(), "message_id", "city", "extra_params") == [(0, "X", {"note": "kept"}), (2, "Y", {})]
+    assert rows_of(job.set_aside(), "line", "reject_reason") == [(log_line(MONDAY, uid=""), "missing_field")]
+    assert (tmp_path / "job/messages/outcome=accepted/event_date=2025-01-07").is_dir()
+
+
 def test_an_event_is_delivered_once_although_its_batch_failed_and_copies_follow(spark, tmp_path, deliver):
     job = UniqueEvents(spark, f"{tmp_path}/job")
     with stop_before_commit("events"):
@@ -177,6 +186,19 @@ def test_heavy_hitters_keep_their_bounds_and_forget_rare_values(spark, tmp_path,
     assert job.summary.read().count() < 10
 
 
+def test_the_topics_heavy_hitters_are_those_of_an_exact_count(spark, large_data):
+    sql = f"SELECT ip, uid, url FROM ({sql_definition('accepted_lines')}) WHERE channel = 'topic'"
+    reported = rows_of(queries.approx_heavy_hitters(spark, large_data))
+    for field, values in zip(("ip", "uid", "url"), zip(*duckdb_on(large_data).sql(sql).fetchall())):
+        truth = Counter(value for value in values if value is not None)
+        total = truth.total()
+        found = {value: estimate for name, value, lines, estimate in reported if (name, lines) == (field, total)}
+        assert {value for value, count in truth.items() if count >= 0.005 * total} <= found.keys()
+        assert all(
+            truth[value] >= 0.004 * total and abs(truth[value] - found[value]) <= total / 1000 for value in found
+        )
+
+
 def test_a_running_word_count_completes_an_interval_that_spans_batches(spark, tmp_path, capsys):
     schema = "line string, received_at timestamp"
     (tmp_path / "feed").mkdir()
