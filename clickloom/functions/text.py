@@ -32,7 +32,8 @@ def ip_number(text: Column) -> Column:
     """A dotted IPv4 address as an unsigned number; null if it isn't one."""
     number = F.lit(0)
     for position in range(1, 5):
-        number = number * 256 + F.split_part(text, F.lit("."), F.lit(position)).try_cast("bigint")
+        octet = F.substring_index(F.substring_index(text, ".", position), ".", -1)
+        number = number * 256 + octet.try_cast("bigint")
     return F.when(is_ipv4(text), number)
 
 

@@ -18,8 +18,8 @@ ATTRIBUTION_WINDOW_MS = 7 * DAY_MS
 def traffic_sources(events: DataFrame, site_host: str = SITE_HOST) -> DataFrame:
     """Visits, visitors, bounces and cart visits per day and the source of the visit's first event."""
     return (
-        summarize_visits(events, traffic_source(site_host))
-        .groupBy(utc_date(F.col("access_time")).alias("event_date"), "traffic_source")
+        summarize_visits(events, "referrer")
+        .groupBy(utc_date(F.col("access_time")).alias("event_date"), traffic_source(site_host))
         .agg(
             F.count("*").alias("visits"),
             F.count_distinct("uid").alias("visitors"),

@@ -28,7 +28,7 @@ def page_views(events: DataFrame) -> DataFrame:
     return events.where(is_page_view() & F.col("url").isNotNull()).withColumn("page", page_of(F.col("url")))
 
 
-def summarize_visits(events: DataFrame, *first_event_columns: str | Column) -> DataFrame:
+def summarize_visits(events: DataFrame, *first_event_columns: str) -> DataFrame:
     """One row per visit: time, row key and the given columns of its first event, and its size and first cart add."""
     return (
         visit_events(events)
@@ -58,4 +58,5 @@ def traffic_source(site_host: str = SITE_HOST) -> Column:
 def outside_host(site_host: str = SITE_HOST) -> Column:
     """The host of the other site that sent the visitor; null if there is none."""
     host = host_of(F.col("referrer"))
-    return F.when(~host.isin("", site_host), host)
+    # Most referrers are plainly internal, which is much cheaper to see than to extract their host.
+    return F.when(~F.col("referrer").startswith(f"https://{site_host}/") & ~host.isin("", site_host), host)

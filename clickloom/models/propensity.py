@@ -28,8 +28,9 @@ def cart_propensity(events: DataFrame, test_start: date) -> DataFrame:
     section = F.regexp_extract("url", r"//[^/]*/([^/?#]*)", 1)
     landing = F.concat_ws(" ", "event_name", section).alias("landing")
     visits = materialize(
-        summarize_visits(events, "event_date", "event_name", traffic_source(), landing)
-        .withColumn("slice", time_slice())
+        summarize_visits(events, "event_date", "event_name", "referrer", "url")
+        .select("*", traffic_source(), landing, time_slice().alias("slice"))
+        .drop("referrer", "url")
         .join(_earlier_activity(events), ["uid", "slice"])
     )
     is_past = F.col("event_date") < test_start

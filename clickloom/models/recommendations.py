@@ -16,7 +16,7 @@ from clickloom.runtime import materialize
 PRIOR_VIEWERS = 10
 
 
-def recommend_products(history: DataFrame, k: int = 10, neighbours: int = 30) -> DataFrame:
+def recommend_products(history: DataFrame, k: int = 10, neighbours: int = 15) -> DataFrame:
     """The `k` best products for each visitor among those that others viewed and they didn't.
 
     A product scores, for each product that the visitor viewed, the share of its viewers who viewed both. The most

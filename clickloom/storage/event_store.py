@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.days import days_of, parse_day
+from clickloom.days import days_of, on_days, parse_day
 from clickloom.ingest.merge import CellRule, greatest_wins, merge_into, with_key_hash
 from clickloom.operators.lookup import Lookup
 from clickloom.schema import EVENT_SCHEMA
@@ -44,18 +44,19 @@ class EventStore:
         and even then only the resent events are merged; the others are copied as they are.
         """
         events = self._as_next_load(events)
-        stored_days = self.events.partitions.keys() & set(map(str, days))
+        stored_days = set(map(parse_day, self.events.partitions)) & set(days)
         if not stored_days:
             self.events.append(events)
             return
 
         key, events = ["event_date", "key_hash"], with_key_hash(events)
-        resent = Lookup(with_key_hash(self.events.read(stored_days)).select(key).join(events, key, "left_semi"))
+        stored_keys = with_key_hash(self.read(stored_days)).select(key)
+        resent = Lookup(stored_keys.join(on_days(events, stored_days), key, "left_semi"))
         rewritten_days = days_of(resent.table)
-        stored = with_key_hash(self.events.read(rewritten_days))
+        stored = with_key_hash(self.read(rewritten_days))
         kept, added = (resent.join(side, key, "left_anti").drop("key_hash") for side in (stored, events))
-        merged = merge_into(*(resent.join(side, key, "left_semi") for side in (stored, events)), rule)
-        changes = added.unionByName(merged).hint("rebalance", "event_date")
+        old, new = (resent.join(side, key, "left_semi") for side in (stored, on_days(events, rewritten_days)))
+        changes = added.unionByName(merge_into(old, new, rule)).hint("rebalance", "event_date")
         self.events.append(kept.unionByName(changes), replacing=rewritten_days, rebalance=False)
 
     def _as_next_load(self, events: DataFrame) -> DataFrame:
