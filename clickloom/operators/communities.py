@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.graph import Graph, both_ways, contract
+from clickloom.operators.graph import Graph, both_ways, coarsen
 from clickloom.operators.lookup import Lookup
 from clickloom.runtime import materialize, materialize_and_measure
 
@@ -32,7 +32,7 @@ def _communities(graph: Graph, levels: int, sweeps: int) -> DataFrame:
     assignment = Lookup(nodes.select("node", F.col("community").alias("group")))
     if levels == 1:
         return assignment.table.toDF("node", "community")
-    coarse = Graph(contract(graph.edges, assignment).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    coarse = Graph(coarsen(graph.edges, assignment).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
     merged = Lookup(_communities(coarse, levels - 1, sweeps))
     return merged.join(assignment.table, ["group"], rename={"node": "group"}).drop("group")
 

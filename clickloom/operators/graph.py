@@ -45,7 +45,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct(*_ENDS), reverse)), *edges.drop(*_ENDS).columns)
 
 
-def contract(edges: DataFrame, groups: Lookup) -> DataFrame:
+def coarsen(edges: DataFrame, groups: Lookup) -> DataFrame:
     """The edges with each end, a `node`, replaced by its `group`."""
     for end in _ENDS:
         edges = groups.join(edges, [end], rename={"node": end}).withColumn(end, F.col("group")).drop("group")
@@ -69,7 +69,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if not numbers.row_count:
         return nodes.withColumn("score", F.lit(0.0))
     loops = numbers.table.select("group", "group", F.lit(0.0)).toDF(*_ENDS, "weight")
-    graph = Graph(contract(edges, numbers).withColumn("weight", damping * F.col("weight")).unionByName(loops))
+    graph = Graph(coarsen(edges, numbers).withColumn("weight", damping * F.col("weight")).unionByName(loops))
     scores = earlier = numbers.table.select("group", F.lit(1.0)).toDF("node", "value")
     for stretch in count(1):
         scores, mass, jump, error = _checked_step(graph, scores, damping)
@@ -122,7 +122,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     for _ in range(STEPS_PER_PLAN - 1):
         leaders = graph.follow(leaders).groupBy(F.col("target").alias("node")).agg(F.min("leader").alias("leader"))
     groups = Lookup(leaders.select("node", F.col("leader.node").alias("group")))
-    merged = Lookup(connected_components(contract(graph.edges, groups), seed + 1))
+    merged = Lookup(connected_components(coarsen(graph.edges, groups), seed + 1))
     return merged.join(groups.table, ["group"], "left", rename={"node": "group"}).select(
         "node", F.coalesce("component", "group").alias("component")
     )
