@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.journeys import funnel, pages, routes, search, sources
+from clickloom.journeys import funnel, pages, routes, search, sequences, sources
 from clickloom.sources.tables import read_events
 
 
@@ -70,4 +70,4 @@ def top_visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered patterns of two or three pages that many visits pass through."""
-    return routes.frequent_page_sequences(read_events(spark, data_dir))
+    return sequences.frequent_page_sequences(read_events(spark, data_dir))

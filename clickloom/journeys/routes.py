@@ -1,16 +1,14 @@
-"""The routes that visits take: complete ones, and patterns with detours."""
+"""The complete routes that visits take."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import in_time_order, is_event
 from clickloom.journeys.visits import page_views, visit_events
 from clickloom.operators.lookup import Lookup
-from clickloom.operators.ordered import EVENT_ORDER, with_neighbours, with_running
+from clickloom.operators.ordered import with_neighbours
 from clickloom.runtime import materialize, materialize_and_measure
 from clickloom.schema import CART_ADD, VISIT
 
@@ -25,9 +23,8 @@ def top_visit_paths(events: DataFrame, k: int = 100, long_route_bytes: int = LON
     `long_route_bytes` is spelled out only if enough visits have its exact length for it to make the list.
     """
     steps = with_neighbours(page_views(visit_events(events)), VISIT, ["page"])
-    moves = steps.where(~F.col("previous.page").eqNullSafe(F.col("page"))).select(
-        *VISIT, in_time_order("page").alias("step")
-    )
+    is_repeat = F.col("previous.page").eqNullSafe(F.col("page"))
+    moves = steps.where(~is_repeat).select(*VISIT, in_time_order("page").alias("step"))
     cart_adds = visit_events(events).where(is_event(CART_ADD)).select(*VISIT)
     rows = materialize(moves.unionByName(cart_adds, allowMissingColumns=True))
 
@@ -45,45 +42,6 @@ def top_visit_paths(events: DataFrame, k: int = 100, long_route_bytes: int = LON
     return top.select("route", F.row_number().over(Window.orderBy(*by_rank)).alias("rank_no"), "visits", "cart_visits")
 
 
-def frequent_page_sequences(events: DataFrame, one_in: int = 500, min_visits: int = 3) -> DataFrame:
-    """Sequences of two or three pages that at least one in `one_in` visits passes in order, detours allowed.
-
-    Patterns grow level by level from frequent parts. At most `one_in` times the mean visit length pages can be
-    frequent, so that bounds what is combined within a visit, however long the visit and however large the table.
-    """
-    views = page_views(visit_events(events)).select(*VISIT, "page", *EVENT_ORDER)
-    spans = materialize(
-        views.groupBy(*VISIT, "page").agg(F.min(in_time_order()).alias("first"), F.max(in_time_order()).alias("last"))
-    )
-    support = max(min_visits, math.ceil(spans.select(*VISIT).distinct().count() / one_in))
-
-    def frequent(matches: DataFrame, *pages: str) -> DataFrame:
-        return matches.groupBy(*pages).agg(F.count("*").alias("visits")).where(F.col("visits") >= support)
-
-    pages = Lookup(frequent(spans, "page"))
-    spans, views = (pages.join(rows, ["page"], "left_semi") for rows in (spans, views))
-
-    def prepend_page(matches: DataFrame) -> DataFrame:
-        """Extend matched patterns by each page that the visit opens before their latest possible `start`."""
-        earlier = spans.select(*VISIT, F.col("page").alias("first_page"), "first")
-        return matches.join(earlier, list(VISIT)).where(F.col("first") < F.col("start"))
-
-    pair_matches = prepend_page(spans.select(*VISIT, F.col("page").alias("second_page"), F.col("last").alias("start")))
-    pairs = Lookup(frequent(pair_matches, "first_page", "second_page"))
-
-    # A matched pair can start as late as the last view of its first page before the last view of its second.
-    endings = pairs.join(pair_matches, ["first_page", "second_page"], "left_semi").select(
-        *VISIT, F.col("first_page").alias("page"), F.col("second_page").alias("third_page"), "start.*"
-    )
-    timeline = materialize(views.withColumn("view", in_time_order()).unionByName(endings, allowMissingColumns=True))
-    tails = with_running(timeline, "start", F.max, "view", keys=[*VISIT, "page"], order=[*EVENT_ORDER, "view"])
-    triple_matches = prepend_page(tails.where(F.col("third_page").isNotNull()).withColumnRenamed("page", "second_page"))
-    for later in ("second_page", "third_page"):
-        triple_matches = pairs.join(triple_matches, ["first_page", later], "left_semi", rename={"second_page": later})
-    triples = frequent(triple_matches, "first_page", "second_page", "third_page")
-    return triples.unionByName(pairs.table, allowMissingColumns=True)
-
-
 def _count_routes(rows: DataFrame) -> DataFrame:
     """Visits and cart visits per route, from a row per step and a row without a step per cart add."""
     return (

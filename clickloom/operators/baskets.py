@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from clickloom.operators.ranking import top_per_group
 from clickloom.runtime import materialize
 
 LONG_BASKET = 512
+# At most this many of the longest groups are probed when mining patterns; any further ones are expanded like the rest.
+MAX_OUTSIZED = 10_000
 # Keeps a bound that should be a whole number from being rounded up past it.
 _ROUNDING_SLACK = 1e-6
 
@@ -100,14 +104,32 @@ def similar_items(items: DataFrame, min_overlap: float, min_baskets: int) -> Dat
     )
 
 
-def frequent_sets(items: DataFrame, frequent_items: Lookup, support: int) -> DataFrame:
+def outsized_groups(rows: DataFrame, keys: Sequence[str], support: int, size: int) -> Lookup:
+    """The largest groups of more than `size` rows, but too few to make up even half of `support`.
+
+    Any pattern that `support` groups hold is then common among the other groups too, so these need only be probed.
+    """
+    large = rows.groupBy(*keys).count().where(F.col("count") > size)
+    how_many = min((support - 1) // 2, MAX_OUTSIZED)
+    return Lookup(large.orderBy(F.desc("count"), *keys).limit(how_many).drop("count"))
+
+
+def frequent_sets(items: DataFrame, frequent_items: Lookup, support: int, long_basket: int = LONG_BASKET) -> DataFrame:
     """The sets of two or three `items` that at least `support` baskets hold, with that number as `shared`.
 
     This is Apriori (Agrawal and Srikant, 1994). Baskets keep only their `frequent_items`, of which there are at most
-    rows / `support`, and a triple is counted only if all three of its pairs are frequent.
+    rows / `support`. Long baskets are probed for the pairs that the others nearly make frequent, and a triple is
+    counted only if all three of its pairs are frequent.
     """
-    baskets = materialize(_distinct_baskets(frequent_items.join(items, ["item"], "left_semi")))
-    pairs = Lookup(_count_pairs(baskets).where(F.col("shared") >= support))
+    items = frequent_items.join(items, ["item"], "left_semi")
+    long_baskets = outsized_groups(items, ["basket"], support, long_basket)
+    baskets = materialize(_distinct_baskets(long_baskets.join(items, ["basket"], "left_anti")))
+    pairs = Lookup(_count_pairs(baskets).where(F.col("shared") >= support - long_baskets.row_count))
+    if long_baskets.row_count:
+        long_items = materialize(long_baskets.join(items, ["basket"], "left_semi"))
+        totals = _sum_shared(pairs.table.unionByName(count_shared(pairs.table, long_items)))
+        pairs = Lookup(totals.where(F.col("shared") >= support))
+        baskets = baskets.unionByName(_distinct_baskets(long_items))
     partners = Lookup(pairs.table.groupBy("item").agg(F.collect_list("other").alias("partners")))
     grown = baskets
     for position in ("first", "second"):

@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 from clickloom.definitions import sql_definition
 from clickloom.journeys.pages import page_rank
 from clickloom.journeys.routes import top_visit_paths
+from clickloom.journeys.sequences import frequent_page_sequences
 from clickloom.operators import baskets, graph
 from clickloom.operators.communities import louvain
+from clickloom.operators.lookup import Lookup
 from clickloom.operators.ordered import with_neighbours, with_running
 from clickloom.operators.sessions import sessionize
 from clickloom.operators.upsert import upsert
 from clickloom.sources.tables import read_events
-from tests.support import MONDAY, assert_same_rows, duckdb_on, event, events_frame, frame, rows_of
+from tests.support import (
+    MONDAY,
+    assert_matches_definition,
+    assert_same_rows,
+    duckdb_on,
+    event,
+    events_frame,
+    frame,
+    rows_of,
+)
 
 
 @pytest.fixture(params=["spark", "spark_without_broadcast"])
@@ -119,6 +130,20 @@ def test_prefix_filtering_misses_no_similar_pair(spark, shopping, min_overlap):
     assert_same_rows(baskets.similar_items(basket_items(spark, shopping), min_overlap, min_baskets=3), expected)
 
 
+def test_frequent_sets_count_the_long_baskets_that_they_only_probe(spark, shopping):
+    counts = Counter(chosen for items in shopping for size in (2, 3) for chosen in combinations(sorted(items), size))
+    expected = [(list(chosen), shared) for chosen, shared in counts.items() if shared >= 4]
+    items = basket_items(spark, shopping)
+    frequent_items = Lookup(baskets.basket_counts(items).where("baskets >= 4"))
+    assert {len(chosen) for chosen, _ in expected} == {2, 3}
+    assert_same_rows(baskets.frequent_sets(items, frequent_items, support=4, long_basket=5), expected)
+
+
+def test_frequent_sequences_count_the_long_visits_that_they_only_probe(spark, awkward_data):
+    sequences = frequent_page_sequences(read_events(spark, awkward_data), long_visit=3)
+    assert_matches_definition(sequences, "frequent_page_sequences", awkward_data)
+
+
 @pytest.mark.parametrize("k", [2, 1000])
 def test_long_routes_still_make_the_list_when_they_belong_there(spark, awkward_data, k):
     events = read_events(spark, awkward_data)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickloom.plans import queries
-from clickloom.runtime import scratch_folder, shared_folder
+from clickloom.runtime import scratch_folder
 from clickloom.sources.tables import read_table
 from clickloom.storage import star
 from clickloom.storage.table import Table
@@ -65,9 +66,20 @@ def test_appends_can_be_read_apart_and_compacted_and_another_reader_sees_them(sp
     assert rows_of(reader.read([1]), "value") == [("a",), ("x",), ("y",)]
 
 
-def test_intermediate_results_go_to_the_configured_shared_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    assert configured in scratch_folder(spark, "trial")
+def cluster_session(settings):
+    """A stand-in for a session on a cluster."""
+    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_intermediate_results_go_to_the_folder_that_the_cluster_names():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs://shared/checkpoints/"})
+    assert scratch_folder(session, "trial").startswith("hdfs://shared/checkpoints/clickloom-app-1/trial-")
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster_session({}), "trial")
 
 
 def test_growing_a_dimension_again_adds_nothing_and_changes_no_id(spark, tmp_path):
