@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.audience.sessions import SessionTable
 from clickloom.catalog import named_queries
 from clickloom.console import print_rows
 from clickloom.days import day_range
@@ -18,10 +19,10 @@ from clickloom.ingest.merge import greatest_wins, newest_wins
 from clickloom.operators.union import union_all
 from clickloom.plans import daily_reports, etl, export, migration
 from clickloom.runtime import build_session
+from clickloom.sketches.estimates import ReachSummaries
 from clickloom.sources import streams
 from clickloom.sources.database import Database
 from clickloom.sources.logs import read_rule_file
-from clickloom.sources.replay import replay
 from clickloom.sources.tables import read_events, read_table
 from clickloom.storage import star
 from clickloom.storage.event_store import EventStore
@@ -41,7 +42,7 @@ PATH_OPTIONS = {
     "rules": "the address range file",
     "store": "the event store's folder",
     "warehouse": "the star schema's folder",
-    "state": "the folder for the job's checkpoints and results",
+    "state": "the folder in which the job keeps its progress and results",
     "output": "a new folder for the result",
 }
 
@@ -85,15 +86,13 @@ def _load_logs(spark: SparkSession, args: Namespace) -> None:
 
 def _relocate(spark: SparkSession, args: Namespace) -> None:
     """Write a new event store in which all events are located by new address rules."""
-    moved = etl.relocate_events(
-        EventStore(spark, args.store).read(), _geolocator(spark, args), EventStore(spark, args.output)
-    )
+    moved = etl.relocate_events(_stored_events(spark, args), _geolocator(spark, args), EventStore(spark, args.output))
     print(f"{moved.count()} events changed place")
 
 
 def _load_reports(spark: SparkSession, args: Namespace) -> None:
     """Compute the daily reports and replace their days in the warehouse."""
-    events, warehouse = EventStore(spark, args.store).read(args.days), Warehouse(spark, args.warehouse)
+    events, warehouse = _stored_events(spark, args), Warehouse(spark, args.warehouse)
     if args.only:
         facts = [fact for fact in daily_reports.DAILY_REPORTS if fact.name in args.only]
         daily_reports.load_reports(events, warehouse, args.days, facts)
@@ -103,8 +102,19 @@ def _load_reports(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill_flow(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the live traffic totals from the event store."""
-    events = EventStore(spark, args.store).read(args.days)
-    daily_reports.backfill_flow(events, Warehouse(spark, args.warehouse))
+    daily_reports.backfill_flow(_stored_events(spark, args), Warehouse(spark, args.warehouse))
+
+
+def _load_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Bring a table of inactivity sessions up to date with the stored events of some days."""
+    SessionTable(spark, args.state).load(_stored_events(spark, args))
+
+
+def _load_reach(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the visitors of some days per province, and print the trailing audiences that end on them."""
+    summaries = ReachSummaries(spark, args.state)
+    summaries.update(_stored_events(spark, args))
+    print_rows(summaries.trailing_reach().where(F.col("event_date").isin(args.days)))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -158,7 +168,7 @@ def _live_online(spark: SparkSession, args: Namespace) -> None:
 
 def _live_new_visitors(spark: SparkSession, args: Namespace) -> None:
     """Count each day's new and returning visitors."""
-    _follow(NewVisitors(spark, args.state, EventStore(spark, args.store).read()), args)
+    _follow(NewVisitors(spark, args.state, _stored_events(spark, args)), args)
 
 
 def _live_top_products(spark: SparkSession, args: Namespace) -> None:
@@ -186,6 +196,14 @@ def _tail(spark: SparkSession, args: Namespace) -> None:
     Tail(spark, args.state).run(_merged_feeds(spark, args), args.interval)
 
 
+def _stored_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """A mistyped path must not pass for a store without events, because a report on nothing clears its days."""
+    store = EventStore(spark, args.store)
+    if not store.events.version:
+        raise SystemExit(f"there is no event store at {args.store}")
+    return store.read(getattr(args, "days", None))
+
+
 def _geolocator(spark: SparkSession, args: Namespace) -> Geolocator:
     return Geolocator(read_rule_file(spark, args.rules))
 
@@ -196,8 +214,7 @@ def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _follow(job: StreamJob, args: Namespace) -> None:
     if args.replay:
-        for stream in replay([read_table(job.spark, args.replay, "log_topic")], "broker_time"):
-            job.run(stream)
+        job.run_on_replay([read_table(job.spark, args.replay, "log_topic")], "broker_time")
     else:
         job.run(_topic(job.spark, args), args.interval)
     print_rows(job.result())
@@ -256,6 +273,8 @@ def _parser() -> ArgumentParser:
     load_reports = command(_load_reports, ["store", "warehouse"], days=True)
     load_reports.add_argument("--only", nargs="+", choices=[fact.name for fact in daily_reports.DAILY_REPORTS])
     command(_backfill_flow, ["store", "warehouse"], days=True)
+    command(_load_sessions, ["store", "state"], days=True)
+    command(_load_reach, ["store", "state"], days=True)
     to_database = command(_export, ["warehouse"], days=True)
     to_database.add_argument("--url", required=True, help="the JDBC URL")
     to_database.add_argument("--properties", help="a JSON file of connection properties, such as user and password")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from threading import Lock
@@ -16,6 +16,7 @@ from clickloom.days import days_of
 from clickloom.functions.calendar import HOUR_MS, MINUTE_MS
 from clickloom.ingest.parse import accepted_events, parse_lines, rejected_lines
 from clickloom.runtime import runs_locally
+from clickloom.sources.replay import replay
 from clickloom.sources.tables import SCHEMAS
 from clickloom.storage.table import Table
 
@@ -70,6 +71,12 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def run_on_replay(self, feeds: Sequence[DataFrame], arrival: str) -> DataFrame:
+        """Run on archived tables, merged in order of their `arrival` timestamp, and return the result."""
+        for stream in replay(feeds, arrival, f"{self.root}/replay"):
+            self.run(stream)
+        return self.result()
+
     def checkpoint(self, query_name: str) -> str:
         """Where a query keeps its position and state."""
         return f"{self.root}/checkpoints/{query_name}"

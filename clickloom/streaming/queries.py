@@ -13,7 +13,6 @@ from clickloom.ingest.geo import Geolocator
 from clickloom.plans.migration import copy_of_warehouse
 from clickloom.runtime import scratch_folder
 from clickloom.schema import PLACE
-from clickloom.sources.replay import replay
 from clickloom.sources.tables import read_events, read_table
 from clickloom.storage.star import LOCATION_FLOW
 from clickloom.streaming.events import LocatedEvents, UniqueEvents
@@ -52,7 +51,7 @@ def stream_union_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = read_table(spark, data_dir, "access_log").select("line", F.col("log_date").cast("timestamp"))
     topic = read_table(spark, data_dir, "log_topic").select("line", "broker_time")
     feeds = [feed.toDF("line", "received_at") for feed in (folders, topic)]
-    return _on_replay(UniqueEvents(spark, scratch_folder(spark, "unique-events")), feeds, "received_at")
+    return UniqueEvents(spark, scratch_folder(spark, "unique-events")).run_on_replay(feeds, "received_at")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,23 +87,17 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_feeds_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the three socket feeds, merged, in each two-second interval."""
     feeds = _text_feeds(spark, data_dir, "socket_1", "socket_2", "socket_3")
-    return _on_replay(WordCount(spark, scratch_folder(spark, "words"), seconds=2), feeds, "received_at")
+    return WordCount(spark, scratch_folder(spark, "words"), seconds=2).run_on_replay(feeds, "received_at")
 
 
 def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the text topic in each three-second interval."""
     feeds = _text_feeds(spark, data_dir, "topic")
-    return _on_replay(WordCount(spark, scratch_folder(spark, "words"), seconds=3), feeds, "received_at")
-
-
-def _on_replay(job: StreamJob, feeds: list[DataFrame], arrival: str) -> DataFrame:
-    for stream in replay(feeds, arrival):
-        job.run(stream)
-    return job.result()
+    return WordCount(spark, scratch_folder(spark, "words"), seconds=3).run_on_replay(feeds, "received_at")
 
 
 def _on_topic(job: StreamJob, data_dir: str) -> DataFrame:
-    return _on_replay(job, [read_table(job.spark, data_dir, "log_topic")], "broker_time")
+    return job.run_on_replay([read_table(job.spark, data_dir, "log_topic")], "broker_time")
 
 
 def _text_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -59,6 +59,11 @@ def test_an_invalid_day_is_refused(capsys):
     assert "not a valid yyyy-MM-dd day" in capsys.readouterr().err
 
 
+def test_a_mistyped_store_is_refused_instead_of_clearing_the_day(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no event store"):
+        main(["load-reports", "2025-01-12", f"--store={tmp_path}/typo", f"--warehouse={tmp_path}/warehouse"])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

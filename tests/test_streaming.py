@@ -12,7 +12,7 @@ from clickloom.definitions import sql_definition
 from clickloom.functions.calendar import DAY_MS, HOUR_MS, MINUTE_MS
 from clickloom.ingest.geo import Geolocator
 from clickloom.sources import streams
-from clickloom.sources.tables import SCHEMAS
+from clickloom.sources.tables import SCHEMAS, read_table
 from clickloom.storage.star import LOCATION_FLOW
 from clickloom.storage.warehouse import Warehouse
 from clickloom.streaming import queries
@@ -24,6 +24,7 @@ from clickloom.streaming.visitors import LiveSessions, NewVisitors, OnlineVisito
 from clickloom.streaming.words import WordCount
 from tests.support import (
     MONDAY,
+    assert_matches_definition,
     duckdb_on,
     event,
     events_frame,
@@ -216,6 +217,17 @@ def test_a_running_word_count_completes_an_interval_that_spans_batches(spark, tm
     assert f"{MONDAY} ms: (a,2) (b,1)" in capsys.readouterr().out
 
 
+def test_a_replay_that_was_stopped_or_has_ended_can_be_started_again(spark, tmp_path, awkward_data):
+    def run():
+        lines = read_table(spark, awkward_data, "text_feed").where("feed = 'topic'")
+        return WordCount(spark, str(tmp_path), seconds=3).run_on_replay([lines], "received_at")
+
+    with stop_before_commit("counts"):
+        run()
+    for _ in range(2):
+        assert_matches_definition(run(), "topic_word_count", awkward_data)
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(0, 1, instant(MONDAY), "é".encode()), (1, 1, instant(MONDAY), b"a\xff"), (1, 2, instant(MONDAY), None)]
     messages = streams.topic_messages(
