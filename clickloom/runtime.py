@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,6 +32,27 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply some SQL settings to the jobs started in a `with` block, and put the former values back afterwards."""
+    former = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in former.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def freeing_shuffles(spark: SparkSession):
+    """In a `with` block, free each job's shuffle files when it ends. This suits jobs that store their results."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -48,8 +70,8 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if configured := spark.conf.get("spark.checkpoint.dir", None):
-        return f"{configured.rstrip('/')}/clickloom-{context.applicationId}"
+    if folder := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{folder.rstrip('/')}/clickloom-{context.applicationId}"
     if context.getCheckpointDir() is None:
         if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -73,11 +95,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, after which the folder that was made for the rows is removed."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "temporary")
+    rows.write.option("compression", "zstd").parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, and the values of some aggregates over all rows."""
-    stored = materialize(rows)
-    (values,) = stored.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
-    return stored, values.asDict()
+    """`materialize`, and the values of some aggregates over all rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, observation.get
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

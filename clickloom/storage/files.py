@@ -19,6 +19,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str) -> str:
+        """The absolute path of an entry, with the scheme of its file system."""
+        return self._files.makeQualified(self._entry(name)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
         return self._files.exists(self._entry(name))
