@@ -34,7 +34,7 @@ class Skew:
         shards = SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
         buckets = min(HEAVY_FACTOR * shards, MAX_BUCKETS)
         # The casts make an equal key of another numeric type fall in the same bucket.
-        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        typed_keys = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys]
         self._keys = keys
         self._bucket = F.pmod(F.xxhash64(F.lit(0), *typed_keys), F.lit(buckets))
         self._sizes = dict(rows.groupBy(self._bucket).count().collect())
