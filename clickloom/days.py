@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import date, timedelta
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import DAY_MS
+from clickloom.functions.calendar import DAY_MS, UTC
+from clickloom.runtime import materialize_and_measure
 
 EPOCH = date(1970, 1, 1)
 
@@ -26,6 +28,13 @@ def parse_day(day: str | date) -> date:
         raise ValueError(f"{day!r} is not a valid yyyy-MM-dd day: {error}") from None
 
 
+def parse_zone(zone: str) -> str:
+    """Check the name of a time zone, such as Asia/Shanghai; an unknown one raises ValueError."""
+    if zone != UTC and zone not in available_timezones():
+        raise ValueError(f"{zone!r} is not a known time zone")
+    return zone
+
+
 def day_range(first: str | date, last: str | date | None = None) -> list[date]:
     """Every day from `first` through `last`, or `first` alone."""
     start = parse_day(first)
@@ -40,10 +49,19 @@ def days_of(rows: DataFrame, column: str = "event_date") -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def on_days(events: DataFrame, days: Iterable[date]) -> DataFrame:
-    """The events of some days. The filter prunes `event_date` partitions, or else row groups by `access_time`."""
-    days = sorted(days)
+def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    """`materialize`, and the `days_of` the rows without reading them again."""
+    stored, measured = materialize_and_measure(rows, days=F.sort_array(F.collect_set("event_date")))
+    return stored, measured["days"]
+
+
+def on_days(events: DataFrame, days: Iterable[date], zone: str = UTC) -> DataFrame:
+    """The events whose `event_date`, which is of `zone`, is among some days.
+
+    The filter prunes `event_date` partitions, or else row groups by `access_time`.
+    """
+    days, margin = sorted(days), 0 if zone == UTC else 1
     if not days:
         return events.where(F.lit(False))
-    start, end = (days[0] - EPOCH).days * DAY_MS, ((days[-1] - EPOCH).days + 1) * DAY_MS
+    start, end = ((days[0] - EPOCH).days - margin) * DAY_MS, ((days[-1] - EPOCH).days + 1 + margin) * DAY_MS
     return events.where(F.col("event_date").isin(days) & F.col("access_time").between(start, end - 1))

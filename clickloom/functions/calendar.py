@@ -1,4 +1,4 @@
-"""Calendar arithmetic on epoch milliseconds. Days are UTC days, whatever the session's time zone."""
+"""Calendar arithmetic on epoch milliseconds. Days are UTC days unless a zone is named, whatever the session's zone."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+UTC = "UTC"
 
 
 def utc_date(millis: Column) -> Column:
@@ -18,6 +19,11 @@ def utc_date(millis: Column) -> Column:
     return F.date_from_unix_date(floor_div(millis, DAY_MS).cast("int"))
 
 
+def local_date(millis: Column, zone: str) -> Column:
+    """The day that the clocks of a time zone show at a time."""
+    return utc_date(millis if zone == UTC else F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(millis), zone)))
+
+
 def utc_hour(millis: Column) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return floor_div(F.pmod(millis, F.lit(DAY_MS)), HOUR_MS).cast("int")

@@ -19,14 +19,17 @@ _FIELD_BYTES = 16
 
 
 class Lookup:
-    """A table with few rows per key, computed and measured once, to join rows with very uneven keys against."""
+    """A table with few rows per key, computed and measured once, to join rows with very uneven keys against.
 
-    def __init__(self, table: DataFrame):
+    Any further aggregates that are given by name are taken in the same pass, and found in `measured`.
+    """
+
+    def __init__(self, table: DataFrame, /, **measures: Column):
         row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        self.table, measured = materialize_and_measure(table, rows=F.count("*"), size=F.sum(row_bytes))
+        self.table, self.measured = materialize_and_measure(table, rows=F.count("*"), size=F.sum(row_bytes), **measures)
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        self.row_count = measured["rows"]
-        self.is_small = (measured["size"] or 0) <= limit
+        self.row_count = self.measured["rows"]
+        self.is_small = (self.measured["size"] or 0) <= limit
 
     def join(
         self,

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.days import days_of, on_days, parse_day
+from clickloom.days import on_days, parse_day, parse_zone
+from clickloom.functions.calendar import UTC, local_date
 from clickloom.ingest.merge import CellRule, greatest_wins, merge_into, with_key_hash
 from clickloom.operators.lookup import Lookup
 from clickloom.schema import EVENT_SCHEMA
@@ -26,39 +27,52 @@ class EventStore:
         )
         self.rule_findings = Table(spark, f"{root}/rule_findings", "line string, status string")
 
-    def read(self, days: Iterable[str | date] | None = None) -> DataFrame:
-        """The events of some days, or of all. Other days' files are not touched."""
-        return self.events.read(None if days is None else [parse_day(day) for day in days])
+    def read(self, days: Iterable[str | date] | None = None, zone: str = UTC) -> DataFrame:
+        """The events of some days of a time zone, or of all, with that day as `event_date`.
+
+        Only the files of these days, and outside UTC of the days next to them, are touched.
+        """
+        days = None if days is None else [parse_day(day) for day in days]
+        if parse_zone(zone) == UTC:
+            return self.events.read(days)
+        nearby = days and {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
+        events = self.events.read(nearby).withColumn("event_date", local_date(F.col("access_time"), zone))
+        return events if days is None else on_days(events, days, zone)
 
     def import_history(self, events: DataFrame) -> None:
         """Fill an empty store with events that were kept elsewhere. Columns that they lack are null."""
         if self.events.version:
             raise ValueError("history can only be imported into an empty event store")
         absent = {name: F.lit(None) for name in self.events.schema.names if name not in events.columns}
-        self.events.append(self._as_next_load(events.withColumns(absent)), rebalance=False)
+        self.events.append(_as_next_load(events.withColumns(absent), self.events))
 
     def merge(self, events: DataFrame, days: Iterable[date], rule: CellRule = greatest_wins) -> None:
-        """Upsert events with distinct keys that fall on `days`, all in one step.
+        """Upsert events with distinct keys that fall on the UTC `days`, all in one step.
 
-        Late events are simply added to their day. A day is rewritten only if one of its stored events was sent again,
-        and even then only the resent events are merged; the others are copied as they are.
+        Late events are simply added to their day. Only the files that hold an event which was sent again are
+        rewritten, and only those events are merged; the others are copied as they are.
         """
-        events = self._as_next_load(events)
-        stored_days = set(map(parse_day, self.events.partitions)) & set(days)
-        if not stored_days:
-            self.events.append(events)
-            return
-
-        key, events = ["event_date", "key_hash"], with_key_hash(events)
-        stored_keys = with_key_hash(self.read(stored_days)).select(key)
-        resent = Lookup(stored_keys.join(on_days(events, stored_days), key, "left_semi"))
-        rewritten_days = days_of(resent.table)
-        stored = with_key_hash(self.read(rewritten_days))
-        kept, added = (resent.join(side, key, "left_anti").drop("key_hash") for side in (stored, events))
-        old, new = (resent.join(side, key, "left_semi") for side in (stored, on_days(events, rewritten_days)))
-        changes = added.unionByName(merge_into(old, new, rule)).hint("rebalance", "event_date")
-        self.events.append(kept.unionByName(changes), replacing=rewritten_days, rebalance=False)
-
-    def _as_next_load(self, events: DataFrame) -> DataFrame:
-        load_no = F.lit(self.events.version + 1)
-        return events.withColumns({"first_load": load_no, "last_load": load_no})
+        days = set(days)
+        self.events.update(lambda table: _merge(table, _as_next_load(events, table), days, rule))
+
+
+def _as_next_load(events: DataFrame, table: Table) -> DataFrame:
+    load_no = F.lit(table.version + 1)
+    return events.withColumns({"first_load": load_no, "last_load": load_no})
+
+
+def _merge(table: Table, events: DataFrame, days: set[date], rule: CellRule) -> None:
+    stored_days = set(map(parse_day, table.partitions)) & days
+    if not stored_days:
+        table.append(events)
+        return
+
+    key, events = ["event_date", "key_hash"], with_key_hash(events)
+    stored = with_key_hash(table.read(stored_days, with_file=True))
+    matches = stored.select(*key, "file").join(on_days(events, stored_days), key, "left_semi")
+    resent = Lookup(matches, files=F.collect_set("file"))
+    stored = stored.where(F.col("file").isin(resent.measured["files"])).drop("file")
+    kept, added = (resent.join(side, key, "left_anti").drop("key_hash") for side in (stored, events))
+    old, new = (resent.join(side, key, "left_semi") for side in (stored, on_days(events, stored_days)))
+    changes = added.unionByName(merge_into(old, new, rule)).hint("rebalance", "event_date")
+    table.append(kept.unionByName(changes), retiring=resent.measured["files"], rebalance=False)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it. Nothing here deletes or overwrites."""
+    """A folder on a Hadoop file system. Names are relative to it. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -33,6 +34,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
 
+    def create(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._files.mkdirs(self._entry(name))
+
     def partition_values(self, name: str, column: str) -> list[str]:
         """The values of the `column=value` folders that a partitioned write left in a subfolder."""
         return [entry.removeprefix(f"{column}=") for entry in self.list(name) if entry.startswith(f"{column}=")]
@@ -53,14 +58,21 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears complete or not at all."""
+        """Create a small file that appears complete or not at all. Of writers racing for the name, one succeeds."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        if self._files.getScheme() != "file":
+            self.move(draft, name)
+            return
+        # On a local disk a rename would replace the winner's file, whereas a link fails.
+        try:
+            os.link(*(self._files.makeQualified(self._entry(entry)).toUri().getPath() for entry in (draft, name)))
+        finally:
+            self._files.delete(self._entry(draft), False)
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))

@@ -4,15 +4,17 @@ Spark's own overwrite deletes the old files before the new ones exist, and can't
 So every change is written to a new folder under `data/`, and then a small numbered file under `versions/` says
 which folders make up each partition. A job that stops before that file appears has changed nothing.
 
-A table has one writer at a time. Replaced folders stay on disk for readers that still use them;
-`unused_folders` lists them for the site's retention job.
+Only one writer can create a given number, so several jobs may share a table. Replaced folders stay on disk for readers
+that still use them; `unused_folders` lists them for the site's retention job.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,20 @@ from pyspark.sql.types import StructType
 
 from clickloom.storage.files import Folder
 
+# This many writes of one tier are merged into a write of the next.
+WRITES_PER_TIER = 8
 _WHOLE_TABLE = ""
 
 
+class _Overtaken(Exception):
+    """Another writer has changed rows from which a change was computed."""
+
+
 class Table:
     """A table at `path`, optionally partitioned by one date or whole-number column that is never null.
 
     Every change can carry `notes`, such as the number of a micro-batch, which are committed together with the rows.
+    A note may be a function, which is called once the rows are written.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
@@ -36,6 +45,7 @@ class Table:
         self._ddl = schema
         self._root = Folder(spark, path)
         self._known_version = 0
+        self._pinned_version: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -45,15 +55,8 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of changes so far. Versions have no gaps, so a few probes find the latest."""
-        step = 1
-        while step:
-            if self._root.exists(_version_file(self._known_version + step)):
-                self._known_version += step
-                step *= 2
-            else:
-                step //= 2
-        return self._known_version
+        """The number of changes so far."""
+        return self._latest_version() if self._pinned_version is None else self._pinned_version
 
     @property
     def notes(self) -> dict:
@@ -65,52 +68,103 @@ class Table:
         """The writes that hold each partition, by partition value."""
         return self._state(self.version)["partitions"]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows. With `partitions`, the files of other partitions are neither listed nor opened."""
-        current = self.partitions
-        wanted = current if partitions is None else map(str, partitions)
-        return self._scan({value: current.get(value, []) for value in wanted})
+    def read(self, partitions: Iterable | None = None, with_file: bool = False) -> DataFrame:
+        """The current rows. With `partitions`, the files of other partitions are neither listed nor opened.
+
+        `with_file` adds each row's `file`, in the form in which `append` takes files to retire.
+        """
+        state = self._state(self.version)
+        wanted = state["partitions"] if partitions is None else map(str, partitions)
+        return self._scan({value: state["partitions"].get(value, []) for value in wanted}, state["retired"], with_file)
 
     def read_added(self, since_version: int) -> DataFrame:
         """The current rows that were written after an earlier version."""
-        earlier = self._state(since_version)["partitions"]
-        return self._scan(
-            {value: set(writes) - set(earlier.get(value, [])) for value, writes in self.partitions.items()}
-        )
-
-    def append(self, rows: DataFrame, *, replacing: Iterable = (), rebalance: bool = True, **notes) -> None:
-        """Add rows, dropping the former rows of the partitions in `replacing` in the same step.
-
-        Turn `rebalance` off to save a shuffle if the rows already come grouped by partition, more or less.
+        earlier, state = self._state(since_version)["partitions"], self._state(self.version)
+        added = {value: set(writes) - set(earlier.get(value, [])) for value, writes in state["partitions"].items()}
+        return self._scan(added, state["retired"])
+
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        replacing: Iterable = (),
+        retiring: Iterable[str] = (),
+        rebalance: bool = True,
+        only_if: Callable[[], bool] = lambda: True,
+        **notes,
+    ) -> None:
+        """Add rows, and in the same step drop the partitions in `replacing` and the files in `retiring`.
+
+        Turn `rebalance` off to save a shuffle if the rows already come grouped by partition, more or less. `only_if`
+        is asked once they are written, and can call the change off.
         """
-        self._commit(self._write(rows, rebalance), notes, cleared=map(str, replacing))
+        write = self._write(rows, rebalance)
+        if only_if():
+            self._commit(write, notes, cleared=set(map(str, replacing)), retired=list(retiring))
 
-    def replace(self, rows: DataFrame, partitions: Iterable = (), **notes) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable = (), *, rebalance: bool = True, **notes) -> None:
         """Replace the partitions that `rows` fall in, or all of an unpartitioned table.
 
         The named `partitions` are replaced too, and end up empty if no row falls in them. Others stay untouched.
         """
-        write = self._write(rows, rebalance=True)
-        self._commit(write, notes, cleared=[*map(str, partitions), *self._written_partitions(write)])
+        write = self._write(rows, rebalance)
+        self._commit(write, notes, cleared={*map(str, partitions), *self._written_partitions(write)})
+
+    def update(self, change: Callable[[Table], None]) -> None:
+        """Make one change that is computed from the partitions it writes to.
+
+        `change` gets the table fixed at one version. If another writer touches those partitions first, it runs again.
+        """
+        while True:
+            pinned = copy(self)
+            pinned._pinned_version = self.version
+            with suppress(_Overtaken):
+                return change(pinned)
 
     def compact(self) -> None:
         """Rewrite each partition that many small appends have built as one folder."""
-        scattered = [value for value, writes in self.partitions.items() if len(writes) > 1]
-        if scattered:
-            self.replace(self.read(scattered))
+
+        def rewrite(table: Table) -> None:
+            if scattered := [value for value, writes in table.partitions.items() if len(writes) > 1]:
+                table.replace(table.read(scattered))
+
+        self.update(rewrite)
+
+    def merge_small_writes(self) -> None:
+        """Merge every full tier of a partition's writes. For the only writer of a table, after each small append.
+
+        After n appends, a partition has some log n writes, and each row was copied some log n times.
+        """
+        state = self._state(self.version)
+        for value, writes in state["partitions"].items():
+            for tier in set(map(_tier, writes)):
+                if len(peers := [write for write in writes if _tier(write) == tier]) >= WRITES_PER_TIER:
+                    merged = self._write(self._scan({value: peers}, state["retired"]), rebalance=True, tier=tier + 1)
+                    self._commit(merged, {}, absorbed={(value, write) for write in peers})
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version doesn't use. Ask while no job is writing."""
         current = self.partitions
         return [
-            self._partition_path(write, value)
+            self._root.path_of(f"data/{self._folder(write, value)}")
             for write in self._root.list("data")
             for value in self._written_partitions(write)
             if write not in current.get(value, [])
         ]
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> str:
-        write = f"write={uuid.uuid4().hex}"
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the latest."""
+        version, step = self._known_version, 1
+        while step:
+            if self._root.exists(_version_file(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._known_version = version
+        return version
+
+    def _write(self, rows: DataFrame, rebalance: bool, tier: int = 0) -> str:
+        write = f"write={tier}-{uuid.uuid4().hex}"
         layout = [self.partition_by] if self.partition_by else []
         typed = rows.selectExpr(*self.schema.names).to(self.schema)
         if rebalance:
@@ -119,35 +173,51 @@ class Table:
         typed.write.partitionBy(*layout).parquet(self._root.path_of(f"data/{write}"))
         return write
 
-    def _commit(self, write: str, notes: dict, cleared: Iterable[str]) -> None:
-        version = self.version
-        state = self._state(version)
-        for value in cleared:
-            state["partitions"].pop(value, None)
-        for value in self._written_partitions(write):
-            state["partitions"].setdefault(value, []).append(write)
-        state["notes"].update(notes)
-        self._root.publish_text(_version_file(version + 1), json.dumps(state, sort_keys=True))
-
-    def _scan(self, partitions: Mapping[str, Iterable[str]]) -> DataFrame:
-        paths = [self._partition_path(write, value) for value, writes in partitions.items() for write in writes]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+    def _commit(self, write: str, notes: dict, cleared=frozenset(), absorbed=frozenset(), retired=()) -> None:
+        written = self._written_partitions(write)
+        basis = None if self._pinned_version is None else self.partitions
+        while True:
+            version = self._latest_version()
+            state = self._state(version)
+            current = state["partitions"]
+            if basis is not None and any(basis.get(value) != current.get(value) for value in {*written, *cleared}):
+                raise _Overtaken
+            staying = [(value, old) for value, writes in current.items() if value not in cleared for old in writes]
+            entries = [entry for entry in staying if entry not in absorbed] + [(value, write) for value in written]
+            folders, state["partitions"] = {self._folder(name, value) for value, name in entries}, {}
+            for value, name in entries:
+                state["partitions"].setdefault(value, []).append(name)
+            state["retired"] = [file for file in (*state["retired"], *retired) if file.rpartition("/")[0] in folders]
+            state["notes"] |= {name: note() if callable(note) else note for name, note in notes.items()}
+            with suppress(FileExistsError):
+                return self._root.publish_text(_version_file(version + 1), json.dumps(state, sort_keys=True))
+
+    def _scan(self, partitions: Mapping[str, Iterable[str]], retired: list[str], with_file: bool = False) -> DataFrame:
+        folders = [self._folder(write, value) for value, writes in partitions.items() for write in writes]
+        schema = StructType([*self.schema]).add("file", "string") if with_file else self.schema
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(StructType([*self.schema]).add("write", "string"))
-        return reader.option("basePath", self._root.path_of("data")).parquet(*paths).to(self.schema)
+        data = self._root.path_of("data")
+        reader = self.spark.read.schema(StructType([*self.schema]).add("write", "string")).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
+        file = F.substring_index("_metadata.file_path", "/data/", -1)
+        rows = rows.where(~file.isin(retired)) if retired else rows
+        return (rows.withColumn("file", file) if with_file else rows).to(schema)
 
     def _state(self, version: int) -> dict:
-        if version:
-            return json.loads(self._root.read_text(_version_file(version)))
-        return {"schema": self._ddl, "partition_by": self.partition_by, "partitions": {}, "notes": {}}
+        empty = {"schema": self._ddl, "partition_by": self.partition_by, "partitions": {}, "retired": [], "notes": {}}
+        return empty | (json.loads(self._root.read_text(_version_file(version))) if version else {})
 
     def _written_partitions(self, write: str) -> list[str]:
         return self._root.partition_values(f"data/{write}", self.partition_by) if self.partition_by else [_WHOLE_TABLE]
 
-    def _partition_path(self, write: str, value: str) -> str:
-        folder = self._root.path_of(f"data/{write}")
-        return f"{folder}/{self.partition_by}={value}" if self.partition_by else folder
+    def _folder(self, write: str, value: str) -> str:
+        return f"{write}/{self.partition_by}={value}" if self.partition_by else write
+
+
+def _tier(write: str) -> int:
+    return int(write.removeprefix("write=").rpartition("-")[0] or 0)
 
 
 def _version_file(version: int) -> str:

@@ -1,18 +1,20 @@
 """Loading reports into the star schema, and reading them back by their natural keys.
 
 Dimensions are committed before the facts that point to them, and every table changes atomically. A job that stops
-anywhere leaves at worst a few unused members, and running it again finishes the load.
+anywhere leaves at worst a few unused members, and running it again finishes the load. Jobs may run at the same time:
+one whose new ids or merged facts were overtaken by another's commit works them out again.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.days import days_of
 from clickloom.operators.union import union_all
 from clickloom.operators.upsert import upsert
 from clickloom.runtime import concurrently
@@ -23,15 +25,32 @@ from clickloom.storage.table import Table
 _ID_LANES = 16
 
 
-def number_members(members: DataFrame, key: Iterable[str], highest_id: int) -> DataFrame:
-    """Give distinct members repeatable ids above `highest_id`.
+def new_members(dimension: Dimension, wanted: DataFrame, stored: DataFrame, highest_id: int) -> DataFrame:
+    """The rows for the `wanted` members that aren't `stored`, with repeatable ids above `highest_id`.
 
     Members are hashed into lanes whose ids interleave, so ids stay nearly dense without one task numbering them all.
     """
-    key = list(key)
+    key = list(dimension.key)
     lane = F.pmod(F.xxhash64(*key), F.lit(_ID_LANES))
     place_in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
-    return members.withColumn("id", highest_id + 1 + place_in_lane * _ID_LANES + lane)
+    unseen = wanted.select(key).distinct().join(stored, key, "left_anti")
+    return unseen.withColumns({"id": highest_id + 1 + place_in_lane * _ID_LANES + lane, **dimension.describe()})
+
+
+def with_member_keys(report: DataFrame) -> DataFrame:
+    """Name a report's keys as the dimensions do. A report without cities is filed under whole provinces."""
+    day = F.col("event_date").cast("string")
+    city = F.col("city") if "city" in report.columns else F.lit(ALL)
+    keyed = report.withColumns({"calendar": day, "created": day, "city": city})
+    return keyed.withColumnRenamed("platform", "platform_name")
+
+
+def with_ids(rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Add the id of each row's member in every dimension. Of the ids of a member stored twice, the least counts."""
+    for dimension, members in dimensions.items():
+        ids = members.groupBy(*dimension.key).agg(F.min("id").alias(dimension.id_column))
+        rows = rows.join(ids, list(dimension.key))
+    return rows
 
 
 def with_members(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -51,6 +70,8 @@ class Warehouse:
         self.spark = spark
         self._root = root
         self._tables: dict[Dimension | Fact, Table] = {}
+        # Ids never change, and the calendar bounds how many days there are.
+        self._date_ids: dict[str, list[int]] = {}
 
     def table(self, part: Dimension | Fact) -> Table:
         """The stored table of a dimension or a fact."""
@@ -67,48 +88,74 @@ class Warehouse:
         if filled := [part.name for part in tables if self.table(part).version]:
             raise ValueError(f"the warehouse already has {', '.join(filled)}")
 
+        highest = {part: Observation() for part in tables}
+
+        def highest_id(dimension: Dimension) -> int:
+            users = [fact for fact in tables if isinstance(fact, Fact) and dimension in fact.dimensions]
+            return max(highest[part].get[dimension.id_column] for part in [dimension, *users])
+
         def copy(part: Dimension | Fact) -> None:
-            notes = {}
-            if isinstance(part, Dimension):
-                users = [rows for fact, rows in tables.items() if isinstance(fact, Fact) and part in fact.dimensions]
-                notes["reserved_id"] = max((_highest(rows, part.id_column) for rows in users), default=0)
-            self.table(part).append(tables[part], **notes)
+            is_fact = isinstance(part, Fact)
+            ids = dict(zip(part.id_columns, part.id_columns)) if is_fact else {part.id_column: "id"}
+            maxima = (F.zeroifnull(F.max(column)).alias(name) for name, column in ids.items())
+            notes = {} if is_fact else {"highest_id": lambda: highest_id(part)}
+            self.table(part).append(tables[part].observe(highest[part], *maxima), rebalance=is_fact, **notes)
 
-        concurrently(self.spark, copy, tables)
+        for kind in (Fact, Dimension):
+            concurrently(self.spark, copy, [part for part in tables if isinstance(part, kind)])
 
     def grow(self, dimension: Dimension, members: DataFrame) -> None:
         """Add the members that the dimension lacks. Stored ids never change, and new ones are above them all."""
-        table, key = self.table(dimension), list(dimension.key)
-        stored = table.read()
-        unseen = members.select(key).distinct().join(stored, key, "left_anti")
-        if not unseen.isEmpty():
-            highest_id = max(_highest(stored, "id"), table.notes.get("reserved_id", 0))
-            table.append(number_members(unseen, key, highest_id).withColumns(dimension.describe()))
-
-    def attach_ids(self, reports: Mapping[Fact, DataFrame]) -> dict[Fact, DataFrame]:
-        """Turn reports into rows of their fact tables, growing each dimension once for all of them."""
-        keyed = {fact: _with_member_keys(report) for fact, report in reports.items()}
-
-        def grow(dimension: Dimension) -> None:
+
+        def add(table: Table) -> None:
+            added = Observation()
+            rows = new_members(dimension, members, table.read(), _highest_id(table))
+            table.append(
+                rows.observe(added, F.max("id").alias("id")),
+                rebalance=False,
+                only_if=lambda: added.get["id"] is not None,
+                highest_id=lambda: added.get["id"],
+            )
+
+        self.table(dimension).update(add)
+
+    def attach_ids(self, reports: Mapping[Fact, DataFrame], days: Iterable[date], grow=True) -> dict[Fact, DataFrame]:
+        """Turn reports on `days` into rows of their fact tables, growing each dimension once for all of them.
+
+        A caller who knows that all members exist can turn `grow` off.
+        """
+        keyed, days = {fact: with_member_keys(report) for fact, report in reports.items()}, sorted(map(str, days))
+
+        def extend(dimension: Dimension) -> None:
             needed = [rows.select(*dimension.key) for fact, rows in keyed.items() if dimension in fact.dimensions]
-            if needed:
+            if dimension is DATE:
+                self.table(DATE).update(lambda table: self._add_days(table, days))
+            elif needed and grow:
                 self.grow(dimension, union_all(needed))
 
-        concurrently(self.spark, grow, DIMENSIONS)
-        return {fact: self._fact_rows(fact, rows) for fact, rows in keyed.items()}
+        concurrently(self.spark, extend, DIMENSIONS)
+        date_ids = F.from_json(F.lit(json.dumps({day: self._date_ids[day][0] for day in days})), "map<string, bigint>")
+
+        def fact_rows(fact: Fact) -> DataFrame:
+            others = {dimension: self.table(dimension).read() for dimension in fact.dimensions if dimension is not DATE}
+            dated = keyed[fact].withColumn(DATE.id_column, date_ids[F.col("calendar")])
+            return with_ids(dated, others).select(self.table(fact).schema.names)
+
+        return {fact: fact_rows(fact) for fact in keyed}
 
-    def replace_days(self, reports: Mapping[Fact, DataFrame], days: Iterable[date]) -> None:
-        """Make each report the only content of `days` in its fact table. A day without report rows is cleared."""
-        facts = self.attach_ids(reports)
+    def replace_days(self, facts: Mapping[Fact, DataFrame], days: Iterable[date]) -> None:
+        """Make these rows the only content of `days` in their fact tables. A day without rows is cleared."""
         date_ids = self.date_ids(days)
         concurrently(self.spark, lambda fact: self.table(fact).replace(facts[fact], date_ids), facts)
 
-    def upsert(self, fact: Fact, report: DataFrame) -> None:
-        """Overwrite the measures of the report's cells and insert new cells. Only the report's days are rewritten."""
-        updates = self.attach_ids({fact: report})[fact]
-        table = self.table(fact)
-        stored = table.read(self.date_ids(days_of(report)))
-        table.replace(upsert(stored, updates, fact.id_columns, keep=["created"]))
+    def upsert(self, fact: Fact, report: DataFrame, days: list[date], grow: bool = True) -> None:
+        """Overwrite the measures of the cells of a report on `days`, and insert new cells. Other days are untouched."""
+        updates, date_ids = self.attach_ids({fact: report}, days, grow)[fact], self.date_ids(days)
+
+        def merge(table: Table) -> None:
+            table.replace(upsert(table.read(date_ids), updates, fact.id_columns, keep=["created"]), rebalance=False)
+
+        self.table(fact).update(merge)
 
     def read(self, fact: Fact) -> DataFrame:
         """A fact table with its members' natural keys in place of their ids."""
@@ -122,25 +169,28 @@ class Warehouse:
         facts = self.read(fact).drop("created").withColumn("calendar", F.to_date("calendar"))
         return facts.withColumnsRenamed({"calendar": "event_date", "platform_name": "platform"})
 
-    def date_ids(self, days: Iterable[date]) -> list[int]:
+    def date_ids(self, days: Iterable[date | str]) -> list[int]:
         """The ids that these days have in the date dimension."""
-        members = self.table(DATE).read().where(F.col("calendar").isin([str(day) for day in days]))
-        return [member.id for member in members.select("id").collect()]
-
-    def _fact_rows(self, fact: Fact, rows: DataFrame) -> DataFrame:
-        for dimension in fact.dimensions:
-            ids = self.table(dimension).read().groupBy(*dimension.key).agg(F.min("id").alias(dimension.id_column))
-            rows = rows.join(ids, list(dimension.key))
-        return rows.select(self.table(fact).schema.names)
-
-
-def _with_member_keys(report: DataFrame) -> DataFrame:
-    """Name a report's keys as the dimensions do. A report without cities is filed under whole provinces."""
-    day = F.col("event_date").cast("string")
-    city = F.col("city") if "city" in report.columns else F.lit(ALL)
-    keyed = report.withColumns({"calendar": day, "created": day, "city": city})
-    return keyed.withColumnRenamed("platform", "platform_name")
-
-
-def _highest(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.max(column)).first()[0] or 0
+        days = list(map(str, days))
+        if unknown := [day for day in days if day not in self._date_ids]:
+            members = self.table(DATE).read().where(F.col("calendar").isin(unknown)).select("calendar", "id")
+            by_day = groupby(sorted(members.collect()), lambda member: member.calendar)
+            self._date_ids |= {day: [member.id for member in found] for day, found in by_day}
+        return [date_id for day in days for date_id in self._date_ids.get(day, [])]
+
+    def _add_days(self, table: Table, days: list[str]) -> None:
+        self.date_ids(days)
+        if missing := [day for day in days if day not in self._date_ids]:
+            first = _highest_id(table) + 1
+            listed = self.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(missing)).alias("id", "calendar"))
+            rows = listed.withColumns({"id": F.col("id").cast("bigint") + first, **DATE.describe()})
+            table.append(rows, rebalance=False, highest_id=first + len(missing) - 1)
+            self._date_ids |= {day: [first + place] for place, day in enumerate(missing)}
+
+
+def _highest_id(dimension: Table) -> int:
+    """The highest id that is in use or reserved. It is looked up only if no writer has noted it."""
+    notes = dimension.notes
+    if "highest_id" in notes or not dimension.partitions:
+        return notes.get("highest_id", 0)
+    return max(dimension.read().agg(F.max("id")).first()[0] or 0, notes.get("reserved_id", 0))

@@ -13,6 +13,13 @@ from clickloom.runtime import build_session
 from tests.awkward_data import write_awkward_tables
 
 
+def given_folder(name: str) -> str:
+    """One of the given data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, so that a result which depends on it shows."""
@@ -44,13 +51,13 @@ def spark_without_broadcast(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """The smallest of the given data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """The largest of the given data folders, for tests of statistical quality."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

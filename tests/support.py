@@ -7,10 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from pathlib import Path
 from urllib.parse import urlencode
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,12 @@ def arrow_table(rows: list, schema: str) -> pa.Table:
     )
 
 
+def write_tables(folder: Path, tables: dict[str, list]) -> None:
+    """Make a data folder of some tables' rows. Its other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+
+
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """Dicts or tuples as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
@@ -83,6 +91,12 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def busiest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()

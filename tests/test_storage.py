@@ -13,6 +13,8 @@ from clickloom.plans import queries
 from clickloom.runtime import scratch_folder
 from clickloom.sources.tables import read_table
 from clickloom.storage import star
+from clickloom.storage import table as table_module
+from clickloom.storage.files import Folder
 from clickloom.storage.table import Table
 from clickloom.storage.warehouse import Warehouse
 from tests.support import duckdb_on, frame, rows_of
@@ -66,6 +68,62 @@ def test_appends_can_be_read_apart_and_compacted_and_another_reader_sees_them(sp
     assert rows_of(reader.read([1]), "value") == [("a",), ("x",), ("y",)]
 
 
+def test_many_small_appends_keep_few_folders_and_are_copied_few_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "WRITES_PER_TIER", 3)
+    table, folders = Table(spark, str(tmp_path), SCHEMA, partition_by="day"), []
+    for number in range(12):
+        table.append(frame(spark, [(1, f"{number:02}")], SCHEMA), rebalance=False)
+        table.merge_small_writes()
+        folders.append(len(table.partitions["1"]))
+    assert max(folders) <= 4 and rows_of(table.read(), "value") == [(f"{number:02}",) for number in range(12)]
+    assert spark.read.parquet(f"{tmp_path}/data").count() <= 3 * 12
+
+
+@pytest.fixture
+def overtake(monkeypatch):
+    """Lets a rival's action run at the worst moment: just as a table's next version is about to be published."""
+    publish = Folder.publish_text
+
+    def overtake(table_name, action):
+        def after_rival(folder, name, text):
+            if folder.path.endswith(table_name):
+                monkeypatch.setattr(Folder, "publish_text", publish)
+                action()
+            publish(folder, name, text)
+
+        monkeypatch.setattr(Folder, "publish_text", after_rival)
+
+    return overtake
+
+
+@pytest.mark.parametrize("dimension", [star.PLATFORM, star.DATE], ids=lambda dimension: dimension.name)
+def test_interleaved_growth_gives_one_id_per_member_and_one_member_per_id(spark, tmp_path, overtake, dimension):
+    def load(first, last):
+        rows = [(date(2025, 1, number), f"p{number}", 1, 1, 1, 1) for number in range(first, last + 1)]
+        report = frame(spark, rows, f"event_date date, platform string, {star.USER_STATS.measures}")
+        warehouse, days = Warehouse(spark, str(tmp_path)), [row[0] for row in rows]
+        warehouse.replace_days(warehouse.attach_ids({star.USER_STATS: report}, days), days)
+        return warehouse
+
+    overtake(dimension.name, lambda: load(11, 30))
+    warehouse = load(1, 20)
+    ids, keys = zip(*rows_of(warehouse.table(dimension).read(), "id", *dimension.key))
+    assert len(ids) == len(set(ids)) == len(set(keys)) == 30
+    expected = [(f"2025-01-{number:02}", f"p{number}") for number in range(1, 31)]
+    assert rows_of(warehouse.read(star.USER_STATS), "calendar", "platform_name") == expected
+
+
+def test_interleaved_upserts_lose_no_row(spark, tmp_path, overtake):
+    def upsert(city):
+        schema = f"event_date date, country string, province string, city string, {star.LOCATION_FLOW.measures}"
+        report = frame(spark, [(date(2025, 1, 6), "C", "P", city, 1, 1, 1, 1, 1)], schema)
+        Warehouse(spark, str(tmp_path)).upsert(star.LOCATION_FLOW, report, [date(2025, 1, 6)])
+
+    overtake(star.LOCATION_FLOW.name, lambda: upsert("rival"))
+    upsert("own")
+    assert rows_of(Warehouse(spark, str(tmp_path)).read(star.LOCATION_FLOW), "city") == [("own",), ("rival",)]
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
