@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-CONSOLE_ROWS = 5_000
+PAGE_ROWS = 1_000
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print all rows with whole values, as tables of a page each. They are fetched a partition at a time."""
+    shown = (F.coalesce(rows[place].cast("string"), F.lit("NULL")) for place in range(len(rows.columns)))
+    remaining = rows.select(*shown).toLocalIterator(prefetchPartitions=True)
+    _print_page(rows.columns, list(islice(remaining, PAGE_ROWS)))
+    while page := list(islice(remaining, PAGE_ROWS)):
+        _print_page(rows.columns, page)
 
 
-def print_rows(rows: DataFrame, limit: int = CONSOLE_ROWS) -> None:
-    """Print a result as a table with whole values. One longer than `limit` rows ends with a line that says so."""
-    rows.show(limit, truncate=False)
+def console_writer(stream: DataFrame) -> DataStreamWriter:
+    """A writer that prints all that each micro-batch changes."""
+    return stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: print_rows(rows))
 
 
-def console_writer(stream: DataFrame, limit: int = CONSOLE_ROWS) -> DataStreamWriter:
-    """A writer that prints what each micro-batch changes."""
-    return stream.writeStream.format("console").outputMode("update").options(numRows=limit, truncate=False)
+def _print_page(names: list[str], rows: list) -> None:
+    widths = [max(map(len, cells)) for cells in zip(names, *rows)]
+    rule = "+".join(["", *("-" * width for width in widths), ""])
+    head, *lines = ("|".join(["", *map(str.ljust, cells, widths), ""]) for cells in [names, *rows])
+    print(rule, head, rule, *lines, rule, sep="\n")

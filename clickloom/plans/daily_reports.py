@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from clickloom.console import print_rows
-from clickloom.days import on_days, parse_day
+from clickloom.days import materialize_with_days, on_days, parse_day
+from clickloom.functions.calendar import UTC
 from clickloom.reports import products, sessions, traffic
 from clickloom.runtime import concurrently, materialize
 from clickloom.storage import star
@@ -23,24 +24,34 @@ DAILY_REPORTS = {
 
 
 def load_reports(
-    events: DataFrame, warehouse: Warehouse, days: Iterable[str | date], facts: Sequence[star.Fact]
+    events: DataFrame,
+    warehouse: Warehouse,
+    days: Iterable[str | date] | None,
+    facts: Sequence[star.Fact],
+    zone: str = UTC,
 ) -> None:
-    """Compute the reports behind some fact tables and replace these days in them. Other days stay as they are."""
-    days = [parse_day(day) for day in days]
-    selected = on_days(events, days)
-    reports = concurrently(warehouse.spark, lambda fact: materialize(DAILY_REPORTS[fact](selected)), facts)
-    warehouse.replace_days(dict(zip(facts, reports)), days)
+    """Compute the reports behind some fact tables and replace these days in them. Other days stay as they are.
+
+    Without `days`, every day that gets a report row is replaced. `zone` is that of the events' `event_date`.
+    """
+    if days is not None:
+        days = [parse_day(day) for day in days]
+        events = on_days(events, days, zone)
+    computed = concurrently(warehouse.spark, lambda fact: materialize_with_days(DAILY_REPORTS[fact](events)), facts)
+    reported = {day for _, report_days in computed for day in report_days}
+    rows = warehouse.attach_ids({fact: report for fact, (report, _) in zip(facts, computed)}, reported)
+    warehouse.replace_days(rows, reported if days is None else days)
 
 
-def run_daily_reports(events: DataFrame, warehouse: Warehouse, days: Iterable[str | date]) -> DataFrame:
+def run_daily_reports(events: DataFrame, warehouse: Warehouse, days: Iterable[str | date], zone=UTC) -> DataFrame:
     """The daily report run: load the four stored reports, then print and return the event counts."""
     days = [parse_day(day) for day in days]
-    load_reports(events, warehouse, days, list(DAILY_REPORTS))
-    counts = materialize(traffic.event_counts(on_days(events, days)))
+    load_reports(events, warehouse, days, list(DAILY_REPORTS), zone)
+    counts = materialize(traffic.event_counts(on_days(events, days, zone)))
     print_rows(counts.orderBy(counts.columns))
     return counts
 
 
 def backfill_flow(events: DataFrame, warehouse: Warehouse) -> None:
     """Recompute the live traffic totals from whole days of events and upsert them, say after an outage."""
-    warehouse.upsert(star.LOCATION_FLOW, materialize(traffic.location_flow(events)))
+    warehouse.upsert(star.LOCATION_FLOW, *materialize_with_days(traffic.location_flow(events)))

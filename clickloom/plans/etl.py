@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickloom.days import parse_zone
+from clickloom.functions.calendar import UTC, local_date
 from clickloom.ingest.audit import line_counts
 from clickloom.ingest.geo import Geolocator, audit_rules
 from clickloom.ingest.merge import CellRule, greatest_wins, storable_events
@@ -22,7 +25,7 @@ from clickloom.storage.event_store import EventStore
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What a load read. Filtered, invalid and accepted records add up to the input."""
+    """What a load read. Filtered, invalid and accepted records add up to the input; days are of the load's zone."""
 
     input_records: int
     filtered_records: int
@@ -52,18 +55,26 @@ def load_log_folders(
 
 
 def load_lines(
-    store: EventStore, lines: DataFrame, rule_lines: DataFrame, rule: CellRule = greatest_wins
+    store: EventStore, lines: DataFrame, rule_lines: DataFrame, rule: CellRule = greatest_wins, zone: str = UTC
 ) -> LoadSummary:
     """Parse whole folders of lines (`log_date`, `line`), quarantine the bad ones and merge the rest into the store.
 
     The lines are parsed once. Running the load again, or after a stop, leaves the same events and quarantine.
     """
-    steps = (lambda: _parse_once(lines), lambda: Geolocator(rule_lines), lambda: _record_findings(store, rule_lines))
+    steps = (
+        partial(_parse_once, lines, parse_zone(zone)),
+        partial(Geolocator, rule_lines),
+        partial(_record_findings, store, rule_lines),
+    )
     (parsed, counts), geolocator, findings = concurrently(store.spark, call, steps)
-    store.quarantine.replace(rejected_lines(parsed), partitions=counts.pop("folders"))
-    summary = LoadSummary(**counts, **findings)
-    store.merge(storable_events(accepted_events(parsed), geolocator), summary.event_days, rule)
-    return summary
+    folders, utc_days = counts.pop("folders"), counts.pop("utc_days")
+    steps = (
+        partial(store.quarantine.replace, rejected_lines(parsed), folders),
+        partial(storable_events, accepted_events(parsed), geolocator),
+    )
+    _, events = concurrently(store.spark, call, steps)
+    store.merge(events, utc_days, rule)
+    return LoadSummary(**counts, **findings)
 
 
 def relocate_events(events: DataFrame, geolocator: Geolocator, corrected: EventStore) -> DataFrame:
@@ -74,20 +85,22 @@ def relocate_events(events: DataFrame, geolocator: Geolocator, corrected: EventS
     return relocated.where(F.array(*old_place) != F.array(*PLACE)).select("row_key", *old_place, *PLACE)
 
 
-def _parse_once(lines: DataFrame) -> tuple[DataFrame, dict]:
+def _parse_once(lines: DataFrame, zone: str) -> tuple[DataFrame, dict]:
     """The parsed lines, materialized, with their counts and days. An id lets identical lines be spread over tasks."""
     is_rejected = F.col("reject_reason").isNotNull()
     parsed = parse_lines(lines.select("log_date", "line", F.monotonically_increasing_id().alias("line_id")))
     return materialize_and_measure(
         parsed.withColumn("line", F.when(is_rejected, F.col("line"))).drop("params"),
         folders=F.collect_set("log_date"),
-        event_days=F.sort_array(F.collect_set(F.when(~is_rejected, F.col("event_date")))),
+        utc_days=F.collect_set(F.when(~is_rejected, F.col("event_date"))),
+        event_days=F.sort_array(F.collect_set(F.when(~is_rejected, local_date(F.col("access_time"), zone)))),
         **line_counts(),
     )
 
 
 def _record_findings(store: EventStore, rule_lines: DataFrame) -> dict[str, int]:
-    store.rule_findings.replace(audit_rules(rule_lines).where(F.col("status") != "ok"))
-    overlaps = F.col("status") == "overlap"
+    findings, overlaps = Observation(), F.col("status") == "overlap"
     counts = [F.count_if(~overlaps).alias("invalid_rules"), F.count_if(overlaps).alias("overlapping_rules")]
-    return store.rule_findings.read().agg(*counts).first().asDict()
+    faulty = audit_rules(rule_lines).where(F.col("status") != "ok")
+    store.rule_findings.replace(faulty.observe(findings, *counts), rebalance=False)
+    return findings.get

@@ -1,11 +1,12 @@
-"""Starting a warehouse from the tables of an existing star schema."""
+"""Starting an event store and a warehouse from existing tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.runtime import scratch_folder
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_events, read_table
+from clickloom.storage.event_store import EventStore
 from clickloom.storage.star import LOCATION_FLOW, TOP_PRODUCTS, Dimension, Fact
 from clickloom.storage.warehouse import Warehouse
 
@@ -22,3 +23,10 @@ def copy_of_warehouse(spark: SparkSession, data_dir: str, *parts: Dimension | Fa
     warehouse = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
     warehouse.import_tables(read_star_tables(spark, data_dir, *parts))
     return warehouse
+
+
+def copy_of_event_store(spark: SparkSession, data_dir: str, root: str = "") -> EventStore:
+    """A new event store at `root`, or else in the shared scratch folder, with a data folder's events."""
+    store = EventStore(spark, root or scratch_folder(spark, "store"))
+    store.import_history(read_events(spark, data_dir))
+    return store

@@ -6,18 +6,20 @@ folder, and returns what it reads back from there. The data folder itself is nev
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.days import days_of
+from clickloom.days import days_of, materialize_with_days
 from clickloom.functions.events import is_event, is_page_view
 from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.merge import newest_wins, parameter_count
 from clickloom.ingest.parse import parse_events
 from clickloom.operators.rollup import Cells
 from clickloom.operators.union import union_all
-from clickloom.plans import daily_reports, etl, export, restatement
-from clickloom.plans.migration import copy_of_warehouse, read_star_tables
+from clickloom.plans import daily_reports, etl, export, nightly, pseudonyms, restatement
+from clickloom.plans.migration import copy_of_event_store, copy_of_warehouse, read_star_tables
 from clickloom.reports import traffic
 from clickloom.runtime import materialize, scratch_folder
 from clickloom.schema import ALL, EVENT_KEY, LAUNCH, PLACE
@@ -29,16 +31,15 @@ from clickloom.storage.event_store import EventStore
 from clickloom.storage.warehouse import Warehouse, with_members
 
 _DEVICE_FIELDS = ("platform", "browser_name", "product_id", "os_name")
+_PROCESS_SECRET = secrets.token_bytes(32)
 
 
 def daily_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived lines as log folders, load all of them into an empty event store, and return its events."""
-    folder = scratch_folder(spark, "etl")
-    days = restore_log_folders(read_table(spark, data_dir, "access_log"), f"{folder}/logs")
-    restore_rule_file(read_table(spark, data_dir, "ip_rules"), f"{folder}/rules")
-    store = EventStore(spark, f"{folder}/store")
+    logs, rules, days = _restored_inputs(spark, data_dir)
+    store = EventStore(spark, scratch_folder(spark, "store"))
     if days:
-        print(etl.load_log_folders(store, f"{folder}/logs", f"{folder}/rules", days))
+        print(etl.load_log_folders(store, logs, rules, days))
     return store.read().select(
         *EVENT_KEY, "event_date", "ip", *PLACE, "sid", *_DEVICE_FIELDS, parameter_count().alias("param_count")
     )
@@ -46,7 +47,7 @@ def daily_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the new log lines into a store that holds the history; `origin` tells which side had each event."""
-    store = _store_with_history(spark, data_dir)
+    store = copy_of_event_store(spark, data_dir)
     history = store.events.version
     etl.load_lines(store, read_lines(spark, data_dir), read_table(spark, data_dir, "ip_rules"), newest_wins)
     is_untouched, is_new = F.col("last_load") <= history, F.col("first_load") > history
@@ -57,7 +58,7 @@ def event_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_store_day_scan(spark: SparkSession, data_dir: str, day: str = "2024-12-31") -> DataFrame:
     """Store the history by day and read one day back as report input, with launch and page-view flags."""
     flags = is_event(LAUNCH).alias("is_launch"), is_page_view().alias("is_page_view")
-    events = _store_with_history(spark, data_dir).read([day])
+    events = copy_of_event_store(spark, data_dir).read([day])
     return events.select("uid", "sid", "access_time", "event_name", *PLACE, *_DEVICE_FIELDS, *flags)
 
 
@@ -100,9 +101,21 @@ def daily_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five daily reports into empty fact tables, and return one row per report row and measure."""
     events = read_events(spark, data_dir)
     warehouse = copy_of_warehouse(spark, data_dir, *star.DIMENSIONS)
-    reports = {"event_counts": daily_reports.run_daily_reports(events, warehouse, days_of(events))}
-    reports |= {fact.name: warehouse.read_report(fact) for fact in daily_reports.DAILY_REPORTS}
-    return union_all(_one_row_per_measure(name, report) for name, report in reports.items())
+    return _all_reports(warehouse, daily_reports.run_daily_reports(events, warehouse, days_of(events)))
+
+
+def site_day_nightly_run(spark: SparkSession, data_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Merge the log folders into the history, and return all five reports for each local day that they touch."""
+    store, warehouse = copy_of_event_store(spark, data_dir), copy_of_warehouse(spark, data_dir, *star.DIMENSIONS)
+    logs, rules, days = _restored_inputs(spark, data_dir)
+    if not days:
+        return _all_reports(warehouse, traffic.event_counts(store.read([])))
+    return _all_reports(warehouse, nightly.run_nightly(store, warehouse, logs, rules, days, zone))
+
+
+def pseudonymized_event_export(spark: SparkSession, data_dir: str, secret: bytes = _PROCESS_SECRET) -> DataFrame:
+    """Export the events with tokens for cookies. Without a `secret`, tokens fit only within this process."""
+    return pseudonyms.export_pseudonymized(read_events(spark, data_dir), secret, scratch_folder(spark, "export"))
 
 
 def location_flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +147,9 @@ def database_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stored traffic totals to two database tables, then load fresh totals by day and by upsert."""
     fact = star.LOCATION_FLOW
     warehouse = copy_of_warehouse(spark, data_dir, *fact.dimensions, fact)
-    report = materialize(traffic.location_flow(read_events(spark, data_dir)))
-    stored, fresh = warehouse.table(fact).read(), warehouse.attach_ids({fact: report})[fact]
-    date_ids = warehouse.date_ids(days_of(report))
+    report, days = materialize_with_days(traffic.location_flow(read_events(spark, data_dir)))
+    stored, fresh = warehouse.table(fact).read(), warehouse.attach_ids({fact: report}, days)[fact]
+    date_ids = warehouse.date_ids(days)
     members = {dimension: warehouse.table(dimension).read() for dimension in fact.dimensions}
     database = Database.embedded(spark)
 
@@ -158,16 +171,25 @@ def database_star_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.weekly_province_traffic(database)
 
 
-def _store_with_history(spark: SparkSession, data_dir: str) -> EventStore:
-    store = EventStore(spark, scratch_folder(spark, "store"))
-    store.import_history(read_events(spark, data_dir))
-    return store
+def _restored_inputs(spark: SparkSession, data_dir: str) -> tuple[str, str, list]:
+    """The archived lines as log folders and a rule file: their paths, and the folders' days."""
+    folder = scratch_folder(spark, "inputs")
+    restore_rule_file(read_table(spark, data_dir, "ip_rules"), f"{folder}/rules")
+    days = restore_log_folders(read_table(spark, data_dir, "access_log"), f"{folder}/logs")
+    return f"{folder}/logs", f"{folder}/rules", days
+
+
+def _all_reports(warehouse: Warehouse, event_counts: DataFrame) -> DataFrame:
+    reports = {"event_counts": event_counts}
+    reports |= {fact.name: warehouse.read_report(fact) for fact in daily_reports.DAILY_REPORTS}
+    return union_all(_one_row_per_measure(name, report) for name, report in reports.items())
 
 
 def _load_report(spark: SparkSession, data_dir: str, fact: star.Fact, *stored_facts: star.Fact) -> Warehouse:
     events = read_events(spark, data_dir)
     warehouse = copy_of_warehouse(spark, data_dir, *fact.dimensions, *stored_facts)
-    daily_reports.load_reports(events, warehouse, days_of(events), [fact])
+    # Only where facts are stored already does it matter to clear the event days that get no report row.
+    daily_reports.load_reports(events, warehouse, days_of(events) if stored_facts else None, [fact])
     return warehouse
 
 
