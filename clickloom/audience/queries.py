@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.audience import launches, loyalty, profiles, sessions
+from clickloom.audience import launches, loyalty, places, profiles, sessions
+from clickloom.ingest.merge import newest_wins
 from clickloom.ingest.parse import parse_events
 from clickloom.operators.sessions import sessionize
+from clickloom.plans.etl import load_lines
+from clickloom.plans.migration import copy_of_event_store
 from clickloom.runtime import scratch_folder
-from clickloom.sources.tables import read_events, read_lines
+from clickloom.sources.tables import read_events, read_lines, read_table
 
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,15 @@ def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.visitor_profiles(read_events(spark, data_dir))
 
 
+def visitor_place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's stays in one place, built from the history and then corrected by the new logs."""
+    store, history = copy_of_event_store(spark, data_dir), places.PlaceHistory(spark, scratch_folder(spark, "places"))
+    history.catch_up(store)
+    load_lines(store, read_lines(spark, data_dir), read_table(spark, data_dir, "ip_rules"), newest_wins)
+    history.catch_up(store)
+    return history.read()
+
+
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identity of every visitor id, so that a lost cookie doesn't count as a new person."""
     return profiles.stitch_identities(read_events(spark, data_dir))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.journeys import funnel, pages, routes, search, sequences, sources
-from clickloom.sources.tables import read_events
+from clickloom.ingest.parse import parse_events
+from clickloom.journeys import experiments, funnel, pages, routes, search, sequences, sources
+from clickloom.sources.tables import read_events, read_lines
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,8 @@ def top_visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered patterns of two or three pages that many visits pass through."""
     return sequences.frequent_page_sequences(read_events(spark, data_dir))
+
+
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm of the logged split test: the share of its visitors who add to the cart, tested against the control."""
+    return experiments.experiment_readout(parse_events(read_lines(spark, data_dir)))

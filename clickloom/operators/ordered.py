@@ -18,16 +18,18 @@ from clickloom.operators.skew import Skew
 EVENT_ORDER = ("access_time", "row_key")
 
 
-def with_neighbours(events: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_neighbours(
+    events: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = EVENT_ORDER
+) -> DataFrame:
     """Add structs `previous` and `next`: the `columns` of the adjacent events in the group, null at its ends."""
     skew = Skew(events, keys)
 
     def neighbours(*partition: str) -> dict[str, Column]:
-        in_order = Window.partitionBy(*partition).orderBy(*EVENT_ORDER)
+        in_order = Window.partitionBy(*partition).orderBy(*order)
         return {"previous": F.lag(F.struct(*columns)).over(in_order), "next": F.lead(F.struct(*columns)).over(in_order)}
 
     def by_slices(heavy: DataFrame) -> DataFrame:
-        sliced = skew.sliced(heavy, EVENT_ORDER).withColumns(neighbours(*keys, "_slice")).drop("_slice")
+        sliced = skew.sliced(heavy, order).withColumns(neighbours(*keys, "_slice")).drop("_slice")
         at_cut = F.col("previous").isNull() | F.col("next").isNull()
         across_cuts = {side: F.coalesce(side, found) for side, found in neighbours(*keys).items()}
         return sliced.where(~at_cut).unionByName(sliced.where(at_cut).withColumns(across_cuts))

@@ -3,20 +3,35 @@
 from __future__ import annotations
 
 import gzip
+import hmac
 from datetime import date
 
 import pytest
 
-from clickloom.functions.calendar import DAY_MS
+from clickloom.audience.places import PlaceHistory
+from clickloom.console import print_rows
+from clickloom.definitions import sql_definition
+from clickloom.functions.calendar import DAY_MS, HOUR_MS
 from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.merge import newest_wins
 from clickloom.ingest.parse import parse_events
-from clickloom.plans import daily_reports, etl, restatement
+from clickloom.plans import daily_reports, etl, nightly, pseudonyms, queries, restatement
 from clickloom.reports.traffic import user_stats
 from clickloom.storage import star
 from clickloom.storage.event_store import EventStore
 from clickloom.storage.warehouse import Warehouse
-from tests.support import MONDAY, event, events_frame, frame, log_line, rows_of, rule_line, stop_before_commit
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    duckdb_on,
+    event,
+    events_frame,
+    frame,
+    log_line,
+    rows_of,
+    rule_line,
+    stop_before_commit,
+)
 
 TUESDAY = MONDAY + DAY_MS
 DAYS = ["2025-01-06", "2025-01-07"]
@@ -130,3 +145,92 @@ def test_a_restatement_rewrites_only_reported_days_that_late_lines_reach(spark,
         ("all", 1, 1), ("ios", 1, None), ("pc", None, 1)
     ]
     assert (sorted(report.partitions), report.read(DAYS[:1]).inputFiles()) == (DAYS, monday_files)
+
+
+def test_a_resent_event_rewrites_only_the_file_that_holds_it(spark, store, load):
+    store.import_history(events_frame(spark, [event(MONDAY + 5)]))
+    history = set(store.read().inputFiles())
+    load(store, DAYS[:1])
+    load(store, DAYS[1:])
+    assert rows_of(store.read(DAYS[:1]), "access_time", "last_load") == [(MONDAY, 3), (MONDAY + 5, 1)]
+    assert rows_of(store.events.read_added(2), "access_time") == [(MONDAY,), (TUESDAY,)]
+    assert history < set(store.read().inputFiles())
+    store.events.compact()
+    assert store.read().count() == 3
+
+
+def test_a_local_day_is_as_long_as_its_clocks_say(spark, store):
+    # On 9 March 2025 New York's day began at 05:00 UTC and lasted 23 hours.
+    midnight = MONDAY + 62 * DAY_MS + 5 * HOUR_MS
+    times = [midnight - 1, midnight, midnight + 23 * HOUR_MS - 1, midnight + 23 * HOUR_MS]
+    store.import_history(events_frame(spark, [event(time) for time in times]))
+    local = store.read(["2025-03-09"], "America/New_York")
+    assert rows_of(local, "access_time", "event_date") == [(time, date(2025, 3, 9)) for time in times[1:3]]
+    with pytest.raises(ValueError, match="time zone"):
+        store.read(zone="Mars/Olympus")
+
+
+def test_a_nightly_run_that_stopped_after_storing_still_reports_its_local_days(spark, tmp_path, store, load):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    inputs = store, warehouse, f"{tmp_path}/logs", f"{tmp_path}/rules.txt", DAYS[:1], "America/New_York"
+    with stop_before_commit(star.USER_STATS.name):
+        nightly.run_nightly(*inputs)
+    nightly.run_nightly(*inputs)
+    assert rows_of(warehouse.read(star.USER_STATS), "calendar", "session_length") == [("2025-01-05", 1)] * 2
+
+
+def test_reports_on_shanghai_days_equal_utc_reports_on_events_eight_hours_later(spark, awkward_data):
+    connection = duckdb_on(awkward_data)
+    connection.execute(f"""
+        CREATE TABLE shifted AS
+        SELECT m.* EXCLUDE (event_date) REPLACE (access_time + {8 * HOUR_MS} AS access_time), s.referrer,
+               coalesce(n.product_id, s.product_id) AS product_id
+        FROM ({sql_definition("event_store_merge")}) m
+        LEFT JOIN ({sql_definition("merged_log_events")}) n USING (access_time, uid, event_name)
+        LEFT JOIN event_log s USING (access_time, uid, event_name);
+        CREATE OR REPLACE VIEW event_log AS
+        FROM shifted QUALIFY bool_or(origin <> 'stored') OVER (PARTITION BY access_time // {DAY_MS})""")
+    expected = connection.sql(sql_definition("daily_reports_load")).fetchall()
+    assert_same_rows(queries.site_day_nightly_run(spark, awkward_data), expected)
+
+
+def test_late_and_relocated_events_split_and_join_stays(spark, tmp_path, store):
+    events = [event(MONDAY + number * DAY_MS, city=city) for number, city in enumerate("WXYXX")]
+    store.import_history(events_frame(spark, [*events, event(MONDAY + 3 * DAY_MS, "other")]))
+    history, rules = PlaceHistory(spark, str(tmp_path)), frame(spark, [(rule_line(10 << 24, 11 << 24),)], "line string")
+    history.catch_up(store)
+    last = MONDAY + 4 * DAY_MS
+    lines = [(date(2025, 1, 9), line) for line in (log_line(MONDAY + 2 * DAY_MS), log_line(last, "1.1.1.1", en="e_l"))]
+    for _ in range(2):
+        etl.load_lines(store, frame(spark, lines, "log_date date, line string"), rules, newest_wins)
+        history.catch_up(store)
+        assert rows_of(history.read(), "uid", "stay_no", "city", "valid_from", "valid_to", "event_count") == [
+            ("other", 1, "X", MONDAY + 3 * DAY_MS, None, 1),
+            ("u1", 1, "W", MONDAY, TUESDAY, 1),
+            ("u1", 2, "X", TUESDAY, last, 3),
+            ("u1", 3, "unknown", last, last, 1),
+            ("u1", 4, "X", last, None, 1),
+        ]
+
+
+def test_an_export_holds_keyed_tokens_networks_and_pages_only(spark, tmp_path):
+    # The secrets are made up for the test.
+    secret, other = b"a made-up secret", b"another made-up one"
+    cells = [("u1", "999.2.03.4", "/a?b#c"), ("unknown", "1.2.3.4\n", None), (None, "1.2.3", "#")]
+    events = events_frame(spark, [event(sid=sid, ip=ip, url=url) for sid, ip, url in cells])
+    returned = pseudonyms.export_pseudonymized(events, secret, f"{tmp_path}/export")
+    written = spark.read.parquet(f"{tmp_path}/export/event_date=2025-01-06")
+    visitor, session = (hmac.digest(hmac.digest(secret, key, "sha256"), b"u1", "sha256") for key in (b"uid", b"sid"))
+    expected = [(None, None, ""), (session.hex(), "999.2.03.0", "/a"), ("unknown", None, None)]
+    assert rows_of(written, "session_token", "network", "page") == expected
+    assert rows_of(written) == rows_of(returned.drop("row_key"))
+    assert written.first().visitor_token == visitor.hex()
+    assert pseudonyms.pseudonymize(events, other).first().visitor_token != visitor.hex()
+    with pytest.raises(ValueError, match="at least"):
+        pseudonyms.pseudonymize(events, b"short")
+
+
+def test_a_long_report_is_printed_whole_and_in_order(spark, capsys):
+    print_rows(spark.range(6000))
+    cells = (line.strip("| ") for line in capsys.readouterr().out.splitlines())
+    assert [int(cell) for cell in cells if cell.isdigit()] == list(range(6000))
