@@ -10,20 +10,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.audience.places import PlaceHistory
 from clickloom.audience.sessions import SessionTable
 from clickloom.catalog import named_queries
 from clickloom.console import print_rows
-from clickloom.days import day_range
+from clickloom.days import day_range, parse_zone
+from clickloom.functions.calendar import UTC
 from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.merge import greatest_wins, newest_wins
 from clickloom.operators.union import union_all
-from clickloom.plans import daily_reports, etl, export, migration
+from clickloom.plans import daily_reports, etl, export, migration, nightly, pseudonyms
 from clickloom.runtime import build_session
 from clickloom.sketches.estimates import ReachSummaries
 from clickloom.sources import streams
 from clickloom.sources.database import Database
 from clickloom.sources.logs import read_rule_file
-from clickloom.sources.tables import read_events, read_table
+from clickloom.sources.tables import read_table
 from clickloom.storage import star
 from clickloom.storage.event_store import EventStore
 from clickloom.storage.table import Table
@@ -44,6 +46,7 @@ PATH_OPTIONS = {
     "warehouse": "the star schema's folder",
     "state": "the folder in which the job keeps its progress and results",
     "output": "a new folder for the result",
+    "secret": "a file whose bytes are the secret",
 }
 
 
@@ -74,7 +77,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _import_history(spark: SparkSession, args: Namespace) -> None:
     """Start an event store and a warehouse from existing tables."""
-    EventStore(spark, args.store).import_history(read_events(spark, args.data))
+    migration.copy_of_event_store(spark, args.data, root=args.store)
     migration.copy_of_warehouse(spark, args.data, *star.DIMENSIONS, *migration.STORED_FACTS, root=args.warehouse)
 
 
@@ -95,9 +98,15 @@ def _load_reports(spark: SparkSession, args: Namespace) -> None:
     events, warehouse = _stored_events(spark, args), Warehouse(spark, args.warehouse)
     if args.only:
         facts = [fact for fact in daily_reports.DAILY_REPORTS if fact.name in args.only]
-        daily_reports.load_reports(events, warehouse, args.days, facts)
+        daily_reports.load_reports(events, warehouse, args.days, facts, args.zone)
     else:
-        daily_reports.run_daily_reports(events, warehouse, args.days)
+        daily_reports.run_daily_reports(events, warehouse, args.days, args.zone)
+
+
+def _nightly(spark: SparkSession, args: Namespace) -> None:
+    """Load log folders, and report every day of the site's time zone that they touch."""
+    store, warehouse = EventStore(spark, args.store), Warehouse(spark, args.warehouse)
+    nightly.run_nightly(store, warehouse, args.logs, args.rules, args.days, args.zone)
 
 
 def _backfill_flow(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +119,16 @@ def _load_sessions(spark: SparkSession, args: Namespace) -> None:
     SessionTable(spark, args.state).load(_stored_events(spark, args))
 
 
+def _load_places(spark: SparkSession, args: Namespace) -> None:
+    """Bring the history of where each visitor was up to date with the event store."""
+    PlaceHistory(spark, args.state).catch_up(_event_store(spark, args))
+
+
+def _pseudonymize(spark: SparkSession, args: Namespace) -> None:
+    """Export some days of events without cookies, full addresses or query strings."""
+    pseudonyms.export_pseudonymized(_stored_events(spark, args), Path(args.secret).read_bytes(), args.output)
+
+
 def _load_reach(spark: SparkSession, args: Namespace) -> None:
     """Summarise the visitors of some days per province, and print the trailing audiences that end on them."""
     summaries = ReachSummaries(spark, args.state)
@@ -119,10 +138,7 @@ def _load_reach(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export days of the warehouse to a relational database."""
-    properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    export.export_warehouse(
-        Warehouse(spark, args.warehouse), Database(spark, args.url, properties), args.days, args.mode
-    )
+    export.export_warehouse(Warehouse(spark, args.warehouse), _database(spark, args), args.days, args.mode)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -140,10 +156,9 @@ def _tidy(spark: SparkSession, args: Namespace) -> None:
 
 
 def _live_flow(spark: SparkSession, args: Namespace) -> None:
-    """Keep the warehouse's traffic totals current from the log topic."""
-    _follow(
-        LiveFlow(spark, args.state, _geolocator(spark, args), Warehouse(spark, args.warehouse), args.days_open), args
-    )
+    """Keep the traffic totals in the warehouse or in a relational database current from the log topic."""
+    target = export.DatabaseStar(_database(spark, args)) if args.url else Warehouse(spark, args.warehouse)
+    _follow(LiveFlow(spark, args.state, _geolocator(spark, args), target, args.days_open), args)
 
 
 def _live_events(spark: SparkSession, args: Namespace) -> None:
@@ -196,12 +211,24 @@ def _tail(spark: SparkSession, args: Namespace) -> None:
     Tail(spark, args.state).run(_merged_feeds(spark, args), args.interval)
 
 
-def _stored_events(spark: SparkSession, args: Namespace) -> DataFrame:
+def _event_store(spark: SparkSession, args: Namespace) -> EventStore:
     """A mistyped path must not pass for a store without events, because a report on nothing clears its days."""
     store = EventStore(spark, args.store)
     if not store.events.version:
         raise SystemExit(f"there is no event store at {args.store}")
-    return store.read(getattr(args, "days", None))
+    return store
+
+
+def _stored_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _event_store(spark, args).read(getattr(args, "days", None), getattr(args, "zone", UTC))
+
+
+def _settings(file: str | None) -> dict:
+    return json.loads(Path(file).read_text()) if file else {}
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    return Database(spark, args.url, _settings(args.properties))
 
 
 def _geolocator(spark: SparkSession, args: Namespace) -> Geolocator:
@@ -209,7 +236,8 @@ def _geolocator(spark: SparkSession, args: Namespace) -> Geolocator:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
-    return streams.read_topic(spark, args.kafka, args.topic, args.start, args.max_batch)
+    options = {"start": args.start, "max_batch": args.max_batch, "client": _settings(args.kafka_settings)}
+    return streams.read_topic(spark, args.kafka, args.topic, **options)
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:
@@ -256,6 +284,7 @@ def _parser() -> ArgumentParser:
         else:
             source.add_argument("--replay", metavar="DATA", help="replay this data folder's log_topic instead")
         sub.add_argument("--topic", nargs="+", default=["event_log"])
+        sub.add_argument("--kafka-settings", help="a JSON file of client settings, such as group.id, login and TLS")
         sub.add_argument("--start", choices=streams.START_POSITIONS, default="latest", help="without a saved position")
         sub.add_argument("--max-batch", type=int, help="the most messages in one micro-batch")
         sub.add_argument("--interval", help="such as '2 seconds'; without it the job stops when it has caught up")
@@ -272,19 +301,27 @@ def _parser() -> ArgumentParser:
     command(_relocate, ["store", "rules", "output"])
     load_reports = command(_load_reports, ["store", "warehouse"], days=True)
     load_reports.add_argument("--only", nargs="+", choices=[fact.name for fact in daily_reports.DAILY_REPORTS])
+    for zoned in (load_reports, command(_nightly, ["logs", "rules", "store", "warehouse"], days=True)):
+        zoned.add_argument("--zone", type=parse_zone, default=UTC, help="the time zone of the reports' days")
+    command(_load_places, ["store", "state"])
+    command(_pseudonymize, ["store", "secret", "output"], days=True)
     command(_backfill_flow, ["store", "warehouse"], days=True)
     command(_load_sessions, ["store", "state"], days=True)
     command(_load_reach, ["store", "state"], days=True)
     to_database = command(_export, ["warehouse"], days=True)
     to_database.add_argument("--url", required=True, help="the JDBC URL")
-    to_database.add_argument("--properties", help="a JSON file of connection properties, such as user and password")
     to_database.add_argument("--mode", choices=export.LOAD_MODES, default="replace_day")
     show = command(_show, [])
     show.add_argument("table", help="the table's folder")
     show.add_argument("--partition", nargs="+", help="only these days or date ids")
     command(_tidy, []).add_argument("tables", nargs="+", help="the tables' folders")
 
-    flow = live_command(_live_flow, ["rules", "warehouse"])
+    flow = live_command(_live_flow, ["rules"])
+    target = flow.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help=PATH_OPTIONS["warehouse"])
+    target.add_argument("--url", help="the JDBC URL of a database that holds the star schema instead")
+    for connecting in (flow, to_database):
+        connecting.add_argument("--properties", help="a JSON file of connection properties, such as user and password")
     flow.add_argument("--days-open", type=int, help="close each day this many days after its start")
     live_command(_live_events, ["rules"])
     live_command(_live_unique_events, merges_feeds=True)

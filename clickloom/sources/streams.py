@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +11,28 @@ START_POSITIONS = ("earliest", "latest")
 _OFFSET_BITS = 48
 
 
-def topic_options(servers: str, topics: Sequence[str], start: str = "latest", max_batch: int | None = None) -> dict:
-    """The options of Spark's Kafka source. `start` only matters while a job has no saved position."""
+def topic_options(
+    servers: str,
+    topics: Sequence[str],
+    start: str = "latest",
+    max_batch: int | None = None,
+    client: Mapping[str, object] | None = None,
+) -> dict[str, str]:
+    """The options of Spark's Kafka source. `start` only matters while a job has no saved position.
+
+    `client` holds any settings of the Kafka client under their own names, such as `group.id` or `security.protocol`.
+    """
     if start not in START_POSITIONS:
         raise ValueError(f"a topic is read from 'earliest' or 'latest', not {start!r}")
-    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": start}
+    options = {f"kafka.{name}": str(value) for name, value in {**(client or {}), "bootstrap.servers": servers}.items()}
+    options |= {"subscribe": ",".join(topics), "startingOffsets": start}
     return options | ({"maxOffsetsPerTrigger": str(max_batch)} if max_batch else {})
 
 
 def topic_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages: a `message_id` unique within the topic, `shard_no`, `broker_time` and `line`."""
+    """Kafka records as messages: `topic`, a `message_id` unique within it, `shard_no`, `broker_time` and `line`."""
     return records.select(
+        "topic",
         (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
         F.col("partition").alias("shard_no"),
         F.col("timestamp").alias("broker_time"),
@@ -29,11 +40,9 @@ def topic_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(
-    spark: SparkSession, servers: str, topics: Sequence[str], start: str = "latest", max_batch: int | None = None
-) -> DataFrame:
-    """The messages of Kafka topics, at most `max_batch` per micro-batch. Needs Spark's Kafka connector."""
-    return topic_messages(spark.readStream.load(format="kafka", **topic_options(servers, topics, start, max_batch)))
+def read_topic(spark: SparkSession, servers: str, topics: Sequence[str], **options) -> DataFrame:
+    """The messages of Kafka topics, with any of the `topic_options`. Needs Spark's Kafka connector."""
+    return topic_messages(spark.readStream.load(format="kafka", **topic_options(servers, topics, **options)))
 
 
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

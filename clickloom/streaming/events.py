@@ -11,7 +11,7 @@ from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.parse import parse_events, parse_lines
 from clickloom.schema import EVENT_KEY, EVENT_SCHEMA
 from clickloom.sources.tables import SCHEMAS
-from clickloom.streaming.job import StreamJob, cached, file_sink, for_each_update, lacks_batch
+from clickloom.streaming.job import StreamJob, append_batch, cached, file_sink, for_each_update
 from clickloom.streaming.novelty import is_new, with_batch_stamp
 
 
@@ -70,8 +70,8 @@ class UniqueEvents(StreamJob):
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Append a micro-batch once. It is evaluated even when repeated, because that is what saves its state."""
         with cached(events):
-            if events.count() and lacks_batch(self.events, batch_id):
-                self.events.append(events, batch_id=batch_id)
+            if events.count():
+                append_batch(self.events, events, batch_id)
 
     def result(self) -> DataFrame:
         """Every event once, with the address and session of one of its copies."""

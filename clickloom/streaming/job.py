@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickloom.days import days_of
-from clickloom.functions.calendar import HOUR_MS, MINUTE_MS
-from clickloom.ingest.parse import accepted_events, parse_lines, rejected_lines
-from clickloom.runtime import runs_locally
+from clickloom.functions.calendar import HOUR_MS
+from clickloom.ingest.parse import parse_lines
+from clickloom.runtime import configured, runs_locally
 from clickloom.sources.replay import replay
-from clickloom.sources.tables import SCHEMAS
 from clickloom.storage.table import Table
+from clickloom.streaming.intake import MESSAGE_COLUMNS, Intake
 
 # Used unless the session says otherwise: state lives off the heap and is checkpointed as a change log, and the
 # events of a busy visitor are merged into sessions before they are shuffled.
@@ -30,9 +29,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# How far the reading of one topic shard may trail that of another.
-SHARD_SKEW_MS = 10 * MINUTE_MS
-
 _STARTING = Lock()
 
 
@@ -42,34 +38,27 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: list[Table] = []
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries on `stream`, by name."""
+        """The job's streaming queries on `stream`, by name. One may read what an earlier one writes."""
 
     def result(self) -> DataFrame:
         """The outcome of everything read so far, for a job that keeps one."""
         raise NotImplementedError(f"{type(self).__name__} keeps no result")
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Continue from the saved position, with a micro-batch every `interval` or, without one, until caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writers = self.writers(stream)
-        with _stream_defaults(self.spark):
-            return [
-                writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
-                for name, writer in writers.items()
-            ]
+    def start(self, stream: DataFrame, interval: str) -> list[StreamingQuery]:
+        """Continue from the saved position, with a micro-batch every `interval`."""
+        return [self._launch(name, writer, processingTime=interval) for name, writer in self.writers(stream).items()]
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """`start` the job and wait for it. If one of its queries fails, stop the others and raise."""
-        queries = self.start(stream, interval)
-        try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+        """`start` the job and wait, or without an `interval` run until caught up. A failure stops all and is raised."""
+        if interval:
+            _wait_for(self.start(stream, interval))
+            return
+        for name, writer in self.writers(stream).items():
+            _wait_for([self._launch(name, writer, availableNow=True)])
 
     def run_on_replay(self, feeds: Sequence[DataFrame], arrival: str) -> DataFrame:
         """Run on archived tables, merged in order of their `arrival` timestamp, and return the result."""
@@ -83,32 +72,57 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, partition_by: str | None = "event_date") -> Table:
         """One of the job's tables."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+        self._tables.append(Table(self.spark, f"{self.root}/{name}", schema, partition_by))
+        return self._tables[-1]
+
+    def _launch(self, name: str, writer: DataStreamWriter, **trigger) -> StreamingQuery:
+        """Micro-batches are told apart by their times, so none may start at a time that an earlier one may have had."""
+        last_write = max((table.notes.get("written_at", 0) for table in self._tables), default=0)
+        if time.time() <= last_write:
+            raise RuntimeError(f"this machine's clock is {last_write - time.time():.0f} s behind the job's last batch")
+        with _stream_defaults(self.spark):
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
 
 
 class TopicJob(StreamJob):
-    """A job on the messages of the log topic. Those that it can't use are written aside with their reason."""
+    """A job on the messages of the log topic. Those that it can't use are written aside with their reason.
+
+    A job whose state expires gives a `lag_ms`: how far an `event_time` can lie before the message's arrival.
+    """
+
+    # The columns that `process` needs.
+    columns: Sequence[str]
+
+    def __init__(self, spark: SparkSession, root: str, lag_ms: int | None = None):
+        super().__init__(spark, root)
+        self._intake = Intake(spark, root, lag_ms)
+
+    @abstractmethod
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """Add to the parsed messages the `columns` that they lack."""
 
     @abstractmethod
-    def process(self, events: DataFrame) -> DataStreamWriter:
-        """The query on the parsed events."""
+    def process(self, inbox: DataFrame) -> DataStreamWriter:
+        """The query on what the intake hands on."""
 
     def further_reject_reason(self) -> Column:
         """Why this job sets a well-formed message aside; null if it doesn't."""
         return F.lit(None)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """`process` on the usable messages, and a file sink for the others."""
+        """The intake, which reads and parses the topic once, and `process`."""
+        named = stream if "topic" in stream.columns else stream.withColumn("topic", F.lit(""))
         reason = F.coalesce("reject_reason", self.further_reject_reason())
-        parsed = parse_lines(stream).withColumn("reject_reason", reason)
+        messages = self.prepare(parse_lines(named).withColumn("reject_reason", reason))
+        needed = messages.select(*dict.fromkeys([*MESSAGE_COLUMNS, *self.columns]))
         return {
-            "events": self.process(accepted_events(parsed)),
-            "set_aside": file_sink(rejected_lines(parsed), f"{self.root}/set_aside"),
+            "intake": for_each_update(needed, self._intake.admit),
+            "events": self.process(self._intake.inbox(messages.select(*self.columns).schema)),
         }
 
     def set_aside(self) -> DataFrame:
         """The messages that were not counted, unchanged, with their `reject_reason`."""
-        return self.spark.read.schema(f"{SCHEMAS['log_topic']}, reject_reason string").parquet(f"{self.root}/set_aside")
+        return self._intake.set_aside()
 
 
 class TimelyTopicJob(TopicJob):
@@ -119,16 +133,18 @@ class TimelyTopicJob(TopicJob):
 
     allowance_ms = HOUR_MS
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, self.allowance_ms)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """Add `event_time`."""
+        return messages.withColumn("event_time", F.timestamp_millis("access_time"))
+
     def further_reject_reason(self) -> Column:
         """'untimely' for a message that is too late or too early."""
         lag_micros = F.unix_micros("broker_time") - 1000 * F.col("access_time")
         return F.when(F.abs(lag_micros) > 1000 * self.allowance_ms, "untimely")
 
-    def with_event_time(self, events: DataFrame) -> DataFrame:
-        """Add `event_time` with a watermark that no timely message can fall behind, even after an early one."""
-        delay = f"{2 * self.allowance_ms + SHARD_SKEW_MS} milliseconds"
-        return events.withColumn("event_time", F.timestamp_millis("access_time")).withWatermark("event_time", delay)
-
 
 def file_sink(stream: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
     """Append a stream to a Parquet folder, each row exactly once."""
@@ -145,15 +161,32 @@ def lacks_batch(table: Table, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) < batch_id
 
 
+def batch_notes(batch_id: int) -> dict:
+    """What a table keeps about the micro-batch that it last took."""
+    return {"batch_id": batch_id, "written_at": time.time()}
+
+
+def append_batch(table: Table, rows: DataFrame, batch_id: int, replacing: Sequence = ()) -> None:
+    """Append a micro-batch unless it is there already, and keep the table's list of folders short."""
+    if lacks_batch(table, batch_id):
+        table.append(rows, replacing=replacing, **batch_notes(batch_id))
+        table.merge_small_writes()
+
+
 def merge_by_day(
-    table: Table, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
-) -> list[date]:
-    """Replace the days that a micro-batch touches by `merge` of their rows and the `changes`; return those days."""
+    table: Table, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame], **measures: Column
+) -> Row:
+    """Replace the days that a micro-batch touches by `merge` of their rows and the `changes`.
+
+    Returns those `days`, and any further `measures` of the changes.
+    """
     with cached(changes):
-        days = days_of(changes)
-        if days and lacks_batch(table, batch_id):
-            table.replace(merge(table.read(days).unionByName(changes, allowMissingColumns=True)), batch_id=batch_id)
-    return days
+        measures["days"] = F.sort_array(F.collect_set("event_date"))
+        (found,) = changes.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+        if found.days and lacks_batch(table, batch_id):
+            merged = merge(table.read(found.days).unionByName(changes, allowMissingColumns=True))
+            table.replace(merged, rebalance=False, **batch_notes(batch_id))
+    return found
 
 
 @contextmanager
@@ -166,6 +199,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _wait_for(queries: list[StreamingQuery]) -> None:
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the defaults need only hold for that moment."""
@@ -175,10 +217,5 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
         unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        for key, value in unset.items():
-            spark.conf.set(key, value)
-        try:
+        with configured(spark, unset | {"spark.sql.streaming.multipleWatermarkPolicy": "min"}):
             yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

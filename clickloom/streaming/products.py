@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.functions.calendar import MINUTE_MS, utc_date
+from clickloom.functions.calendar import MINUTE_MS, time_slice, utc_date
 from clickloom.functions.events import is_event, product_number
 from clickloom.ingest.geo import Geolocator
 from clickloom.ingest.parse import parse_events
@@ -15,15 +15,17 @@ from clickloom.operators.ranking import top_per_group
 from clickloom.reports.products import DAY_AND_PROVINCE, product_views
 from clickloom.schema import CART_ADD, PRODUCT_VIEW, VISIT
 from clickloom.streaming.job import (
-    SHARD_SKEW_MS,
     StreamJob,
     TimelyTopicJob,
+    append_batch,
     cached,
     for_each_update,
     lacks_batch,
     merge_by_day,
 )
 
+SLICE_MS = 30 * MINUTE_MS
+
 
 class LiveTopProducts(StreamJob):
     """Keeps each day's `k` most viewed products per province current. Every view counts, however late."""
@@ -60,34 +62,42 @@ class LiveTopProducts(StreamJob):
 class ViewToCart(TimelyTopicJob):
     """Matches each product view with the visit's first cart add of that product within `within_ms`.
 
-    Recent views and adds wait in a table, and a view is written when no timely add can change its outcome any more.
+    Recent views and adds wait in a table, filed by slice of time. A micro-batch only appends its own. Once no timely
+    add can change the outcome of a slice's views, they are matched and written, and the slice is dropped.
     A stream-stream join would pair every view with every add of a visit in one task; this is an as-of join instead.
     """
 
+    columns = ("topic", "message_id", *VISIT, "product_id", "access_time", "event_name", "event_time")
+
     def __init__(self, spark: SparkSession, root: str, within_ms: int = 30 * MINUTE_MS):
         super().__init__(spark, root)
         self._within_ms = within_ms
-        shared = "message_id bigint, uid string, sid string, product_id bigint"
-        self.waiting = self.table("waiting", f"{shared}, access_time bigint, event_name string", partition_by=None)
+        shared = "topic string, message_id bigint, uid string, sid string, product_id bigint"
+        self.waiting = self.table("waiting", f"{shared}, access_time bigint, event_name string, slice bigint", "slice")
         self.settled = self.table("settled", f"{shared}, view_time bigint, cart_time bigint, event_date date")
 
-    def process(self, events: DataFrame) -> DataStreamWriter:
-        """Pass on the views and adds that name a visit and a product."""
-        actions = events.where(is_event(PRODUCT_VIEW, CART_ADD)).withColumn("product_id", product_number())
-        return for_each_update(actions.select(*self.waiting.schema.names, "broker_time").dropna(), self.write_batch)
-
-    def write_batch(self, actions: DataFrame, batch_id: int) -> None:
-        """Settle the views that the broker's clock has left behind, and keep the rest waiting."""
-        with cached(actions):
-            clock = actions.agg(F.max(F.unix_millis("broker_time"))).first()[0]
-            if clock is None or not lacks_batch(self.waiting, batch_id):
-                return
-            horizon = clock - SHARD_SKEW_MS - self.allowance_ms - self._within_ms
-            known = self.waiting.read().unionByName(actions.drop("broker_time"))
-            if lacks_batch(self.settled, batch_id):
-                certain = self._match(known).where(F.col("view_time") < horizon)
-                self.settled.append(certain.withColumn("event_date", utc_date(F.col("view_time"))), batch_id=batch_id)
-            self.waiting.replace(known.where(F.col("access_time") >= horizon), batch_id=batch_id)
+    def process(self, inbox: DataFrame) -> DataStreamWriter:
+        """Pass on the horizons, and the views and adds that name a visit and a product."""
+        rows = inbox.withColumns({"product_id": product_number(), "slice": time_slice(width=SLICE_MS)})
+        counts = is_event(PRODUCT_VIEW, CART_ADD) & F.col("sid").isNotNull() & F.col("product_id").isNotNull()
+        return for_each_update(rows.where(counts | F.col("horizon").isNotNull()), self.write_batch)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Settle the slices that the horizon has left behind, and file the other actions to wait."""
+        if not lacks_batch(self.waiting, batch_id):
+            return
+        with cached(rows):
+            actions, due = rows.where(F.col("horizon").isNull()).select(self.waiting.schema.names), []
+            horizon, oldest = rows.agg(F.max(F.unix_millis("horizon")), F.min("slice")).first()
+            if horizon is not None:
+                first_open, slices = (horizon - self._within_ms) // SLICE_MS, list(map(int, self.waiting.partitions))
+                due = [number for number in [*slices, oldest] if number is not None and number < first_open]
+            if due:
+                in_reach = self.waiting.read(number for number in slices if number <= horizon // SLICE_MS)
+                certain = self._match(in_reach.unionByName(actions)).where(F.col("view_time") < first_open * SLICE_MS)
+                append_batch(self.settled, certain.withColumn("event_date", utc_date(F.col("view_time"))), batch_id)
+                actions = actions.where(F.col("slice") >= first_open)
+            append_batch(self.waiting, actions, batch_id, replacing=due)
 
     def result(self) -> DataFrame:
         """Every view: the settled ones, and the waiting ones as they stand. Ask while the job is stopped."""
@@ -99,6 +109,7 @@ class ViewToCart(TimelyTopicJob):
         backwards = [-time, is_event(PRODUCT_VIEW), "message_id"]
         matched = with_running(timed, "next_add", F.min, "add_time", keys=[*VISIT, "product_id"], order=backwards)
         return matched.where(is_event(PRODUCT_VIEW)).select(
+            "topic",
             "message_id",
             *VISIT,
             "product_id",

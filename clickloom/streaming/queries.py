@@ -6,15 +6,24 @@ final result.
 
 from __future__ import annotations
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.days import days_of
 from clickloom.ingest.geo import Geolocator
-from clickloom.plans.migration import copy_of_warehouse
-from clickloom.runtime import scratch_folder
-from clickloom.schema import PLACE
+from clickloom.operators.union import union_all
+from clickloom.plans.daily_reports import run_daily_reports
+from clickloom.plans.export import DatabaseStar
+from clickloom.plans.migration import copy_of_warehouse, read_star_tables
+from clickloom.runtime import concurrently, scratch_folder
+from clickloom.schema import ALL, PLACE
+from clickloom.sources.database import Database
 from clickloom.sources.tables import read_events, read_table
+from clickloom.storage import star
 from clickloom.storage.star import LOCATION_FLOW
+from clickloom.storage.warehouse import Warehouse
 from clickloom.streaming.events import LocatedEvents, UniqueEvents
 from clickloom.streaming.flow import LiveFlow
 from clickloom.streaming.heavy_hitters import HeavyHitters
@@ -27,15 +36,35 @@ from clickloom.streaming.words import WordCount
 def live_location_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the existing table of traffic totals current from the topic, and return the whole table."""
     warehouse = copy_of_warehouse(spark, data_dir, *LOCATION_FLOW.dimensions, LOCATION_FLOW)
-    _on_topic(LiveFlow(spark, scratch_folder(spark, "flow"), _geolocator(spark, data_dir), warehouse), data_dir)
+    _live_flow(spark, data_dir, warehouse)
     return warehouse.read(LOCATION_FLOW).drop("created")
 
 
+def live_flow_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the stored traffic totals in a database, keep them current there from the topic, and read them back."""
+    target = DatabaseStar(Database.embedded(spark))
+    for part, rows in read_star_tables(spark, data_dir, *LOCATION_FLOW.dimensions, LOCATION_FLOW).items():
+        target.database.append(rows, part.name)
+    _live_flow(spark, data_dir, target)
+    return target.read(LOCATION_FLOW)
+
+
+def shared_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily reports and the live job side by side on one warehouse; count and add up its facts by members."""
+    root, events = scratch_folder(spark, "warehouse"), read_events(spark, data_dir)
+    warehouse = copy_of_warehouse(spark, data_dir, *star.DIMENSIONS, LOCATION_FLOW, root=root)
+    # Each job opens the warehouse for itself, as a separate program would.
+    jobs = (
+        lambda: _live_flow(spark, data_dir, Warehouse(spark, root)),
+        lambda: run_daily_reports(events, Warehouse(spark, root), days_of(events)),
+    )
+    concurrently(spark, call, jobs)
+    return union_all(_facts_by_members(warehouse, fact) for fact in star.FACTS)
+
+
 def stream_flow_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live traffic totals that can run indefinitely, because each day closes after one more day."""
-    return _on_topic(
-        LiveFlow(spark, scratch_folder(spark, "flow"), _geolocator(spark, data_dir), days_open=2), data_dir
-    )
+    return _live_flow(spark, data_dir, days_open=2)
 
 
 def stream_located_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +105,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live product view with the cart add that follows within thirty minutes, if one does."""
-    return _on_topic(ViewToCart(spark, scratch_folder(spark, "view-to-cart")), data_dir)
+    return _on_topic(ViewToCart(spark, scratch_folder(spark, "view-to-cart")), data_dir).drop("topic")
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +125,33 @@ def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return WordCount(spark, scratch_folder(spark, "words"), seconds=3).run_on_replay(feeds, "received_at")
 
 
+def _live_flow(spark: SparkSession, data_dir: str, target=None, days_open: int | None = None) -> DataFrame:
+    job = LiveFlow(spark, scratch_folder(spark, "flow"), _geolocator(spark, data_dir), target, days_open)
+    return _on_topic(job, data_dir)
+
+
+def _facts_by_members(warehouse: Warehouse, fact: star.Fact) -> DataFrame:
+    """A fact table's rows and main measure per combination of members. A dimension that it lacks reads 'all'."""
+    measure = {star.TOP_PRODUCTS: "browser_product_count", LOCATION_FLOW: "sn"}.get(fact, "session_count")
+    figures = F.count("*").alias("fact_count"), F.sum(measure).alias("amount")
+    rows = warehouse.table(fact).read().groupBy(*fact.id_columns).agg(*figures)
+    for dimension in star.DIMENSIONS:
+        id_column = dimension.id_column
+        if dimension in fact.dimensions:
+            rows = rows.join(warehouse.table(dimension).read().withColumnRenamed("id", id_column), id_column)
+        else:
+            rows = rows.withColumns({id_column: F.lit(None).cast("bigint")} | dict.fromkeys(dimension.key, F.lit(ALL)))
+    return rows.select(
+        F.lit("live_location_flow" if fact is LOCATION_FLOW else fact.name).alias("fact_table"),
+        "calendar",
+        F.col("platform_name").alias("platform"),
+        *PLACE,
+        *(dimension.id_column for dimension in star.DIMENSIONS),
+        "fact_count",
+        "amount",
+    )
+
+
 def _on_topic(job: StreamJob, data_dir: str) -> DataFrame:
     return job.run_on_replay([read_table(job.spark, data_dir, "log_topic")], "broker_time")
 

@@ -11,6 +11,7 @@ from clickloom.functions.events import is_page_view, or_unknown
 from clickloom.ingest.parse import parse_events
 from clickloom.operators.sessions import SESSION_TIMEOUT_MS
 from clickloom.storage.files import Folder
+from clickloom.streaming.intake import behind_horizon
 from clickloom.streaming.job import StreamJob, TimelyTopicJob, file_sink, for_each_update, merge_by_day
 from clickloom.streaming.novelty import is_new, with_batch_stamp
 
@@ -20,11 +21,13 @@ _SESSION_SCHEMA = "uid string, session_start bigint, session_end bigint, event_c
 class LiveSessions(TimelyTopicJob):
     """Inactivity sessions from events that arrive out of order. A session is written once nothing can extend it."""
 
-    def process(self, events: DataFrame) -> DataStreamWriter:
+    columns = ("uid", "access_time", "event_name", "event_time")
+
+    def process(self, inbox: DataFrame) -> DataStreamWriter:
         """Session windows; their gap is half a millisecond above the timeout, so exactly that pause stays inside."""
         gap = f"{1000 * SESSION_TIMEOUT_MS + 500} microseconds"
         sessions = (
-            self.with_event_time(events)
+            behind_horizon(inbox)
             .groupBy("uid", F.session_window("event_time", gap))
             .agg(
                 F.min("access_time").alias("session_start"),
@@ -45,8 +48,10 @@ class LiveSessions(TimelyTopicJob):
     def still_open(self) -> DataFrame:
         """The sessions that later events may still extend, read from the query's saved state."""
         state = self.spark.read.format("statestore").load(self.checkpoint("events"))
-        sessions = state.select("key.uid", "value.min", "value.max", "value.count", "value.sum")
-        return sessions.toDF(*self.finished().columns)
+        uid, *measures = self.finished().columns
+        # A state row ends with the running value of each aggregate, in their order.
+        running = (F.col("value")[name] for name in state.schema["value"].dataType.names[-len(measures) :])
+        return state.select(F.col("key")[uid], *running).toDF(uid, *measures)
 
     def result(self) -> DataFrame:
         """Finished and open sessions. Ask while the job is stopped, so that both are of the same moment."""
@@ -56,15 +61,17 @@ class LiveSessions(TimelyTopicJob):
 class OnlineVisitors(TimelyTopicJob):
     """Exact visitors and page views per platform in sliding windows, updated after each micro-batch."""
 
+    columns = ("uid", "platform", "event_name", "event_time")
+
     def __init__(self, spark: SparkSession, root: str, length: str = "5 minutes", step: str = "1 minute"):
         super().__init__(spark, root)
         self._window = length, step
         schema = "window_start bigint, platform string, visitors bigint, page_views bigint, event_date date"
         self.windows = self.table("windows", schema)
 
-    def process(self, events: DataFrame) -> DataStreamWriter:
+    def process(self, inbox: DataFrame) -> DataStreamWriter:
         """Count per window and platform, and per visitor within these. State expires with the window."""
-        windowed = with_batch_stamp(self.with_event_time(events)).withColumns(
+        windowed = with_batch_stamp(behind_horizon(inbox)).withColumns(
             {"window": F.window("event_time", *self._window), "platform": or_unknown("platform")}
         )
         cell = ["window", "platform"]

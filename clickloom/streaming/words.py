@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.functions.calendar import utc_date
+from clickloom.functions.calendar import SECOND_MS, utc_date
+from clickloom.functions.numbers import floor_div
 from clickloom.operators.ranking import top_per_group
-from clickloom.streaming.job import SHARD_SKEW_MS, StreamJob, cached, for_each_update, lacks_batch
+from clickloom.streaming.job import StreamJob, append_batch, cached, for_each_update, lacks_batch
 
 PRINTED_WORDS = 10
 
@@ -16,7 +17,8 @@ PRINTED_WORDS = 10
 class WordCount(StreamJob):
     """Counts the space-separated words of lines (`line`, `received_at`) in each interval of `seconds`.
 
-    Intervals go by the lines' own arrival times, so a stop or a slow micro-batch doesn't change any count.
+    Intervals go by the lines' own arrival times, and each micro-batch just appends what it brought. There is no state
+    and no line is too late, so neither a stop nor a feed that lags behind changes any count.
     """
 
     def __init__(self, spark: SparkSession, root: str, seconds: int):
@@ -25,23 +27,19 @@ class WordCount(StreamJob):
         self.counts = self.table("counts", "batch_start bigint, word string, word_count bigint, event_date date")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """One query, whose state is the counts of recent intervals."""
-        counts = (
-            stream.withWatermark("received_at", f"{SHARD_SKEW_MS} milliseconds")
-            .select("received_at", F.explode(F.split("line", " ")).alias("word"))
-            .where(F.col("word") != "")
-            .groupBy(F.window("received_at", f"{self._seconds} seconds"), "word")
-            .agg(F.count("*").alias("word_count"))
-            .select(F.unix_millis("window.start").alias("batch_start"), "word", "word_count")
-        )
-        return {"words": for_each_update(counts, self.write_batch)}
-
-    def write_batch(self, counts: DataFrame, batch_id: int) -> None:
-        """Store the changed counts, and print each interval's first ten, most frequent first."""
+        """One query."""
+        return {"words": for_each_update(stream.select("line", "received_at"), self.write_batch)}
+
+    def write_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's counts, and print the first ten of each interval, most frequent first."""
+        width = SECOND_MS * self._seconds
+        start = floor_div(F.unix_millis("received_at"), width) * width
+        words = lines.select(start.alias("batch_start"), F.explode(F.split("line", " ")).alias("word"))
+        counts = words.where(F.col("word") != "").groupBy("batch_start", "word").agg(F.count("*").alias("word_count"))
         with cached(counts):
-            if not counts.count() or not lacks_batch(self.counts, batch_id):
+            if not lacks_batch(self.counts, batch_id) or not counts.count():
                 return
-            self.counts.append(counts.withColumn("event_date", utc_date(F.col("batch_start"))), batch_id=batch_id)
+            append_batch(self.counts, counts.withColumn("event_date", utc_date(F.col("batch_start"))), batch_id)
             first = top_per_group(counts, ["batch_start"], [F.desc("word_count"), "word"], PRINTED_WORDS)
             listed = F.sort_array(F.collect_list(F.struct("rank_no", "word", "word_count"))).alias("words")
             for interval in first.groupBy("batch_start").agg(listed).orderBy("batch_start").toLocalIterator(True):
@@ -50,5 +48,5 @@ class WordCount(StreamJob):
                 )
 
     def result(self) -> DataFrame:
-        """The counts per interval. One that spans micro-batches was stored repeatedly, with growing counts."""
-        return self.counts.read().groupBy("batch_start", "word").agg(F.max("word_count").alias("word_count"))
+        """The counts per interval. One that spans micro-batches was stored in parts."""
+        return self.counts.read().groupBy("batch_start", "word").agg(F.sum("word_count").alias("word_count"))

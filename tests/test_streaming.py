@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections import Counter
 from datetime import date
+from itertools import count, repeat
 
 import pytest
 
 from clickloom.definitions import sql_definition
 from clickloom.functions.calendar import DAY_MS, HOUR_MS, MINUTE_MS
 from clickloom.ingest.geo import Geolocator
+from clickloom.plans.export import DatabaseStar
 from clickloom.sources import streams
+from clickloom.sources.database import Database
 from clickloom.sources.tables import SCHEMAS, read_table
-from clickloom.storage.star import LOCATION_FLOW
+from clickloom.storage.star import DATE, LOCATION, LOCATION_FLOW
 from clickloom.storage.warehouse import Warehouse
 from clickloom.streaming import queries
-from clickloom.streaming.events import LocatedEvents, UniqueEvents
+from clickloom.streaming.events import LocatedEvents, Tail, UniqueEvents
 from clickloom.streaming.flow import LiveFlow
 from clickloom.streaming.heavy_hitters import HeavyHitters
 from clickloom.streaming.products import LiveTopProducts, ViewToCart
@@ -48,8 +53,9 @@ def deliver(spark, tmp_path):
     """Adds (arrival, line) messages to a topic's stand-in, then starts a job and lets it catch up."""
     sent = []
 
-    def deliver(job, *messages):
-        rows = [(len(sent) + number, 0, instant(arrival), line) for number, (arrival, line) in enumerate(messages)]
+    def deliver(job, *messages, shards=repeat(0)):
+        numbered = zip(count(len(sent)), shards, messages)
+        rows = [(number, shard, instant(arrival), line) for number, shard, (arrival, line) in numbered]
         sent.extend(rows)
         frame(spark, rows, SCHEMAS["log_topic"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
         job.run(spark.readStream.schema(SCHEMAS["log_topic"]).parquet(f"{tmp_path}/topic"))
@@ -57,8 +63,8 @@ def deliver(spark, tmp_path):
     return deliver
 
 
-def on_time(time, **params):
-    return time, log_line(time, **params)
+def on_time(millis, **params):
+    return millis, log_line(millis, **params)
 
 
 def state_keys(job):
@@ -97,6 +103,84 @@ def test_days_close_by_the_brokers_clock_and_then_hold_no_state(spark, tmp_path,
     assert set(rows_of(state_keys(job), "event_date")) == {(date(2025, 1, 8),), (date(2026, 2, 10),)}
 
 
+def test_a_trailing_shard_keeps_its_day_open_and_an_unheard_one_is_set_aside(spark, tmp_path, geolocator, deliver):
+    job, closing = LiveFlow(spark, f"{tmp_path}/job", geolocator, days_open=2), MONDAY + 2 * DAY_MS
+    deliver(job, on_time(closing + 5 * HOUR_MS), (closing - HOUR_MS, log_line(MONDAY)), shards=[0, 1])
+    deliver(job, (closing - 1, log_line(MONDAY + 1)), on_time(closing + HOUR_MS), shards=[1, 1])
+    deliver(job, (closing - 1, log_line(MONDAY + 2)), shards=[2])
+    city = job.result().where("city = 'X'")
+    assert rows_of(city, "event_date", "pv") == [(date(2025, 1, 6), 2), (date(2025, 1, 8), 2)]
+    assert rows_of(job.set_aside(), "shard_no", "line", "reject_reason") == [(2, log_line(MONDAY + 2), "overtaken")]
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [(LiveSessions, "event_count", 3), (OnlineVisitors, "page_views", 2), (ViewToCart, "cart_time", MONDAY + 2)],
+)
+def test_a_shard_that_trails_by_hours_counts_in_full(spark, tmp_path, deliver, kind, column, expected):
+    job, product = kind(spark, f"{tmp_path}/job"), {"sid": "s", "pid": 1}
+    deliver(job, on_time(MONDAY + 9 * HOUR_MS), on_time(MONDAY, en="e_bp", **product), shards=[0, 1])
+    deliver(job, on_time(MONDAY + 1), on_time(MONDAY + 2, en="e_ad", **product), shards=[1, 1])
+    assert max(rows_of(job.result(), column)) == (expected,) and job.set_aside().isEmpty()
+
+
+def test_live_totals_reach_a_database_and_a_replayed_batch_changes_nothing(
+    spark, tmp_path, geolocator, deliver, monkeypatch
+):
+    target = DatabaseStar(Database.embedded(spark))
+    stored = {
+        DATE: [(4, 2025, 1, 1, 2, 6, "2025-01-06", "day")],
+        LOCATION: [(7, "C", "P", "X"), (2, "C", "P", "x ")],
+        LOCATION_FLOW: [(4, place, 9, 9, 9, 9, 9, "long ago") for place in (7, 2, 8)],
+    }
+    for part, rows in stored.items():
+        target.database.append(frame(spark, rows, part.schema), part.name)
+    job, upsert = LiveFlow(spark, f"{tmp_path}/job", geolocator, target), target.upsert
+
+    def upsert_and_stop(*args, **options):
+        upsert(*args, **options)
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(target, "upsert", upsert_and_stop)
+        deliver(job, on_time(MONDAY))
+    deliver(job, on_time(MONDAY + 1))
+    assert rows_of(target.read(LOCATION_FLOW), "province", "city", "pv", "on_count", "created") == [
+        ("P", "X", 2, 0, "long ago"),
+        ("P", "all", 2, 0, "2025-01-06"),
+        ("P", "x ", 9, 9, "long ago"),
+        ("all", "all", 2, 0, "2025-01-06"),
+    ]
+
+
+def test_jobs_that_share_a_warehouse_agree_on_ids_and_lose_no_fact(spark, awkward_data):
+    facts = queries.shared_warehouse_load(spark, awkward_data).collect()
+    for key in (["calendar"], ["platform"], ["country", "province", "city"]):
+        id_column = {"calendar": "date", "country": "location"}.get(key[0], key[0]) + "_dimension_id"
+        members = {(row[id_column], tuple(row[name] for name in key)) for row in facts if row[id_column] is not None}
+        assert len(members) == len(dict(members)) == len(set(dict(members).values()))
+    measures = {"live_location_flow": "sn", "area_top_products": "browser_product_count"}
+    for name in (*measures, "session_aggr_stat", "stats_user", "stats_device_location"):
+        sql = f"SELECT count(*), sum({measures.get(name, 'session_count')}) FROM ({sql_definition(name)})"
+        own = [(row.fact_count, row.amount) for row in facts if row.fact_table == name]
+        assert tuple(map(sum, zip(*own))) == duckdb_on(awkward_data).sql(sql).fetchone()
+
+
+def test_a_job_refuses_to_start_on_a_clock_behind_its_last_batch(spark, tmp_path, deliver):
+    job = UniqueEvents(spark, f"{tmp_path}/job")
+    job.events.append(job.events.read(), written_at=time.time() + 3600)
+    with pytest.raises(RuntimeError, match="clock"):
+        deliver(job, on_time(MONDAY))
+
+
+def test_waiting_views_are_not_rewritten_by_later_batches(spark, tmp_path, deliver):
+    job = ViewToCart(spark, f"{tmp_path}/job")
+    deliver(job, on_time(MONDAY, en="e_bp", sid="s", pid=1))
+    files = set(job.waiting.read().inputFiles())
+    deliver(job, on_time(MONDAY + HOUR_MS, en="e_bp", sid="s", pid=2))
+    assert files < set(job.waiting.read().inputFiles()) and not job.waiting.unused_folders()
+
+
 def test_a_delayed_line_joins_two_sessions_which_are_written_when_finished(spark, tmp_path, deliver):
     job = LiveSessions(spark, f"{tmp_path}/job")
     deliver(job, on_time(MONDAY), on_time(MONDAY + 4 * MINUTE_MS, en="e_s"))
@@ -228,18 +312,47 @@ def test_a_replay_that_was_stopped_or_has_ended_can_be_started_again(spark, tmp_
         assert_matches_definition(run(), "topic_word_count", awkward_data)
 
 
-def test_kafka_records_become_messages_with_distinct_ids(spark):
-    records = [(0, 1, instant(MONDAY), "é".encode()), (1, 1, instant(MONDAY), b"a\xff"), (1, 2, instant(MONDAY), None)]
-    messages = streams.topic_messages(
-        frame(spark, records, "partition int, offset bigint, timestamp timestamp, value binary")
-    )
-    assert messages.dtypes == frame(spark, [], SCHEMAS["log_topic"]).dtypes
-    assert rows_of(messages, "message_id", "line") == [(1, "é"), (2**48 + 1, "a�"), (2**48 + 2, None)]
+def test_a_feed_that_is_an_hour_behind_is_counted_in_full(spark, tmp_path):
+    job, folder = WordCount(spark, f"{tmp_path}/job", seconds=2), tmp_path / "feeds"
+    folder.mkdir()
+    for word, millis in (("prompt", MONDAY + HOUR_MS), ("lagging", MONDAY)):
+        (folder / word).write_text(word)
+        os.utime(folder / word, (millis // 1000, millis // 1000))
+        job.run(streams.watch_text_files(spark, str(folder)))
+    assert rows_of(job.result()) == [(MONDAY, "lagging", 1), (MONDAY + HOUR_MS, "prompt", 1)]
+
+
+def test_tail_prints_how_each_line_of_a_watched_folder_is_read(spark, tmp_path, capsys):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs/a.log").write_text(f"{log_line(uid='somebody')}\n{log_line(ip='?')}\n")
+    Tail(spark, f"{tmp_path}/job").run(streams.watch_text_files(spark, f"{tmp_path}/logs"))
+    printed = capsys.readouterr().out
+    assert "|somebody|" in printed and "|bad_ip " in printed
+
+
+def test_a_socket_gives_a_stream_of_timed_lines(spark):
+    # Nothing connects until a query starts.
+    lines = streams.read_socket(spark, "feeds.invalid", 9999)
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    assert lines.isStreaming and lines.dtypes == [("line", "string"), ("received_at", "timestamp")]
+    assert "host=feeds.invalid" in plan and "port=9999" in plan
+
+
+def test_kafka_records_become_messages_with_distinct_topics_and_ids(spark):
+    records = [("a", 0, 1, "é".encode()), ("b", 0, 1, b""), ("a", 1, 1, b"a\xff"), ("a", 1, 2, None)]
+    schema = "topic string, partition int, offset bigint, value binary, timestamp timestamp"
+    messages = streams.topic_messages(frame(spark, [(*record, instant(MONDAY)) for record in records], schema))
+    assert messages.drop("topic").dtypes == frame(spark, [], SCHEMAS["log_topic"]).dtypes
+    expected = [("a", 1, "é"), ("a", 2**48 + 1, "a�"), ("a", 2**48 + 2, None), ("b", 1, "")]
+    assert rows_of(messages, "topic", "message_id", "line") == expected
 
 
-def test_a_topic_is_read_from_the_earliest_or_the_latest_position():
-    assert streams.topic_options("broker:9092", ["a", "b"], "earliest", max_batch=5) == {
+def test_a_topic_is_read_from_the_earliest_or_the_latest_position_with_any_client_settings():
+    client = {"group.id": "flow", "fetch.min.bytes": 64}
+    assert streams.topic_options("broker:9092", ["a", "b"], "earliest", max_batch=5, client=client) == {
         "kafka.bootstrap.servers": "broker:9092",
+        "kafka.group.id": "flow",
+        "kafka.fetch.min.bytes": "64",
         "subscribe": "a,b",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "5",
