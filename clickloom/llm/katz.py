@@ -20,6 +20,7 @@ import hashlib
 import json
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, reduce_runs
 from clickloom.llm.ngram_packets import Dispatch, find, pack, packet_schema, read_ngrams, unpack
-from clickloom.llm.token_blocks import block_ngrams, id_blocks, one_by_one, vocabulary_of, word_blocks
+from clickloom.llm.token_blocks import BLOCK_BYTES, block_ngrams, id_blocks, one_by_one, vocabulary_of, word_blocks
 from clickloom.operators.union import union_all
-from clickloom.runtime import freeing_shuffles, materialize, scratch_folder, shuffle_partitions, temporarily
+from clickloom.runtime import configured, freeing_shuffles, materialize, scratch_folder, shuffle_partitions, temporarily
 from clickloom.storage.files import Folder
 
 # Discounted counts are kept in these parts of one occurrence.
@@ -94,7 +95,7 @@ class KatzModel:
         spark = docs.sparkSession
         folder = folder or scratch_folder(spark, "language-model")
         unnamed = docs.select(F.col(text).alias("text"), F.lit(0).alias("doc_id"))
-        with freeing_shuffles(spark):
+        with _sparing(spark):
             with temporarily(word_blocks(unnamed, "doc_id", "text")) as blocks:
                 vocabulary_of(blocks).write.parquet(f"{folder}/vocabulary")
                 vocabulary = spark.read.parquet(f"{folder}/vocabulary")
@@ -137,7 +138,7 @@ class KatzModel:
             scores = _evaluate(block, answers, settings)
             return scores if per_token else scores.drop_columns("token_scores")
 
-        with freeing_shuffles(docs.sparkSession), temporarily(word_blocks(docs, doc_id, text)) as blocks:
+        with _sparing(docs.sparkSession), temporarily(word_blocks(docs, doc_id, text)) as blocks:
             tokens = blocks.agg(F.sum("size")).first()[0] or 1
             turns = min(math.ceil(tokens / TOKENS_PER_TURN), MAX_TURNS)
             for turn in range(turns):
@@ -200,6 +201,13 @@ class _Tables:
         return self._spark.table(table)
 
 
+@contextmanager
+def _sparing(spark: SparkSession) -> Iterator[None]:
+    """Blocks and packets are rows of megabytes, so Spark should hand Python few at a time and free their shuffles."""
+    with freeing_shuffles(spark), configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}):
+        yield
+
+
 def _counts_schema(order: int) -> str:
     return packet_schema(order, "count") + ", frequencies array<long>"
 

@@ -31,7 +31,8 @@ def word_blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(pc.binary_length(batch["text"]), BLOCK_BYTES):
+            # Spark ends a batch just after it has reached the size of a block.
+            for part in chunks(pc.binary_length(batch["text"]), BLOCK_BYTES * 5 // 4):
                 words = Words.of(pc.ascii_lower(valid_texts(batch["text"][part])))
                 codes = np.insert(words.codes + 1, np.cumsum(words.lengths), 0)
                 lists = {
@@ -42,6 +43,8 @@ def word_blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 }
                 row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
                 yield pa.record_batch(row | {"codes": pack(codes, [len(codes)]), "size": [len(codes)]})
+        # The worker's next tasks need numpy's memory, not Arrow's.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     schema = "doc_ids array<long>, lengths array<int>, words array<string>, counts array<long>, codes binary, size long"
