@@ -66,7 +66,8 @@ def test_good_turing_ratios_follow_the_formula():
 def test_a_reopened_model_scores_every_token_as_the_recursion_does(spark, model, monkeypatch):
     monkeypatch.setattr(katz, "TOKENS_PER_TURN", 20_000)
     texts = [*TRAINING, prose(99, 30_000, 900), "always the other", "never seen words", "the same always"]
-    expected, known = plain_katz(TRAINING, 3, model.unseen_words), Counter(w for t in TRAINING for w in lower_words_of(t))
+    expected = plain_katz(TRAINING, 3, model.unseen_words)
+    known = Counter(word for text in TRAINING for word in lower_words_of(text))
     scored = KatzModel(spark, model.folder).score(with_clashes(documents(spark, texts), "score"), per_token=True)
     total = known.total() + len(TRAINING)
     assert (model.train_tokens, model.vocabulary_size) == (total, len(known) + 1)

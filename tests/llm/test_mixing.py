@@ -33,7 +33,7 @@ def test_full_sources_pass_their_excess_on_by_weight(mix):
     # Of 15,000 words, B, é and null fill up at twice their sizes, which leaves 7,000 for a.
     usage = mix.usage()
     totals = usage.groupBy("source", "source_size", "target").agg(F.sum("taken")).collect()
-    assert {tuple(row[:3]) for row in totals} == {("B", 100, 200), ("a", 6000, 7000), ("é", 900, 1800), (None, 3000, 6000)}
+    assert {row[:3] for row in totals} == {("B", 100, 200), ("a", 6000, 7000), ("é", 900, 1800), (None, 3000, 6000)}
     assert all(abs(taken - target) < 32 for *_, target, taken in totals)
     assert usage.count() == len(ROWS) and usage.where("taken > 2 * size").isEmpty() and not runs_python(usage)
 
