@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import in_time_order, is_event
 from clickloom.journeys.visits import page_views, visit_events
 from clickloom.operators.lookup import Lookup
-from clickloom.operators.ordered import with_neighbours
-from clickloom.runtime import materialize, materialize_and_measure
+from clickloom.operators.ordered import with_neighbours, with_running
+from clickloom.runtime import materialize
 from clickloom.schema import CART_ADD, VISIT
 
 ROUTE_SEPARATOR = " > "
@@ -20,7 +20,7 @@ def top_visit_paths(events: DataFrame, k: int = 100, long_route_bytes: int = LON
     """The `k` most common complete routes of two or more pages, immediate repeats collapsed.
 
     A crawler's route can be too long to hold in one task. So routes are measured first, and one above
-    `long_route_bytes` is spelled out only if enough visits have its exact length for it to make the list.
+    `long_route_bytes` is spelled out only if its length and beginning leave it a chance to make the list.
     """
     steps = with_neighbours(page_views(visit_events(events)), VISIT, ["page"])
     is_repeat = F.col("previous.page").eqNullSafe(F.col("page"))
@@ -33,15 +33,35 @@ def top_visit_paths(events: DataFrame, k: int = 100, long_route_bytes: int = LON
     by_rank = [F.desc("visits"), "route"]
     top = _count_routes(long_visits.join(rows, VISIT, "left_anti")).orderBy(*by_rank).limit(k)
     if long_visits.row_count:
-        top, found = materialize_and_measure(top, routes=F.count("*"), fewest_visits=F.min("visits"))
-        needed = found["fewest_visits"] if found["routes"] == k else 1
-        lengths = Lookup(long_visits.table.groupBy("bytes").count().where(F.col("count") >= needed))
-        contenders = Lookup(lengths.join(long_visits.table, ["bytes"], "left_semi"))
+        top = materialize(top)
+        contenders = _contenders(long_visits.join(rows, VISIT), top, k, long_route_bytes)
         top = top.unionByName(_count_routes(contenders.join(rows, VISIT, "left_semi"))).orderBy(*by_rank).limit(k)
     # This window sees only the `k` rows of the list.
     return top.select("route", F.row_number().over(Window.orderBy(*by_rank)).alias("rank_no"), "visits", "cart_visits")
 
 
+def _contenders(rows: DataFrame, short_routes: DataFrame, k: int, head_bytes: int) -> Lookup:
+    """The long visits whose route may be among the first `k`.
+
+    Visits are grouped by the length and the head of their route. A group has a route of one visit at least, and none
+    with more visits than its own. Its head is longer than any short route, so it settles every tie with one.
+    """
+    steps = rows.where(F.col("step").isNotNull()).withColumn("size", F.length("step.page") + len(ROUTE_SEPARATOR))
+    placed = with_running(materialize(steps), "end", F.sum, "size", keys=VISIT, order=["step"])
+    text = F.array_join(F.sort_array(F.collect_list("step"))["page"], ROUTE_SEPARATOR)
+    early = placed.where(F.col("end") - F.col("size") <= head_bytes + len(ROUTE_SEPARATOR))
+    heads = materialize(early.groupBy(*VISIT, "bytes").agg(F.left(text, F.lit(head_bytes)).alias("route")))
+    groups = heads.groupBy("bytes", "route").agg(F.count("*").alias("visits"))
+
+    rank = F.struct((-F.col("visits")).alias("fewer"), "route")
+    certain = short_routes.select("route", "visits").union(groups.select("route", F.lit(1))).orderBy(rank).limit(k)
+    listed, last = certain.agg(F.count("*"), F.max(rank)).first()
+    if listed == k:
+        visits = F.col("visits")
+        groups = groups.where((visits > -last.fewer) | (visits == -last.fewer) & (F.col("route") <= last.route))
+    return Lookup(Lookup(groups).join(heads, ["bytes", "route"], "left_semi").select(*VISIT))
+
+
 def _count_routes(rows: DataFrame) -> DataFrame:
     """Visits and cart visits per route, from a row per step and a row without a step per cart add."""
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from clickloom.journeys.visits import page_views, visit_events
 from clickloom.operators.baskets import LONG_BASKET, outsized_groups
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.ordered import EVENT_ORDER, with_running
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, shuffle_partitions
 from clickloom.schema import VISIT
 
+BLOCK_PAGES = 128
 _PAIR = ("first_page", "second_page")
 
 
@@ -24,8 +26,8 @@ def frequent_page_sequences(
     """Sequences of two or three pages that at least one in `one_in` visits passes in order.
 
     A visit is reduced to its first and last view of each frequent page, and patterns grow from frequent parts by one
-    page at the front. Visits with more than `long_visit` such pages count fully, but are only probed for the patterns
-    that other visits propose.
+    page at the front. The longest of the visits with more than `long_visit` such pages are only probed for the patterns
+    that others propose, and the rest are paired up in tiles.
     """
     views = page_views(visit_events(events)).select(*VISIT, "page", *EVENT_ORDER)
     spans = materialize(
@@ -34,34 +36,62 @@ def frequent_page_sequences(
     support = max(min_visits, math.ceil(spans.select(*VISIT).distinct().count() / one_in))
     pages = Lookup(_frequent(spans, support, "page"))
     spans, views = (pages.join(rows, ["page"], "left_semi") for rows in (spans, views))
-    long_visits = outsized_groups(spans, VISIT, support, long_visit)
+    probed = outsized_groups(spans, VISIT, support, long_visit)
+    sizes = spans.groupBy(*VISIT).agg(F.ceil(F.count("*") / min(long_visit, BLOCK_PAGES)).alias("blocks"))
+    prepend_page = partial(_prepend_page, spans=spans, probed=probed, cut=Lookup(sizes.where(F.col("blocks") > 1)))
 
     last_views = spans.select(*VISIT, F.col("page").alias("second_page"), F.col("last").alias("start"))
-    pairs = Lookup(_frequent(_prepend_page(last_views, spans, long_visits), support - long_visits.row_count, *_PAIR))
-    pair_matches = _prepend_page(last_views, spans, long_visits, pairs)
-    if long_visits.row_count:
+    pairs = Lookup(_frequent(prepend_page(last_views), support - probed.row_count, *_PAIR))
+    pair_matches = prepend_page(last_views, pairs)
+    if probed.row_count:
+        pair_matches = materialize(pair_matches)
         pairs = Lookup(_frequent(pair_matches, support, *_PAIR))
+        pair_matches = pairs.join(pair_matches, _PAIR, "left_semi")
 
-    triple_matches = _prepend_page(_as_tails(pair_matches, views), spans, long_visits, pairs)
+    triple_matches = prepend_page(_as_tails(pair_matches, views), pairs)
     likely = pairs.join(triple_matches, ["first_page", "third_page"], "left_semi", rename={"second_page": "third_page"})
     return _frequent(likely, support, *_PAIR, "third_page").unionByName(pairs.table, allowMissingColumns=True)
 
 
+def page_pairs(matches: DataFrame, openings: DataFrame, cut: Lookup) -> DataFrame:
+    """Each `second_page` of a visit beside each `first_page` of it.
+
+    The pages of the visits in `cut` are hashed into their number of `blocks`, and every two blocks meet on their own.
+    Those tiles are dealt out explicitly, because Spark sizes tasks by the bytes that go into a join.
+    """
+    if not cut.row_count:
+        return matches.join(openings, list(VISIT))
+    tile, blocks = [*VISIT, "first_block", "second_block"], F.coalesce("blocks", F.lit(1))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = cut.join(rows, VISIT, "left").withColumn(f"{own}_block", F.pmod(F.xxhash64(f"{own}_page"), blocks))
+        copies = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks")
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    return tiled(matches, "second", "first").join(tiled(openings, "first", "second"), tile).drop(*tile[-2:])
+
+
 def _frequent(matches: DataFrame, support: int, *pages: str) -> DataFrame:
     return matches.groupBy(*pages).agg(F.count("*").alias("visits")).where(F.col("visits") >= support)
 
 
-def _prepend_page(matches: DataFrame, spans: DataFrame, long_visits: Lookup, pairs: Lookup | None = None) -> DataFrame:
+def _prepend_page(
+    matches: DataFrame, pairs: Lookup | None = None, *, spans: DataFrame, probed: Lookup, cut: Lookup
+) -> DataFrame:
     """Extend patterns that begin with `second_page` by each `first_page` that the visit opens before their `start`.
 
-    With `pairs`, only those two-page beginnings are tried. Without, all are, but in short visits alone.
+    Without `pairs`, all pages are tried, except in the `probed` visits. With them, only those two-page beginnings are
+    tried, and every visit that is long enough to be `cut` is just probed for them.
     """
     openings = spans.select(*VISIT, F.col("page").alias("first_page"), "first")
-    extended = long_visits.join(matches, VISIT, "left_anti").join(openings, list(VISIT))
-    if pairs:
-        extended = pairs.join(extended, _PAIR, "left_semi")
-    if pairs and long_visits.row_count:
-        proposed = pairs.join(long_visits.join(matches, VISIT, "left_semi"), ["second_page"]).drop("visits")
+    if not pairs:
+        extended = page_pairs(*(probed.join(rows, VISIT, "left_anti") for rows in (matches, openings)), cut)
+    else:
+        extended = pairs.join(cut.join(matches, VISIT, "left_anti").join(openings, list(VISIT)), _PAIR, "left_semi")
+    if pairs and cut.row_count:
+        long_matches = cut.join(matches, VISIT, "left_semi")
+        spread = long_matches.repartition(shuffle_partitions(matches.sparkSession), *long_matches.columns)
+        proposed = pairs.join(spread, ["second_page"]).drop("visits")
         extended = extended.unionByName(proposed.join(openings, [*VISIT, "first_page"]))
     return extended.where(F.col("first") < F.col("start"))
 

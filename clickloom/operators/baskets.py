@@ -1,24 +1,30 @@
-"""Exact co-occurrence of whole-number items in baskets, without enumerating the pairs of a large basket.
+"""Exact co-occurrence of whole-number items in baskets of any size.
 
+The pairs of a large basket are avoided where that can be done, and otherwise spread over all tasks in tiles.
 `items` is always a materialized table of distinct (`basket`, `item`) rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.ranking import top_per_group
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, shuffle_partitions
 
 LONG_BASKET = 512
-# At most this many of the longest groups are probed when mining patterns; any further ones are expanded like the rest.
+# At most this many of the longest groups are probed when mining patterns; any further ones are expanded in tiles.
 MAX_OUTSIZED = 10_000
+# An item's baskets are probed in parts of about this many.
+PROBE_BASKETS = 2048
 # Keeps a bound that should be a whole number from being rounded up past it.
 _ROUNDING_SLACK = 1e-6
+_TRIPLE = ("first", "second", "third")
 
 
 def basket_counts(items: DataFrame) -> DataFrame:
@@ -30,7 +36,7 @@ def top_partners(items: DataFrame, k: int, min_shared: int = 2, long_basket: int
     """For each `item`, the `k` `other` items with most `shared` baskets, at least `min_shared`; ties to the lower.
 
     Baskets of up to `long_basket` items are expanded, at a bounded cost per row. Longer ones count just as much, but
-    are only probed: for the pairs that short baskets propose, and for the best few that long baskets alone support.
+    are probed: for the pairs that short baskets propose, and for the best few that long baskets alone support.
     """
     long_baskets = Lookup(items.groupBy("basket").count().where(F.col("count") > long_basket))
     pairs = _count_pairs(_distinct_baskets(long_baskets.join(items, ["basket"], "left_anti")))
@@ -41,11 +47,25 @@ def top_partners(items: DataFrame, k: int, min_shared: int = 2, long_basket: int
         )
         pairs = materialize(_sum_shared(pairs.unionByName(proposed)))
         pairs = _sum_shared(pairs.unionByName(count_shared(pairs, long_items)))
-    directions = F.array(
-        F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    )
-    partners = pairs.where(F.col("shared") >= min_shared).select(F.inline(directions), "shared")
-    return top_per_group(partners, ["item"], [F.desc("shared"), "other"], k)
+    return _best_partners(pairs, k, min_shared)
+
+
+def pair_tiles(items: DataFrame, block_items: int = LONG_BASKET) -> DataFrame:
+    """The pairs of each basket as tiles: its `items` of one `block` with its `others` of an `other_block`.
+
+    Items are hashed into so many blocks that the longest basket has about `block_items` in each. Tiles are dealt out
+    before they are expanded, because Spark sizes tasks by the bytes that go in. All tiles of two blocks meet in one
+    task, which can then count their pairs completely.
+    """
+    tasks = shuffle_partitions(items.sparkSession)
+    longest = items.groupBy("basket").count().agg(F.max("count")).first()[0] or 1
+    blocks = max(math.ceil(longest / block_items), math.isqrt(32 * tasks))
+    block, other_block = F.col("block"), F.col("other_block")
+    pieces = items.groupBy("basket", F.pmod(F.xxhash64("item"), blocks).alias("block")).agg(F.collect_list("item"))
+    rows = pieces.toDF("basket", "block", "items").withColumn("other_block", F.explode(F.sequence(F.lit(0), block)))
+    columns = pieces.toDF("basket", "other_block", "others")
+    columns = columns.withColumn("block", F.explode(F.sequence(other_block, F.lit(blocks - 1))))
+    return rows.join(columns, ["basket", "block", "other_block"]).repartition(tasks, "block", "other_block")
 
 
 def count_shared(pairs: DataFrame, items: DataFrame, sizes: Lookup | None = None) -> DataFrame:
@@ -53,16 +73,22 @@ def count_shared(pairs: DataFrame, items: DataFrame, sizes: Lookup | None = None
 
     Pairs that share none drop out. `sizes` are the `basket_counts`, if they are at hand already.
     """
-    sized = _with_sizes(pairs.select("item", "other"), sizes or Lookup(basket_counts(items)))
+    sizes = sizes or Lookup(basket_counts(items))
+    sized = _with_sizes(pairs.select("item", "other"), sizes)
     item_is_rarer = F.col("baskets") <= F.col("other_baskets")
     oriented = sized.select(
         "item",
         "other",
         F.when(item_is_rarer, F.col("item")).otherwise(F.col("other")).alias("rarer"),
         F.when(item_is_rarer, F.col("other")).otherwise(F.col("item")).alias("commoner"),
+        F.explode(F.sequence(F.lit(0), F.floor(F.least("baskets", "other_baskets") / PROBE_BASKETS))).alias("part"),
     )
+    part = F.pmod(F.xxhash64("basket"), F.floor(F.col("baskets") / PROBE_BASKETS) + 1)
+    holders = sizes.join(items.select("basket", "item"), ["item"]).select("basket", "item", part)
     return (
-        oriented.join(items.select("basket", F.col("item").alias("rarer")), "rarer")
+        oriented.repartition(shuffle_partitions(items.sparkSession), "rarer", "part")
+        .hint("merge")
+        .join(holders.toDF("basket", "rarer", "part"), ["rarer", "part"])
         .join(items.select("basket", F.col("item").alias("commoner")), ["basket", "commoner"], "left_semi")
         .groupBy("item", "other")
         .agg(F.count("*").alias("shared"))
@@ -118,31 +144,58 @@ def frequent_sets(items: DataFrame, frequent_items: Lookup, support: int, long_b
     """The sets of two or three `items` that at least `support` baskets hold, with that number as `shared`.
 
     This is Apriori (Agrawal and Srikant, 1994). Baskets keep only their `frequent_items`, of which there are at most
-    rows / `support`. Long baskets are probed for the pairs that the others nearly make frequent, and a triple is
+    rows / `support`. The longest are probed for the pairs that the others nearly make frequent, and a triple is
     counted only if all three of its pairs are frequent.
     """
     items = frequent_items.join(items, ["item"], "left_semi")
-    long_baskets = outsized_groups(items, ["basket"], support, long_basket)
-    baskets = materialize(_distinct_baskets(long_baskets.join(items, ["basket"], "left_anti")))
-    pairs = Lookup(_count_pairs(baskets).where(F.col("shared") >= support - long_baskets.row_count))
+    long_baskets = Lookup(items.groupBy("basket").count().where(F.col("count") > long_basket))
+    short_baskets = materialize(_distinct_baskets(long_baskets.join(items, ["basket"], "left_anti")))
+    counted = _count_pairs(short_baskets)
     if long_baskets.row_count:
         long_items = materialize(long_baskets.join(items, ["basket"], "left_semi"))
-        totals = _sum_shared(pairs.table.unionByName(count_shared(pairs.table, long_items)))
-        pairs = Lookup(totals.where(F.col("shared") >= support))
-        baskets = baskets.unionByName(_distinct_baskets(long_items))
+        longest = outsized_groups(long_items, ["basket"], support, long_basket)
+        tiled = _count_tiled_pairs(longest.join(long_items, ["basket"], "left_anti"), long_basket)
+        likely = _sum_shared(counted.unionByName(tiled)).where(F.col("shared") >= support - longest.row_count)
+        likely, probed = materialize(likely), longest.join(long_items, ["basket"], "left_semi")
+        counted = _sum_shared(likely.unionByName(count_shared(likely, probed)))
+    pairs = Lookup(counted.where(F.col("shared") >= support))
     partners = Lookup(pairs.table.groupBy("item").agg(F.collect_list("other").alias("partners")))
-    grown = baskets
-    for position in ("first", "second"):
+    grown = short_baskets
+    for position in _TRIPLE[:2]:
         grown = partners.join(grown.withColumn(position, F.explode("items")), [position], rename={"item": position})
         grown = grown.withColumn("items", F.array_intersect("partners", "items")).drop("partners")
-    triples = (
-        grown.withColumn("third", F.explode("items"))
-        .groupBy("first", "second", "third")
-        .agg(F.sum("copies").alias("shared"))
-        .where(F.col("shared") >= support)
-        .select(F.array("first", "second", "third").alias("items"), "shared")
-    )
-    return triples.unionByName(pairs.table.select(F.array("item", "other").alias("items"), "shared"))
+    held = grown.select("first", "second", F.explode("items").alias("third"), "copies")
+    if long_baskets.row_count:
+        held = held.unionByName(_long_basket_triples(long_items, pairs))
+    triples = held.groupBy(F.array(*_TRIPLE).alias("items")).agg(F.sum("copies").alias("shared"))
+    found = triples.unionByName(pairs.table.select(F.array("item", "other").alias("items"), "shared"))
+    return found.where(F.col("shared") >= support)
+
+
+def _long_basket_triples(items: DataFrame, pairs: Lookup) -> DataFrame:
+    """The triples of frequent `pairs` that each basket holds, grown row by row so that no task has a whole basket."""
+    grown = items.select("basket", F.col("item").alias("first"))
+    for length, (last, added) in enumerate(pairwise(_TRIPLE), 1):
+        spread = grown.repartition(shuffle_partitions(items.sparkSession), "basket", *_TRIPLE[:length])
+        grown = pairs.join(spread, [last], rename={"item": last, "other": added}).drop("shared")
+        grown = pairs.join(grown, ["first", added], "left_semi", rename={"item": "first", "other": added})
+        grown = grown.join(items.withColumnRenamed("item", added), ["basket", added], "left_semi")
+    return grown.select(*_TRIPLE, F.lit(1).alias("copies"))
+
+
+def _best_partners(pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
+    reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    frequent = pairs.where(F.col("shared") >= min_shared)
+    partners = frequent.select(F.inline(F.array(F.struct("item", "other"), reverse)), "shared")
+    return top_per_group(partners, ["item"], [F.desc("shared"), "other"], k)
+
+
+def _count_tiled_pairs(items: DataFrame, block_items: int) -> DataFrame:
+    """The `shared` baskets of all pairs `item` < `other`, none of which is shuffled to be counted."""
+    rows = pair_tiles(items, block_items).withColumn("one", F.explode("items")).withColumn("two", F.explode("others"))
+    once = rows.where((F.col("block") != F.col("other_block")) | (F.col("one") < F.col("two")))
+    counted = once.groupBy("block", "other_block", "one", "two").count()
+    return counted.select(F.least("one", "two"), F.greatest("one", "two"), "count").toDF("item", "other", "shared")
 
 
 def _distinct_baskets(items: DataFrame) -> DataFrame:
@@ -162,7 +215,7 @@ def _long_basket_partners(items: DataFrame, k: int, min_shared: int, long_basket
 
     Items that lie in exactly the same baskets are interchangeable: only the lowest `k` + 1 of such a class can be
     anyone's partner, and all share the partners of the lowest. A few huge baskets make few classes, so they shrink
-    to a handful of items each, and the search is repeated on those.
+    to a handful of items each. What remains is counted in tiles, of which only the best pairs are shuffled.
     """
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(f"half_{half}") for half in (0, 1)))
     classes = materialize(
@@ -173,7 +226,8 @@ def _long_basket_partners(items: DataFrame, k: int, min_shared: int, long_basket
     lowest = Lookup(top_per_group(classes, ["class"], ["item"], k + 1))
     shrunk = materialize(lowest.join(items, ["item"], "left_semi"))
     leaders = lowest.table.where(F.col("rank_no") == 1).select("class", "item")
-    partners = leaders.join(top_partners(shrunk, k, min_shared, 4 * long_basket), "item").select("class", "other")
+    best = _best_partners(_count_tiled_pairs(shrunk, long_basket), k, min_shared)
+    partners = leaders.join(best, "item").select("class", "other")
     offers = Lookup(partners.union(leaders))
     return offers.join(classes, ["class"]).where(F.col("item") != F.col("other"))
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from clickloom.definitions import sql_definition
 from clickloom.journeys.pages import page_rank
+from clickloom.journeys import routes
 from clickloom.journeys.routes import top_visit_paths
-from clickloom.journeys.sequences import frequent_page_sequences
+from clickloom.journeys.sequences import frequent_page_sequences, page_pairs
 from clickloom.operators import baskets, graph
 from clickloom.operators.communities import louvain
 from clickloom.operators.lookup import Lookup
@@ -26,6 +27,7 @@ from tests.support import (
     MONDAY,
     assert_matches_definition,
     assert_same_rows,
+    busiest_share,
     duckdb_on,
     event,
     events_frame,
@@ -196,3 +198,44 @@ def test_louvain_separates_loosely_linked_cliques(spark):
     for node, community in rows_of(louvain(frame(spark, edges, "source bigint, target bigint, weight bigint"))):
         found[community].append(node)
     assert sorted(found.values()) == cliques
+
+
+def test_two_dozen_different_crawlers_are_counted_exactly_and_by_all_tasks(spark):
+    rng = random.Random(2)
+    contents = [rng.sample(range(2000), 1200) for _ in range(24)]
+    held = np.array([np.isin(np.arange(2000), items) for items in contents], float)
+    shared = (held.T @ held).astype(int)
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
+    expected = [(item, other, shared[item, other], rank + 1) for (item, rank), other in np.ndenumerate(best)]
+    items = basket_items(spark, contents)
+    assert_same_rows(baskets.top_partners(items, 5), expected)
+    pairs = baskets.pair_tiles(items).select(F.explode("items"), "others").select(F.explode("others"))
+    assert busiest_share(pairs) < 1 / 3
+
+
+def test_the_page_pairs_of_long_visits_are_exact_and_made_by_all_tasks(spark):
+    pages = spark.range(4800).selectExpr("'u' AS uid", "id % 4 AS sid", "id DIV 4 AS page")
+    cut = Lookup(pages.select("uid", "sid", F.lit(10).alias("blocks")).distinct())
+    pairs = page_pairs(*(pages.withColumnRenamed("page", name) for name in ("second_page", "first_page")), cut)
+    assert tuple(pairs.selectExpr("count(*)", "sum(first_page * second_page)").first()) == (4 * 1200**2, 4 * 719_400**2)
+    assert busiest_share(pairs) < 1 / 3
+
+
+def test_four_visits_of_twelve_hundred_pages_give_the_sequences_that_three_of_them_share(spark):
+    # Two go forwards and two backwards, but one of those keeps the order of pages 7, 8 and 9.
+    forwards, backwards = list(range(1200)), list(range(1199, -1, -1))
+    odd = [{7: 9, 9: 7}.get(page, page) for page in backwards]
+    visits = enumerate([forwards, forwards, backwards, odd])
+    events = [event(MONDAY + at, sid=str(sid), url=str(page)) for sid, path in visits for at, page in enumerate(path)]
+    expected = [("7", "8", None, 3), ("7", "8", "9", 3), ("7", "9", None, 3), ("8", "9", None, 3)]
+    assert rows_of(frequent_page_sequences(events_frame(spark, events))) == expected
+
+
+def test_a_long_route_that_loses_the_tie_is_never_spelled_out(spark, monkeypatch):
+    paths = {"short": ["b", "c"], "winner": ["a", *"yz" * 20], "loser": ["b", *"cd" * 20]}
+    events = [event(MONDAY + step, sid=sid, url=url) for sid, path in paths.items() for step, url in enumerate(path)]
+    spelled, spell = [], routes._count_routes
+    monkeypatch.setattr(routes, "_count_routes", lambda rows: spelled.extend(rows_of(rows, "sid")) or spell(rows))
+    top = top_visit_paths(events_frame(spark, events), k=2, long_route_bytes=30)
+    assert rows_of(top, "route") == [(" > ".join(paths["winner"]),), ("b > c",)] and ("loser",) not in spelled
