@@ -100,6 +100,12 @@ def n_repeat_words(chunk: Texts) -> np.ndarray:
     return reduce_runs(np.add, repeated, words.lengths)
 
 
+def n_echo_words(chunk: Texts) -> np.ndarray:
+    """The words that equal the word before them."""
+    codes, (starts, pairs) = chunk.words.codes, chunk.words.windows(2)
+    return reduce_runs(np.add, codes[starts] == codes[starts + 1], pairs)
+
+
 def top_pair_count(chunk: Texts) -> np.ndarray:
     """How often the text's most frequent pair of adjacent words occurs."""
     words = chunk.words
@@ -114,6 +120,7 @@ RULES: dict[str, Rule] = {
     "repeated_passages": lambda chunk: 100 * chunk[n_repeat_words] > 30 * chunk[n_words],
     "repeated_lines": lambda chunk: 10 * chunk[n_dup_lines] > chunk[n_words],
     "repeated_pair": lambda chunk: 100 * chunk[top_pair_count] > 15 * chunk[n_words],
+    "repeated_words": lambda chunk: 100 * chunk[n_echo_words] > 30 * chunk[n_words],
     "symbols": lambda chunk: 10 * chunk[n_symbols] > chunk[n_words],
     "short_words": lambda chunk: chunk[word_chars] < 2 * chunk[n_words],
     "long_words": lambda chunk: chunk[word_chars] > 15 * chunk[n_words],

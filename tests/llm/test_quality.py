@@ -18,6 +18,7 @@ JUNK = {
     "repeated_passages": " ".join([prose(3, 30)] * 3),
     "repeated_lines": "".join(f"{prose(seed, 4)}\nmore\n" for seed in range(20)),
     "repeated_pair": " ".join(f"buy now {prose(seed, 3)}" for seed in range(20)),
+    "repeated_words": " ".join(f"{word} {word}" for word in CLEAN.split()),
     "symbols": CLEAN.replace(" ", "## "),
     "short_words": " ".join(chr(0x3B1 + number) for number in range(24)),
     "long_words": " ".join(prose(seed, 9).replace(" ", "") for seed in range(30)),
