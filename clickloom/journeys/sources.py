@@ -30,7 +30,7 @@ def traffic_sources(events: DataFrame, site_host: str = SITE_HOST) -> DataFrame:
 
 
 def cart_attribution(
-    events: DataFrame, site_host: str = SITE_HOST, window_ms: int = ATTRIBUTION_WINDOW_MS
+    events: DataFrame, site_host: str = SITE_HOST, window_ms: float = ATTRIBUTION_WINDOW_MS
 ) -> DataFrame:
     """For every cart add, the visitor's latest arrival from an outside site at most `window_ms` before, if any.
 

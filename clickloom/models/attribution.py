@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import DAY_MS
-from clickloom.journeys.sources import ATTRIBUTION_WINDOW_MS, cart_attribution
+from clickloom.journeys.sources import cart_attribution
 from clickloom.journeys.visits import outside_host
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.ordered import with_running
@@ -17,17 +19,18 @@ TOUCH_HALF_LIFE_MS = 3 * DAY_MS
 PRIOR_TOUCHES = 20
 
 
-def multi_touch_attribution(events: DataFrame, iterations: int = 6) -> DataFrame:
+def multi_touch_attribution(events: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Per outside site: its `touches`, the cart adds credited to it, and for comparison those of last-touch credit.
 
-    A journey is a visitor's touches of the past week, since their previous journey, up to a touch that cart adds
+    A journey is all of a visitor's touches since their previous journey, however old, up to a touch that cart adds
     follow. In the additive model of Zhang, Wei and Ren (2014) each touch contributes its site's `strength`, fading
     with age. Expectation-maximisation alternates between splitting each journey's adds by those contributions and
-    setting a site's strength to its credit per touch, touches that led to nothing included.
+    setting a site's strength to its credit per touch, touches that led to nothing included. It ends when a step moves
+    less than `tolerance` of all credit. The credits add up to the cart adds that have an earlier touch.
     """
     touches = materialize(events.select("uid", "access_time", "row_key", outside_host().alias("touch_host")).dropna())
     adds = materialize(
-        cart_attribution(events)
+        cart_attribution(events, window_ms=math.inf)
         .dropna()
         .groupBy("uid", (F.col("access_time") - F.col("delay_ms")).alias("access_time"), "touch_host")
         .agg(F.count("*").alias("adds"))
@@ -46,17 +49,18 @@ def multi_touch_attribution(events: DataFrame, iterations: int = 6) -> DataFrame
     contribution = F.col("exposure") * F.col("strength")
     credit = F.col("adds") * contribution / F.sum(contribution).over(Window.partitionBy("uid", "journey_end"))
     strength = (F.col("credited_adds") + PRIOR_TOUCHES * average) / (F.col("touches") + PRIOR_TOUCHES)
-    fitted = sites.withColumn("strength", F.lit(average))
-    for _ in range(iterations):
-        credits = (
-            Lookup(fitted.select("touch_host", "strength"))
-            .join(journeys, ["touch_host"])
-            .withColumn("credit", credit)
-            .groupBy("touch_host")
-            .agg(F.count("*").alias("converting_journeys"), F.sum("credit").alias("credited_adds"))
+    fitted, moved = Lookup(sites.withColumn("strength", F.lit(average))), math.inf
+    while moved > tolerance * all_adds:
+        shares = fitted.join(journeys, ["touch_host"]).select("touch_host", credit.alias("credit"))
+        credits = shares.groupBy("touch_host").agg(
+            F.count("*").alias("converting_journeys"), F.sum("credit").alias("credited_adds")
         )
-        fitted = sites.join(credits, "touch_host", "left").fillna(0).withColumn("strength", strength)
-    return fitted.withColumn("credit_share", F.col("credited_adds") / all_adds)
+        before = fitted.table.select(*sites.columns, F.col("strength").alias("former"))
+        change = F.abs(F.col("strength") - F.col("former")) * (F.col("touches") + PRIOR_TOUCHES)
+        refitted = before.join(credits, "touch_host", "left").fillna(0).withColumn("strength", strength)
+        fitted = Lookup(refitted, moved=F.zeroifnull(F.sum(change)))
+        moved = fitted.measured["moved"]
+    return fitted.table.drop("former").withColumn("credit_share", F.col("credited_adds") / all_adds)
 
 
 def _journeys(touches: DataFrame, adds: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def _journeys(touches: DataFrame, adds: DataFrame) -> DataFrame:
     age = F.col("journey.journey_end") - F.col("access_time")
     return (
         with_running(timeline, "journey", F.min, "ending", keys=["uid"], order=backwards)
-        .where(F.col("touch_host").isNotNull() & (age <= ATTRIBUTION_WINDOW_MS))
+        .where(F.col("touch_host").isNotNull() & age.isNotNull())
         .groupBy("uid", "journey.journey_end", "journey.adds", "touch_host")
         .agg(F.sum(F.pow(0.5, age / TOUCH_HALF_LIFE_MS)).alias("exposure"))
     )

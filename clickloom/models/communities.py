@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.baskets import basket_counts, top_partners
+from clickloom.operators.baskets import basket_counts
 from clickloom.operators.communities import louvain
 from clickloom.operators.lookup import Lookup
 from clickloom.products.affinity import visit_baskets
 from clickloom.runtime import materialize
 
 
-def product_communities(events: DataFrame, neighbours: int = 25) -> DataFrame:
+def product_communities(events: DataFrame) -> DataFrame:
     """Every product viewed in a visit with its community, which is named after its most visited product.
 
-    The graph links each product to the `neighbours` that most visits viewed with it, weighted by those visits.
-    A product that was only ever viewed alone is a community of its own.
+    The graph links each visit to all the products that it viewed. So every view counts and no pairs are formed, and a
+    crawler weighs no more than its views. A product that was only ever viewed alone is a community of its own.
     """
     items = visit_baskets(events)
-    edges = top_partners(items, neighbours, min_shared=1).select(
-        F.least("item", "other"), F.greatest("item", "other"), "shared"
-    )
-    found = louvain(edges.toDF("source", "target", "weight").distinct()).toDF("item", "community")
+    visits = items.groupBy("basket").count().where(F.col("count") > 1)
+    # Products are never negative, so visits take the negative numbers.
+    edges = Lookup(visits).join(items, ["basket"]).select(F.xxhash64("basket").bitwiseOR(-(2**63)), "item", F.lit(1))
+    found = louvain(edges.toDF("source", "target", "weight")).toDF("item", "community")
     products = materialize(
         basket_counts(items).join(found, "item", "left").withColumn("community", F.coalesce("community", "item"))
     )

@@ -13,9 +13,10 @@ from clickloom.monitoring.load import hourly_page_views
 from clickloom.runtime import materialize
 from clickloom.schema import PROVINCE
 
-HISTORY_DAYS = 56
-# An hour counts as at most this many times that hour's median, so that one rush doesn't bend the pattern.
-RUSH_FACTOR = 2.5
+# A day counts half as much as one that is this many days newer.
+HALF_LIFE_DAYS = 56
+# The trend is carried on for no more than this many days after the last day with traffic.
+TREND_REACH_DAYS = 14
 # A province's own daily rhythm counts for as much as the site's once it rests on this many page views.
 RHYTHM_PRIOR_VIEWS = 20_000
 
@@ -23,32 +24,35 @@ RHYTHM_PRIOR_VIEWS = 20_000
 def traffic_forecast(events: DataFrame, test_start: date) -> DataFrame:
     """A `forecast` of page views for each known province and hour of the week from `test_start`, beside the true count.
 
-    The site's daily total follows a trend and a weekly pattern. It is divided among provinces by their recent shares
-    and among hours by each province's rhythm, which leans on the site's where the province is small.
+    All of the history counts, weighted by age. The site's daily total follows a trend and a weekly pattern. It is
+    divided among provinces by their shares and among hours by each province's rhythm, which leans on the site's where
+    the province is small. This is blended with the province's flat mean, as far as held-out weeks advise.
     """
     hourly = materialize(hourly_page_views(events))
     age = F.datediff(F.lit(test_start), "event_date")
-    history = hourly.where(age > 0).withColumn("views", F.when(age <= HISTORY_DAYS, F.col("page_views")).otherwise(0))
-
-    site_hours = np.zeros((HISTORY_DAYS, 24))
-    for days_ago, hour, views in history.where("views > 0").groupBy(age, "hour_no").sum("views").collect():
-        site_hours[HISTORY_DAYS - days_ago, hour] = views
-    day_totals, site_rhythm = site_pattern(site_hours)
+    history = hourly.where(age > 0)
+    by_hour = history.groupBy(age, "hour_no").sum("page_views").collect()
+    newest, oldest = (extreme((row[0] for row in by_hour), default=1) for extreme in (min, max))
+    site_hours = np.zeros((oldest, 24))
+    for days_ago, hour, views in by_hour:
+        site_hours[oldest - days_ago, hour] = views
+    (day_totals, site_rhythm), trust = site_pattern(site_hours), pattern_weight(site_hours)
 
     grid = history.select(*PROVINCE).distinct().withColumn("hour_no", F.explode(F.lit(list(range(24)))))
-    province_views = F.sum("views").over(Window.partitionBy(*PROVINCE))
-    rhythm = (F.col("views") + RHYTHM_PRIOR_VIEWS * F.get(F.lit(site_rhythm), "hour_no")) / (
-        province_views + RHYTHM_PRIOR_VIEWS
-    )
+    faded = F.col("page_views") * F.pow(0.5, (age - newest) / HALF_LIFE_DAYS)
+    site_views = sum(views * 0.5 ** ((days_ago - newest) / HALF_LIFE_DAYS) for days_ago, _, views in by_hour)
+    province = Window.partitionBy(*PROVINCE)
+    province_views, flat = F.sum("views").over(province), F.sum("all_views").over(province) / site_hours.size
+    leaning = RHYTHM_PRIOR_VIEWS * F.get(F.lit(site_rhythm.tolist()), "hour_no")
+    share = (F.col("views") + leaning) / (province_views + RHYTHM_PRIOR_VIEWS) * province_views / (site_views or 1)
+    blend = trust * F.col("share") * F.col("day_total") + (1 - trust) * F.col("flat")
     forecasts = (
         grid.unionByName(history, allowMissingColumns=True)
         .groupBy(*PROVINCE, "hour_no")
-        .agg(F.zeroifnull(F.sum("views")).alias("views"))
-        .withColumn("share", rhythm * province_views / max(float(site_hours.sum()), 1.0))
-        .select("*", F.posexplode(F.lit(day_totals)).alias("day_no", "day_total"))
-        .withColumns(
-            {"event_date": F.date_add(F.lit(test_start), "day_no"), "forecast": F.col("share") * F.col("day_total")}
-        )
+        .agg(F.zeroifnull(F.sum(faded)).alias("views"), F.sum("page_views").alias("all_views"))
+        .withColumns({"share": share, "flat": flat})
+        .select("*", F.posexplode(F.lit(day_totals.tolist())).alias("day_no", "day_total"))
+        .withColumns({"event_date": F.date_add(F.lit(test_start), "day_no"), "forecast": blend})
     )
     keys = [*PROVINCE, "event_date", "hour_no"]
     actual = hourly.where(F.col("event_date").between(test_start, test_start + WEEK - timedelta(days=1)))
@@ -57,20 +61,39 @@ def traffic_forecast(events: DataFrame, test_start: date) -> DataFrame:
     )
 
 
-def site_pattern(site_hours: np.ndarray) -> tuple[list[float], list[float]]:
+def site_pattern(site_hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From views per day and hour, oldest day first: the next seven days' totals, and each hour's share of a day."""
     days = np.flatnonzero(site_hours.sum(axis=1))
     if not days.size:
-        return [0.0] * WEEK.days, [1 / 24] * 24
-    calm = np.minimum(site_hours[days], RUSH_FACTOR * np.median(site_hours[days], axis=0) + 10)
-    log_totals = np.log(calm.sum(axis=1))
+        return np.zeros(WEEK.days), np.full(24, 1 / 24)
+    totals = site_hours[days].sum(axis=1)
+    # A day with next to no traffic, such as one of an outage, says little about the level.
+    weights = 0.5 ** ((days[-1] - days) / HALF_LIFE_DAYS) * np.minimum(2 * totals / np.median(totals), 1)
+    middle, level = np.average(days, weights=weights), np.average(np.log(totals), weights=weights)
 
     def design(day_numbers: np.ndarray) -> np.ndarray:
-        return np.column_stack([(day_numbers - days.mean()) / WEEK.days, np.eye(WEEK.days)[day_numbers % WEEK.days]])
+        weeks = (np.minimum(day_numbers, days[-1] + TREND_REACH_DAYS) - middle) / WEEK.days
+        return np.column_stack([weeks, np.eye(WEEK.days)[day_numbers % WEEK.days]])
 
     # The ridge terms keep trend and weekday effects near zero while the history is too short to show them.
     known = design(days)
     ridge = np.diag([1.0] + [0.1] * WEEK.days)
-    effects = np.linalg.solve(known.T @ known + ridge, known.T @ (log_totals - log_totals.mean()))
-    totals = np.exp(log_totals.mean() + design(len(site_hours) + np.arange(WEEK.days)) @ effects)
-    return totals.tolist(), (calm.sum(axis=0) / calm.sum()).tolist()
+    effects = np.linalg.solve(weights * known.T @ known + ridge, weights * known.T @ (np.log(totals) - level))
+    # Averaging square roots keeps a single rush from bending the rhythm.
+    rhythm = (weights @ np.sqrt(site_hours[days])) ** 2
+    return np.exp(level + design(len(site_hours) + np.arange(WEEK.days)) @ effects), rhythm / rhythm.sum()
+
+
+def pattern_weight(site_hours: np.ndarray) -> float:
+    """How much of the forecast `site_pattern` should make up, beside the flat mean.
+
+    Each week of the history is forecast from the days before it, which shows the best weight for that week. These are
+    averaged by age, together with one week's worth of an even blend.
+    """
+    best, weights = [0.5], [1.0]
+    for start in range(len(site_hours) - WEEK.days, WEEK.days - 1, -WEEK.days):
+        earlier, week = site_hours[:start], site_hours[start : start + WEEK.days]
+        if week.any() and (lead := np.outer(*site_pattern(earlier)) - earlier.mean()).any():
+            best.append(np.clip((lead * (week - earlier.mean())).sum() / (lead**2).sum(), 0, 1))
+            weights.append(0.5 ** ((len(weights) - 1) * WEEK.days / HALF_LIFE_DAYS))
+    return float(np.average(best, weights=weights))

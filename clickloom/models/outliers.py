@@ -12,9 +12,10 @@ from clickloom.journeys.visits import viewed_page
 from clickloom.runtime import materialize
 from clickloom.schema import CART_ADD, SEARCH
 
-# The share of visitors nearest the centre that defines normal, and how often that set is chosen anew.
+# The share of visitors nearest the centre that defines normal.
 NORMAL_SHARE = 0.975
-REFITS = 2
+# That set is chosen anew until the determinant of its covariance shrinks by less than this share.
+TOLERANCE = 0.005
 # Added to every variance, so that a trait which hardly varies can't dominate the score.
 VARIANCE_FLOOR = 0.02
 
@@ -29,7 +30,9 @@ def unusual_visitor_scores(events: DataFrame, unusual_share: float = 0.005) -> D
     axes = {f"x{axis}": F.log1p(trait) for axis, trait in enumerate(traits.values())}
     points = materialize(_behaviour(events).withColumns(axes))
     centre, covariance = _moments(points, len(traits))
-    for _ in range(REFITS):
+    volume = np.inf
+    while np.linalg.det(covariance) < (1 - TOLERANCE) * volume:
+        volume = np.linalg.det(covariance)
         scored = points.withColumn("score", _distance(centre, covariance))
         normal = scored.where(F.col("score") <= _score_quantile(scored, NORMAL_SHARE))
         centre, covariance = _moments(normal, len(traits))

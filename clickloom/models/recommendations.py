@@ -1,51 +1,50 @@
-"""Item-to-item product recommendations (Linden, Smith and York, 2003)."""
+"""Product recommendations by matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008)."""
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.baskets import basket_counts, top_partners
 from clickloom.operators.lookup import Lookup
-from clickloom.operators.ordered import with_running
-from clickloom.operators.ranking import top_per_group
+from clickloom.operators.ranking import numbered, top_per_group
+from clickloom.operators.union import union_all
 from clickloom.products.affinity import visitor_baskets
 from clickloom.runtime import materialize
 
-# A product's neighbours are weighed as if it had this many further viewers, so that rarely seen products say little.
-PRIOR_VIEWERS = 10
+VIEWS_PER_BLOCK = 1_000_000
 
 
-def recommend_products(history: DataFrame, k: int = 10, neighbours: int = 15) -> DataFrame:
+def recommend_products(
+    history: DataFrame, k: int = 10, rank: int = 32, confidence: float = 10.0, regularization: float = 1.0
+) -> DataFrame:
     """The `k` best products for each visitor among those that others viewed and they didn't.
 
-    A product scores, for each product that the visitor viewed, the share of its viewers who viewed both. The most
-    popular unseen products fill up the list, so it is shorter than `k` only if the catalogue runs out.
+    Every viewed product shapes the factors, and no pairs are formed. Someone who has seen n products finds the best
+    new ones among their best n + `k`, so a list is shorter than `k` only if the catalogue runs out.
     """
     seen = visitor_baskets(history)
-    viewers = materialize(basket_counts(seen))
-    affinity = (F.col("shared") / (F.col("baskets") + PRIOR_VIEWERS)).cast("decimal(10, 9)").alias("score")
-    related = Lookup(top_partners(seen, neighbours).join(viewers, "item").select("item", "other", affinity))
-    suggested = related.join(seen, ["item"]).select("basket", F.col("other").alias("item"), "score")
-
-    # Someone who has seen n products finds k new ones among the n + k most popular.
-    chart = Lookup(_popularity_chart(viewers))
-    needed = F.sequence(F.lit(1), F.least(F.col("count") + k, F.lit(chart.row_count)))
-    popular = chart.join(seen.groupBy("basket").count().select("basket", F.explode(needed).alias("place")), ["place"])
-
-    candidates = (
-        suggested.unionByName(popular, allowMissingColumns=True)
-        .unionByName(seen.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy("basket", "item")
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.count("is_seen").alias("seen"))
-        .where(F.col("seen") == 0)
+    # Visitors are served in a few classes, each of which has seen at most its `reach`.
+    reach = F.pow(16, F.ceil(F.log(16.0, F.count("*") + 1))).cast("int").alias("reach")
+    users = Lookup(
+        numbered(seen.groupBy("basket").agg(reach, F.count("*").alias("views")), "basket", "user_no"),
+        reaches=F.collect_set("reach"),
+        views=F.sum("views"),
     )
-    best = top_per_group(candidates, ["basket"], [F.desc("score"), F.asc_nulls_last("place"), "item"], k)
-    return best.select(F.col("basket").alias("uid"), "rank_no", F.col("item").alias("product_id"))
-
-
-def _popularity_chart(viewers: DataFrame) -> DataFrame:
-    """Every item's `place` from 1 by viewers, ties going to the lower number."""
-    entries = viewers.withColumn("one", F.lit(1))
-    chart = with_running(entries, "place", F.sum, "one", keys=[], order=[-F.col("baskets"), "item"])
-    return chart.select("item", "place")
+    if not users.row_count:
+        return seen.select(F.col("basket").alias("uid"), F.lit(1).alias("rank_no"), F.col("item").alias("product_id"))
+    items = Lookup(numbered(seen.select("item").distinct(), "item", "item_no"))
+    views = materialize(items.join(users.join(seen, ["basket"]), ["item"]).select("user_no", "item_no"))
+
+    als = ALS(rank=rank, regParam=regularization, implicitPrefs=True, alpha=confidence, seed=0)
+    blocks = users.measured["views"] // VIEWS_PER_BLOCK + 2
+    als.setParams(userCol="user_no", itemCol="item_no", numUserBlocks=blocks, numItemBlocks=blocks)
+    model = als.fit(views.withColumn("rating", F.lit(1.0)))
+    lists = union_all(
+        model.recommendForUserSubset(users.table.where(F.col("reach") == most), min(most + k, items.row_count))
+        for most in users.measured["reaches"]
+    )
+    unseen = lists.select("user_no", F.inline("recommendations")).join(views, ["user_no", "item_no"], "left_anti")
+    best = materialize(top_per_group(unseen, ["user_no"], [F.desc("rating"), "item_no"], k))
+    named = items.join(best, ["item_no"]).join(users.table, "user_no")
+    return named.select(F.col("basket").alias("uid"), "rank_no", F.col("item").alias("product_id"))

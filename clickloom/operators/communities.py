@@ -2,43 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.graph import Graph, both_ways, coarsen
 from clickloom.operators.lookup import Lookup
-from clickloom.runtime import materialize, materialize_and_measure
+from clickloom.runtime import materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places. In each sweep this share of them may move.
-MOVING_PERCENT = 75
+MOVING_PERCENT = 70
 
 
-def louvain(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The `community` of every `node` of undirected edges (`source`, `target`, whole-number `weight`).
 
-    Nodes move to the neighbouring community that raises modularity most. Then each community becomes one node and
-    the same is done on that smaller graph, `levels` times in all. The outcome is the same in every run.
+    Nodes move to the neighbouring community that raises modularity most, until a sweep raises it by less than
+    `tolerance`. Then each community becomes one node and the same is done on that smaller graph, until a whole level
+    gains less than that. The outcome is the same in every run.
     """
-    return _communities(Graph(both_ways(edges)), levels, sweeps)
+    return _communities(Graph(both_ways(edges)), tolerance, count())
 
 
-def _communities(graph: Graph, levels: int, sweeps: int) -> DataFrame:
+def _communities(graph: Graph, tolerance: float, seeds: Iterator[int]) -> DataFrame:
     degrees = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes, measured = materialize_and_measure(degrees.withColumn("community", F.col("node")), total=F.sum("degree"))
-    for sweep in range(sweeps):
-        nodes = _sweep(
-            graph, materialize(nodes) if sweep else nodes, measured["total"] or 1, seed=levels * sweeps + sweep
-        )
+    tried = []
+    while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= tolerance:
+        moved, modularity = _sweep(graph, nodes, measured["total"] or 1, next(seeds))
+        tried.append((modularity, nodes))
+        nodes = moved
+    modularity, nodes = max(tried, key=lambda attempt: attempt[0])
+    if modularity - tried[0][0] < tolerance:
+        return nodes.select("node", "community")
     assignment = Lookup(nodes.select("node", F.col("community").alias("group")))
-    if levels == 1:
-        return assignment.table.toDF("node", "community")
     coarse = Graph(coarsen(graph.edges, assignment).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    merged = Lookup(_communities(coarse, levels - 1, sweeps))
+    merged = Lookup(_communities(coarse, tolerance, seeds))
     return merged.join(assignment.table, ["group"], rename={"node": "group"}).drop("group")
 
 
-def _sweep(graph: Graph, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    volumes = Lookup(nodes.groupBy("community").agg(F.sum("degree").alias("volume")))
+def _sweep(graph: Graph, nodes: DataFrame, total_weight: int, seed: int) -> tuple[DataFrame, float]:
+    """The nodes after one sweep, and their modularity before it, less the constant part that loops contribute."""
+    volume = F.col("volume")
+    volumes = Lookup(
+        nodes.groupBy("community").agg(F.sum("degree").alias("volume")), expected=F.sum((volume / total_weight) ** 2)
+    )
     placed = volumes.join(nodes, ["community"])
     offers = (
         graph.follow(placed)
@@ -46,16 +56,17 @@ def _sweep(graph: Graph, nodes: DataFrame, total_weight: int, seed: int) -> Data
         .select(F.col("target").alias("node"), "community", "volume", "weight")
     )
     options = (
-        offers.unionByName(placed.withColumn("weight", F.lit(0)).drop("degree"))
+        offers.unionByName(placed.select("node", "community", "volume", F.lit(0).alias("weight")))
         .groupBy("node", "community", "volume")
         .agg(F.sum("weight").alias("pull"))
-        .join(nodes.withColumnRenamed("community", "current"), "node")
+        .join(nodes.select("node", "degree", F.col("community").alias("current")), "node")
     )
     degree, is_current = F.col("degree"), F.col("community") == F.col("current")
-    gain = F.col("pull") - degree / total_weight * (F.col("volume") - F.when(is_current, degree).otherwise(0))
+    gain = F.col("pull") - degree / total_weight * (volume - F.when(is_current, degree).otherwise(0))
     may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
-    return (
-        options.where(may_move | is_current)
-        .groupBy("node", "degree")
-        .agg(F.max_by("community", F.struct(gain, is_current, "community")).alias("community"))
+    chosen = options.where(may_move | is_current).groupBy("node", "degree").agg(
+        F.max_by("community", F.struct(gain, is_current, "community")).alias("community"),
+        F.max(F.when(is_current, F.col("pull"))).alias("former_pull"),
     )
+    moved, measured = materialize_and_measure(chosen, inside=F.zeroifnull(F.sum("former_pull")))
+    return moved, round(measured["inside"] / total_weight - (volumes.measured["expected"] or 0), 9)

@@ -1,4 +1,4 @@
-"""Top-k selection."""
+"""Top-k selection and numbering."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.runtime import shuffle_partitions
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group in `order`, numbered from 1 as `rank_no`.
@@ -15,3 +17,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
+
+
+def numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Give rows with distinct keys repeatable, nearly dense whole numbers, by counting within interleaved lanes."""
+    lanes = shuffle_partitions(rows.sparkSession)
+    lane = F.pmod(F.hash(key), lanes)
+    return rows.withColumn(name, (F.row_number().over(Window.partitionBy(lane).orderBy(key)) - 1) * lanes + lane)

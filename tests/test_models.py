@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import HOUR_MS
+from clickloom.functions.calendar import DAY_MS, HOUR_MS
 from clickloom.models import attribution, forecast, outliers, propensity, queries, recommendations, segments
 from clickloom.models.training import last_week_start
 from clickloom.monitoring.load import hourly_page_views
@@ -63,13 +64,18 @@ def test_later_events_change_outcomes_but_no_prediction(spark, small_data, model
         assert (*new[:-1], pytest.approx(new[-1], abs=1e-6)) == old
 
 
-def test_the_forecast_beats_last_week_and_the_flat_mean(spark, large_data):
-    events = read_events(spark, large_data)
+@pytest.mark.parametrize(("gap_days", "stray_days"), [(0, 0), (56, 0), (0, 2)], ids=["given", "old", "stray"])
+def test_the_forecast_beats_last_week_and_the_flat_mean(spark, large_data, gap_days, stray_days):
+    events, day = read_events(spark, large_data), F.col("event_date")
+    start = last_week_start(events)
+    stray = events.limit(1).withColumn("shift", F.datediff(F.lit(start + timedelta(6 + stray_days)), day))
+    events = events.withColumn("shift", F.when(day < start, -gap_days).otherwise(0)).unionByName(stray)
+    later = F.col("access_time") + F.col("shift").cast("bigint") * DAY_MS
+    events = events.withColumns({"access_time": later, "event_date": F.date_add(day, "shift")})
     start, first = last_week_start(events), events.agg(F.min("event_date")).first()[0]
-    history = as_pandas(hourly_page_views(events.where(F.col("event_date") < start)))
-    hours = as_pandas(queries.traffic_forecast(spark, large_data)).set_index(
-        ["country", "province", "event_date", "hour_no"]
-    )
+    history = as_pandas(hourly_page_views(events.where(day < start)))
+    hours = as_pandas(forecast.traffic_forecast(events, start))
+    hours = hours.set_index(["country", "province", "event_date", "hour_no"])
     means = history.groupby(["country", "province"]).page_views.sum() / ((start - first).days * 24)
     shifted = history.assign(event_date=history.event_date + pd.Timedelta(days=7)).set_index(hours.index.names)
     assert len(hours) == 168 * len(means) and (hours.forecast >= 0).all()
@@ -162,6 +168,14 @@ def test_credit_goes_to_the_site_that_makes_the_difference_not_to_the_last_one(s
     assert persuasive.credit_share > 0.8
 
 
+def test_credits_add_up_to_all_cart_adds_with_an_earlier_touch_however_old(spark):
+    touches = [event(MONDAY + days * DAY_MS, referrer=f"https://day{days}.test/") for days in (0, 30, 500)]
+    adds = [event(MONDAY + days * DAY_MS, event_name="e_ad") for days in (-1, 40, 400)]
+    credits = attribution.multi_touch_attribution(events_frame(spark, touches + adds))
+    oldest, newer, too_late = (credit for _, credit in rows_of(credits, "touch_host", "credited_adds"))
+    assert too_late == 0 < oldest < newer and oldest + newer == pytest.approx(2)
+
+
 def test_products_that_are_viewed_together_share_a_community_far_more_than_by_chance(spark, large_data):
     products = queries.product_communities(spark, large_data)
     community = dict(rows_of(products, "product_id", "community_id"))

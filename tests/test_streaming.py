@@ -163,7 +163,7 @@ def test_jobs_that_share_a_warehouse_agree_on_ids_and_lose_no_fact(spark, awkwar
     for name in (*measures, "session_aggr_stat", "stats_user", "stats_device_location"):
         sql = f"SELECT count(*), sum({measures.get(name, 'session_count')}) FROM ({sql_definition(name)})"
         own = [(row.fact_count, row.amount) for row in facts if row.fact_table == name]
-        assert tuple(map(sum, zip(*own))) == duckdb_on(awkward_data).sql(sql).fetchone()
+        assert [tuple(map(sum, zip(*own)))] == duckdb_on(awkward_data).sql(sql).fetchall()
 
 
 def test_a_job_refuses_to_start_on_a_clock_behind_its_last_batch(spark, tmp_path, deliver):
