@@ -96,11 +96,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+def temporarily(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """`materialize` for the length of a `with` block, after which the folder that was made for the rows is removed."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "temporary")
-    rows.write.option("compression", "zstd").parquet(folder)
+    rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
