@@ -19,14 +19,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+def hash_rows(columns: Sequence[np.ndarray], seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each row of some whole-number columns."""
-    hashes = np.ones(len(columns[0]), np.uint64)
+    hashes = np.full(len(columns[0]), seed + 1, np.uint64)
+    shifted = np.empty_like(hashes)
     for column in columns:
-        hashes += column.astype(np.uint64, copy=False)
+        np.add(hashes, column, out=hashes, dtype=np.uint64, casting="unsafe")
         hashes *= GOLDEN_RATIO
-        hashes ^= hashes >> 32
-    return scramble(hashes)
+        hashes ^= np.right_shift(hashes, 32, out=shifted)
+    return hashes
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -67,6 +68,36 @@ def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     return keys
 
 
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """A copy of non-negative numbers in the smallest type that holds them, which is faster to gather from."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def sort_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The order of the rows of some non-negative columns.
+
+    Numpy sorts plain numbers several times faster than it finds their order. So the rows' bits are sorted from the
+    lowest up, as many at a time as fit in a number beside the row's position.
+    """
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    position_bits, keys, used = len(positions).bit_length(), [], 64
+    for column in reversed(columns):
+        done, bits = 0, max(1, int(column.max(initial=0)).bit_length())
+        while done < bits:
+            if used == 64:
+                keys, used = [*keys, np.zeros_like(positions)], position_bits
+            keys[-1] |= np.left_shift(column >> done, used, dtype=np.uint64, casting="unsafe")
+            done, used = done + 64 - used, min(64, used + bits - done)
+    order = None
+    for key in keys:
+        key = key if order is None else key.take(order)
+        key |= positions
+        key.sort()
+        key &= 2**position_bits - 1
+        order = key.view(np.int64) if order is None else order.take(key.view(np.int64))
+    return order
+
+
 def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, by ascending key, and for each position the number of its key."""
     order = np.argsort(keys)

@@ -80,10 +80,10 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every chunk."""
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, the same in every chunk."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return pd.util.hash_array(spellings, categorize=False)[self.codes]
+        return pd.util.hash_array(spellings, categorize=False)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of `width` words within a text starts, and how many such runs each text has."""

@@ -16,22 +16,32 @@ stay in place: a block of text sends them its distinct n-grams, and evaluates th
 
 from __future__ import annotations
 
-import hashlib
 import json
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, reduce_runs
-from clickloom.llm.ngram_packets import Dispatch, find, pack, packet_schema, read_ngrams, unpack
-from clickloom.llm.token_blocks import BLOCK_BYTES, block_ngrams, id_blocks, one_by_one, vocabulary_of, word_blocks
+from clickloom.llm.ngram_packets import (
+    Dispatch,
+    ShardTables,
+    at_shards,
+    find,
+    for_each_row,
+    look_up,
+    pack,
+    packet_schema,
+    read_ngrams,
+    unpack,
+    values_at,
+)
+from clickloom.llm.token_blocks import BLOCK_BYTES, VOCABULARY_SCHEMA, Block, vocabulary_of, with_word_ids, word_blocks
 from clickloom.operators.union import union_all
 from clickloom.runtime import configured, freeing_shuffles, materialize, scratch_folder, shuffle_partitions, temporarily
 from clickloom.storage.files import Folder
@@ -77,8 +87,7 @@ class KatzModel:
         self.unseen_words: int = settings["unseen_words"]
         self.order = len(settings["discounts"])
         self._settings = settings
-        self._tables = _Tables(spark, folder, settings["buckets"])
-        self._vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        self._tables = ShardTables(spark, folder, settings["buckets"])
 
     @classmethod
     def fit(
@@ -90,39 +99,31 @@ class KatzModel:
         unigrams give up is shared by `unseen_words` unknown words: just so many that none is likelier than a word seen
         once. Without any rows, there is one such word and it has probability 1.
         """
-        if order < 1 or max_discounted < 1:
-            raise ValueError("order and max_discounted must be at least 1")
-        spark = docs.sparkSession
-        folder = folder or scratch_folder(spark, "language-model")
-        unnamed = docs.select(F.col(text).alias("text"), F.lit(0).alias("doc_id"))
-        with _sparing(spark):
-            with temporarily(word_blocks(unnamed, "doc_id", "text")) as blocks:
-                vocabulary_of(blocks).write.parquet(f"{folder}/vocabulary")
-                vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-                words, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-                shards = max(math.ceil(tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
-                tables = _Tables(spark, folder, min(math.ceil(shards / 2), shuffle_partitions(spark), MAX_BUCKETS))
-                with temporarily(id_blocks(blocks, vocabulary)) as encoded:
-                    for size in range(1, order + 1):
-                        tables.write(f"counts_{size}", _count(encoded, size, shards, max_discounted))
-            frequencies = [_frequencies(tables.counts(size), max_discounted) for size in range(1, order + 1)]
-            discounts = [good_turing(of_order[:-1]) for of_order in frequencies]
-            for size in range(2, order + 1):
-                sums = _backoff_sums(tables.counts(size), tables.counts(size - 1), size, shards, discounts)
-                tables.write(f"backoffs_{size - 1}", sums)
-        freed = sum(n * taken for n, taken in zip(frequencies[0], [*discounts[0], discounts[0][-1]]))
-        unseen = max(1, math.ceil(freed / (UNIT - discounts[0][1])))
-        settings = {
-            "tokens": tokens,
-            "words": words,
-            "unseen_words": unseen,
-            "unseen_probability": freed / (UNIT * tokens * unseen) if tokens else 1.0,
-            "discounts": discounts,
-            "shards": shards,
-            "buckets": tables.buckets,
-        }
-        Folder(spark, folder).publish_text("model.json", json.dumps(settings))
-        return cls(spark, folder)
+        with _sparing(docs.sparkSession), temporarily(_blocks(_texts(docs, F.lit(0), text))) as blocks:
+            layout = _lay_out(blocks, folder)
+            with temporarily(_encode(blocks, layout)) as encoded:
+                return _learn(encoded, layout, order, max_discounted)
+
+    @classmethod
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        learn_from: Column,
+        folder: str | None = None,
+        order: int = 3,
+        max_discounted: int = 5,
+        doc_id: str = "doc_id",
+        text: str = "text",
+    ) -> tuple[KatzModel, DataFrame]:
+        """`fit` on the rows for which `learn_from` is true and `score` all rows, splitting each text only once."""
+        learns = learn_from.eqNullSafe(True)
+        parts = (_texts(docs.where(chosen), F.col(doc_id), text) for chosen in (learns, ~learns))
+        with _sparing(docs.sparkSession), ExitStack() as scratch:
+            with temporarily(_blocks(*parts)) as blocks:
+                layout = _lay_out(blocks.where("part = 0"), folder)
+                encoded = scratch.enter_context(temporarily(_encode(blocks, layout)))
+            model = _learn(encoded.where("part = 0"), layout, order, max_discounted)
+            return model, model._score(encoded, per_token=False)
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per_token: bool = False) -> DataFrame:
         """One row per input row: `doc_id`, `n_tokens`, `n_known` and `score`, the log10 probability of the whole text.
@@ -131,6 +132,11 @@ class KatzModel:
         `token_scores`. A null or empty text is just its end token. Ids are whole numbers and are only passed through,
         so they may be null or repeat. Other columns are ignored, and no rows give no rows.
         """
+        with _sparing(docs.sparkSession), temporarily(_blocks(_texts(docs, F.col(doc_id), text))) as blocks:
+            with temporarily(_encode(blocks, self._settings | {"folder": self.folder})) as encoded:
+                return self._score(encoded, per_token)
+
+    def _score(self, blocks: DataFrame, per_token: bool) -> DataFrame:
         schema = _SCORE_SCHEMA + (", token_scores array<double>" if per_token else "")
         settings, scored = self._settings, []
 
@@ -138,101 +144,101 @@ class KatzModel:
             scores = _evaluate(block, answers, settings)
             return scores if per_token else scores.drop_columns("token_scores")
 
-        with _sparing(docs.sparkSession), temporarily(word_blocks(docs, doc_id, text)) as blocks:
-            tokens = blocks.agg(F.sum("size")).first()[0] or 1
-            turns = min(math.ceil(tokens / TOKENS_PER_TURN), MAX_TURNS)
-            for turn in range(turns):
-                due = blocks.where(F.pmod(F.xxhash64("block"), turns) == turn)
-                with temporarily(id_blocks(due, self._vocabulary)) as encoded:
-                    answers = union_all(self._look_up(encoded, size) for size in range(1, self.order + 1))
-                    paired = encoded.groupBy("block").cogroup(answers.groupBy("asker"))
-                    scored.append(materialize(paired.applyInArrow(evaluate, schema)))
+        turns = min(_tokens(blocks) // TOKENS_PER_TURN + 1, MAX_TURNS)
+        for turn in range(turns):
+            due = blocks.where(F.pmod("block", F.lit(turns)) == turn).drop("counts")
+            answers = union_all(self._look_up(due, order) for order in range(1, self.order + 1))
+            paired = due.groupBy("block").cogroup(answers.groupBy("asker"))
+            scored.append(materialize(paired.applyInArrow(evaluate, schema)))
         return union_all(scored)
 
     def _look_up(self, blocks: DataFrame, order: int) -> DataFrame:
-        """For each block and shard, the stored values of the block's n-grams, in the order in which it asked."""
         shards, names = self._settings["shards"], _VALUES if order < self.order else _VALUES[:1]
+        table = self._tables.read(f"counts_{order}", _counts_schema(order)).drop("frequencies")
+        if order < self.order:
+            table = table.join(self._tables.read(f"backoffs_{order}", _BACKOFF_SCHEMA).hint("merge"), "shard")
+        answers = look_up(blocks, lambda block: Block(block).dispatch(order, shards), table, order, names)
+        return answers.withColumns({"order": F.lit(order)} | {name: F.lit(b"") for name in _VALUES[len(names) :]})
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in one_by_one(batches):
-                packets = Dispatch(block_ngrams(*_tokens(block), order)[1], shards).packets()
-                yield packets.append_column("asker", pa.repeat(block["block"][0], len(packets)))
 
-        def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-            places = find(read_ngrams(questions, order), read_ngrams(stored, order))
-            sizes = questions["size"].to_numpy()
-            values = {name: pack(np.append(unpack(stored[name]), 0)[places], sizes) for name in names}
-            return pa.table({"asker": questions["asker"], "shard": questions["shard"]} | values)
+@contextmanager
+def _sparing(spark: SparkSession) -> Iterator[None]:
+    """Blocks and packets are rows of megabytes, so Spark should hand Python few at a time and free their shuffles."""
+    with freeing_shuffles(spark), configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}):
+        yield
 
-        table = self._tables.counts(order)
-        if order < self.order:
-            table = table.join(self._tables.backoffs(order).hint("merge"), "shard")
-        questions = blocks.mapInArrow(ask, packet_schema(order) + ", asker long")
-        schema = ", ".join(["asker long", "shard int", *(f"{name} binary" for name in names)])
-        answers = questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, schema)
-        return answers.withColumns({"order": F.lit(order)} | {name: F.lit(b"") for name in _VALUES[len(names) :]})
 
+def _counts_schema(order: int) -> str:
+    return packet_schema(order, "count") + ", frequencies array<long>"
 
-class _Tables:
-    """A model's tables, with one packet per shard. Their buckets let Spark bring rows to them without moving them."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        self.buckets = buckets
-        self._spark, self._folder = spark, folder
-        self._prefix = f"katz_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+def _texts(docs: DataFrame, doc_id: Column, text: str) -> DataFrame:
+    return docs.select(doc_id.cast("long").alias("doc_id"), F.col(text).alias("text"))
 
-    def write(self, name: str, packets: DataFrame) -> None:
-        """Store packets, each task those of its own shards."""
-        writer = packets.write.format("parquet").option("compression", "zstd").bucketBy(self.buckets, "shard")
-        writer.option("path", Folder(self._spark, self._folder).uri_of(name)).saveAsTable(f"{self._prefix}_{name}")
 
-    def counts(self, order: int) -> DataFrame:
-        """The n-grams of an order with their counts, and per shard how many of them have each small count."""
-        return self._read(f"counts_{order}", _counts_schema(order))
+def _blocks(*parts: DataFrame) -> DataFrame:
+    """The blocks of each `part`. Store them before use: only that fixes their `block` numbers."""
+    blocks = union_all(word_blocks(texts).withColumn("part", F.lit(number)) for number, texts in enumerate(parts))
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
-    def backoffs(self, order: int) -> DataFrame:
-        """The two sums of each n-gram of `counts`, as a context."""
-        return self._read(f"backoffs_{order}", _BACKOFF_SCHEMA)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        table, layout = f"{self._prefix}_{name}", f"CLUSTERED BY (shard) INTO {self.buckets} BUCKETS"
-        statement = f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet {layout} LOCATION {{path}}"
-        self._spark.sql(statement, path=Folder(self._spark, self._folder).uri_of(name))
-        return self._spark.table(table)
+def _tokens(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("size")).first()[0] or 0
 
 
-@contextmanager
-def _sparing(spark: SparkSession) -> Iterator[None]:
-    """Blocks and packets are rows of megabytes, so Spark should hand Python few at a time and free their shuffles."""
-    with freeing_shuffles(spark), configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}):
-        yield
+def _lay_out(blocks: DataFrame, folder: str | None) -> dict:
+    """Decide where and in how many shards the model of some blocks is stored, and store its vocabulary."""
+    spark, tokens = blocks.sparkSession, _tokens(blocks)
+    folder = folder or scratch_folder(spark, "language-model")
+    if Folder(spark, folder).list():
+        raise FileExistsError(f"{folder} is not empty")
+    shards = max(math.ceil(tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
+    buckets = min(math.ceil(shards / 2), shuffle_partitions(spark), MAX_BUCKETS)
+    ShardTables(spark, folder, buckets).write("vocabulary", vocabulary_of(blocks, shards))
+    return {"folder": folder, "tokens": tokens, "shards": shards, "buckets": buckets}
 
 
-def _counts_schema(order: int) -> str:
-    return packet_schema(order, "count") + ", frequencies array<long>"
+def _encode(blocks: DataFrame, layout: dict) -> DataFrame:
+    tables = ShardTables(blocks.sparkSession, layout["folder"], layout["buckets"])
+    return with_word_ids(blocks, tables.read("vocabulary", VOCABULARY_SCHEMA), layout["shards"])
 
 
-def _tokens(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(block["tokens"]), pc.list_flatten(block["lengths"]).to_numpy()
+def _learn(blocks: DataFrame, layout: dict, order: int, max_discounted: int) -> KatzModel:
+    """Store the counts and backoff sums, and last the small file that makes the folder a model."""
+    if order < 1 or max_discounted < 1:
+        raise ValueError("order and max_discounted must be at least 1")
+    spark, tokens, shards = blocks.sparkSession, layout["tokens"], layout["shards"]
+    tables, orders = ShardTables(spark, layout["folder"], layout["buckets"]), range(1, order + 1)
+    counts = [tables.write(f"counts_{size}", _count(blocks, size, shards, max_discounted)) for size in orders]
+    frequencies = [_frequencies(table, max_discounted) for table in counts]
+    discounts = [good_turing(of_order[:-1]) for of_order in frequencies]
+    for size, shorter, longer in zip(orders, counts, counts[1:]):
+        tables.write(f"backoffs_{size}", _backoff_sums(longer, shorter, size + 1, shards, discounts))
+    freed = sum(n * taken for n, taken in zip(frequencies[0], [*discounts[0], discounts[0][-1]]))
+    unseen = max(1, math.ceil(freed / (UNIT - discounts[0][1])))
+    learned = {
+        "words": sum(frequencies[0]),
+        "unseen_words": unseen,
+        "unseen_probability": freed / (UNIT * tokens * unseen) if tokens else 1.0,
+        "discounts": discounts,
+    }
+    Folder(spark, layout["folder"]).publish_text("model.json", json.dumps(layout | learned))
+    return KatzModel(spark, layout["folder"])
 
 
 def _discounted(counts: np.ndarray, taken: Sequence[int]) -> np.ndarray:
-    return UNIT * counts - np.take(taken, counts, mode="clip")
+    return np.int64(UNIT) * counts - np.take(taken, counts, mode="clip")
 
 
 def _count(blocks: DataFrame, order: int, shards: int, max_discounted: int) -> DataFrame:
     """Count n-grams within each block, and add the blocks' counts up by shard."""
 
-    def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in one_by_one(batches):
-            yield Dispatch(block_ngrams(*_tokens(block), order)[1], shards).packets(count=1)
-
     def add_up(packets: pa.Table) -> pa.Table:
         merged = Dispatch(read_ngrams(packets, order), shards).packets(count=unpack(packets["count"]))
         frequencies = np.bincount(np.minimum(unpack(merged["count"]), max_discounted + 2))
         return pa.table(merged.append_column("frequencies", pa.array([frequencies])))
 
-    counted = blocks.mapInArrow(count_block, packet_schema(order, "count"))
+    counted = for_each_row(blocks, lambda block: Block(block).counted(order, shards), packet_schema(order, "count"))
     return counted.groupBy("shard").applyInArrow(add_up, _counts_schema(order))
 
 
@@ -245,14 +251,13 @@ def _frequencies(counts: DataFrame, max_discounted: int) -> list[int]:
 def _backoff_sums(longer: DataFrame, shorter: DataFrame, order: int, shards: int, discounts: list) -> DataFrame:
     """`freed` and `covered` for the shorter n-grams. Each longer one visits its suffix and then its context."""
 
-    def to_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packet in one_by_one(batches):
-            first, *suffix = read_ngrams(packet, order)
-            yield Dispatch([*suffix, first], shards, dealt_by=order - 1).packets(count=unpack(packet["count"]))
+    def to_suffixes(packet: pa.RecordBatch) -> pa.RecordBatch:
+        first, *suffix = read_ngrams(packet, order)
+        return Dispatch([*suffix, first], shards, dealt_by=order - 1).packets(count=unpack(packet["count"]))
 
     def to_contexts(visitors: pa.Table, stored: pa.Table) -> pa.Table:
         *suffix, first = read_ngrams(visitors, order)
-        suffix_counts = unpack(stored["count"])[find(suffix, read_ngrams(stored, order - 1))]
+        suffix_counts = values_at(stored["count"], find(suffix, read_ngrams(stored, order - 1)))
         freed = np.take(discounts[order - 1], unpack(visitors["count"]), mode="clip")
         covered = _discounted(suffix_counts, discounts[order - 2])
         return pa.table(Dispatch([first, *suffix[:-1]], shards).packets(freed=freed, covered=covered))
@@ -261,53 +266,45 @@ def _backoff_sums(longer: DataFrame, shorter: DataFrame, order: int, shards: int
         places, sizes = find(read_ngrams(parts, order - 1), read_ngrams(stored, order - 1)), stored["size"].to_numpy()
         sums = {name: np.zeros(sizes.sum(), np.int64) for name in _VALUES[1:]}
         for name, total in sums.items():
-            np.add.at(total, places, unpack(parts[name]))
+            np.add.at(total, places, unpack(parts[name]).astype(np.int64))
         return pa.table({"shard": stored["shard"]} | {name: pack(total, sizes) for name, total in sums.items()})
 
-    def at_shorter(packets: DataFrame, function, schema: str) -> DataFrame:
-        return packets.groupBy("shard").cogroup(shorter.groupBy("shard")).applyInArrow(function, schema)
-
-    visitors = longer.mapInArrow(to_suffixes, packet_schema(order, "count"))
-    parts = at_shorter(visitors, to_contexts, packet_schema(order - 1, *_VALUES[1:]))
-    return at_shorter(parts, add_up, _BACKOFF_SCHEMA)
+    visitors = for_each_row(longer, to_suffixes, packet_schema(order, "count"))
+    parts = at_shards(visitors, shorter, to_contexts, packet_schema(order - 1, *_VALUES[1:]))
+    return at_shards(parts, shorter, add_up, _BACKOFF_SCHEMA)
 
 
-def _evaluate(block: pa.Table, answers: pa.Table, settings: dict) -> pa.Table:
+def _evaluate(row: pa.Table, answers: pa.Table, settings: dict) -> pa.Table:
     """Run the recursion for every token of a block, and add up the scores of each text."""
-    tokens, lengths = _tokens(block)
-    per_text = partial(reduce_runs, np.add, lengths=lengths)
-
-    def stored(order: int) -> Iterator[np.ndarray]:
-        """Each value in turn of the n-gram that ends at each token; 0 if there is none or it was never seen."""
-        ends, ngrams = block_ngrams(tokens, lengths, order)
-        places = np.full(len(tokens), -1)
-        places[ends] = Dispatch(ngrams, settings["shards"]).places
-        replies = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
-        return (np.append(unpack(replies[name]), 0)[places] for name in _VALUES)
-
-    values = stored(1)
-    counts, totals = next(values), np.full(len(tokens), settings["tokens"])
-    known, baseline = per_text(counts > 0), per_text(np.log10((counts + 1) / (totals + settings["words"] + 1)))
-    chances = np.full(len(tokens), settings["unseen_probability"])
-    for order, taken in enumerate(settings["discounts"], 1):
-        if order > 1:
-            # A token's context is the n-gram of one order less that ends at the token before it.
-            lower_totals, totals = totals, np.roll(counts, 1)
-            freed, covered = (np.roll(value, 1) / UNIT for value in values)
-            after = np.flatnonzero(freed)
-            chances[after] *= freed[after] / totals[after] / (1 - covered[after] / lower_totals[after])
-            values = stored(order)
-            counts = next(values)
-        seen = np.flatnonzero(counts)
-        chances[seen] = _discounted(counts[seen], taken) / (UNIT * totals[seen])
-    scores = np.log10(chances)
+    block, discounts = Block(row), dict(enumerate(settings["discounts"], 1))
+    places = {order: block.places(order, settings["shards"]) for order in discounts}
+    replies = {order: answers.filter(pc.equal(answers["order"], order)).sort_by("shard") for order in discounts}
+    counts = {order: values_at(replies[order]["count"], places[order]) for order in discounts}
+    counts[0] = np.broadcast_to(settings["tokens"], len(counts[1]))
+
+    def chances(order: int, tokens: np.ndarray) -> np.ndarray:
+        """P(w | h) of the tokens at some positions. Their contexts are the shorter n-grams that end just before."""
+        seen, totals = counts[order][tokens], counts[order - 1][tokens - 1]
+        result = _discounted(seen, discounts[order]) / UNIT / np.maximum(totals, 1)
+        unseen = tokens[seen == 0]
+        lower = alphas(order - 1, unseen - 1) * chances(order - 1, unseen) if order > 1 else None
+        result[seen == 0] = settings["unseen_probability"] if lower is None else lower
+        return result
+
+    def alphas(order: int, ends: np.ndarray) -> np.ndarray:
+        """The backoff weights of the contexts that end at some positions; 1 for one that was never seen."""
+        freed, covered = (values_at(replies[order][name], places[order][ends]) / UNIT for name in _VALUES[1:])
+        totals, lower_totals = (np.maximum(counts[size][ends], 1) for size in (order, order - 1))
+        return np.where(freed > 0, freed / totals / (1 - covered / lower_totals), 1.0)
+
+    scores = np.log10(chances(len(discounts), np.arange(len(counts[1]))))
+    baseline = np.log10((counts[1] + 1.0) / (settings["tokens"] + settings["words"] + 1))
+    sums = {"n_known": counts[1] > 0, "unigram_score": baseline, "score": scores}
     return pa.table(
         {
-            "doc_id": pc.list_flatten(block["doc_ids"]),
-            "n_tokens": lengths.astype(np.int64),
-            "n_known": known,
-            "unigram_score": baseline,
-            "score": per_text(scores),
-            "token_scores": pa.ListArray.from_arrays(offsets_of(lengths), scores),
+            "doc_id": pc.list_flatten(row["doc_ids"]),
+            "n_tokens": block.lengths.astype(np.int64),
+            **{name: reduce_runs(np.add, values, block.lengths) for name, values in sums.items()},
+            "token_scores": pa.ListArray.from_arrays(offsets_of(block.lengths), scores),
         }
     )

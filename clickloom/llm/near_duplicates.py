@@ -99,7 +99,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
     # A short text is filled up with zeros to make one shingle.
     missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    hashes = np.insert(words.hashes(), np.repeat(np.cumsum(words.lengths), missing), 0)
+    hashes = np.insert(words.vocabulary_hashes()[words.codes], np.repeat(np.cumsum(words.lengths), missing), 0)
     counts = np.maximum(words.lengths + missing - width + 1, 0)
     starts, owners = ranges(offsets_of(words.lengths + missing)[:-1], counts), np.repeat(np.arange(len(texts)), counts)
     shingles = hash_rows([hashes[starts + step] for step in range(width)])

@@ -8,14 +8,24 @@ stored as the step from the one before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.llm.arrays import group_keys, hash_rows, offsets_of, opens_run, row_keys
+from clickloom.llm.arrays import hash_rows, narrow, offsets_of, opens_run, reduce_runs, sort_rows
+from clickloom.storage.files import Folder
 
 Ngrams = Sequence[np.ndarray]
+Packets = pa.Table | pa.RecordBatch
+
+_MAX_DIGITS = 9
+# The golden ratio's share of 2 ** 32, which mixes well as a multiplier.
+_MULTIPLIER = 0x9E3779B1
 
 
 def packet_schema(order: int, *values: str) -> str:
@@ -23,50 +33,58 @@ def packet_schema(order: int, *values: str) -> str:
     return ", ".join(["shard int", "size int", *(f"{name} binary" for name in [*_word_columns(order), *values])])
 
 
-def pack(numbers: np.ndarray, sizes: np.ndarray | Sequence[int]) -> pa.Array:
+def pack(numbers: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
     """Runs of non-negative numbers as binary values: seven bits to a byte, with the top bit set if more follow."""
-    greatest = int(numbers.max(initial=0))
-    width = max(1, -(-greatest.bit_length() // 7))
-    numbers = numbers.astype(np.min_scalar_type(greatest))
+    numbers, sizes = narrow(numbers), np.array([len(numbers)] if sizes is None else sizes)
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 7))
     digits, used = np.empty((len(numbers), width), np.uint8), np.empty((len(numbers), width), bool)
     more, lengths = np.ones(len(numbers), bool), np.zeros(len(numbers), np.uint8)
     for place in range(width):
         used[:, place] = more
-        lengths += more
+        lengths += more.view(np.uint8)
         more = numbers > 127
-        digits[:, place] = numbers.astype(np.uint8) & 127 | more.view(np.uint8) << 7
+        digits[:, place] = numbers.astype(np.uint8) | more.view(np.uint8) * 128
         numbers >>= 7
-    offsets = offsets_of(lengths)[offsets_of(sizes)].astype(np.int32)
+    offsets = offsets_of(reduce_runs(np.add, lengths, sizes)).astype(np.int32)
     data = digits.ravel().compress(used.ravel())
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The numbers of all values that `pack` made, one run after the other."""
-    digits = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
-    places = np.flatnonzero(np.roll(digits, 1) < 128)
-    numbers = (digits[places] & 127).astype(np.int64)
-    longer, place = np.flatnonzero(digits[places] > 127), 1
-    while len(longer):
-        following = digits[places[longer] + place]
-        numbers[longer] |= (following & 127).astype(np.int64) << 7 * place
-        longer, place = longer[following > 127], place + 1
+    """The numbers of all values that `pack` made, one run after the other; as 32-bit numbers if they are small."""
+    padded = np.frombuffer(b"".join([bytes(_MAX_DIGITS), *packed.to_pylist()]), np.uint8)
+    ends = np.flatnonzero(padded[_MAX_DIGITS:] < 128)
+    numbers, longer = padded[_MAX_DIGITS:].take(ends).astype(np.int32), np.ones(len(ends), np.uint8)
+    for back in range(1, _MAX_DIGITS):
+        digits = padded[_MAX_DIGITS - back :].take(ends)
+        longer &= digits >> 7
+        if not longer.any():
+            break
+        numbers = numbers.astype(np.int32 if back < 4 else np.int64, copy=False)
+        numbers <<= 7 * longer
+        numbers |= (digits & 127) * longer
     return numbers
 
 
-def read_ngrams(packets: pa.Table | pa.RecordBatch, order: int) -> Ngrams:
+def read_ngrams(packets: Packets, order: int) -> Ngrams:
     """The word columns of the n-grams in some packets."""
     steps, *others = (unpack(packets[name]) for name in _word_columns(order))
-    sizes, sums = packets["size"].to_numpy(), offsets_of(steps)
-    return [sums[1:] - np.repeat(sums[offsets_of(sizes)[:-1]], sizes), *others]
+    starts, steps = offsets_of(packets["size"].to_numpy())[:-1], steps.astype(np.int64)
+    steps[starts[1:]] -= np.add.reduceat(steps, starts)[:-1]
+    return [np.cumsum(steps, out=steps), *others]
 
 
 def find(wanted: Ngrams, stored: Ngrams) -> np.ndarray:
-    """The position of each wanted n-gram among sorted ones, or -1."""
-    keys = row_keys([np.concatenate(pair) for pair in zip(stored, wanted)])
-    stored_keys, wanted_keys = np.split(keys, [len(stored[0])])
-    places = np.searchsorted(stored_keys, wanted_keys)
-    return np.where(np.append(stored_keys, -1)[places] == wanted_keys, places, -1)
+    """The position of each wanted n-gram among the distinct ones of a shard, or -1. They are matched by hashes."""
+    for seed in count():
+        index = pd.Index(hash_rows(stored, seed))
+        if index.is_unique:
+            return index.get_indexer(hash_rows(wanted, seed))
+
+
+def values_at(packed: pa.ChunkedArray, places: np.ndarray) -> np.ndarray:
+    """The packed numbers at some positions; 0 at position -1."""
+    return np.append(unpack(packed), np.int32(0)).take(places)
 
 
 class Dispatch:
@@ -77,30 +95,92 @@ class Dispatch:
     """
 
     def __init__(self, ngrams: Ngrams, shards: int, dealt_by: int | None = None):
-        distinct, numbers = group_keys(row_keys(ngrams))
-        ngrams = [column[distinct] for column in ngrams]
-        targets = (hash_rows(ngrams[:dealt_by]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        by_shard = np.argsort(targets, kind="stable")
-        places = np.empty_like(by_shard)
-        places[by_shard] = np.arange(len(by_shard))
-        self.places = places[numbers]
-        self._ngrams = [column[by_shard] for column in ngrams]
-        self._targets = targets[by_shard]
+        # Once it has freed a block this large, the C allocator reuses the pages of smaller ones.
+        np.empty(31 * 2**20, np.uint8)
+        hashes = np.zeros(len(ngrams[0]), np.uint32)
+        for column in (*ngrams[:dealt_by], np.uint32(1)):
+            hashes += column.astype(np.uint32)
+            hashes *= _MULTIPLIER
+            hashes ^= hashes >> 16
+        targets, *columns = map(narrow, [hashes - hashes // shards * shards, *ngrams])
+        self._order = sort_rows([targets, *columns])
+        self._targets, self._ngrams = targets.take(self._order), [column.take(self._order) for column in columns]
+        self._opens = np.logical_or.reduce([opens_run(column) for column in self._ngrams])
+
+    def places(self) -> np.ndarray:
+        """The position in the packets of each input n-gram."""
+        places = np.empty(len(self._order), np.int32)
+        places[self._order] = np.cumsum(self._opens, dtype=np.int32) - 1
+        return places
 
     def packets(self, **values: np.ndarray | int) -> pa.RecordBatch:
         """A packet for each shard. Values are given per input n-gram, and those of equal n-grams are added up."""
-        starts = np.flatnonzero(opens_run(self._targets))
-        sizes = np.diff(starts, append=len(self._targets))
-        first, *others = self._ngrams
-        steps = np.diff(first, prepend=0)
+        runs = np.flatnonzero(self._opens)
+        targets, first, *others = (column.take(runs) for column in (self._targets, *self._ngrams))
+        starts = np.flatnonzero(opens_run(targets))
+        sizes, steps = np.diff(starts, append=len(targets)), first - np.roll(first, 1)
         steps[starts] = first[starts]
-        columns = dict(zip(_word_columns(len(self._ngrams)), [steps, *others]))
+        columns, bounds = dict(zip(_word_columns(1 + len(others)), [steps, *others])), np.append(runs, len(self._order))
         for name, value in values.items():
-            columns[name] = np.zeros(len(first), np.int64)
-            np.add.at(columns[name], self.places, value)
-        heads = {"shard": self._targets[starts].astype(np.int32), "size": sizes.astype(np.int32)}
+            totals = bounds * value if np.isscalar(value) else offsets_of(narrow(value).take(self._order)).take(bounds)
+            columns[name] = np.diff(totals)
+        heads = {"shard": targets[starts].astype(np.int32), "size": sizes.astype(np.int32)}
         return pa.record_batch(heads | {name: pack(column, sizes) for name, column in columns.items()})
 
 
+def for_each_row(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that a function makes of each block or packet."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+    return rows.mapInArrow(apply, schema)
+
+
+def at_shards(packets: DataFrame, table: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """The rows that a function makes of each shard's incoming packets and its stored one."""
+    return packets.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(function, schema)
+
+
+def look_up(
+    blocks: DataFrame, dispatch: Callable[[Packets], Dispatch], table: DataFrame, order: int, names: Sequence[str]
+) -> DataFrame:
+    """For each block, as `asker`, and each `shard`: the named values of the n-grams that it dispatches there, or 0."""
+
+    def ask(block: pa.RecordBatch) -> pa.RecordBatch:
+        packets = dispatch(block).packets()
+        return packets.append_column("asker", pa.repeat(block["block"][0], len(packets)))
+
+    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
+        places, sizes = find(read_ngrams(questions, order), read_ngrams(stored, order)), questions["size"].to_numpy()
+        values = {name: pack(values_at(stored[name], places), sizes) for name in names}
+        return pa.table({"asker": questions["asker"], "shard": questions["shard"]} | values)
+
+    schema = ", ".join(["asker long", "shard int", *(f"{name} binary" for name in names)])
+    return at_shards(for_each_row(blocks, ask, packet_schema(order) + ", asker long"), table, answer, schema)
+
+
+class ShardTables:
+    """Tables in `folder` with one packet per shard. Their buckets let Spark bring rows to them without moving them."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        self.buckets = buckets
+        self._spark, self._folder = spark, Folder(spark, folder)
+        self._prefix = f"ngrams_{hashlib.sha256(self._folder.uri_of('').encode()).hexdigest()[:16]}"
+
+    def write(self, name: str, packets: DataFrame) -> DataFrame:
+        """Store packets, each task those of its own shards, and return the table."""
+        writer = packets.write.format("parquet").option("compression", "zstd").bucketBy(self.buckets, "shard")
+        writer.option("path", self._folder.uri_of(name)).saveAsTable(f"{self._prefix}_{name}")
+        return self._spark.table(f"{self._prefix}_{name}")
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A table that this or an earlier session wrote."""
+        table, layout = f"{self._prefix}_{name}", f"CLUSTERED BY (shard) INTO {self.buckets} BUCKETS"
+        statement = f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet {layout} LOCATION {{path}}"
+        self._spark.sql(statement, path=self._folder.uri_of(name))
+        return self._spark.table(table)
+
+
 def _word_columns(order: int) -> list[str]:
     return [f"word{place + 1}" for place in range(order)]

@@ -1,12 +1,12 @@
 """Documents as blocks of token ids, from which a language model reads its n-grams.
 
-A block is one row for a few megabytes of text. It lists its distinct words once, so only those are counted and looked
-up in the vocabulary, and the most frequent word has no more rows there than there are blocks.
+A block is one row for a few megabytes of text. It lists its distinct words once, by a 63-bit hash, and its tokens as
+positions in that list. So only distinct words are counted and looked up in the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +14,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import ranges
+from clickloom.llm.arrays import offsets_of, ranges
 from clickloom.llm.batches import Words, chunks, valid_texts
 from clickloom.llm.frames import with_offsets
-from clickloom.llm.ngram_packets import Ngrams, pack, unpack
-from clickloom.runtime import materialize, shuffle_partitions
-
-BLOCK_BYTES = 6 * 2**20
-# No word is empty, so this one can end every text. It also stands before a text's first word.
-BOUNDARY = ""
-UNKNOWN_ID = 0
-
-
-def word_blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The lower-cased texts as blocks. Store them before use: only that fixes their `block` numbers."""
+from clickloom.llm.ngram_packets import (
+    Dispatch,
+    Packets,
+    at_shards,
+    for_each_row,
+    look_up,
+    pack,
+    packet_schema,
+    read_ngrams,
+    unpack,
+)
+from clickloom.runtime import materialize
+
+BLOCK_BYTES = 4 * 2**20
+VOCABULARY_SCHEMA = packet_schema(1, "id")
+# The hash of the token that ends every text, and that also stands before its first word.
+_BOUNDARY = 0
+_BLOCK_SCHEMA = "doc_ids array<long>, lengths array<int>, codes binary, counts binary, size long"
+
+
+def word_blocks(texts: DataFrame) -> DataFrame:
+    """Rows of `doc_id` and `text` as blocks of their lower-cased words."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -35,53 +46,87 @@ def word_blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             for part in chunks(pc.binary_length(batch["text"]), BLOCK_BYTES * 5 // 4):
                 words = Words.of(pc.ascii_lower(valid_texts(batch["text"][part])))
                 codes = np.insert(words.codes + 1, np.cumsum(words.lengths), 0)
-                lists = {
-                    "doc_ids": batch["doc_id"][part],
-                    "lengths": words.lengths + 1,
-                    "words": pa.concat_arrays([pa.array([BOUNDARY]), words.vocabulary]),
-                    "counts": np.bincount(codes),
-                }
-                row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-                yield pa.record_batch(row | {"codes": pack(codes, [len(codes)]), "size": [len(codes)]})
+                hashes = np.append(_BOUNDARY, (words.vocabulary_hashes() >> 1).view(np.int64))
+                per_text = (batch["doc_id"][part], words.lengths + 1)
+                lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in per_text)
+                columns = [*lists, pack(codes), pack(np.bincount(codes)), [len(codes)], pack(hashes)]
+                yield pa.record_batch(columns, ["doc_ids", "lengths", "codes", "counts", "size", "hashes"])
         # The worker's next tasks need numpy's memory, not Arrow's.
         pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    schema = "doc_ids array<long>, lengths array<int>, words array<string>, counts array<long>, codes binary, size long"
-    return texts.mapInArrow(split, schema).withColumn("block", F.monotonically_increasing_id())
+    return texts.select("doc_id", "text").mapInArrow(split, f"{_BLOCK_SCHEMA}, hashes binary")
+
+
+def vocabulary_of(blocks: DataFrame, shards: int) -> DataFrame:
+    """Packets of word hashes, each with an `id` from 1. Frequent words get small ids, which pack into few bytes."""
+
+    def send(block: pa.RecordBatch) -> pa.RecordBatch:
+        return Dispatch([unpack(block["hashes"])], shards).packets(count=unpack(block["counts"]))
+
+    def magnitudes(packet: Packets) -> np.ndarray:
+        return np.frexp(unpack(packet["count"]))[1].astype(np.uint8)
+
+    def add_up(packets: pa.Table) -> pa.Table:
+        merged = Dispatch(read_ngrams(packets, 1), shards).packets(count=unpack(packets["count"]))
+        return pa.table(merged.append_column("by_magnitude", pa.array([np.bincount(magnitudes(merged))])))
+
+    def number(shares: pa.Table, packet: pa.Table) -> pa.Table:
+        shares, order = shares.sort_by([("rarity", "descending")]), np.argsort(magnitudes(packet), kind="stable")
+        ids = np.empty_like(order)
+        ids[order] = ranges(shares["offset"].to_numpy() + 1, shares["words"].to_numpy())
+        return packet.select(["shard", "size", "word1"]).append_column("id", pack(ids))
+
+    schema = packet_schema(1, "count")
+    sent = for_each_row(blocks.select("hashes", "counts"), send, schema)
+    counted = materialize(sent.groupBy("shard").applyInArrow(add_up, f"{schema}, by_magnitude array<long>"))
+    classes = counted.select(F.col("shard").alias("shard"), F.posexplode("by_magnitude").alias("magnitude", "words"))
+    shares = with_offsets(classes.withColumn("rarity", -F.col("magnitude")), [], ["rarity"], "shard", F.col("words"))
+    return at_shards(shares, counted, number, VOCABULARY_SCHEMA)
+
+
+def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+    """Replace the hashes of stored blocks, which have a `block` number, by `ids`. Unknown words get 0."""
 
+    def dispatch(block: Packets) -> Dispatch:
+        return Dispatch([unpack(block["hashes"])], shards)
 
-def vocabulary_of(blocks: DataFrame) -> DataFrame:
-    """Every `word` with its `count` and an `id` from 1. Frequent words get small ids, which pack into few bytes."""
-    listed = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    counted = materialize(listed.groupBy("word").agg(F.sum("count").alias("count")))
-    part = F.pmod(F.xxhash64("word"), shuffle_partitions(blocks.sparkSession))
-    cells = {"rarity": -F.floor(F.log2("count")), "part": part}
-    ranked = with_offsets(counted.withColumns(cells), [], list(cells), "word", F.lit(1))
-    return ranked.select("word", "count", (F.col("offset") + 1).alias("id"))
+    def translate(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = unpack(answers.sort_by("shard")["id"]).take(dispatch(block).places())
+        return block.drop_columns("hashes").append_column("ids", pack(ids))
 
+    answers = look_up(blocks.select("block", "hashes"), dispatch, vocabulary, 1, ["id"])
+    schema = blocks.drop("hashes").withColumn("ids", F.lit(None).cast("binary")).schema
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(translate, schema)
 
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Word blocks with their `tokens` as ids of the vocabulary."""
 
-    def translate(block: pa.Table, known: pa.Table) -> pa.Table:
-        codes = unpack(block["codes"])
-        ids = np.full(codes.max() + 1, UNKNOWN_ID)
-        ids[known["code"].to_numpy()] = known["id"].to_numpy()
-        return block.drop_columns("codes").append_column("tokens", pack(ids[codes], [len(codes)]))
+class Block:
+    """A block with ids, inside a task. Its n-grams reach back no further than the boundary before their text."""
 
-    listed = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("code", "word"))
-    known = listed.join(vocabulary, "word").select("owner", "code", "id")
-    paired = blocks.select("block", "doc_ids", "lengths", "codes").groupBy("block").cogroup(known.groupBy("owner"))
-    return paired.applyInArrow(translate, "block long, doc_ids array<long>, lengths array<int>, tokens binary")
+    def __init__(self, row: Packets):
+        self.lengths = pc.list_flatten(row["lengths"]).to_numpy()
+        self._row, self._ids = row, unpack(row["ids"])
 
+    def dispatch(self, order: int, shards: int) -> Dispatch:
+        """The block's n-grams. For single words, those are just its distinct ones."""
+        if order == 1:
+            return Dispatch([self._ids], shards)
+        tokens, complete = self._ids.take(unpack(self._row["codes"])), self._complete(order)
+        return Dispatch([np.roll(tokens, back)[complete] for back in reversed(range(order))], shards)
 
-def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row as a batch of its own."""
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    def counted(self, order: int, shards: int) -> pa.RecordBatch:
+        """Packets of the block's n-grams with their `count`."""
+        return self.dispatch(order, shards).packets(count=unpack(self._row["counts"]) if order == 1 else 1)
 
+    def places(self, order: int, shards: int) -> np.ndarray:
+        """For each token, the position in the block's packets of the n-gram that ends with it; -1 if none does."""
+        places = self.dispatch(order, shards).places()
+        if order == 1:
+            return places.take(unpack(self._row["codes"]))
+        per_token = np.full(self.lengths.sum(), -1, np.int32)
+        per_token[self._complete(order)] = places
+        return per_token
 
-def block_ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, Ngrams]:
-    """The positions at which an n-gram ends, and those n-grams. They reach back to the boundary before their text."""
-    ends = np.flatnonzero(ranges(0, lengths) >= order - 2)
-    return ends, [tokens[ends - back] for back in reversed(range(order))]
+    def _complete(self, order: int) -> np.ndarray:
+        complete = np.ones(self.lengths.sum(), bool)
+        complete[ranges(offsets_of(self.lengths)[:-1], np.minimum(self.lengths, order - 2))] = False
+        return complete

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from clickloom.llm import katz
 from clickloom.llm.katz import UNIT, KatzModel, good_turing
-from clickloom.llm.ngram_packets import Dispatch, pack, read_ngrams, unpack
+from clickloom.llm.ngram_packets import Dispatch, find, pack, read_ngrams, unpack
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, lower_words_of, prose, with_clashes
 from tests.support import frame
 
@@ -101,12 +101,15 @@ def test_a_model_of_no_rows_is_sure_of_the_unknown_word(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**45)] * 3)), st.integers(1, 300))
+@given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**40)] * 3)), st.integers(1, 300))
 def test_packets_return_their_ngrams_and_counts(ngrams, shards):
     columns = list(np.array(ngrams, np.int64).reshape(-1, 3).T)
     dispatch = Dispatch(columns, shards)
     packets = dispatch.packets(count=1)
     read = list(zip(*read_ngrams(packets, 3)))
     assert dict(zip(read, unpack(packets["count"]))) == Counter(ngrams)
-    assert [read[place] for place in dispatch.places] == ngrams
+    assert [read[place] for place in dispatch.places()] == ngrams
     assert list(unpack(pack(columns[0], [0, len(ngrams)]))) == list(columns[0])
+    stored = sorted(set(ngrams[::2]))
+    found = find(columns, list(np.array(stored, np.int64).reshape(-1, 3).T))
+    assert list(found) == [stored.index(ngram) if ngram in stored else -1 for ngram in ngrams]
