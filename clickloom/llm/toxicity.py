@@ -13,26 +13,21 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import per_text, text_chunks
 from clickloom.llm.fingerprints import BottomK
 from clickloom.llm.frames import restore, set_aside
-from clickloom.llm.toxicity_features import Lexicon, Terms
+from clickloom.llm.toxicity_features import Lexicon
+from clickloom.llm.toxicity_lexicon import FOLDS, by_value, learn_lexicons
 from clickloom.runtime import freeing_shuffles, materialize, temporarily
 from clickloom.storage.files import Folder
 
-FOLDS = 5
-# A text vouches for a term with at most this many uses, and a term needs more than one text can give.
-MAX_USES_PER_TEXT = 3
-# Every term starts from this many uses at the overall rate, which keeps rare terms weak.
-PRIOR_USES = 3
-MIN_STRENGTH = 0.4
+KNOWN_WORD_STRENGTH = 0.9
 _CALIBRATION_FOLD = 0
 _ROWS_PER_TRAINING_TASK = 25_000
 
@@ -61,7 +56,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the whole texts of at most `max_rows` labelled documents, chosen by a hash of their ids.
 
-        The lexicon holds the `max_terms` strongest terms, and any `known_words` at full strength. Rows without an id or
+        The lexicon holds at most `max_terms` learned terms, and any `known_words` as strong ones. Rows without an id or
         a label of 0 or 1 are skipped, and of labels for one id the greatest counts. Copies and near copies mostly count
         once, so that the harmless words of a much-copied insult don't pass for insults.
         """
@@ -79,8 +74,8 @@ class ToxicityModel:
             classes = {toxic for _, toxic in sizes}
             if len(classes) < 2:
                 return cls({}, flat_score=float(max(classes, default=0)))
-            known = {f"{word.lower()} ": 1.0 for word in known_words}
-            *without_fold, lexicon = (learned | known for learned in _lexicons(sample, max_terms))
+            known = {f"{word.lower()} ": KNOWN_WORD_STRENGTH for word in known_words}
+            *without_fold, lexicon = (learned | known for learned in learn_lexicons(sample, max_terms))
             rows = _training_rows(sample, [Lexicon(terms) for terms in without_fold])
             tasks = sizes.total() // _ROWS_PER_TRAINING_TASK + 1
             rows = materialize(rows.repartition(tasks, "family").sortWithinPartitions("family", "label"))
@@ -131,48 +126,11 @@ def _voted(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).withColumn("vote", vector_to_array("probability")[1])
 
 
-def _by_value(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    return ((value, batch.filter(pc.equal(batch[column], value))) for value in batch[column].unique().to_pylist())
-
-
-def _lexicons(sample: DataFrame, max_terms: int) -> list[dict[str, float]]:
-    """The lexicon of the sample without each fold in turn, and last that of all of it.
-
-    A term's strength is how far its share of toxic uses lies on the way from that of all terms to 1.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in (group for batch in batches for group in _by_value(batch, "part")):
-            for texts in text_chunks(rows["text"]):
-                uses = Terms(texts).uses(MAX_USES_PER_TEXT)
-                yield from uses.append_column("part", pa.repeat(part, len(uses))).to_batches()
-
-    def uses(toxic_only: bool, without_fold: int):
-        counted = [part for part in range(2 * FOLDS) if part // 2 != without_fold and part % 2 >= toxic_only]
-        return F.sum(F.when(F.col("part").isin(counted), F.col("uses")).otherwise(0))
-
-    parts = sample.select((2 * F.col("fold") + F.col("label")).alias("part"), "text")
-    variants = range(FOLDS + 1)
-    sums = F.array(*(F.struct(uses(True, fold).alias("toxic"), uses(False, fold).alias("all")) for fold in variants))
-    terms = parts.mapInArrow(count, "term string, uses long, part long").groupBy("term").agg(sums.alias("sums"))
-    with temporarily(terms) as counted:
-        each = counted.select("term", F.posexplode("sums").alias("variant", "uses")).select("*", "uses.*")
-        overall = dict(each.groupBy("variant").agg(F.try_divide(F.sum("toxic"), F.sum("all"))).collect())
-        rate = F.get(F.lit([overall.get(variant) or 0.0 for variant in variants]), F.col("variant"))
-        share = (F.col("toxic") + PRIOR_USES * rate) / (F.col("all") + PRIOR_USES)
-        rated = each.withColumn("strength", F.try_divide(share - rate, 1 - rate))
-        strong = rated.where((F.col("toxic") > MAX_USES_PER_TEXT) & (F.col("strength") >= MIN_STRENGTH))
-        rank = F.row_number().over(Window.partitionBy("variant").orderBy(F.desc("strength"), "term"))
-        best = strong.withColumn("rank", rank).where(F.col("rank") <= max_terms)
-        found = best.select("variant", "term", "strength").collect()
-    return [{row.term: row.strength for row in found if row.variant == variant} for variant in variants]
-
-
 def _training_rows(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     """The sample with `features` instead of texts, each fold's from its own lexicon."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fold, rows in (group for batch in batches for group in _by_value(batch, "fold")):
+        for fold, rows in by_value(batches, "fold"):
             features = pa.concat_arrays([lexicons[fold].features(texts) for texts in text_chunks(rows["text"])])
             yield rows.drop_columns("text").append_column("features", features.cast(pa.list_(pa.float64())))
 

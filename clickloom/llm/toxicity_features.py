@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,14 @@ SECOND_PERSON = """
 # Signs that stand in for the letters below them.
 LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 # A word is also known by its beginnings of these lengths, so that a lexicon covers forms that it never saw.
-STEM_LENGTHS = (4, 5, 6)
-# A term's strength runs from 0 to 1. Each of these limits makes one lexicon, of the terms at least that strong.
-STRENGTHS = (0.5, 0.65, 0.8, 0.9, 0.97)
+STEM_LENGTHS = (4, 5, 6, 7)
+# A word's strength runs from 0 to 1. Each of these limits makes one lexicon, of the words at least that strong.
+STRENGTHS = (0.1, 0.25, 0.5)
 NEAR_WORDS = 5
 FEATURES = (
     *(f"{kind}_{round(100 * limit)}" for limit in STRENGTHS for kind in ("lexicon_hits", "lexicon_density")),
-    "strongest_term",
+    "lexicon_evidence",
+    "strongest_word",
     "second_person_rate",
     "second_person_proximity",
     "addressed_hits",
@@ -59,28 +60,30 @@ class Terms:
         self.plain = pc.replace_with_mask(bare, disguised, pa.array(undone, pa.string()))
 
     def forms(self) -> list[pa.Array]:
-        """The terms of each distinct word: the word with a space after it, and its beginnings, else null."""
+        """The terms of each distinct word: the word with a space after it, and its shorter beginnings, else null."""
         lengths = pc.utf8_length(self.plain)
         stems = (
-            pc.if_else(pc.greater_equal(lengths, size), pc.utf8_slice_codeunits(self.plain, 0, size), None)
+            pc.if_else(pc.greater(lengths, size), pc.utf8_slice_codeunits(self.plain, 0, size), None)
             for size in STEM_LENGTHS
         )
         return [pc.binary_join_element_wise(self.plain, "", " "), *stems]
 
-    def uses(self, max_per_text: int) -> pa.Table:
-        """Every `term` with its number of `uses`, of which one text contributes at most `max_per_text`."""
-        owners, tables = self.words.owners(), []
+    def uses(self, max_per_text: int) -> Iterator[tuple[np.ndarray, pa.DictionaryArray, np.ndarray]]:
+        """For each form in turn: the distinct pairs of text and term, and how often, up to a limit, each occurs."""
+        owners = self.words.owners()
         for form in self.forms():
-            encoded = form.dictionary_encode(null_encoding="encode")
-            terms = encoded.indices.to_numpy()[self.words.codes]
-            distinct, numbers = group_keys(row_keys([owners, terms]))
-            uses = np.bincount(terms[distinct], np.minimum(np.bincount(numbers), max_per_text), len(encoded.dictionary))
-            tables.append(pa.table({"term": encoded.dictionary, "uses": uses.astype(np.int64)}).drop_null())
-        return pa.concat_tables(tables)
+            encoded, has_form = form.dictionary_encode(), np.asarray(form.is_valid())[self.words.codes]
+            texts, terms = owners[has_form], encoded.indices.fill_null(0).to_numpy()[self.words.codes[has_form]]
+            distinct, numbers = group_keys(row_keys([texts, terms]))
+            used = pa.DictionaryArray.from_arrays(terms[distinct], encoded.dictionary)
+            yield texts[distinct], used, np.minimum(np.bincount(numbers), max_per_text)
 
 
 class Lexicon:
-    """Terms with their strengths. A term is a plain word followed by a space, or the beginning of such a word."""
+    """Terms, each with its strength: the chance, below 1, that one use of it makes a text toxic.
+
+    A term is a plain word followed by a space, or the beginning of a longer one. A word's terms act independently.
+    """
 
     def __init__(self, strengths: Mapping[str, float]):
         self._terms = pa.array(strengths.keys(), pa.string())
@@ -91,13 +94,15 @@ class Lexicon:
         terms = Terms(texts)
         words, vocabulary = terms.words, terms.words.vocabulary
         places = (pc.index_in(form, self._terms).fill_null(-1).to_numpy() for form in terms.forms())
-        strength = np.max([self._strengths[place] for place in places], axis=0)
+        evidence = sum(-np.log1p(-self._strengths)[place] for place in places)
+        strength = -np.expm1(-evidence)
         size, listed = np.maximum(words.lengths, 1), strength >= STRENGTHS[0]
         pronoun = np.asarray(pc.is_in(terms.plain, pa.array(SECOND_PERSON)))
         nearness = _nearness(words, listed, pronoun)
         hits = [words.total(strength >= limit) for limit in STRENGTHS]
         columns = [
             *(value for count in hits for value in (count, count / size)),
+            words.total(evidence),
             reduce_runs(np.maximum, strength[words.codes], words.lengths),
             words.total(pronoun) / size,
             reduce_runs(np.maximum, nearness, words.lengths),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pyarrow as pa
@@ -64,10 +65,11 @@ def test_two_labelled_rows_are_enough_to_fit(spark):
 
 def test_features_of_a_worked_example():
     texts = pa.array(["You are SUCH a bl0rk! ok, mild stuff", "blork", "you", ""])
-    rows = Lexicon({"blor": 0.95, "mild ": 0.6}).features(texts).to_pylist()
+    rows = Lexicon({"blor": 0.5, "blork ": 0.5, "mild ": 0.2, "mild": 0.9}).features(texts).to_pylist()
     worked, alone, _, empty = (dict(zip(FEATURES, row, strict=True)) for row in rows)
-    assert [worked[f"lexicon_hits_{limit}"] for limit in (50, 65, 90, 97)] == [2, 1, 1, 0]
-    assert (worked["lexicon_density_50"], worked["strongest_term"]) == (2 / 8, 0.95)
+    assert [worked[f"lexicon_hits_{limit}"] for limit in (10, 25, 50)] == [2, 1, 1]
+    strengths = [worked[name] for name in ("lexicon_density_10", "strongest_word", "lexicon_evidence")]
+    assert strengths == pytest.approx([2 / 8, 0.75, -math.log(0.25 * 0.8)])
     assert (worked["second_person_proximity"], worked["addressed_hits"], worked["obfuscated_hits"]) == (1 / 4, 1, 1)
     rates = [worked[f"{name}_rate"] for name in ("capitals", "exclamation", "punctuation", "obfuscation")]
     assert rates == [1 / 8, 1 / 8, 2 / 8, 1 / 8]
