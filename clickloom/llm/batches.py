@@ -19,6 +19,7 @@ from clickloom.llm.arrays import ranges, reduce_runs
 
 # A task works on about this much text at a time. A longer text is still taken whole.
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunks(sizes: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:

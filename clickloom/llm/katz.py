@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, reduce_runs
+from clickloom.llm.batches import BATCH_BYTES_SETTING
 from clickloom.llm.ngram_packets import (
     Dispatch,
     ShardTables,
@@ -42,6 +43,7 @@ from clickloom.llm.ngram_packets import (
     values_at,
 )
 from clickloom.llm.token_blocks import BLOCK_BYTES, VOCABULARY_SCHEMA, Block, vocabulary_of, with_word_ids, word_blocks
+from clickloom.operators.lookup import Lookup
 from clickloom.operators.union import union_all
 from clickloom.runtime import configured, freeing_shuffles, materialize, scratch_folder, shuffle_partitions, temporarily
 from clickloom.storage.files import Folder
@@ -49,10 +51,13 @@ from clickloom.storage.files import Folder
 # Discounted counts are kept in these parts of one occurrence.
 UNIT = 1000
 TOKENS_PER_SHARD = 500_000
+SHARDS_PER_BUCKET = 8
 MAX_BUCKETS = 100_000
-# A large corpus is scored in a few turns, each of which frees its shuffle files before the next begins.
+# A shard that may get more lookups than this is copied, and they are divided among the copies.
+LOOKUPS_PER_TASK = 3 * TOKENS_PER_SHARD
+# More tokens than this are evaluated in a few turns, each of which frees its shuffle files before the next begins.
 TOKENS_PER_TURN = 2**24
-MAX_TURNS = 3
+TURNS = 3
 _VALUES = ("count", "freed", "covered")
 _BACKOFF_SCHEMA = "shard int, freed binary, covered binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
@@ -121,7 +126,7 @@ class KatzModel:
         with _sparing(docs.sparkSession), ExitStack() as scratch:
             with temporarily(_blocks(*parts)) as blocks:
                 layout = _lay_out(blocks.where("part = 0"), folder)
-                encoded = scratch.enter_context(temporarily(_encode(blocks, layout)))
+                encoded = scratch.enter_context(temporarily(_encode(blocks, layout), "turn"))
             model = _learn(encoded.where("part = 0"), layout, order, max_discounted)
             return model, model._score(encoded, per_token=False)
 
@@ -133,7 +138,7 @@ class KatzModel:
         so they may be null or repeat. Other columns are ignored, and no rows give no rows.
         """
         with _sparing(docs.sparkSession), temporarily(_blocks(_texts(docs, F.col(doc_id), text))) as blocks:
-            with temporarily(_encode(blocks, self._settings | {"folder": self.folder})) as encoded:
+            with temporarily(_encode(blocks, self._settings | {"folder": self.folder}), "turn") as encoded:
                 return self._score(encoded, per_token)
 
     def _score(self, blocks: DataFrame, per_token: bool) -> DataFrame:
@@ -144,32 +149,36 @@ class KatzModel:
             scores = _evaluate(block, answers, settings)
             return scores if per_token else scores.drop_columns("token_scores")
 
-        turns = min(_tokens(blocks) // TOKENS_PER_TURN + 1, MAX_TURNS)
-        for turn in range(turns):
-            due = blocks.where(F.pmod("block", F.lit(turns)) == turn).drop("counts")
-            answers = union_all(self._look_up(due, order) for order in range(1, self.order + 1))
-            paired = due.groupBy("block").cogroup(answers.groupBy("asker"))
-            scored.append(materialize(paired.applyInArrow(evaluate, schema)))
+        tokens, orders = _tokens(blocks), range(self.order, 0, -1)
+        with ExitStack() as scratch:
+            asked = (self._look_up(blocks, order, _copies(tokens, settings)) for order in orders)
+            answers = union_all([scratch.enter_context(temporarily(rows, "turn")) for rows in asked])
+            for turns in [[turn] for turn in range(TURNS)] if tokens > TOKENS_PER_TURN else [range(TURNS)]:
+                due, own = (rows.where(F.col("turn").isin(*turns)) for rows in (blocks.drop("counts"), answers))
+                paired = due.groupBy("block").cogroup(own.groupBy("asker"))
+                scored.append(materialize(paired.applyInArrow(evaluate, schema)))
         return union_all(scored)
 
-    def _look_up(self, blocks: DataFrame, order: int) -> DataFrame:
+    def _look_up(self, blocks: DataFrame, order: int, copies: int) -> DataFrame:
         shards, names = self._settings["shards"], _VALUES if order < self.order else _VALUES[:1]
-        table = self._tables.read(f"counts_{order}", _counts_schema(order)).drop("frequencies")
+        table = self._tables.read(f"counts_{order}", _counts_schema(order)).drop("frequencies", "total")
         if order < self.order:
             table = table.join(self._tables.read(f"backoffs_{order}", _BACKOFF_SCHEMA).hint("merge"), "shard")
-        answers = look_up(blocks, lambda block: Block(block).dispatch(order, shards), table, order, names)
-        return answers.withColumns({"order": F.lit(order)} | {name: F.lit(b"") for name in _VALUES[len(names) :]})
+        needed = blocks.select("block", "lengths", "ids", *(["codes"] if order > 1 else []))
+        answers = look_up(needed, lambda block: Block(block).dispatch(order, shards), table, order, names, copies)
+        absent = dict.fromkeys(_VALUES[len(names) :], F.lit(b""))
+        return answers.withColumns({"order": F.lit(order), "turn": F.col("asker") % TURNS, **absent})
 
 
 @contextmanager
 def _sparing(spark: SparkSession) -> Iterator[None]:
     """Blocks and packets are rows of megabytes, so Spark should hand Python few at a time and free their shuffles."""
-    with freeing_shuffles(spark), configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}):
+    with freeing_shuffles(spark), configured(spark, {BATCH_BYTES_SETTING: str(BLOCK_BYTES)}):
         yield
 
 
 def _counts_schema(order: int) -> str:
-    return packet_schema(order, "count") + ", frequencies array<long>"
+    return packet_schema(order, "count") + ", frequencies array<long>, total long"
 
 
 def _texts(docs: DataFrame, doc_id: Column, text: str) -> DataFrame:
@@ -192,15 +201,23 @@ def _lay_out(blocks: DataFrame, folder: str | None) -> dict:
     folder = folder or scratch_folder(spark, "language-model")
     if Folder(spark, folder).list():
         raise FileExistsError(f"{folder} is not empty")
-    shards = max(math.ceil(tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
-    buckets = min(math.ceil(shards / 2), shuffle_partitions(spark), MAX_BUCKETS)
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(math.ceil(tokens / TOKENS_PER_SHARD), cores)
+    buckets = min(max(shards // SHARDS_PER_BUCKET, cores), shuffle_partitions(spark), MAX_BUCKETS)
     ShardTables(spark, folder, buckets).write("vocabulary", vocabulary_of(blocks, shards))
     return {"folder": folder, "tokens": tokens, "shards": shards, "buckets": buckets}
 
 
+def _copies(tokens: int, layout: dict) -> int:
+    """How many copies of each shard it takes to serve a corpus, which may be far larger than the model's own."""
+    return tokens // (layout["shards"] * LOOKUPS_PER_TASK) + 1
+
+
 def _encode(blocks: DataFrame, layout: dict) -> DataFrame:
+    """The blocks with the ids of the model's vocabulary, and the `turn` in which they are evaluated."""
     tables = ShardTables(blocks.sparkSession, layout["folder"], layout["buckets"])
-    return with_word_ids(blocks, tables.read("vocabulary", VOCABULARY_SCHEMA), layout["shards"])
+    vocabulary, copies = tables.read("vocabulary", VOCABULARY_SCHEMA), _copies(_tokens(blocks), layout)
+    return with_word_ids(blocks, vocabulary, layout["shards"], copies).withColumn("turn", F.col("block") % TURNS)
 
 
 def _learn(blocks: DataFrame, layout: dict, order: int, max_discounted: int) -> KatzModel:
@@ -235,10 +252,12 @@ def _count(blocks: DataFrame, order: int, shards: int, max_discounted: int) -> D
 
     def add_up(packets: pa.Table) -> pa.Table:
         merged = Dispatch(read_ngrams(packets, order), shards).packets(count=unpack(packets["count"]))
-        frequencies = np.bincount(np.minimum(unpack(merged["count"]), max_discounted + 2))
-        return pa.table(merged.append_column("frequencies", pa.array([frequencies])))
+        counts = unpack(merged["count"])
+        frequencies = pa.array([np.bincount(np.minimum(counts, max_discounted + 2))])
+        return pa.table(merged.append_column("frequencies", frequencies).append_column("total", [counts.sum()]))
 
-    counted = for_each_row(blocks, lambda block: Block(block).counted(order, shards), packet_schema(order, "count"))
+    needed = blocks.select("lengths", "ids", "counts" if order == 1 else "codes")
+    counted = for_each_row(needed, lambda block: Block(block).counted(order, shards), packet_schema(order, "count"))
     return counted.groupBy("shard").applyInArrow(add_up, _counts_schema(order))
 
 
@@ -270,7 +289,13 @@ def _backoff_sums(longer: DataFrame, shorter: DataFrame, order: int, shards: int
         return pa.table({"shard": stored["shard"]} | {name: pack(total, sizes) for name, total in sums.items()})
 
     visitors = for_each_row(longer, to_suffixes, packet_schema(order, "count"))
-    parts = at_shards(visitors, shorter, to_contexts, packet_schema(order - 1, *_VALUES[1:]))
+    # A shard has no more visitors than the total of its counts.
+    sizes = shorter.select("shard", F.ceil(F.col("total") / LOOKUPS_PER_TASK).alias("copies"))
+    crowded, sides, copies = Lookup(sizes.where(F.col("copies") > 1)), [visitors, shorter], None
+    if crowded.row_count:
+        sides = [crowded.join(side, ["shard"], "left").fillna({"copies": 1}) for side in sides]
+        copies = F.col("copies")
+    parts = at_shards(*sides, to_contexts, packet_schema(order - 1, *_VALUES[1:]), copies)
     return at_shards(parts, shorter, add_up, _BACKOFF_SCHEMA)
 
 

@@ -15,7 +15,8 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import hash_rows, narrow, offsets_of, opens_run, reduce_runs, sort_rows
 from clickloom.storage.files import Folder
@@ -137,13 +138,23 @@ def for_each_row(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Record
     return rows.mapInArrow(apply, schema)
 
 
-def at_shards(packets: DataFrame, table: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """The rows that a function makes of each shard's incoming packets and its stored one."""
-    return packets.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(function, schema)
+def at_shards(
+    packets: DataFrame, table: DataFrame, function: Callable, schema: str, copies: Column | None = None
+) -> DataFrame:
+    """The rows that a function makes of each shard's incoming packets and its stored one.
+
+    Where packets can be handled apart and may be too many for a task, they are divided among `copies` of the shard.
+    """
+    keys = ["shard"]
+    if copies is not None:
+        keys.append("copy")
+        packets = packets.withColumn("copy", F.pmod(F.xxhash64(*packets.columns), copies))
+        table = table.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    return packets.groupBy(keys).cogroup(table.groupBy(keys)).applyInArrow(function, schema)
 
 
 def look_up(
-    blocks: DataFrame, dispatch: Callable[[Packets], Dispatch], table: DataFrame, order: int, names: Sequence[str]
+    blocks: DataFrame, dispatch: Callable, table: DataFrame, order: int, names: Sequence[str], copies: int
 ) -> DataFrame:
     """For each block, as `asker`, and each `shard`: the named values of the n-grams that it dispatches there, or 0."""
 
@@ -157,7 +168,8 @@ def look_up(
         return pa.table({"asker": questions["asker"], "shard": questions["shard"]} | values)
 
     schema = ", ".join(["asker long", "shard int", *(f"{name} binary" for name in names)])
-    return at_shards(for_each_row(blocks, ask, packet_schema(order) + ", asker long"), table, answer, schema)
+    questions = for_each_row(blocks, ask, packet_schema(order) + ", asker long")
+    return at_shards(questions, table, answer, schema, F.lit(copies) if copies > 1 else None)
 
 
 class ShardTables:

@@ -21,8 +21,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     `base_score` is that under add-one unigrams. Only `held_out` rows show how well either model predicts.
     """
     docs, held_out = read_corpus_table(spark, data_dir), corpus.in_fold(2, 7)
-    model = KatzModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    model, scores = KatzModel.fit_and_score(docs, learn_from=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -84,7 +84,7 @@ def vocabulary_of(blocks: DataFrame, shards: int) -> DataFrame:
     return at_shards(shares, counted, number, VOCABULARY_SCHEMA)
 
 
-def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int, copies: int) -> DataFrame:
     """Replace the hashes of stored blocks, which have a `block` number, by `ids`. Unknown words get 0."""
 
     def dispatch(block: Packets) -> Dispatch:
@@ -94,7 +94,7 @@ def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> Data
         ids = unpack(answers.sort_by("shard")["id"]).take(dispatch(block).places())
         return block.drop_columns("hashes").append_column("ids", pack(ids))
 
-    answers = look_up(blocks.select("block", "hashes"), dispatch, vocabulary, 1, ["id"])
+    answers = look_up(blocks.select("block", "hashes"), dispatch, vocabulary, 1, ["id"], copies)
     schema = blocks.drop("hashes").withColumn("ids", F.lit(None).cast("binary")).schema
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(translate, schema)
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickloom.llm import katz
 from clickloom.llm.katz import UNIT, KatzModel, good_turing
@@ -79,6 +80,14 @@ def test_a_reopened_model_scores_every_token_as_the_recursion_does(spark, model,
         assert row.unigram_score == pytest.approx(sum(math.log10((n + 1) / (total + len(known) + 2)) for n in counts))
 
 
+def test_crowded_shards_are_copied_without_changing_a_score(spark, monkeypatch):
+    monkeypatch.setattr(katz, "LOOKUPS_PER_TASK", 200)
+    texts = [*TRAINING, prose(98, 500, 900)]
+    model, scored = KatzModel.fit_and_score(documents(spark, texts), F.col("doc_id") < len(TRAINING), order=4)
+    expected = plain_katz(TRAINING, 4, model.unseen_words)
+    assert [row.score for row in by_id(scored)] == pytest.approx([sum(expected(text)) for text in texts])
+
+
 def test_the_probabilities_after_any_context_sum_to_one(spark, model):
     vocabulary = ["unheard-of", "", *{word for text in TRAINING for word in lower_words_of(text)}]
     contexts = ["", "ke", "ke ke", "always the", "the same", "unheard-of ke", "ke unheard-of", "same always"]
