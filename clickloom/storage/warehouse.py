@@ -99,7 +99,7 @@ class Warehouse:
             ids = dict(zip(part.id_columns, part.id_columns)) if is_fact else {part.id_column: "id"}
             maxima = (F.zeroifnull(F.max(column)).alias(name) for name, column in ids.items())
             notes = {} if is_fact else {"highest_id": lambda: highest_id(part)}
-            self.table(part).append(tables[part].observe(highest[part], *maxima), rebalance=is_fact, **notes)
+            self.table(part).append(tables[part].observe(highest[part], *maxima), rebalance=False, **notes)
 
         for kind in (Fact, Dimension):
             concurrently(self.spark, copy, [part for part in tables if isinstance(part, kind)])

@@ -47,6 +47,8 @@ class LiveSessions(TimelyTopicJob):
 
     def still_open(self) -> DataFrame:
         """The sessions that later events may still extend, read from the query's saved state."""
+        if not Folder(self.spark, self.checkpoint("events")).list("commits"):
+            return self.finished().limit(0)
         state = self.spark.read.format("statestore").load(self.checkpoint("events"))
         uid, *measures = self.finished().columns
         # A state row ends with the running value of each aggregate, in their order.

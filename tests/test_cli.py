@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from clickloom.audience.places import PlaceHistory
 from clickloom.catalog import named_queries
 from clickloom.cli import main
+from clickloom.plans.export import DatabaseStar
 from clickloom.sources.database import Database
 from clickloom.sources.logs import restore_log_folders, restore_rule_file
 from clickloom.sources.tables import read_table
 from clickloom.storage import star
 from clickloom.storage.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import MONDAY, assert_same_rows, instant, log_line, rows_of, rule_line, write_tables
 
 
 def test_a_days_work_from_log_folders_to_the_database(spark, small_data, tmp_path, capsys):
@@ -41,6 +43,33 @@ def test_a_days_work_from_log_folders_to_the_database(spark, small_data, tmp_pat
     assert database.read(star.LOCATION_FLOW.name).count() == flow.count() > 0
 
 
+def test_a_nightly_run_feeds_the_place_history_and_the_pseudonymized_export(spark, tmp_path, capsys):
+    (tmp_path / "logs/2025/01/06").mkdir(parents=True)
+    (tmp_path / "logs/2025/01/06/a.log").write_text(log_line(MONDAY - 1))
+    (tmp_path / "rules").write_text(rule_line(10 << 24, 11 << 24))
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("nothing that is in use")
+    names = ("logs", "rules", "store", "warehouse", "state", "secret", "output")
+    logs, rules, store, warehouse, state, secret, output = (f"--{name}={tmp_path}/{name}" for name in names)
+
+    main(["nightly", "2025-01-06", "--zone=Asia/Shanghai", logs, rules, store, warehouse])
+    assert "|2025-01-06|" in capsys.readouterr().out
+    main(["load-places", store, state])
+    assert rows_of(PlaceHistory(spark, f"{tmp_path}/state").read()) == [("u1", 1, "C", "P", "X", MONDAY - 1, None, 1)]
+    main(["pseudonymize", "2025-01-05", store, secret, output])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output"), "network") == [("10.0.0.0",)]
+
+
+def test_live_totals_fill_an_empty_database_and_a_second_run_changes_nothing(spark, tmp_path):
+    write_tables(tmp_path, {"log_topic": [(n, 0, instant(MONDAY + n), log_line(MONDAY + n)) for n in range(2)]})
+    (tmp_path / "rules").write_text(rule_line(10 << 24, 11 << 24, "C|北|X"))
+    database, folders = Database.embedded(spark), [f"--{name}={tmp_path}/{name}" for name in ("rules", "state")]
+    for _ in range(2):
+        main(["live-flow", f"--replay={tmp_path}", f"--url={database.url}", *folders])
+        facts = rows_of(DatabaseStar(database).read(star.LOCATION_FLOW), "province", "city", "pv", "created")
+        assert facts == [(*place, 2, "2025-01-06") for place in (("all", "all"), ("北", "X"), ("北", "all"))]
+
+
 def test_words_are_counted_from_watched_folders(spark, tmp_path, capsys):
     (tmp_path / "feed/today").mkdir(parents=True)
     (tmp_path / "feed/today/lines.txt").write_text("to be or\nnot to be\n")
@@ -59,6 +88,12 @@ def test_an_invalid_day_is_refused(capsys):
     assert "not a valid yyyy-MM-dd day" in capsys.readouterr().err
 
 
+def test_an_unknown_time_zone_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["load-reports", "2025-01-12", "--zone=Mars/Olympus", "--store=unused", "--warehouse=unused"])
+    assert "Mars/Olympus" in capsys.readouterr().err
+
+
 def test_a_mistyped_store_is_refused_instead_of_clearing_the_day(spark, tmp_path):
     with pytest.raises(SystemExit, match="no event store"):
         main(["load-reports", "2025-01-12", f"--store={tmp_path}/typo", f"--warehouse={tmp_path}/warehouse"])

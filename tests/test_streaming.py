@@ -39,6 +39,7 @@ from tests.support import (
     rows_of,
     rule_line,
     stop_before_commit,
+    write_tables,
 )
 
 
@@ -166,6 +167,12 @@ def test_jobs_that_share_a_warehouse_agree_on_ids_and_lose_no_fact(spark, awkwar
         assert [tuple(map(sum, zip(*own)))] == duckdb_on(awkward_data).sql(sql).fetchall()
 
 
+@pytest.mark.parametrize("query", [queries.live_location_flow, queries.stream_sessions])
+def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
+    write_tables(tmp_path, {})
+    assert query(spark, str(tmp_path)).count() == 0
+
+
 def test_a_job_refuses_to_start_on_a_clock_behind_its_last_batch(spark, tmp_path, deliver):
     job = UniqueEvents(spark, f"{tmp_path}/job")
     job.events.append(job.events.read(), written_at=time.time() + 3600)
