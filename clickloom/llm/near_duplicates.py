@@ -14,13 +14,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import hash_rows, offsets_of, ranges, reduce_runs, scramble
 from clickloom.llm.batches import Words, per_text
 from clickloom.llm.frames import restore, set_aside
 from clickloom.llm.lsh_forest import Forest
+from clickloom.llm.set_links import confirmed, in_several_groups, links_between_groups, parities
 from clickloom.operators.graph import coarsen, connected_components
 from clickloom.operators.lookup import Lookup
 from clickloom.runtime import freeing_shuffles, materialize
@@ -64,13 +65,13 @@ def near_duplicate_components(
         ends = candidates.select(F.explode(F.array("source", "target")).alias("node"))
         involved = Lookup(ends.union(open_regions.select("node")).distinct())
         sets = materialize(_sets(involved.join(texts, ["node"], "left_semi").distinct(), shingle_words))
-        components = _components(_confirmed(candidates, sets, least), involved.table)
+        components = _components(confirmed(candidates, sets, least), involved.table)
 
-        divided = _in_several_groups(components.join(open_regions, ["node"]), "region")
+        divided = in_several_groups(components.join(open_regions, ["node"]), "region")
         unsettled = Lookup(divided.select("node", "group").distinct())
         groups = components.table
         if unsettled.row_count:
-            overlooked = _confirmed(_prefix_candidates(unsettled.join(sets, ["node"]), least), sets, least)
+            overlooked = links_between_groups(unsettled.join(sets, ["node"]), least)
             merged = Lookup(connected_components(coarsen(overlooked, components)))
             joined = merged.join(groups, ["group"], "left", rename={"node": "group"})
             groups = joined.select("node", F.coalesce("component", "group").alias("group"))
@@ -120,62 +121,14 @@ def _signed(texts: DataFrame, width: int, forest: Forest) -> DataFrame:
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     def shingle(chunk: pa.Array) -> dict:
         hashes, sizes = shingle_sets(chunk, width)
-        return {"shingles": pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))}
+        shingles = pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))
+        return {"shingles": shingles, "parities": parities(hashes, sizes)}
 
-    shingles = per_text("text", shingle, "shingles array<long>")["shingles"]
-    return texts.select("node", F.xxhash64("text").alias("variant"), shingles.alias("shingles"))
-
-
-def _similar(shared: Column, total_size: Column, least: Fraction) -> Column:
-    """Whether two sets whose sizes add up to `total_size` reach the threshold with `shared` elements in common."""
-    return shared.cast("long") * least.denominator >= (total_size - shared).cast("long") * least.numerator
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-    for end in ("source", "target"):
-        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set")), end)
-    shared = F.size(F.array_intersect("source_set", "target_set"))
-    return pairs.where(_similar(shared, F.size("source_set") + F.size("target_set"), least)).select("source", "target")
+    shingled = per_text("text", shingle, "shingles array<long>, parities array<long>").alias("set")
+    return texts.select("node", F.xxhash64("text").alias("variant"), shingled).select("node", "variant", "set.*")
 
 
 def _components(links: DataFrame, nodes: DataFrame) -> Lookup:
     """The `group` of every `node`, linked or not."""
     joined = nodes.join(connected_components(links), "node", "left")
     return Lookup(joined.select("node", F.coalesce("component", "node").alias("group")))
-
-
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in more than one `group`, with the number of rows of that key as `uses`."""
-    spread = rows.groupBy(key).agg(F.count("*").alias("uses"), (F.min("group") < F.max("group")).alias("several"))
-    return Lookup(spread.where("several").drop("several")).join(rows, [key])
-
-
-def _prefix_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Every pair of nodes in different groups that may reach the threshold (Xiao, Wang, Lin and Yu, 2008).
-
-    Only shingles that occur in several groups can be common to such a pair. With those ordered from rare to frequent,
-    a pair has no more in common than either set has left at their first common shingle: its `reach` there.
-    """
-    size, reach = F.col("size"), F.col("reach")
-    entries = sets.select("node", "variant", "group", F.size("shingles").alias("size"), F.explode("shingles"))
-    entries = entries.withColumnRenamed("col", "shingle")
-    shared = _in_several_groups(entries, "shingle")
-    from_the_end = Window.partitionBy("node", "variant").orderBy(F.desc("uses"), F.desc("shingle"))
-    ranked = shared.withColumn("reach", F.row_number().over(from_the_end))
-    kind = ["shingle", "group", "size", "reach"]
-    prefixes = materialize(ranked.where(_similar(reach, size + reach, least)).select("node", *kind))
-
-    # Nodes that are alike in all that the bound looks at are tried as one, so a huge group meets nobody pair by pair.
-    kinds = prefixes.select(*kind).distinct()
-    other = {name: f"other_{name}" for name in ["node", *kind[1:]]}
-    smaller = Lookup(kinds.where(_similar(reach, 2 * size, least)).withColumnsRenamed(other))
-    may_link = (
-        (F.col("group") != F.col("other_group"))
-        & (F.col("other_size") <= size)
-        & _similar(F.least("reach", "other_reach"), size + F.col("other_size"), least)
-    )
-    matches = smaller.join(kinds, ["shingle"], condition=may_link).join(prefixes, kind)
-    pairs = matches.join(prefixes.withColumnsRenamed(other), [other.get(name, name) for name in kind])
-    ends = ("node", "other_node")
-    return pairs.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
