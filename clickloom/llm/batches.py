@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from clickloom.llm.arrays import ranges, reduce_runs
 
 # A task works on about this much text at a time. A longer text is still taken whole.
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES = 11 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -47,7 +48,12 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]
 
 
 def per_text(text: Column | str, function: Callable[[pa.Array], Mapping], schema: str, limit=CHUNK_BYTES) -> Column:
-    """A struct of `schema` for every text, from a function that maps a chunk of texts to one array per field."""
+    """A struct of `schema` for every text, from a function that maps a chunk of texts to one array per field.
+
+    Unless the session has its own limit for the bytes in a batch, it is given one that suits long texts.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     kind = StructType.fromDDL(schema)
     fields = list(to_arrow_type(kind))
 
