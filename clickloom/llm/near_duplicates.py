@@ -88,11 +88,19 @@ def near_duplicate_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows with the least id of each group that `near_duplicate_components` finds, with all their columns."""
-    components = near_duplicate_components(docs, doc_id=doc_id, **options)
-    dropped = Lookup(components.where(~F.col("kept")).select("doc_id"))
-    return restore(dropped.join(set_aside(docs, doc_id=F.col(doc_id)), ["doc_id"], "left_anti"))
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The row with the least id of each group that `near_duplicate_components` finds, with all its columns.
+
+    Of rows that repeat both an id and a text, one stays. Rows without an id all stay.
+    """
+    components = near_duplicate_components(docs, doc_id=doc_id, text=text, **options)
+    verdicts = components.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    special = Lookup(verdicts.where(~F.col("kept") | (F.col("copies") > 1)), repeated=F.count_if("kept"))
+    rows = set_aside(docs, doc_id=F.col(doc_id), content=F.xxhash64(text))
+    single = restore(special.join(rows, ["doc_id"], "left_anti"))
+    if not special.measured["repeated"]:
+        return single
+    return single.union(restore(special.join(rows, ["doc_id"]).where("kept").dropDuplicates(["doc_id", "content"])))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

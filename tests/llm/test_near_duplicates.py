@@ -64,7 +64,7 @@ def test_null_ids_repeated_rows_and_clashing_names(spark):
     rows = [(None, text, None), (7, text, None), (7, text, None), (9, f"{text} more", "b"), (-3, None, "b")]
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "node", "size", "kept", "row")
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(None,), (-3,), (7,), (7,)]
+    assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(None,), (-3,), (7,)]
 
 
 def test_no_rows_give_no_rows(spark):
