@@ -47,7 +47,8 @@ class Folder:
         target = self._entry(new_name)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._entry(name), target):
-            raise FileExistsError(f"could not move {self.path_of(name)} to {self.path_of(new_name)}")
+            failure = FileExistsError if self._files.exists(target) else OSError
+            raise failure(f"could not move {self.path_of(name)} to {self.path_of(new_name)}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -71,6 +72,9 @@ class Folder:
         # On a local disk a rename would replace the winner's file, whereas a link fails.
         try:
             os.link(*(self._files.makeQualified(self._entry(entry)).toUri().getPath() for entry in (draft, name)))
+        except OSError:
+            # Either the name is taken, which the move reports too, or this disk has no links.
+            self.move(draft, name)
         finally:
             self._files.delete(self._entry(draft), False)
 
