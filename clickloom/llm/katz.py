@@ -126,9 +126,10 @@ class KatzModel:
         with _sparing(docs.sparkSession), ExitStack() as scratch:
             with temporarily(_blocks(*parts)) as blocks:
                 layout = _lay_out(blocks.where("part = 0"), folder)
-                encoded = scratch.enter_context(temporarily(_encode(blocks, layout), "turn"))
+                encoded = scratch.enter_context(temporarily(_encode(blocks, layout)))
             model = _learn(encoded.where("part = 0"), layout, order, max_discounted)
-            return model, model._score(encoded, per_token=False)
+            # All n-grams of a training text were seen, so it never backs off.
+            return model, model._score(encoded.withColumn("backs_off", F.col("part") > 0), per_token=False)
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per_token: bool = False) -> DataFrame:
         """One row per input row: `doc_id`, `n_tokens`, `n_known` and `score`, the log10 probability of the whole text.
@@ -138,8 +139,8 @@ class KatzModel:
         so they may be null or repeat. Other columns are ignored, and no rows give no rows.
         """
         with _sparing(docs.sparkSession), temporarily(_blocks(_texts(docs, F.col(doc_id), text))) as blocks:
-            with temporarily(_encode(blocks, self._settings | {"folder": self.folder}), "turn") as encoded:
-                return self._score(encoded, per_token)
+            with temporarily(_encode(blocks, self._settings | {"folder": self.folder})) as encoded:
+                return self._score(encoded.withColumn("backs_off", F.lit(True)), per_token)
 
     def _score(self, blocks: DataFrame, per_token: bool) -> DataFrame:
         schema = _SCORE_SCHEMA + (", token_scores array<double>" if per_token else "")
@@ -150,11 +151,12 @@ class KatzModel:
             return scores if per_token else scores.drop_columns("token_scores")
 
         tokens, orders = _tokens(blocks), range(self.order, 0, -1)
+        blocks = blocks.drop("counts").withColumn("turn", F.col("block") % TURNS)
         with ExitStack() as scratch:
             asked = (self._look_up(blocks, order, _copies(tokens, settings)) for order in orders)
             answers = union_all([scratch.enter_context(temporarily(rows, "turn")) for rows in asked])
             for turns in [[turn] for turn in range(TURNS)] if tokens > TOKENS_PER_TURN else [range(TURNS)]:
-                due, own = (rows.where(F.col("turn").isin(*turns)) for rows in (blocks.drop("counts"), answers))
+                due, own = (rows.where(F.col("turn").isin(*turns)) for rows in (blocks, answers))
                 paired = due.groupBy("block").cogroup(own.groupBy("asker"))
                 scored.append(materialize(paired.applyInArrow(evaluate, schema)))
         return union_all(scored)
@@ -164,7 +166,8 @@ class KatzModel:
         table = self._tables.read(f"counts_{order}", _counts_schema(order)).drop("frequencies", "total")
         if order < self.order:
             table = table.join(self._tables.read(f"backoffs_{order}", _BACKOFF_SCHEMA).hint("merge"), "shard")
-        needed = blocks.select("block", "lengths", "ids", *(["codes"] if order > 1 else []))
+        needs = F.when(F.col("backs_off"), len(names)).otherwise(1).alias("needs")
+        needed = blocks.select("block", needs, "lengths", "ids", *(["codes"] if order > 1 else []))
         answers = look_up(needed, lambda block: Block(block).dispatch(order, shards), table, order, names, copies)
         absent = dict.fromkeys(_VALUES[len(names) :], F.lit(b""))
         return answers.withColumns({"order": F.lit(order), "turn": F.col("asker") % TURNS, **absent})
@@ -214,10 +217,10 @@ def _copies(tokens: int, layout: dict) -> int:
 
 
 def _encode(blocks: DataFrame, layout: dict) -> DataFrame:
-    """The blocks with the ids of the model's vocabulary, and the `turn` in which they are evaluated."""
+    """The blocks with the ids of the model's vocabulary."""
     tables = ShardTables(blocks.sparkSession, layout["folder"], layout["buckets"])
     vocabulary, copies = tables.read("vocabulary", VOCABULARY_SCHEMA), _copies(_tokens(blocks), layout)
-    return with_word_ids(blocks, vocabulary, layout["shards"], copies).withColumn("turn", F.col("block") % TURNS)
+    return with_word_ids(blocks, vocabulary, layout["shards"], copies)
 
 
 def _learn(blocks: DataFrame, layout: dict, order: int, max_discounted: int) -> KatzModel:
@@ -300,7 +303,10 @@ def _backoff_sums(longer: DataFrame, shorter: DataFrame, order: int, shards: int
 
 
 def _evaluate(row: pa.Table, answers: pa.Table, settings: dict) -> pa.Table:
-    """Run the recursion for every token of a block, and add up the scores of each text."""
+    """Run the recursion for every token of a block, and add up the scores of each text.
+
+    Near the start of a text it descends without any weight, because no n-gram of the full order ends there.
+    """
     block, discounts = Block(row), dict(enumerate(settings["discounts"], 1))
     places = {order: block.places(order, settings["shards"]) for order in discounts}
     replies = {order: answers.filter(pc.equal(answers["order"], order)).sort_by("shard") for order in discounts}
@@ -312,8 +318,9 @@ def _evaluate(row: pa.Table, answers: pa.Table, settings: dict) -> pa.Table:
         seen, totals = counts[order][tokens], counts[order - 1][tokens - 1]
         result = _discounted(seen, discounts[order]) / UNIT / np.maximum(totals, 1)
         unseen = tokens[seen == 0]
-        lower = alphas(order - 1, unseen - 1) * chances(order - 1, unseen) if order > 1 else None
-        result[seen == 0] = settings["unseen_probability"] if lower is None else lower
+        result[seen == 0] = chances(order - 1, unseen) if order > 1 else settings["unseen_probability"]
+        if order > 1 and row["backs_off"][0].as_py():
+            result[seen == 0] *= alphas(order - 1, unseen - 1)
         return result
 
     def alphas(order: int, ends: np.ndarray) -> np.ndarray:

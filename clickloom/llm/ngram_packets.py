@@ -8,6 +8,7 @@ stored as the step from the one before.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count
@@ -96,8 +97,7 @@ class Dispatch:
     """
 
     def __init__(self, ngrams: Ngrams, shards: int, dealt_by: int | None = None):
-        # Once it has freed a block this large, the C allocator reuses the pages of smaller ones.
-        np.empty(31 * 2**20, np.uint8)
+        _settle_worker()
         hashes = np.zeros(len(ngrams[0]), np.uint32)
         for column in (*ngrams[:dealt_by], np.uint32(1)):
             hashes += column.astype(np.uint32)
@@ -156,19 +156,27 @@ def at_shards(
 def look_up(
     blocks: DataFrame, dispatch: Callable, table: DataFrame, order: int, names: Sequence[str], copies: int
 ) -> DataFrame:
-    """For each block, as `asker`, and each `shard`: the named values of the n-grams that it dispatches there, or 0."""
+    """For each block, as `asker`, and each `shard`: the named values of the n-grams that it dispatches there, or 0.
+
+    A block gets only as many of the values as it `needs`; the later ones are left empty.
+    """
 
     def ask(block: pa.RecordBatch) -> pa.RecordBatch:
         packets = dispatch(block).packets()
-        return packets.append_column("asker", pa.repeat(block["block"][0], len(packets)))
+        asker, needs = (pa.repeat(block[name][0], len(packets)) for name in ("block", "needs"))
+        return packets.append_column("asker", asker).append_column("needs", needs)
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         places, sizes = find(read_ngrams(questions, order), read_ngrams(stored, order)), questions["size"].to_numpy()
-        values = {name: pack(values_at(stored[name], places), sizes) for name in names}
-        return pa.table({"asker": questions["asker"], "shard": questions["shard"]} | values)
+        answers = questions.select(["asker", "shard"])
+        for number, name in enumerate(names):
+            wanted = questions["needs"].to_numpy() > number
+            values = values_at(stored[name], places if wanted.all() else places[np.repeat(wanted, sizes)])
+            answers = answers.append_column(name, pack(values, sizes * wanted))
+        return answers
 
     schema = ", ".join(["asker long", "shard int", *(f"{name} binary" for name in names)])
-    questions = for_each_row(blocks, ask, packet_schema(order) + ", asker long")
+    questions = for_each_row(blocks, ask, packet_schema(order) + ", asker long, needs int")
     return at_shards(questions, table, answer, schema, F.lit(copies) if copies > 1 else None)
 
 
@@ -194,5 +202,14 @@ class ShardTables:
         return self._spark.table(table)
 
 
+def _settle_worker() -> None:
+    """Spare the many short tasks of a worker process two fixed costs."""
+    if not gc.get_freeze_count():
+        # Spark collects garbage after every task, which would go through all imported modules each time.
+        gc.freeze()
+        # Once it has freed a block this large, the C allocator reuses the pages of smaller ones.
+        np.empty(31 * 2**20, np.uint8)
+
+
 def _word_columns(order: int) -> list[str]:
     return [f"word{place + 1}" for place in range(order)]

@@ -94,7 +94,8 @@ def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, shards: int, copies:
         ids = unpack(answers.sort_by("shard")["id"]).take(dispatch(block).places())
         return block.drop_columns("hashes").append_column("ids", pack(ids))
 
-    answers = look_up(blocks.select("block", "hashes"), dispatch, vocabulary, 1, ["id"], copies)
+    askers = blocks.select("block", "hashes", F.lit(1).alias("needs"))
+    answers = look_up(askers, dispatch, vocabulary, 1, ["id"], copies)
     schema = blocks.drop("hashes").withColumn("ids", F.lit(None).cast("binary")).schema
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(translate, schema)
 
