@@ -16,6 +16,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ Packets = pa.Table | pa.RecordBatch
 _MAX_DIGITS = 9
 # The golden ratio's share of 2 ** 32, which mixes well as a multiplier.
 _MULTIPLIER = 0x9E3779B1
+_is_settled = False
 
 
 def packet_schema(order: int, *values: str) -> str:
@@ -203,7 +205,12 @@ class ShardTables:
 
 
 def _settle_worker() -> None:
-    """Spare the many short tasks of a worker process two fixed costs."""
+    """Spare the many short tasks of a worker process two fixed costs. Other processes are left as they are."""
+    global _is_settled
+    if _is_settled or TaskContext.get() is None:
+        return
+    # Counting the frozen objects visits them all, so it is done only once per task.
+    _is_settled = True
     if not gc.get_freeze_count():
         # Spark collects garbage after every task, which would go through all imported modules each time.
         gc.freeze()
