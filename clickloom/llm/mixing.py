@@ -67,9 +67,12 @@ class Mix:
             raise ValueError("give weights and a volume of 0 or more, and epochs, blocks and shards of 1 or more")
         self._block_words, self._shard_blocks, self._seed, self._text = block_words, shard_blocks, F.lit(seed), text
         document = null_safe_key(doc_id, F.xxhash64(source, F.isnull(source), text))
-        self._rows = set_aside(docs, document=document, origin=null_safe_key(source), text=F.col(text))
-        size = F.size(words(F.col("text"))).cast("long")
-        sized = materialize(self._rows.select("document", "origin", size.alias("size")).distinct())
+        size = F.size(words(F.col(text))).cast("long")
+        sized = docs.select(document, null_safe_key(source), size).toDF("document", "origin", "size")
+        sized = materialize(sized.distinct())
+        # With the very type of the stored key, dropping copies and joining share one shuffle of the texts.
+        keyed = set_aside(docs, document=document.cast(sized.schema["document"].dataType))
+        self._rows = keyed.dropDuplicates(["document"]).withColumn("text", F.col("row")[text])
         totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         self._sources = Lookup(self._quotas(_targets(totals, weights, volume, max_epochs)))
 
@@ -92,7 +95,7 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """The training sequences: `shard`, `slot` within it, `source`, `epoch`, `block`, `doc_ids` and `tokens`."""
-        texts = self._rows.select("document", "text").dropDuplicates(["document"]).join(self._placed, "document")
+        texts = self._rows.select("document", "text").join(self._placed, "document")
         with_words = F.transform(
             self._pieces(), lambda piece: piece.withField("tokens", F.slice("words", piece.first + 1, piece.length))
         )
@@ -113,7 +116,7 @@ class Mix:
         stretches = F.sort_array(F.collect_list(F.struct("first", "length")))
         readings = self._taken_pieces().groupBy("document", "size", "epoch").agg(stretches.alias("stretches"))
         taken = F.aggregate("stretches", F.lit(0), lambda total, stretch: total + stretch.length)
-        rows = self._rows.dropDuplicates(["document"]).join(readings, "document")
+        rows = self._rows.join(readings, "document")
         spaced = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
         cut = rows.withColumn("words", F.when(taken < F.col("size"), spaced))
         parts = F.transform("stretches", lambda stretch: F.slice("words", stretch.first + 1, stretch.length))
