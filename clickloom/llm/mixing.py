@@ -180,7 +180,16 @@ class Mix:
 
     def _taken_pieces(self) -> DataFrame:
         pieces = self._placed.select("document", "number", "size", F.inline(self._pieces()))
-        return pieces.join(self._draws(), ["number", "block"])
+        return pieces.join(_never_broadcast(self._draws()), ["number", "block"])
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with `rows` shuffle both of its sides.
+
+    The planner takes draws and pieces to be as small as the counts and documents that they are exploded from, and
+    would collect a row for every block of the corpus to broadcast them.
+    """
+    return rows.hint("merge")
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from statistics import mean, variance
 
@@ -76,3 +77,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert rows_of(usage, "doc_id", "size", "source_size", "taken") == [(None, 3, 6, 3), (1, 1, 6, 1), (1, 2, 6, 2)]
     assert mix_of(documents(spark, [])).usage().count() == 0
     assert rows_of(mix_of(documents(spark, [None])).usage()) == [(0, 0, 0, 0.0, 0, "web")]
+
+
+def block_joins(result) -> set[str]:
+    """The kinds of join by which a result met its blocks when it ran."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"(\w+Join)\S* \[number#\d+, block#", plan))
+
+
+def test_mixed_documents_broadcast_no_row_per_block(mix):
+    assert block_joins(mix.documents()) == {"SortMergeJoin"}
