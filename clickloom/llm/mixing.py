@@ -104,7 +104,7 @@ class Mix:
         in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
         packed = pieces.groupBy("number", "block").agg(in_order.alias("parts"))
         slot = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64(self._seed, "number", "draw"))) - 1
-        filled = self._draws().withColumn("slot", slot).join(packed, ["number", "block"])
+        filled = self._draws().withColumn("slot", slot).join(_never_broadcast(packed), ["number", "block"])
         content = [F.col("parts.doc_id").alias("doc_ids"), F.flatten("parts.tokens").alias("tokens")]
         return filled.select("shard", "slot", F.col("origin.part0").alias("source"), "epoch", "block", *content)
 

@@ -88,3 +88,7 @@ def block_joins(result) -> set[str]:
 
 def test_mixed_documents_broadcast_no_row_per_block(mix):
     assert block_joins(mix.documents()) == {"SortMergeJoin"}
+
+
+def test_usage_and_sequences_broadcast_no_row_per_block(mix):
+    assert block_joins(mix.usage()) == block_joins(mix.blocks()) == {"SortMergeJoin"}
