@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import chain, product
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import is_event, is_page_view, member_label, or_unknown
 from clickloom.schema import ALL, LAUNCH
 
+# One task counts the members of about this many events, where an event counts once for each cell that it belongs to.
+CELL_EVENTS_PER_TASK = 500_000
+
 
 class Cells:
     """The cells of a report: key columns that are always present, and hierarchies that roll up to 'all'.
@@ -60,25 +64,36 @@ class Cells:
 
 def audience(events: DataFrame, cells: Cells) -> DataFrame:
     """Exact `visitors`, `sessions`, `bounces`, `launches` and `page_views` per cell."""
-    return audience_totals(audience_members(events, cells.keys, spread_by=cells.fixed), cells)
+    tasks = audience_tasks(events, len(cells.levels))
+    return audience_totals(audience_members(events, cells.keys, spread_by=cells.fixed, tasks=tasks), cells)
+
+
+def audience_tasks(events: DataFrame, cells_per_event: int) -> int | None:
+    """How many tasks should count the members of `events`; None if they are so few that Spark may choose.
+
+    Spark sizes tasks by the shuffled bytes, but a task holds its members once for every cell that they belong to.
+    """
+    tasks = math.ceil(events.count() * cells_per_event / CELL_EVENTS_PER_TASK)
+    return max(tasks, events.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
 def audience_members(
-    events: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), **counts: Column
+    events: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), tasks: int | None = None, **counts: Column
 ) -> DataFrame:
     """One row per keys and visitor and one per keys and session, partitioned by that `member` and `spread_by`.
 
     Rows hold numbers of `events`, `launches` and `page_views`; `counts` can put other aggregates in their place.
     A busy member is reduced on the map side, and keeps at most one row per combination of keys.
+    `tasks` is the number of partitions, as `audience_tasks` gives it.
     """
     usual = {"events": F.count("*"), "launches": F.count_if(is_event(LAUNCH)), "page_views": F.count_if(is_page_view())}
-    return (
+    members = (
         events.withColumn("sid", or_unknown("sid"))
         .groupingSets([[*keys, "uid"], [*keys, "sid"]], *keys, "uid", "sid")
         .agg(*(count.alias(name) for name, count in (usual | counts).items()))
         .select(*keys, F.col("sid").isNotNull().alias("is_session"), F.coalesce("uid", "sid").alias("member"), *usual)
-        .repartition("member", *spread_by)
     )
+    return members.repartition(tasks, "member", *spread_by) if tasks else members.repartition("member", *spread_by)
 
 
 def audience_totals(members: DataFrame, cells: Cells) -> DataFrame:
