@@ -11,7 +11,7 @@ from clickloom.days import days_of
 from clickloom.functions.calendar import DAY_MS, time_slice, utc_date
 from clickloom.functions.events import in_time_order, is_page_view
 from clickloom.functions.numbers import floor_div
-from clickloom.operators.rollup import audience_members, audience_totals
+from clickloom.operators.rollup import audience_members, audience_tasks, audience_totals
 from clickloom.operators.sessions import SESSION_TIMEOUT_MS, merge_spans, number_sessions
 from clickloom.reports.sessions import BY_PLATFORM
 from clickloom.runtime import materialize
@@ -97,8 +97,9 @@ def repaired_user_stats(events: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS)
     numbered = number_sessions(spans, timeout_ms).withColumns(
         {"sid": F.concat_ws("@", "uid", "session_no"), "is_first": holds_first_event}
     )
+    tasks = audience_tasks(events, len(BY_PLATFORM.levels))
     members = audience_members(
-        numbered, BY_PLATFORM.keys, launches=F.count_if("is_first"), page_views=F.sum("page_views")
+        numbered, BY_PLATFORM.keys, tasks=tasks, launches=F.count_if("is_first"), page_views=F.sum("page_views")
     )
     return audience_totals(members, BY_PLATFORM).select(
         *BY_PLATFORM.keys,

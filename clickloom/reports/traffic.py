@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import utc_hour, week_start
 from clickloom.functions.numbers import floor_div
-from clickloom.operators.rollup import Cells, audience, audience_members, audience_totals
+from clickloom.operators.rollup import Cells, audience, audience_members, audience_tasks, audience_totals
 from clickloom.reports.sessions import BY_PLATFORM
 
 BY_PLACE = Cells(["event_date", "country"], ["province", "city"])
@@ -37,7 +37,8 @@ def period_user_stats(events: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts.items()
     ]
     cells = Cells(["period_type", "period_start"], ["platform"])
-    members = audience_members(events, BY_PLATFORM.keys).select("*", F.inline(F.array(*periods)))
+    tasks = audience_tasks(events, len(periods) * len(cells.levels))
+    members = audience_members(events, BY_PLATFORM.keys, tasks=tasks).select("*", F.inline(F.array(*periods)))
     return _user_report(audience_totals(members, cells), cells)
 
 

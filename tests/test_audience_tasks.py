@@ -42,3 +42,9 @@ def test_places_and_platforms_take_tasks_in_proportion_to_the_events(spark, core
         report = traffic.device_location_stats(visits(spark, count))
         assert rows_of(report, "active_users", "session_count", "bounce_sessions") == [(count // 2, count, count)] * 6
     assert counting_tasks == [3 * cores, 6 * cores]
+
+
+def test_periods_take_tasks_for_all_eight_cells_of_an_event(spark, cores, counting_tasks):
+    report = traffic.period_user_stats(visits(spark, 10 * cores))
+    assert rows_of(report, "active_users", "session_count") == [(5 * cores, 10 * cores)] * 8
+    assert counting_tasks == [4 * cores]
