@@ -6,9 +6,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.inner_products import top_inner_products
 from clickloom.operators.lookup import Lookup
-from clickloom.operators.ranking import numbered, top_per_group
-from clickloom.operators.union import union_all
+from clickloom.operators.ranking import numbered
 from clickloom.products.affinity import visitor_baskets
 from clickloom.runtime import materialize
 
@@ -20,17 +20,11 @@ def recommend_products(
 ) -> DataFrame:
     """The `k` best products for each visitor among those that others viewed and they didn't.
 
-    Every viewed product shapes the factors, and no pairs are formed. Someone who has seen n products finds the best
-    new ones among their best n + `k`, so a list is shorter than `k` only if the catalogue runs out.
+    Every viewed product shapes the factors, and no pairs are formed. The search for the best new ones is exact,
+    so a list is shorter than `k` only if the catalogue runs out.
     """
     seen = visitor_baskets(history)
-    # Visitors are served in a few classes, each of which has seen at most its `reach`.
-    reach = F.pow(16, F.ceil(F.log(16.0, F.count("*") + 1))).cast("int").alias("reach")
-    users = Lookup(
-        numbered(seen.groupBy("basket").agg(reach, F.count("*").alias("views")), "basket", "user_no"),
-        reaches=F.collect_set("reach"),
-        views=F.sum("views"),
-    )
+    users = Lookup(numbered(seen.groupBy("basket").count(), "basket", "user_no"), views=F.sum("count"))
     if not users.row_count:
         return seen.select(F.col("basket").alias("uid"), F.lit(1).alias("rank_no"), F.col("item").alias("product_id"))
     items = Lookup(numbered(seen.select("item").distinct(), "item", "item_no"))
@@ -40,11 +34,6 @@ def recommend_products(
     blocks = users.measured["views"] // VIEWS_PER_BLOCK + 2
     als.setParams(userCol="user_no", itemCol="item_no", numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(views.withColumn("rating", F.lit(1.0)))
-    lists = union_all(
-        model.recommendForUserSubset(users.table.where(F.col("reach") == most), min(most + k, items.row_count))
-        for most in users.measured["reaches"]
-    )
-    unseen = lists.select("user_no", F.inline("recommendations")).join(views, ["user_no", "item_no"], "left_anti")
-    best = materialize(top_per_group(unseen, ["user_no"], [F.desc("rating"), "item_no"], k))
+    best = materialize(top_inner_products(model.userFactors, model.itemFactors, views, k))
     named = items.join(best, ["item_no"]).join(users.table, "user_no")
     return named.select(F.col("basket").alias("uid"), "rank_no", F.col("item").alias("product_id"))
