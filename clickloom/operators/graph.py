@@ -18,6 +18,8 @@ from clickloom.operators.union import union_all
 from clickloom.runtime import materialize_and_measure
 
 STEPS_PER_PLAN = 6
+# Broadcast edges are collected anew for every plan, so this is far below what a lookup may broadcast once.
+MAX_BROADCAST_EDGES = 200_000
 _ENDS = ("source", "target")
 
 
@@ -28,15 +30,18 @@ class Graph:
         measured = Lookup(edges)
         self.edges = measured.table
         self.edge_count = measured.row_count
-        self._shards = None if measured.is_small else Skew(self.edges, ["source"]).shards()
+        self._is_small = measured.is_small and self.edge_count <= MAX_BROADCAST_EDGES
+        self.shards = F.lit(1) if self._is_small else Skew(self.edges, ["source"]).shards()
+        self._dealt = salted(self.edges, self.shards)
 
     def follow(self, nodes: DataFrame) -> DataFrame:
         """Every edge that leaves a `node`, with that node's other columns. A hub's edges are split over tasks."""
         sources = nodes.withColumnRenamed("node", "source")
-        if self._shards is None:
+        if self._is_small:
             return sources.join(F.broadcast(self.edges), "source")
-        copies = replicated(sources, self._shards)
-        return copies.join(salted(self.edges, self._shards), ["source", "_salt"]).drop("_salt")
+        # Left to itself, the planner would collect and broadcast all nodes at every step.
+        copies = replicated(sources, self.shards).hint("shuffle_hash")
+        return copies.join(self._dealt, ["source", "_salt"]).drop("_salt")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
