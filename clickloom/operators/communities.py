@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.graph import Graph, both_ways, coarsen
 from clickloom.operators.lookup import Lookup
+from clickloom.operators.skew import replicated
 from clickloom.runtime import materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places. In each sweep this share of them may move.
@@ -30,10 +31,11 @@ def _communities(graph: Graph, tolerance: float, seeds: Iterator[int]) -> DataFr
     degrees = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes, measured = materialize_and_measure(degrees.withColumn("community", F.col("node")), total=F.sum("degree"))
     tried = []
-    while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= tolerance:
-        moved, modularity = _sweep(graph, nodes, measured["total"] or 1, next(seeds))
-        tried.append((modularity, nodes))
-        nodes = moved
+    with graph.in_place():
+        while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= tolerance:
+            moved, modularity = _sweep(graph, nodes, measured["total"] or 1, next(seeds))
+            tried.append((modularity, nodes))
+            nodes = moved
     modularity, nodes = max(tried, key=lambda attempt: attempt[0])
     if modularity - tried[0][0] < tolerance:
         return nodes.select("node", "community")
@@ -50,23 +52,36 @@ def _sweep(graph: Graph, nodes: DataFrame, total_weight: int, seed: int) -> tupl
         nodes.groupBy("community").agg(F.sum("degree").alias("volume")), expected=F.sum((volume / total_weight) ** 2)
     )
     placed = volumes.join(nodes, ["community"])
+    # In the order of their communities, offers compress better.
     offers = (
         graph.follow(placed)
         .where(F.col("source") != F.col("target"))
         .select(F.col("target").alias("node"), "community", "volume", "weight")
+        .sortWithinPartitions("community", "node")
     )
+    # Offers are shuffled once, to the node that weighs them. A hub's are split by community, so that sums stay whole.
+    own = nodes.select(F.col("node").alias("source"), "degree", F.col("community").alias("current"))
     options = (
         offers.unionByName(placed.select("node", "community", "volume", F.lit(0).alias("weight")))
-        .groupBy("node", "community", "volume")
+        .withColumnRenamed("node", "source")
+        .withColumn("_salt", F.pmod(F.hash("community"), graph.shards))
+        .repartition("source", "_salt")
+        .groupBy("source", "_salt", "community", "volume")
         .agg(F.sum("weight").alias("pull"))
-        .join(nodes.select("node", "degree", F.col("community").alias("current")), "node")
+        .join(replicated(own, graph.shards).hint("shuffle_hash"), ["source", "_salt"])
     )
     degree, is_current = F.col("degree"), F.col("community") == F.col("current")
     gain = F.col("pull") - degree / total_weight * (volume - F.when(is_current, degree).otherwise(0))
-    may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
-    chosen = options.where(may_move | is_current).groupBy("node", "degree").agg(
-        F.max_by("community", F.struct(gain, is_current, "community")).alias("community"),
+    may_move = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
+    per_shard = options.where(may_move | is_current).groupBy("source", "_salt", "degree").agg(
+        F.max(F.struct(gain, is_current, "community")).alias("best"),
         F.max(F.when(is_current, F.col("pull"))).alias("former_pull"),
     )
+    hubs = per_shard.where(graph.shards > 1).groupBy("source", "degree").agg(
+        F.max("best").alias("best"), F.max("former_pull").alias("former_pull")
+    )
+    chosen = hubs.unionByName(per_shard.where(graph.shards == 1).drop("_salt")).select(
+        F.col("source").alias("node"), "degree", "best.community", "former_pull"
+    )
     moved, measured = materialize_and_measure(chosen, inside=F.zeroifnull(F.sum("former_pull")))
     return moved, round(measured["inside"] / total_weight - (volumes.measured["expected"] or 0), 9)

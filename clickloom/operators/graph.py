@@ -7,6 +7,8 @@ size of a plan and the work that a lost executor costs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,11 +17,12 @@ from pyspark.sql import functions as F
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.skew import Skew, replicated, salted
 from clickloom.operators.union import union_all
-from clickloom.runtime import materialize_and_measure
+from clickloom.runtime import materialize, materialize_and_measure
 
 STEPS_PER_PLAN = 6
 # Broadcast edges are collected anew for every plan, so this is far below what a lookup may broadcast once.
 MAX_BROADCAST_EDGES = 200_000
+EDGES_PER_TASK = 500_000
 _ENDS = ("source", "target")
 
 
@@ -34,6 +37,23 @@ class Graph:
         self.shards = F.lit(1) if self._is_small else Skew(self.edges, ["source"]).shards()
         self._dealt = salted(self.edges, self.shards)
 
+    @contextmanager
+    def in_place(self) -> Iterator[None]:
+        """In a `with` block, keep a large graph's edges dealt out on the executors, so that only nodes travel."""
+        if self._is_small:
+            yield
+            return
+        loose, cores = self._dealt, self.edges.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(self.edge_count / EDGES_PER_TASK), cores)
+        # Stored first, a salt that is always 0 stays a column, and joins recognise the partitioning.
+        self._dealt = materialize(loose).repartition(tasks, "source", "_salt").persist()
+        try:
+            self._dealt.count()
+            yield
+        finally:
+            self._dealt.unpersist()
+            self._dealt = loose
+
     def follow(self, nodes: DataFrame) -> DataFrame:
         """Every edge that leaves a `node`, with that node's other columns. A hub's edges are split over tasks."""
         sources = nodes.withColumnRenamed("node", "source")

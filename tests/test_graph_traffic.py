@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import re
 
-from clickloom.operators.graph import Graph, spread
-from tests.support import rows_of
+import pytest
+from pyspark.sql import functions as F
+
+from clickloom.operators import communities
+from clickloom.operators.graph import Graph, both_ways, spread
+from clickloom.runtime import materialize
+from tests.support import frame, rows_of
 
 
 def plan_after_running(rows):
@@ -18,3 +23,37 @@ def test_a_step_on_a_large_graph_broadcasts_neither_edges_nor_nodes(spark):
     values = spread(graph, spark.range(500).selectExpr("id AS node", "1.0D AS value"))
     assert "Broadcast" not in plan_after_running(values)
     assert rows_of(values) == [(node, 500.0) for node in range(500)]
+
+
+def wheel(spark, spokes):
+    edges = [(node, (node + 1) % 500, node % 3 + 1) for node in range(500)] + [(-1, node, 1) for node in range(spokes)]
+    return both_ways(frame(spark, edges, "source bigint, target bigint, weight bigint"))
+
+
+def nodes_in_groups(graph):
+    degrees = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    return materialize(degrees.withColumn("community", F.col("node") % 20))
+
+
+@pytest.mark.parametrize("spokes", [0, 300])
+def test_a_sweep_leaves_edges_in_place_shuffles_offers_once_and_moves_the_same_nodes(
+    spark, spark_without_broadcast, monkeypatch, spokes
+):
+    small, large = (Graph(wheel(session, spokes)) for session in (spark, spark_without_broadcast))
+    (total,) = small.edges.agg(F.sum("weight")).first()
+    expected, expected_modularity = communities._sweep(small, nodes_in_groups(small), total, 0)
+    plans, store = [], communities.materialize_and_measure
+
+    def watched(rows, **measures):
+        plans.append(plan_after_running(rows))
+        return store(rows, **measures)
+
+    monkeypatch.setattr(communities, "materialize_and_measure", watched)
+    with large.in_place():
+        moved, modularity = communities._sweep(large, nodes_in_groups(large), total, 0)
+        kept = large._dealt
+    assert (rows_of(moved), modularity) == (rows_of(expected), expected_modularity)
+    assert not kept.storageLevel.useMemory
+    below_exchanges = re.findall(r"Exchange .*\n(?:\W*(?:\d+\) )?(?:Project|Filter) .*\n)*(.*)", plans[0])
+    assert "InMemoryTableScan" in plans[0]
+    assert not [line for line in below_exchanges if re.search(r"TableCache|InMemoryTableScan|sum\(weight", line)]
