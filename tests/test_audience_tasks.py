@@ -7,7 +7,9 @@ import re
 import pytest
 
 from clickloom.operators import rollup
+from clickloom.plans.daily_reports import run_daily_reports
 from clickloom.reports import traffic
+from clickloom.storage.warehouse import Warehouse
 from tests.support import event, events_frame, rows_of
 
 
@@ -48,3 +50,8 @@ def test_periods_take_tasks_for_all_eight_cells_of_an_event(spark, cores, counti
     report = traffic.period_user_stats(visits(spark, 10 * cores))
     assert rows_of(report, "active_users", "session_count") == [(5 * cores, 10 * cores)] * 8
     assert counting_tasks == [4 * cores]
+
+
+def test_the_daily_run_sizes_both_of_its_distinct_counts(spark, cores, counting_tasks, tmp_path):
+    run_daily_reports(visits(spark, 10 * cores), Warehouse(spark, str(tmp_path)), ["2025-01-06"])
+    assert sorted(counting_tasks) == [cores, 3 * cores]
