@@ -10,7 +10,8 @@ from clickloom.operators import rollup
 from clickloom.plans.daily_reports import run_daily_reports
 from clickloom.reports import traffic
 from clickloom.storage.warehouse import Warehouse
-from tests.support import event, events_frame, rows_of
+from clickloom.streaming.queries import shared_warehouse_load
+from tests.support import MONDAY, event, events_frame, instant, log_line, rows_of, write_tables
 
 
 @pytest.fixture
@@ -55,3 +56,10 @@ def test_periods_take_tasks_for_all_eight_cells_of_an_event(spark, cores, counti
 def test_the_daily_run_sizes_both_of_its_distinct_counts(spark, cores, counting_tasks, tmp_path):
     run_daily_reports(visits(spark, 10 * cores), Warehouse(spark, str(tmp_path)), ["2025-01-06"])
     assert sorted(counting_tasks) == [cores, 3 * cores]
+
+
+def test_the_daily_run_sizes_them_beside_the_live_job_too(spark, cores, counting_tasks, tmp_path):
+    events = [event(uid=f"u{number}") for number in range(10 * cores)]
+    write_tables(tmp_path, {"event_log": events, "log_topic": [(0, 0, instant(MONDAY), log_line())]})
+    assert not shared_warehouse_load(spark, str(tmp_path)).isEmpty()
+    assert sorted(counting_tasks) == [cores, 3 * cores]
