@@ -54,6 +54,6 @@ def test_a_sweep_leaves_edges_in_place_shuffles_offers_once_and_moves_the_same_n
         kept = large._dealt
     assert (rows_of(moved), modularity) == (rows_of(expected), expected_modularity)
     assert not kept.storageLevel.useMemory
-    below_exchanges = re.findall(r"Exchange .*\n(?:\W*(?:\d+\) )?(?:Project|Filter) .*\n)*(.*)", plans[0])
+    below_exchanges = re.findall(r"- Exchange .*\n(?:\W*(?:\d+\) )?(?:Project|Filter) .*\n)*(.*)", plans[0])
     assert "InMemoryTableScan" in plans[0]
     assert not [line for line in below_exchanges if re.search(r"TableCache|InMemoryTableScan|sum\(weight", line)]
