@@ -12,6 +12,7 @@ pruned and the vocabulary has no limit.
 
 Each order has a table of counts and, below the highest, one of these two sums. The tables are bucketed by shard and
 stay in place: a block of text sends them its distinct n-grams, and evaluates the recursion from their answers.
+A block that is both learned from and scored sends them only once, and is answered while they are counted.
 """
 
 from __future__ import annotations
@@ -60,6 +61,7 @@ TOKENS_PER_TURN = 2**24
 TURNS = 3
 _VALUES = ("count", "freed", "covered")
 _BACKOFF_SCHEMA = "shard int, freed binary, covered binary"
+_ANSWERS_COLUMN = "answers array<struct<asker: long, count: binary>>"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -120,16 +122,21 @@ class KatzModel:
         doc_id: str = "doc_id",
         text: str = "text",
     ) -> tuple[KatzModel, DataFrame]:
-        """`fit` on the rows for which `learn_from` is true and `score` all rows, splitting each text only once."""
+        """`fit` on the rows for which `learn_from` is true and `score` all rows.
+
+        Each text is split, and its n-grams are shuffled, only once. For that the tables of counts get one more column,
+        with the answers for the training texts. Later uses of the model don't read it.
+        """
         learns = learn_from.eqNullSafe(True)
         parts = (_texts(docs.where(chosen), F.col(doc_id), text) for chosen in (learns, ~learns))
         with _sparing(docs.sparkSession), ExitStack() as scratch:
             with temporarily(_blocks(*parts)) as blocks:
                 layout = _lay_out(blocks.where("part = 0"), folder)
                 encoded = scratch.enter_context(temporarily(_encode(blocks, layout)))
-            model = _learn(encoded.where("part = 0"), layout, order, max_discounted)
+            model = _learn(encoded.where("part = 0"), layout, order, max_discounted, answering=True)
             # All n-grams of a training text were seen, so it never backs off.
-            return model, model._score(encoded.withColumn("backs_off", F.col("part") > 0), per_token=False)
+            marked = encoded.withColumn("backs_off", F.col("part") > 0)
+            return model, model._score(marked, per_token=False, with_training=True)
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per_token: bool = False) -> DataFrame:
         """One row per input row: `doc_id`, `n_tokens`, `n_known` and `score`, the log10 probability of the whole text.
@@ -142,7 +149,8 @@ class KatzModel:
             with temporarily(_encode(blocks, self._settings | {"folder": self.folder})) as encoded:
                 return self._score(encoded.withColumn("backs_off", F.lit(True)), per_token)
 
-    def _score(self, blocks: DataFrame, per_token: bool) -> DataFrame:
+    def _score(self, blocks: DataFrame, per_token: bool, with_training: bool = False) -> DataFrame:
+        """`with_training` says that the training blocks are among `blocks`, and have their answers already."""
         schema = _SCORE_SCHEMA + (", token_scores array<double>" if per_token else "")
         settings, scored = self._settings, []
 
@@ -152,9 +160,11 @@ class KatzModel:
 
         tokens, orders = _tokens(blocks), range(self.order, 0, -1)
         blocks = blocks.drop("counts").withColumn("turn", F.col("block") % TURNS)
+        answered = [self._training_answers(order) for order in orders if with_training]
+        copies = _copies(tokens - self.train_tokens if with_training else tokens, settings)
         with ExitStack() as scratch:
-            asked = (self._look_up(blocks, order, _copies(tokens, settings)) for order in orders)
-            answers = union_all([scratch.enter_context(temporarily(rows, "turn")) for rows in asked])
+            asked = (self._look_up(blocks.where("backs_off"), order, copies) for order in orders)
+            answers = union_all([*answered, *(scratch.enter_context(temporarily(rows, "turn")) for rows in asked)])
             for turns in [[turn] for turn in range(TURNS)] if tokens > TOKENS_PER_TURN else [range(TURNS)]:
                 due, own = (rows.where(F.col("turn").isin(*turns)) for rows in (blocks, answers))
                 paired = due.groupBy("block").cogroup(own.groupBy("asker"))
@@ -163,14 +173,16 @@ class KatzModel:
 
     def _look_up(self, blocks: DataFrame, order: int, copies: int) -> DataFrame:
         shards, names = self._settings["shards"], _VALUES if order < self.order else _VALUES[:1]
-        table = self._tables.read(f"counts_{order}", _counts_schema(order)).drop("frequencies", "total")
+        table = self._tables.read(f"counts_{order}", _counts_schema(order)).drop("frequencies", "total", "answers")
         if order < self.order:
             table = table.join(self._tables.read(f"backoffs_{order}", _BACKOFF_SCHEMA).hint("merge"), "shard")
-        needs = F.when(F.col("backs_off"), len(names)).otherwise(1).alias("needs")
-        needed = blocks.select("block", needs, "lengths", "ids", *(["codes"] if order > 1 else []))
+        needed = blocks.select("block", "lengths", "ids", *(["codes"] if order > 1 else []))
         answers = look_up(needed, lambda block: Block(block).dispatch(order, shards), table, order, names, copies)
-        absent = dict.fromkeys(_VALUES[len(names) :], F.lit(b""))
-        return answers.withColumns({"order": F.lit(order), "turn": F.col("asker") % TURNS, **absent})
+        return _labelled(answers, order)
+
+    def _training_answers(self, order: int) -> DataFrame:
+        table = self._tables.read(f"counts_{order}", _counts_schema(order, answering=True))
+        return _labelled(table.select("shard", F.inline("answers")), order)
 
 
 @contextmanager
@@ -180,8 +192,15 @@ def _sparing(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def _counts_schema(order: int) -> str:
-    return packet_schema(order, "count") + ", frequencies array<long>, total long"
+def _counts_schema(order: int, answering: bool = False) -> str:
+    schema = packet_schema(order, "count") + ", frequencies array<long>, total long"
+    return f"{schema}, {_ANSWERS_COLUMN}" if answering else schema
+
+
+def _labelled(answers: DataFrame, order: int) -> DataFrame:
+    """Answers with their `order`, the `turn` of their block, and an empty value for each that they lack."""
+    absent = {name: F.lit(b"") for name in _VALUES if name not in answers.columns}
+    return answers.withColumns({"order": F.lit(order), "turn": F.col("asker") % TURNS, **absent})
 
 
 def _texts(docs: DataFrame, doc_id: Column, text: str) -> DataFrame:
@@ -223,13 +242,16 @@ def _encode(blocks: DataFrame, layout: dict) -> DataFrame:
     return with_word_ids(blocks, vocabulary, layout["shards"], copies)
 
 
-def _learn(blocks: DataFrame, layout: dict, order: int, max_discounted: int) -> KatzModel:
+def _learn(blocks: DataFrame, layout: dict, order: int, max_discounted: int, answering: bool = False) -> KatzModel:
     """Store the counts and backoff sums, and last the small file that makes the folder a model."""
     if order < 1 or max_discounted < 1:
         raise ValueError("order and max_discounted must be at least 1")
     spark, tokens, shards = blocks.sparkSession, layout["tokens"], layout["shards"]
     tables, orders = ShardTables(spark, layout["folder"], layout["buckets"]), range(1, order + 1)
-    counts = [tables.write(f"counts_{size}", _count(blocks, size, shards, max_discounted)) for size in orders]
+    counts = [
+        tables.write(f"counts_{size}", _count(blocks, size, shards, max_discounted, answering)).drop("answers")
+        for size in orders
+    ]
     frequencies = [_frequencies(table, max_discounted) for table in counts]
     discounts = [good_turing(of_order[:-1]) for of_order in frequencies]
     for size, shorter, longer in zip(orders, counts, counts[1:]):
@@ -250,18 +272,32 @@ def _discounted(counts: np.ndarray, taken: Sequence[int]) -> np.ndarray:
     return np.int64(UNIT) * counts - np.take(taken, counts, mode="clip")
 
 
-def _count(blocks: DataFrame, order: int, shards: int, max_discounted: int) -> DataFrame:
-    """Count n-grams within each block, and add the blocks' counts up by shard."""
+def _count(blocks: DataFrame, order: int, shards: int, max_discounted: int, answering: bool) -> DataFrame:
+    """Count n-grams within each block, and add the blocks' counts up by shard.
+
+    A shard that is `answering` also lists, for each block, the total counts of the n-grams that came from it.
+    """
+
+    def send(block: pa.RecordBatch) -> pa.RecordBatch:
+        packets = Block(block).counted(order, shards)
+        return packets.append_column("asker", pa.repeat(block["block"][0], len(packets)))
 
     def add_up(packets: pa.Table) -> pa.Table:
-        merged = Dispatch(read_ngrams(packets, order), shards).packets(count=unpack(packets["count"]))
+        dispatch = Dispatch(read_ngrams(packets, order), shards)
+        merged = dispatch.packets(count=unpack(packets["count"]))
         counts = unpack(merged["count"])
         frequencies = pa.array([np.bincount(np.minimum(counts, max_discounted + 2))])
-        return pa.table(merged.append_column("frequencies", frequencies).append_column("total", [counts.sum()]))
-
-    needed = blocks.select("lengths", "ids", "counts" if order == 1 else "codes")
-    counted = for_each_row(needed, lambda block: Block(block).counted(order, shards), packet_schema(order, "count"))
-    return counted.groupBy("shard").applyInArrow(add_up, _counts_schema(order))
+        merged = merged.append_column("frequencies", frequencies).append_column("total", [counts.sum()])
+        if answering:
+            totals = pack(counts.take(dispatch.places()), packets["size"].to_numpy())
+            answers = pa.StructArray.from_arrays([packets["asker"].combine_chunks(), totals], ["asker", "count"])
+            merged = merged.append_column("answers", pa.ListArray.from_arrays([0, len(answers)], answers))
+        return pa.table(merged)
+
+    needed = blocks.select("block", "lengths", "ids", "counts" if order == 1 else "codes")
+    counted = for_each_row(needed, send, packet_schema(order, "count") + ", asker long")
+    sent = counted if answering else counted.drop("asker")
+    return sent.groupBy("shard").applyInArrow(add_up, _counts_schema(order, answering))
 
 
 def _frequencies(counts: DataFrame, max_discounted: int) -> list[int]:

@@ -158,27 +158,21 @@ def at_shards(
 def look_up(
     blocks: DataFrame, dispatch: Callable, table: DataFrame, order: int, names: Sequence[str], copies: int
 ) -> DataFrame:
-    """For each block, as `asker`, and each `shard`: the named values of the n-grams that it dispatches there, or 0.
-
-    A block gets only as many of the values as it `needs`; the later ones are left empty.
-    """
+    """For each block, as `asker`, and each `shard`: the named values of the n-grams that it dispatches there, or 0."""
 
     def ask(block: pa.RecordBatch) -> pa.RecordBatch:
         packets = dispatch(block).packets()
-        asker, needs = (pa.repeat(block[name][0], len(packets)) for name in ("block", "needs"))
-        return packets.append_column("asker", asker).append_column("needs", needs)
+        return packets.append_column("asker", pa.repeat(block["block"][0], len(packets)))
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         places, sizes = find(read_ngrams(questions, order), read_ngrams(stored, order)), questions["size"].to_numpy()
         answers = questions.select(["asker", "shard"])
-        for number, name in enumerate(names):
-            wanted = questions["needs"].to_numpy() > number
-            values = values_at(stored[name], places if wanted.all() else places[np.repeat(wanted, sizes)])
-            answers = answers.append_column(name, pack(values, sizes * wanted))
+        for name in names:
+            answers = answers.append_column(name, pack(values_at(stored[name], places), sizes))
         return answers
 
     schema = ", ".join(["asker long", "shard int", *(f"{name} binary" for name in names)])
-    questions = for_each_row(blocks, ask, packet_schema(order) + ", asker long, needs int")
+    questions = for_each_row(blocks, ask, packet_schema(order) + ", asker long")
     return at_shards(questions, table, answer, schema, F.lit(copies) if copies > 1 else None)
 
 

@@ -16,7 +16,7 @@ from clickloom.llm import katz
 from clickloom.llm.katz import UNIT, KatzModel, good_turing
 from clickloom.llm.ngram_packets import Dispatch, find, pack, read_ngrams, unpack
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, lower_words_of, prose, with_clashes
-from tests.support import frame
+from tests.support import frame, rows_of
 
 TRAINING = [*ODD_TEXTS, *(prose(seed, 150, 400) for seed in range(30)), *["always the same"] * 9]
 
@@ -88,6 +88,30 @@ def test_crowded_shards_are_copied_without_changing_a_score(spark, monkeypatch):
     assert [row.score for row in by_id(scored)] == pytest.approx([sum(expected(text)) for text in texts])
 
 
+def test_training_texts_are_scored_without_sending_their_ngrams_again(spark, monkeypatch):
+    asking_texts, look_up = [], katz.look_up
+
+    def watched(blocks, *args):
+        asking_texts.append(blocks.agg(F.sum(F.size("lengths"))).first()[0])
+        return look_up(blocks, *args)
+
+    monkeypatch.setattr(katz, "look_up", watched)
+    monkeypatch.setattr(katz, "TOKENS_PER_TURN", 1_000)
+    odd_ids = frame(spark, [(1, "ke", None), (1, "ke", None), (None, "ke", None), (None, None, None)], DOCUMENTS)
+    docs = documents(spark, [*TRAINING, "always the other"]).unionByName(odd_ids)
+    model, scored = KatzModel.fit_and_score(docs, F.col("doc_id") < len(TRAINING))
+    assert asking_texts == [3, 3, 3]
+    assert rows_of(scored) == rows_of(KatzModel(spark, model.folder).score(docs))
+
+
+@pytest.mark.parametrize("learns", [True, False])
+def test_all_texts_or_none_can_be_learned_from(spark, learns):
+    texts = ["to be or not to be", "", None]
+    model, scored = KatzModel.fit_and_score(documents(spark, texts), F.lit(learns), order=2)
+    expected = [sum(plain_katz(texts, 2, model.unseen_words)(text)) if learns else 0 for text in texts]
+    assert [row.score for row in by_id(scored)] == pytest.approx(expected)
+
+
 def test_the_probabilities_after_any_context_sum_to_one(spark, model):
     vocabulary = ["unheard-of", "", *{word for text in TRAINING for word in lower_words_of(text)}]
     contexts = ["", "ke", "ke ke", "always the", "the same", "unheard-of ke", "ke unheard-of", "same always"]
