Build stays in fewer passes in visitor_place_history

Symptom: Each update of the place history read its events ten times and wrote them out twice on the way.
Evidence: 1.4 million events and 0.36 million log lines caused 27.6 million rows read. The two windows each counted the visitors, scanned all rows for the few heavy ones, and shuffled them again.
Fix: Visitors are counted and split once, and both window operators take that count. Ordinary visitors pass both windows and the aggregate in one shuffle; only heavy visitors' rows are stored between the steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1700 -> 1376 s, shuffle 6.07 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.21 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 6714 -> 5770 s, shuffle 40.64 -> 36.49 GB, spill 0.43 -> 0.39 GB, read 37.60 -> 26.07 GB, longest task 54 -> 47 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1618 -> 1525 s, shuffle 6.50 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.35 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.calendar import utc_date
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.ordered import with_neighbours, with_running
+from clickloom.operators.skew import Skew
 from clickloom.runtime import materialize
 from clickloom.schema import PLACE
 from clickloom.storage.event_store import EventStore
@@ -60,17 +61,36 @@ class PlaceHistory:
         days = [day for day in self.stays.partitions if day >= first_day]
         marked = reopened.join(self.stays.read(days), ["uid"], "left")
         unchanged = marked.where(F.col("stay_no") <= F.coalesce("earlier_stays", "stay_no"))
-        fresh = _stays(events.where(F.struct(*_ORDER) >= F.col("resume_at")))
+        resumed = events.where(F.struct(*_ORDER) >= F.col("resume_at"))
+        fresh = _stays(materialize(resumed.select("uid", *_ORDER, *PLACE, "earlier_stays")))
         self.stays.replace(fresh.unionByName(unchanged.select(fresh.columns)), days, store_version=version)
 
 
 def _stays(events: DataFrame) -> DataFrame:
-    """The stays of some events, numbered on from each visitor's `earlier_stays`."""
-    placed = materialize(events.select("uid", *_ORDER, F.struct(*PLACE).alias("place"), "earlier_stays"))
-    steps = with_neighbours(placed, ["uid"], ["place", "access_time"], _ORDER)
+    """The stays of some events, numbered on from each visitor's `earlier_stays`.
+
+    The events are read up to three times, so materialize them first if they are costly. Ordinary visitors go through
+    both windows and the aggregate in one shuffle. Only heavy ones, whose slices take further passes, are stored.
+    """
+    placed = events.select("uid", *_ORDER, F.struct(*PLACE).alias("place"), "earlier_stays")
+    skew = Skew(placed, ["uid"])
+    light, heavy = skew.part(heavy=False), skew.part(heavy=True)
+    return skew.split(
+        placed,
+        lambda rows: _stays_between_moves(_with_moves(rows, light), light),
+        lambda rows: _stays_between_moves(materialize(_with_moves(materialize(rows), heavy)), heavy),
+    )
+
+
+def _with_moves(placed: DataFrame, skew: Skew) -> DataFrame:
+    """Add `moves`, which is 1 where an event opens a stay, and the `next_time` at which the visitor has an event."""
+    steps = with_neighbours(placed, ["uid"], ["place", "access_time"], _ORDER, skew)
     moves = (~F.col("place").eqNullSafe(F.col("previous.place"))).cast("int").alias("moves")
-    marked = materialize(steps.select(*placed.columns, moves, F.col("next.access_time").alias("next_time")))
-    numbered = with_running(marked, "stay_no", F.sum, "moves", keys=["uid"], order=_ORDER)
+    return steps.select(*placed.columns, moves, F.col("next.access_time").alias("next_time"))
+
+
+def _stays_between_moves(marked: DataFrame, skew: Skew) -> DataFrame:
+    numbered = with_running(marked, "stay_no", F.sum, "moves", keys=["uid"], order=_ORDER, skew=skew)
     first, has_end = F.min(F.struct(*_ORDER)), F.count("next_time") == F.count("*")
     stay = (F.col("earlier_stays") + F.col("stay_no")).alias("stay_no")
     return numbered.select("*", "place.*").groupBy("uid", stay, *PLACE).agg(

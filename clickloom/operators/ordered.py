@@ -3,7 +3,8 @@
 A plain window sends a whole group to one task, and one shared visitor id or one topic shard can hold a third of
 all rows. Here such groups are cut into slices of similar size, wherever in time their rows crowd. Slices are processed
 independently, and only a row or two per slice meet in one place to carry values across the cuts. Ordinary groups go
-through a plain window. The input is read more than once, so materialize it first if it is costly.
+through a plain window. The input is read more than once, so materialize it first if it is costly. A caller that already
+has the `skew` of the rows by the same keys can pass it, and saves the pass that counts them.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ EVENT_ORDER = ("access_time", "row_key")
 
 
 def with_neighbours(
-    events: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = EVENT_ORDER
+    events: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str] = EVENT_ORDER,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Add structs `previous` and `next`: the `columns` of the adjacent events in the group, null at its ends."""
-    skew = Skew(events, keys)
+    skew = skew or Skew(events, keys)
 
     def neighbours(*partition: str) -> dict[str, Column]:
         in_order = Window.partitionBy(*partition).orderBy(*order)
@@ -44,12 +49,13 @@ def with_running(
     value: str,
     keys: Sequence[str],
     order: Sequence[str | Column] = EVENT_ORDER,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Add `name`: the `combine` (F.sum, F.min or F.max) of `value` over the group's rows up to this one and its ties.
 
     `order` is ascending. Tied rows stay in one slice, so end it with an id if very many rows can tie.
     """
-    skew = Skew(rows, keys)
+    skew = skew or Skew(rows, keys)
 
     def plainly(light: DataFrame) -> DataFrame:
         return light.withColumn(name, combine(value).over(Window.partitionBy(*keys).orderBy(*order)))

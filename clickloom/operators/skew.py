@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,13 @@ class Skew:
             return heavy(rows)
         return light(rows.where(~self.is_heavy())).unionByName(heavy(rows.where(self.is_heavy())))
 
+    def part(self, *, heavy: bool) -> Skew:
+        """The skew of the rows on one side of `split`, without counting them again."""
+        part = copy(self)
+        part._sizes = {bucket: size for bucket, size in self._sizes.items() if (bucket in self._heavy) == heavy}
+        part._heavy = self._heavy if heavy else {}
+        return part
+
     def sliced(self, heavy: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         """Add to the heavy rows a `_slice` number that never falls along `order` within a key.
 
