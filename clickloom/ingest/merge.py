@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.calendar import utc_date
 from clickloom.ingest.geo import Geolocator
 from clickloom.operators.lookup import Lookup
+from clickloom.runtime import materialize
 from clickloom.schema import EVENT_KEY, PARAMETER_COLUMNS, PLACE
 
 CellRule = Callable[[Column, Column], Column]
@@ -54,10 +55,11 @@ def storable_events(events: DataFrame, geolocator: Geolocator) -> DataFrame:
     """Materialized, parsed events in the shape of the event store: merged first, then located by the merged address.
 
     Few events have copies. A count over hashed keys finds them, and the others skip the merge of their wide rows.
+    The merged ones are stored, because a store reads the result several times and would merge them anew each time.
     """
     hashed = with_key_hash(events)
     repeated = Lookup(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
-    merged = merge_copies(repeated.join(hashed, ["key_hash"], "left_semi"))
+    merged = materialize(merge_copies(repeated.join(hashed, ["key_hash"], "left_semi")))
     distinct = repeated.join(hashed, ["key_hash"], "left_anti").select(merged.columns).unionByName(merged)
     row_key = F.concat_ws("_", "access_time", F.hex(F.xxhash64("uid", "event_name")))
     return geolocator.locate(distinct).drop("ip_number").withColumn("row_key", row_key)

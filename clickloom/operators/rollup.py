@@ -62,18 +62,20 @@ class Cells:
         return self.expand(rows.select(self.keys).distinct()).distinct()
 
 
-def audience(events: DataFrame, cells: Cells) -> DataFrame:
+def audience(events: DataFrame, cells: Cells, event_count: int | None = None) -> DataFrame:
     """Exact `visitors`, `sessions`, `bounces`, `launches` and `page_views` per cell."""
-    tasks = audience_tasks(events, len(cells.levels))
+    tasks = audience_tasks(events, len(cells.levels), event_count)
     return audience_totals(audience_members(events, cells.keys, spread_by=cells.fixed, tasks=tasks), cells)
 
 
-def audience_tasks(events: DataFrame, cells_per_event: int) -> int | None:
+def audience_tasks(events: DataFrame, cells_per_event: int, event_count: int | None = None) -> int | None:
     """How many tasks should count the members of `events`; None if they are so few that Spark may choose.
 
     Spark sizes tasks by the shuffled bytes, but a task holds its members once for every cell that they belong to.
+    A caller that knows the `event_count` saves a pass over the events.
     """
-    tasks = math.ceil(events.count() * cells_per_event / CELL_EVENTS_PER_TASK)
+    event_count = events.count() if event_count is None else event_count
+    tasks = math.ceil(event_count * cells_per_event / CELL_EVENTS_PER_TASK)
     return max(tasks, events.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 

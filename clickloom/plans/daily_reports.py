@@ -6,12 +6,14 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.console import print_rows
 from clickloom.days import materialize_with_days, on_days, parse_day
 from clickloom.functions.calendar import UTC
 from clickloom.reports import products, sessions, traffic
-from clickloom.runtime import concurrently, materialize
+from clickloom.runtime import concurrently, materialize_and_measure
+from clickloom.schema import ALL
 from clickloom.storage import star
 from clickloom.storage.warehouse import Warehouse
 
@@ -21,6 +23,8 @@ DAILY_REPORTS = {
     star.DEVICE_LOCATION_STATS: traffic.device_location_stats,
     star.TOP_PRODUCTS: products.area_top_products,
 }
+# These reports size their distinct counts by the number of events.
+_SIZED_REPORTS = (star.USER_STATS, star.DEVICE_LOCATION_STATS)
 
 
 def load_reports(
@@ -29,15 +33,22 @@ def load_reports(
     days: Iterable[str | date] | None,
     facts: Sequence[star.Fact],
     zone: str = UTC,
+    event_count: int | None = None,
 ) -> None:
     """Compute the reports behind some fact tables and replace these days in them. Other days stay as they are.
 
     Without `days`, every day that gets a report row is replaced. `zone` is that of the events' `event_date`.
+    `event_count` is the number of events on the days, if it is known; the reports then don't count them.
     """
     if days is not None:
         days = [parse_day(day) for day in days]
         events = on_days(events, days, zone)
-    computed = concurrently(warehouse.spark, lambda fact: materialize_with_days(DAILY_REPORTS[fact](events)), facts)
+
+    def compute(fact: star.Fact) -> tuple[DataFrame, list[date]]:
+        sizing = {"event_count": event_count} if fact in _SIZED_REPORTS else {}
+        return materialize_with_days(DAILY_REPORTS[fact](events, **sizing))
+
+    computed = concurrently(warehouse.spark, compute, facts)
     reported = {day for _, report_days in computed for day in report_days}
     rows = warehouse.attach_ids({fact: report for fact, (report, _) in zip(facts, computed)}, reported)
     warehouse.replace_days(rows, reported if days is None else days)
@@ -46,8 +57,11 @@ def load_reports(
 def run_daily_reports(events: DataFrame, warehouse: Warehouse, days: Iterable[str | date], zone=UTC) -> DataFrame:
     """The daily report run: load the four stored reports, then print and return the event counts."""
     days = [parse_day(day) for day in days]
-    load_reports(events, warehouse, days, list(DAILY_REPORTS), zone)
-    counts = materialize(traffic.event_counts(on_days(events, days, zone)))
+    day_total = F.when((F.col("platform") == ALL) & (F.col("event_name") == ALL), F.col("event_count"))
+    counts, measured = materialize_and_measure(
+        traffic.event_counts(on_days(events, days, zone)), events=F.zeroifnull(F.sum(day_total))
+    )
+    load_reports(events, warehouse, days, list(DAILY_REPORTS), zone, measured["events"])
     print_rows(counts.orderBy(counts.columns))
     return counts
 

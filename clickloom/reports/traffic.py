@@ -16,12 +16,13 @@ BY_PLACE = Cells(["event_date", "country"], ["province", "city"])
 FLOW_MEASURES = {"launches": "nu", "visitors": "uv", "page_views": "pv", "sessions": "sn", "bounces": "on_count"}
 
 
-def user_stats(events: DataFrame) -> DataFrame:
+def user_stats(events: DataFrame, event_count: int | None = None) -> DataFrame:
     """Users and sessions per day and platform.
 
     `new_install_users` counts launch events, and `session_length` is whole page views per session.
+    The job is sized by the number of events, which are counted first unless `event_count` gives it.
     """
-    return _user_report(audience(events, BY_PLATFORM), BY_PLATFORM)
+    return _user_report(audience(events, BY_PLATFORM, event_count), BY_PLATFORM)
 
 
 def period_user_stats(events: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def period_user_stats(events: DataFrame) -> DataFrame:
     return _user_report(audience_totals(members, cells), cells)
 
 
-def device_location_stats(events: DataFrame) -> DataFrame:
+def device_location_stats(events: DataFrame, event_count: int | None = None) -> DataFrame:
     """Users, sessions and one-event sessions per day and platform, for every city, province and country."""
-    return audience(events, Cells(["event_date", "country"], ["platform"], ["province", "city"])).select(
+    return audience(events, Cells(["event_date", "country"], ["platform"], ["province", "city"]), event_count).select(
         "event_date",
         "platform",
         "country",
